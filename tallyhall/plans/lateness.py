@@ -1,0 +1,50 @@
+"""How far out of order the logs arrive, which tells how long a streaming job would have to wait."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.calendar import MICROS_PER_MINUTE, utc_date
+from tallyhall.operators.ordered import running_max, scan, sort_into_blocks
+from tallyhall.sources.tables import read_table
+
+LOG_LATENESS_SQL = """
+WITH timed AS (
+    SELECT 'judge_log' AS log_name, seq, epoch_us(logged_at) AS micros FROM judge_log
+    UNION ALL
+    SELECT 'social_log', seq, epoch_us(logged_at) FROM social_log
+), delays AS (
+    SELECT log_name, micros, max(micros) OVER (PARTITION BY log_name ORDER BY seq) - micros AS late_micros
+    FROM timed WHERE micros IS NOT NULL
+)
+SELECT log_name, make_timestamp(micros)::DATE AS log_date, count(*) AS line_count,
+       count(*) FILTER (late_micros > 600000000) AS late_count, max(late_micros) AS max_late_micros
+FROM delays GROUP BY ALL
+"""
+
+
+def daily_lateness(logs: Mapping[str, DataFrame], late_after_minutes: int = 10) -> DataFrame:
+    """Per named log and UTC date: its timed lines, how many were late, and the greatest lateness.
+
+    A line's lateness is how far its time lies behind the latest time of any line up to it.
+    """
+    named = [log.select(F.lit(name).alias("log_name"), "seq", "logged_at") for name, log in logs.items()]
+    timed = reduce(DataFrame.unionByName, named).where(F.col("logged_at").isNotNull())
+    blocks = sort_into_blocks(timed, ["log_name"], ["seq"])
+    late_micros = F.unix_micros("latest") - F.unix_micros("logged_at")
+    return (
+        scan(blocks, ["log_name"], ["seq"], latest=running_max(F.col("logged_at")))
+        .groupBy("log_name", utc_date(F.col("logged_at")).alias("log_date"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(late_micros > late_after_minutes * MICROS_PER_MINUTE).alias("late_count"),
+            F.max(late_micros).alias("max_late_micros"),
+        )
+    )
+
+
+def log_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far out of order the contest site's and the social network's logs arrive, day by day."""
+    return daily_lateness({name: read_table(spark, data_dir, name) for name in ("judge_log", "social_log")})

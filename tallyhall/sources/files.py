@@ -1,0 +1,60 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what the folder holds; empty if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as one UTF-8 file, exactly as given, replacing an earlier file."""
+    file_system, location = _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()  # The default would add a checksum file.
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent` that Spark's readers ignore. What is left in it is removed."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Make a staged folder visible with one rename, unless an earlier attempt already did."""
+    file_system, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        return
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, staged)[1], destination):
+        raise OSError(f"could not rename {staged} to {target}")

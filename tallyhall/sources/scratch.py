@@ -1,0 +1,42 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tallyhall-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path under the shared folder that no other job or run uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, for results that are read more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through a Parquet table, whose true size Spark can see.
+
+    Use it where that size matters. A later join broadcasts the table only if it has proved small,
+    and a loop of joins does not multiply size estimates until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "spool")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
