@@ -34,6 +34,11 @@ def tokens(text: Column) -> Column:
     return F.when(text.rlike(_PRINTABLE_ASCII), at_spaces).otherwise(at_any_white_space)
 
 
+def first_token(text: Column) -> Column:
+    """The first token, without splitting the rest; empty for a blank line."""
+    return F.regexp_extract(text, r"(?U)\S+", 0)
+
+
 def split_fields(text: Column, count: int) -> Column:
     """At most `count` fields: the leading tokens, then the rest of the line unsplit."""
     return F.array_remove(F.split(strip(text), r"(?U)\s+", count), "")

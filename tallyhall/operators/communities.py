@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.graphs import both_ways
 from tallyhall.operators.joins import repeated_join, skew_join
-from tallyhall.sources.scratch import spool
+from tallyhall.sources.scratch import materialize, spool
 
 # If all nodes moved at once, neighbours would swap labels for ever. So one in four waits each time.
 _WAITS_ONE_IN = 4
@@ -22,39 +22,39 @@ def find_communities(edges: DataFrame, max_iterations: int = 30, tolerance: floa
     from flooding the graph. It stops once at most the share `tolerance` of nodes would still move.
     """
     ties = both_ways(edges.where(F.col("src") != F.col("dst")))
-    ties = spool(ties.groupBy("src", "dst").agg(F.sum("weight").alias("tie")))
-    nodes = ties.groupBy(F.col("src").alias("node")).agg(F.sum("tie").alias("weight"))
-    nodes = spool(nodes.withColumn("label", F.xxhash64("node")))
-    node_count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
+    ties = spool(ties.groupBy("src", F.col("dst").alias("node")).agg(F.sum("weight").alias("tie")))
+    weights = spool(ties.groupBy("node").agg(F.sum("tie").alias("weight")))
+    node_count, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
 
-    with repeated_join(ties, "src") as along_ties:
+    nodes = weights.withColumn("label", F.xxhash64("node"))
+    with repeated_join(materialize(skew_join(ties, weights, ["node"])), "src") as to_neighbours:
         for iteration in range(max_iterations if node_count else 0):
-            choices = spool(_best_labels(nodes, along_ties, total_weight))
-            waits = F.pmod(F.xxhash64(F.lit(iteration), "node"), F.lit(_WAITS_ONE_IN)) == 0
+            choices = spool(_best_labels(nodes, to_neighbours, total_weight))
+            waits = F.pmod(F.xxhash64(F.lit(str(iteration)), "node"), F.lit(_WAITS_ONE_IN)) == 0
             nodes = choices.select("node", "weight", F.when(waits, F.col("label")).otherwise(F.col("best")).alias("label"))
             if choices.where(F.col("best") != F.col("label")).count() <= tolerance * node_count:
                 break
-        inner = _ties_to_labels(nodes, along_ties).groupBy("node", "label").agg(F.sum("tie").alias("inner_weight"))
+        neighbours = to_neighbours(nodes.select(F.col("node").alias("src"), "label"))
+        inner = neighbours.groupBy("node", "label").agg(F.sum("tie").alias("inner_weight"))
         return spool(nodes.join(inner, ["node", "label"], "left").fillna({"inner_weight": 0}))
 
 
-def _ties_to_labels(nodes: DataFrame, along_ties: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row per node and neighbour, with the neighbour's label."""
-    labels = nodes.select(F.col("node").alias("src"), "label")
-    return along_ties(labels).select(F.col("dst").alias("node"), "label", "tie")
-
-
-def _best_labels(nodes: DataFrame, along_ties: Callable[[DataFrame], DataFrame], total_weight: float) -> DataFrame:
-    """Each node with the label that would add most to modularity, as `best`. A tie keeps its own."""
-    staying = nodes.select("node", "label", F.lit(0).alias("tie"))
-    options = _ties_to_labels(nodes, along_ties).unionByName(staying)
-    options = options.groupBy("node", F.col("label").alias("option")).agg(F.sum("tie").alias("tie"))
-    volumes = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("weight").alias("volume"))
-    is_own = F.col("option") == F.col("label")
+def _best_labels(nodes: DataFrame, to_neighbours: Callable[[DataFrame], DataFrame], total_weight: float) -> DataFrame:
+    """Each node with the label that would add most to modularity, as `best`. On a tie it keeps its own."""
+    volumes = nodes.groupBy("label").agg(F.sum("weight").alias("volume"))
+    members = skew_join(nodes, volumes, ["label"])
+    offers = to_neighbours(members.select(F.col("node").alias("src"), "label", "volume")).drop("src")
+    staying = members.withColumns({"tie": F.lit(0), "is_own": F.lit(True)})
+    options = (
+        offers.withColumn("is_own", F.lit(False))
+        .unionByName(staying)
+        .groupBy("node", "weight", "label", "volume")
+        .agg(F.sum("tie").alias("tie"), F.max("is_own").alias("is_own"))
+    )
+    is_own = F.col("is_own")
     others = F.col("volume") - F.when(is_own, F.col("weight")).otherwise(0)
     gain = F.col("tie") - F.col("weight") * (others / total_weight)
-    return (
-        skew_join(skew_join(options, nodes, ["node"]), volumes, ["option"])
-        .groupBy("node", "weight", "label")
-        .agg(F.max(F.struct(gain.alias("gain"), is_own.alias("is_own"), "option"))["option"].alias("best"))
+    return options.groupBy("node", "weight").agg(
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.max(F.struct(gain.alias("gain"), is_own, "label"))["label"].alias("best"),
     )

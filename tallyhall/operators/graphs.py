@@ -31,25 +31,29 @@ def _attach(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The PageRank of every `node` after a fixed number of iterations, from distinct edges with a `weight`.
 
-    Nodes without outgoing edges hand their `rank` evenly to all nodes, so the ranks sum to 1.
+    In each iteration, all `rank` that is not passed along an edge is spread evenly, so the ranks sum to
+    1. An even spread moves through the graph in the same *waves* whenever it happens. So the waves are
+    computed once and the ranks are a weighted sum of them, and no iteration waits for a global total.
     """
     edges = spool(edges)
-    ends = F.stack(F.lit(2), "src", F.col("weight").cast("double"), "dst", F.lit(0.0)).alias("src", "weight")
-    nodes = spool(edges.select(ends).groupBy("src").agg(F.sum("weight").alias("outgoing")))
-    node_count = nodes.count() or 1
-    weighted = skew_join(edges, nodes, ["src"]).select("src", "dst", (F.col("weight") / F.col("outgoing")).alias("share"))
-    # A loop that carries nothing keeps each node in every iteration without another join.
-    loops = nodes.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-
-    ranks = nodes.select("src", F.lit(1 / node_count).alias("rank"))
-    with repeated_join(materialize(weighted.unionByName(loops)), "src") as along_edges:
+    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    links = materialize(skew_join(edges, outgoing, ["src"]).select("src", "dst", share.alias("share")))
+
+    waves = [materialize(both_ways(edges).select("src").distinct().withColumn("mass", F.lit(1.0)))]
+    with repeated_join(links, "src") as along_links:
         for _ in range(iterations):
-            sent = along_edges(ranks).groupBy("dst")
-            received = materialize(sent.agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-            stranded = 1 - received.select(F.sum("inflow")).scalar()
-            rank = (1 - damping) / node_count + damping * (F.col("inflow") + stranded / node_count)
-            ranks = received.select(F.col("dst").alias("src"), rank.alias("rank"))
-    return ranks.withColumnRenamed("src", "node")
+            arrivals = along_links(waves[-1]).groupBy(F.col("dst").alias("src"))
+            waves.append(materialize(arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
+    all_waves = reduce(DataFrame.unionByName, [wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves)])
+    wave_mass = dict(all_waves.groupBy("age").sum("mass").collect())
+
+    spread_by_age: list[float] = []
+    for _ in waves:
+        under_way = sum(amount * wave_mass.get(age, 0.0) for age, amount in enumerate(spread_by_age, start=1))
+        spread_by_age.insert(0, (1 - under_way) / wave_mass.get(0, 1.0))
+    rank = F.sum(F.col("mass") * F.lit(spread_by_age)[F.col("age")])
+    return all_waves.groupBy(F.col("src").alias("node")).agg(rank.alias("rank"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -88,47 +92,59 @@ def name_groups(labels: DataFrame) -> DataFrame:
 def shortest_distances(edges: DataFrame, sources: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The fewest steps from any source `node` to every other `node` that can be reached, as `distance`.
 
-    The columns `graph` tell separate graphs apart; all are searched at once. The search rewrites the
-    edges. One that leaves a node of known distance becomes a direct edge from the sources, shown by a
-    null `src`. One that leaves a node with a single way in is extended back along that way. Each
-    iteration so settles at least the next level, as a breadth-first search would, and halves every chain.
+    The columns `graph` tell separate graphs apart; all are searched at once. Edges become paths with a
+    `length`, where a null `src` means that the path starts at a source. Each iteration settles at least
+    the next level, as a breadth-first search would, and also halves every chain, so a long chain does
+    not cost one iteration per step.
     """
     src, dst, length = F.col("src"), F.col("dst"), F.col("length")
     inward = skew_join(edges.where(src != dst), sources.withColumnRenamed("node", "dst"), [*graph, "dst"], "anti")
     is_source = sources.select(*graph, F.col("node").alias("src"), F.lit(True).alias("is_source"))
     paths = skew_join(inward, is_source, [*graph, "src"], "left").select(
-        *graph, F.when(F.col("is_source").isNull(), src).alias("src"), "dst", F.lit(1).alias("length")
+        *graph, F.when(F.col("is_source").isNull(), src).alias("src"), dst, F.lit(1).alias("length")
     )
     found = [paths.select(*graph, dst.alias("node"), length.alias("distance")).limit(0)]
     while True:
         paths = spool(paths)
-        nearest = paths.where(src.isNull()).select("length").orderBy("length").first()
+        nearest = paths.where(src.isNull()).select(length).orderBy(length).first()
         if nearest is None:
             return reduce(DataFrame.unionByName, found)
+        direct = F.min(F.when(src.isNull(), length))
+        last_leg = F.min(F.when(src.isNotNull(), length))
+        # No open node is closer than the nearest, so no detour through one can beat such a direct path.
+        is_settled = last_leg.isNull() | (direct - nearest["length"] <= last_leg)
         nodes = paths.groupBy(*graph, dst.alias("node")).agg(
-            F.min(F.when(src.isNull(), length)).alias("direct"),
-            F.min(F.when(src.isNotNull(), length)).alias("last_leg"),
-            F.when(F.min(src) == F.max(src), F.min(src)).alias("only_parent"),
-        )
-        direct, last_leg = F.col("direct"), F.col("last_leg")
-        # No open node is closer than the nearest, so no detour through one can be shorter than this.
-        settled = direct.isNotNull() & (last_leg.isNull() | (direct - nearest["length"] <= last_leg))
-        passes_through = direct.isNull() & F.col("only_parent").isNotNull()
-        found.append(nodes.where(settled).select(*graph, "node", direct.alias("distance")))
-
-        shortcuts = nodes.select(
-            *graph,
-            F.col("node").alias("src"),
-            F.when(passes_through, F.col("only_parent")).otherwise(F.col("node")).alias("node"),
-            F.when(passes_through, last_leg).otherwise(0).alias("added"),
+            F.when(is_settled, direct).alias("distance"),
+            F.when(direct.isNull() & (F.min(src) == F.max(src)), F.min(src)).alias("only_parent"),
+            last_leg.alias("last_leg"),
         )
-        still_open = skew_join(paths, found[-1].withColumnRenamed("node", "dst"), [*graph, "dst"], "anti")
-        extended = skew_join(skew_join(still_open, shortcuts, [*graph, "src"]), found[-1], [*graph, "node"], "left")
-        new_src = F.when(F.col("distance").isNull(), F.col("node"))
-        # Lengths double for ever along a cycle that no source reaches; such edges leave by overflowing.
-        new_length = F.try_add(F.try_add(length, F.col("added")), F.coalesce("distance", F.lit(0)))
-        paths = extended.select(*graph, new_src.alias("src"), "dst", new_length.alias("length"))
-        paths = paths.where(~src.eqNullSafe(dst) & length.isNotNull())
+        nodes = spool(nodes)
+        found.append(nodes.where(F.col("distance").isNotNull()).select(*graph, "node", "distance"))
+        paths = _extend_paths(paths, nodes, found[-1], graph)
+
+
+def _extend_paths(paths: DataFrame, nodes: DataFrame, settled: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Move the start of each path back: through a node with only one way in, and from a settled node to the sources.
+
+    Paths into settled nodes and out of nodes without a way in are dropped. So are those whose length
+    overflows, which only happens on a cycle that no source reaches.
+    """
+    has_one_way_in = F.col("only_parent").isNotNull()
+    steps_back = nodes.select(
+        *graph,
+        F.col("node").alias("src"),
+        F.coalesce("only_parent", "node").alias("node"),
+        F.when(has_one_way_in, F.col("last_leg")).alias("step"),
+    )
+    still_open = skew_join(paths, settled.withColumnRenamed("node", "dst"), [*graph, "dst"], "anti")
+    moved = skew_join(still_open, steps_back, [*graph, "src"], "left")
+    moved = moved.where(F.col("src").isNull() | F.col("node").isNotNull())
+    length = reduce(F.try_add, map(F.zeroifnull, ["length", "step", "distance"]))
+    return (
+        skew_join(moved, settled, [*graph, "node"], "left")
+        .select(*graph, F.when(F.col("distance").isNull(), F.col("node")).alias("src"), "dst", length.alias("length"))
+        .where(~F.col("src").eqNullSafe(F.col("dst")) & F.col("length").isNotNull())
+    )
 
 
 def common_neighbours(edges: DataFrame) -> DataFrame:

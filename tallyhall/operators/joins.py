@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.sources.scratch import spool
 
 ROWS_PER_SHARD = 100_000
-SHARDS_PER_PARTITION = 5
+ROWS_PER_PARTITION = 2_000_000
 
 _KEY_HASH = "_key_hash"
 _SHARD = "_shard"
@@ -57,9 +57,8 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     total, largest = rows.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
     crowded = _crowded_keys(rows, [key], ROWS_PER_SHARD) if (largest or 0) > ROWS_PER_SHARD else None
     join_keys = [key] if crowded is None else [key, _SHARD]
-    partitions = math.ceil((total or 1) / (ROWS_PER_SHARD * SHARDS_PER_PARTITION))
     salted = rows if crowded is None else _salted(rows, crowded, [key])
-    laid_out = salted.repartition(partitions, *join_keys).persist()
+    laid_out = salted.repartition(_partition_count(rows, total or 1), *join_keys).persist()
 
     def join(values: DataFrame) -> DataFrame:
         copies = values if crowded is None else _copied_to_shards(values, crowded, [key])
@@ -71,6 +70,12 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         laid_out.unpersist()
 
 
+def _partition_count(rows: DataFrame, row_count: int) -> int:
+    """Enough to use the cores and to keep tasks in memory, but no tasks so small that they are all overhead."""
+    busy_cores = min(math.ceil(row_count / ROWS_PER_SHARD), rows.sparkSession.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(row_count / ROWS_PER_PARTITION))
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
     shards = F.ceil(F.count("*") / rows_per_shard).alias(_SHARDS)
     return spool(rows.groupBy(*keys).agg(shards).where(F.col(_SHARDS) > 1))

@@ -7,8 +7,9 @@ and each block adds what the group's other blocks carry.
 
 import operator
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallyhall.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-BLOCK = "_block"
+_BLOCK = "_block"
 
 
 class Scan(NamedTuple):
@@ -49,51 +50,64 @@ def group_sum(value: Column) -> Scan:
     return Scan(value, F.try_sum, lambda own, carried: F.coalesce(carried, own), whole_group=True)
 
 
-def sort_into_blocks(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Add the `BLOCK` column that `scan` needs. Groups and order together should identify a row.
+@dataclass(frozen=True)
+class SortedBlocks:
+    """A table cut into consecutive blocks by its groups and order. `sort_into_blocks` makes one."""
+
+    blocks: DataFrame
+    block_count: int
+    groups: Sequence[str]
+    order: Order
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table, with the columns that scans have added."""
+        return self.blocks.drop(_BLOCK)
+
+    def scan(self, within: Sequence[str] = (), **scans: Scan) -> Self:
+        """Add a column for each scan. `within` narrows the groups by leading columns of the order."""
+        groups = [*self.groups, *within]
+        piece = Window.partitionBy(*groups, _BLOCK)
+        so_far = piece.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        own = {name: part.aggregate(part.value).over(piece if part.whole_group else so_far) for name, part in scans.items()}
+        if self.block_count <= 1:
+            return replace(self, blocks=self.blocks.withColumns(own))
+
+        # Only a block's first and last group can reach into another block: two rows per block at most.
+        carried = F.broadcast(self._carried(groups, scans))
+        same_piece = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(f"_piece_{key}")) for key in (*groups, _BLOCK)])
+        results = [part.join_parts(own[name], F.col(f"_carried_{name}")).alias(name) for name, part in scans.items()]
+        return replace(self, blocks=self.blocks.join(carried, same_piece, "left").select(*self.blocks.columns, *results))
+
+    def _carried(self, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        """For each piece of a group that spans blocks, the aggregates over its earlier or all pieces."""
+        keys = [*groups, _BLOCK]
+        pieces = self.blocks.groupBy(*keys).agg(*[part.aggregate(part.value).alias(name) for name, part in scans.items()])
+        whole = Window.partitionBy(*groups)
+        earlier = whole.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        carried = pieces.select(
+            *[F.col(key).alias(f"_piece_{key}") for key in keys],
+            *[
+                part.aggregate(F.col(name)).over(whole if part.whole_group else earlier).alias(f"_carried_{name}")
+                for name, part in scans.items()
+            ],
+            F.count("*").over(whole).alias("_pieces"),
+        )
+        return carried.where(F.col("_pieces") > 1)
+
+
+def sort_into_blocks(rows: DataFrame, groups: Sequence[str], order: Order) -> SortedBlocks:
+    """Prepare a table for scans. Groups and order together should identify a row; no groups means one.
 
     Spark samples the block boundaries anew for every plan, so the assignment is materialized.
     """
-    return materialize(rows.repartitionByRange(*groups, *order).withColumn(BLOCK, F.spark_partition_id()))
-
-
-def scan(blocks: DataFrame, groups: Sequence[str], order: Order, **scans: Scan) -> DataFrame:
-    """Add a column for each scan. `groups` may be any leading part of the blocks' sort keys."""
-    keys = [*groups, BLOCK]
-    in_block = Window.partitionBy(*keys)
-    so_far = in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = [
-        part.join_parts(
-            part.aggregate(part.value).over(in_block if part.whole_group else so_far), F.col(f"_carried_{name}")
-        ).alias(name)
-        for name, part in scans.items()
-    ]
-    same_piece = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(f"_piece_{key}")) for key in keys])
-    # Only a block's first and last group can reach into another block: two rows per block at most.
-    carried = F.broadcast(_carried(blocks, groups, scans))
-    return blocks.join(carried, same_piece, "left").select(*blocks.columns, *results)
-
-
-def _carried(blocks: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    """For each piece of a group that spans blocks, the aggregates over its earlier or all pieces."""
-    keys = [*groups, BLOCK]
-    pieces = blocks.groupBy(*keys).agg(*[part.aggregate(part.value).alias(name) for name, part in scans.items()])
-    whole = Window.partitionBy(*groups)
-    earlier = whole.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(
-        *[F.col(key).alias(f"_piece_{key}") for key in keys],
-        *[
-            part.aggregate(F.col(name)).over(whole if part.whole_group else earlier).alias(f"_carried_{name}")
-            for name, part in scans.items()
-        ],
-        F.count("*").over(whole).alias("_pieces"),
-    )
-    return carried.where(F.col("_pieces") > 1)
+    blocks = materialize(rows.repartitionByRange(*groups, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    return SortedBlocks(blocks, blocks.rdd.getNumPartitions(), groups, order)
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in the given order, which must leave no ties."""
-    return scan(sort_into_blocks(rows, groups, order), groups, order, **{name: running_count()}).drop(BLOCK)
+    return sort_into_blocks(rows, groups, order).scan(**{name: running_count()}).rows
 
 
 def compare_with_group(rows: DataFrame, groups: Sequence[str], score: str, identity: str) -> DataFrame:
@@ -103,12 +117,11 @@ def compare_with_group(rows: DataFrame, groups: Sequence[str], score: str, ident
     included; `group_size`; and `top_score`. Sorting by `identity` as well lets even a long run of
     equal scores spread over blocks. Columns that the caller drops are not computed.
     """
-    order = [F.col(score).desc_nulls_last(), identity]
-    one = F.lit(1)
-    blocks = sort_into_blocks(rows, groups, order)
-    in_group = scan(
-        blocks, groups, order, _number=running_count(), group_size=group_sum(one), top_score=running_max(F.col(score))
+    size = group_sum(F.lit(1))
+    compared = (
+        sort_into_blocks(rows, groups, [F.desc_nulls_last(score), identity])
+        .scan(_number=running_count(), group_size=size, top_score=running_max(F.col(score)))
+        .scan(within=[score], _number_in_tie=running_count(), equal=size)
     )
-    in_tie = scan(in_group, [*groups, score], [identity], _number_in_tie=running_count(), equal=group_sum(one))
     higher = F.col("_number") - F.col("_number_in_tie")
-    return in_tie.select(*rows.columns, higher.alias("higher"), "equal", "group_size", "top_score")
+    return compared.rows.select(*rows.columns, higher.alias("higher"), "equal", "group_size", "top_score")

@@ -1,10 +1,11 @@
 """The whole flow as one batch job: a stored log, through the topics, to the three reports."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.operators.concurrency import concurrently
 from tallyhall.operators.end_markers import before_end
 from tallyhall.plans.judge.ingest import malformed_lines
 from tallyhall.plans.judge.reports import LEADERBOARD, PROBLEM_STATS, USER_STATS, Report
@@ -13,26 +14,33 @@ from tallyhall.sources.tables import replace_table
 from tallyhall.sources.topics import FolderTopics, decoded
 
 
+def run_report(report: Report, messages: DataFrame, folder: str) -> DataFrame:
+    """Write a report's `totals` and `report` from stored messages, each topic up to its end; return its summary."""
+    lines = before_end(decoded(messages), report.is_end(F.col("line")))
+    summary = report.summarize(replace_table(report.totals(lines), f"{folder}/totals"))
+    report.write(summary, f"{folder}/report")
+    return summary
+
+
 def backfill(log: DataFrame, folder: str, names: JudgeTopics = JudgeTopics()) -> DataFrame:
     """Write what the router and the three consumers would, and return one row per report item.
 
     The folder receives `topics`, `malformed`, and for each report `<name>/totals` and `<name>/report`.
     Every step replaces its own output, so a rerun after a failure ends in the same state.
     """
-    topics = FolderTopics(log.sparkSession, f"{folder}/topics")
+    spark = log.sparkSession
+    topics = FolderTopics(spark, f"{folder}/topics")
     topics.replace(route(log, names))
-    replace_table(malformed_lines(log), f"{folder}/malformed")
 
     def run(report: Report, *subscribed: str) -> DataFrame:
-        lines = before_end(decoded(topics.read(subscribed)), report.is_end(F.col("line")))
-        summary = report.summarize(replace_table(report.totals(lines), f"{folder}/{report.name}/totals"))
-        report.write(summary, f"{folder}/{report.name}/report")
-        return report.items(summary)
-
-    no_competition = F.lit(None).cast("string")
-    parts = [
-        run(PROBLEM_STATS, names.problem).withColumn("comp_id", no_competition),
-        run(LEADERBOARD, names.competition).withColumns({"comp_id": F.col("section"), "section": F.lit("leaderboard")}),
-        run(USER_STATS, *names).withColumn("comp_id", no_competition),
-    ]
-    return reduce(DataFrame.unionByName, parts).select("section", "comp_id", "name", "amount")
+        return report.items(run_report(report, topics.read(subscribed), f"{folder}/{report.name}"))
+
+    problems, leaderboard, users, _ = concurrently(
+        spark,
+        partial(run, PROBLEM_STATS, names.problem),
+        partial(run, LEADERBOARD, names.competition),
+        partial(run, USER_STATS, *names),
+        partial(replace_table, malformed_lines(log), f"{folder}/malformed"),
+    )
+    points = leaderboard.select(F.lit("leaderboard").alias("section"), F.col("section").alias("comp_id"), "name", "amount")
+    return points.unionByName(problems.unionByName(users), allowMissingColumns=True)

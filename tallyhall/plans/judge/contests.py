@@ -54,6 +54,25 @@ def best_attempt_leaderboard(log: DataFrame) -> DataFrame:
     return compare_with_group(totals, ["comp_id"], "best_points", "user_id").select(*totals.columns, _place())
 
 
+def final_verdict_leaderboard(log: DataFrame) -> DataFrame:
+    """The standings if each submission scored once, by its last verdict, next to the official points.
+
+    The official points count a line that is sent again, and both verdicts of a submission judged twice.
+    """
+    totals = (
+        submission_points(log)
+        .groupBy(*_ENTRY, "submission_id")
+        .agg(wide_sum("points").alias("points"), F.max_by("points", "seq").alias("final"), F.count("*").alias("lines"))
+        .groupBy(*_ENTRY)
+        .agg(
+            integer_sum("points").alias("points"),
+            integer_sum("final").alias("final_points"),
+            F.sum(F.col("lines") - 1).alias("superseded_lines"),
+        )
+    )
+    return compare_with_group(totals, ["comp_id"], "final_points", "user_id").select(*totals.columns, _place())
+
+
 def first_solvers(log: DataFrame) -> DataFrame:
     """For each contest problem, all users tied at the lowest time taken, and how many solved it at all."""
     task = ["comp_id", "problem_id"]

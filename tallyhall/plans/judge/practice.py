@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.calendar import utc_monday
+from tallyhall.functions.calendar import utc_date, utc_monday
 from tallyhall.operators.joins import skew_join
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.operators.ordered import compare_with_group
@@ -79,6 +79,27 @@ def runtime_percentile(log: DataFrame) -> DataFrame:
     return compared.select("seq", *peer_group, "runtime", peers.alias("peers"), (F.col("higher") / peers).alias("faster_than"))
 
 
+def practice_streaks(log: DataFrame) -> DataFrame:
+    """Each user's active UTC days, and the length and start of their longest run of them; the earliest on a tie.
+
+    Lines are first reduced to one row per user and day, so the calendar bounds the window.
+    """
+    timed = accepted(log.where(F.col("logged_at").isNotNull()), STATISTICS)
+    days = timed.select("user_id", utc_date(F.col("logged_at")).alias("day")).distinct()
+    same_along_a_run = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    return (
+        days.withColumn("run", same_along_a_run)
+        .groupBy("user_id", "run")
+        .agg(F.count("*").alias("days"), F.min("day").alias("start"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("days").alias("active_days"),
+            F.max("days").alias("longest_streak"),
+            F.min_by("start", F.struct(-F.col("days"), "start")).alias("streak_start"),
+        )
+    )
+
+
 def practice_retention(log: DataFrame) -> DataFrame:
     """For each weekly cohort of new users, how many practised in each later week.
 

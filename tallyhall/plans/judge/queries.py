@@ -15,12 +15,15 @@ from tallyhall.plans.judge import (
     merges,
     practice,
     predictions,
+    reports,
     routing,
     strength,
     users,
 )
+from tallyhall.plans.judge.events import COMPETITION, KINDS, PROBLEM
 from tallyhall.sources.scratch import new_folder
 from tallyhall.sources.tables import read_table, replace_table
+from tallyhall.sources.text_logs import read_text_log
 
 _LOADS = 3
 
@@ -29,6 +32,27 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "judge_log")
 
 
+def _report_lines(spark: SparkSession, data_dir: str, report: reports.Report, *topics: str) -> DataFrame:
+    folder = new_folder(spark, report.name)
+    backfill.run_report(report, read_table(spark, data_dir, "judge_messages").where(F.col("topic").isin(*topics)), folder)
+    return read_text_log(spark, f"{folder}/report").select(F.col("seq").alias("line_number"), "line")
+
+
+def report_problems_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON report of most used languages and hardest categories from the stored topics, line by line."""
+    return _report_lines(spark, data_dir, reports.PROBLEM_STATS, PROBLEM)
+
+
+def report_leaderboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON report of all leaderboards from the stored topics, line by line."""
+    return _report_lines(spark, data_dir, reports.LEADERBOARD, COMPETITION)
+
+
+def report_users_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON report of best contributors and ratings from the stored topics, line by line."""
+    return _report_lines(spark, data_dir, reports.USER_STATS, *KINDS)
+
+
 def judge_log_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the stored log through routing and all three consumers to their reports."""
     return backfill.backfill(_log(spark, data_dir), new_folder(spark, "backfill"))
@@ -89,6 +113,11 @@ def practice_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return practice.practice_retention(_log(spark, data_dir))
 
 
+def practice_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's longest run of days with practice."""
+    return practice.practice_streaks(_log(spark, data_dir))
+
+
 def submission_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every contest submission."""
     return contests.submission_points(_log(spark, data_dir))
@@ -104,6 +133,11 @@ def best_attempt_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return contests.best_attempt_leaderboard(_log(spark, data_dir))
 
 
+def final_verdict_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings by each submission's last verdict alone, next to the official points."""
+    return contests.final_verdict_leaderboard(_log(spark, data_dir))
+
+
 def contest_first_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who solved each contest problem first, with ties."""
     return contests.first_solvers(_log(spark, data_dir))

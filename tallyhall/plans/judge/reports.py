@@ -14,8 +14,8 @@ from tallyhall.functions.text import is_bare_end_marker, starts_with_end_marker
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.plans.judge import events
 from tallyhall.plans.judge.events import RATING, UPVOTES, Rule
-from tallyhall.plans.judge.practice import category_pass_rate, language_usage
 from tallyhall.sources.json_documents import LIST, MAP, write_document
+from tallyhall.sources.scratch import materialize
 
 MOST_USED_LANGUAGE = "most_used_language"
 MOST_DIFFICULT_CATEGORY = "most_difficult_category"
@@ -64,14 +64,19 @@ def _section(rows: DataFrame, section: Column, name: str, amount: str) -> DataFr
 
 
 def _problem_highlights(totals: DataFrame) -> DataFrame:
-    def winners(rows: DataFrame, flag: str, measure: str, name: str) -> DataFrame:
-        return rows.where(flag).select(F.lit(measure).alias("measure"), F.col(name).alias("name"), "submissions", "passed")
-
-    languages = winners(language_usage(totals), "most_used", MOST_USED_LANGUAGE, "language")
-    categories = winners(category_pass_rate(totals), "hardest", MOST_DIFFICULT_CATEGORY, "category")
-    position = F.row_number().over(Window.partitionBy("measure").orderBy("name"))
-    tied = languages.unionByName(categories)
-    return tied.select("measure", "name", position.alias("list_position"), "submissions", "passed")
+    """Spark keeps only each task's first rank before it shuffles, so the windows see nothing but the ties."""
+    names = F.stack(F.lit(2), F.lit(MOST_USED_LANGUAGE), "language", F.lit(MOST_DIFFICULT_CATEGORY), "category")
+    submissions, passed = F.col("submissions"), F.col("passed")
+    merit = F.when(F.col("measure") == MOST_USED_LANGUAGE, -submissions).otherwise(passed / submissions)
+    measure = Window.partitionBy("measure")
+    return materialize(
+        totals.select(names.alias("measure", "name"), submissions, passed)
+        .groupBy("measure", "name")
+        .agg(F.sum(submissions).alias("submissions"), F.sum(passed).alias("passed"))
+        .withColumn("rank", F.rank().over(measure.orderBy(merit)))
+        .where(F.col("rank") == 1)
+        .select("measure", "name", F.row_number().over(measure.orderBy("name")).alias("list_position"), submissions, passed)
+    )
 
 
 def _user_measures() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.scoring import lookup
-from tallyhall.functions.text import starts_with_end_marker, strip
+from tallyhall.functions.text import first_token, starts_with_end_marker, strip
 from tallyhall.operators.columns import compute_once
 from tallyhall.operators.end_markers import before_end
 from tallyhall.plans.judge.events import COMPETITION, KINDS, PROBLEM, SOLUTION
@@ -29,7 +29,7 @@ def route(log: DataFrame, topics: JudgeTopics = JudgeTopics()) -> DataFrame:
     """
     check_topic_names(topics)
     line = F.col("line")
-    lines = compute_once(log, message=strip(line), kind=F.regexp_extract(line, r"(?U)\S+", 0))
+    lines = compute_once(log, message=strip(line), kind=first_token(line))
     own_topic = {kind: F.lit([topic]) for kind, topic in zip(KINDS, topics)}
     return lines.where(F.col("message") != "").select(
         "seq",

@@ -181,6 +181,18 @@ SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS weeks_later, count(*)
 FROM visits JOIN cohorts USING (user_id) GROUP BY cohort_week, weeks_later, cohort_size
 """
 
+PRACTICE_STREAKS_SQL = f"""{LOG_TABLES}, days AS (
+    SELECT DISTINCT user_id, make_timestamp(epoch_us(logged_at))::DATE AS day FROM practice WHERE logged_at IS NOT NULL
+), runs(user_id, start, length) AS (
+    SELECT user_id, day, 1 FROM days
+    UNION ALL
+    SELECT user_id, start, length + 1 FROM runs JOIN days USING (user_id) WHERE day = start + length
+)
+SELECT user_id, count(DISTINCT start) AS active_days, max(length)::BIGINT AS longest_streak,
+       first(start ORDER BY length DESC, start) AS streak_start
+FROM runs GROUP BY ALL
+"""
+
 SUBMISSION_POINTS_SQL = f"{LOG_TABLES} SELECT seq, comp_id, user_id, problem_id, submission_id, points FROM scored"
 
 COMPETITION_STANDINGS_SQL = f"""{LOG_TABLES}
@@ -199,6 +211,15 @@ SELECT comp_id, user_id, sum(points)::BIGINT AS points, sum(best)::BIGINT AS bes
 FROM per_problem GROUP BY comp_id, user_id
 """
 
+FINAL_VERDICT_LEADERBOARD_SQL = f"""{LOG_TABLES}, marked AS (
+    SELECT *, seq = max(seq) OVER (PARTITION BY comp_id, user_id, submission_id) AS is_final FROM scored
+)
+SELECT comp_id, user_id, sum(points)::BIGINT AS points, (sum(points) FILTER (is_final))::BIGINT AS final_points,
+       count(*) FILTER (NOT is_final) AS superseded_lines,
+       rank() OVER (PARTITION BY comp_id ORDER BY final_points DESC) AS place
+FROM marked GROUP BY comp_id, user_id
+"""
+
 CONTEST_FIRST_SOLVERS_SQL = f"""{LOG_TABLES}
 SELECT DISTINCT comp_id, problem_id, user_id, time_taken, count(DISTINCT user_id) OVER task AS solvers
 FROM scored WHERE status = 'Passed'

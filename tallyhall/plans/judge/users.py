@@ -11,20 +11,17 @@ from tallyhall.functions.scoring import BASE_RATING, rating
 from tallyhall.functions.sums import fixed_point, integer_sum
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.operators.ordered import (
+    SortedBlocks,
     compare_with_group,
     number_rows,
     running_count,
     running_max,
     running_sum,
-    scan,
     sort_into_blocks,
 )
 from tallyhall.plans.judge.events import RATING, UPVOTES, accepted, line_delta
 from tallyhall.sources.scratch import materialize
 
-_USER = ["user_id"]
-_LOG_ORDER = ["seq"]
-
 
 def rating_deltas(log: DataFrame) -> DataFrame:
     """The rating change of every practice and contest submission."""
@@ -40,21 +37,22 @@ def ratings(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
 def rating_list(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """The ratings with each user's site-wide place, shared on ties, and their position in id order."""
     placed = compare_with_group(ratings(log, base), [], "rating", "user_id")
-    return number_rows(placed.select("user_id", "rating", (F.col("higher") + 1).alias("place")), [], _USER, "list_position")
+    listed = placed.select("user_id", "rating", (F.col("higher") + 1).alias("place"))
+    return number_rows(listed, [], ["user_id"], "list_position")
 
 
 def rating_history(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """The user's rating after each submission, and the highest that it has been so far."""
-    totals = scan(_timelines(log), _USER, _LOG_ORDER, total=running_sum(fixed_point(F.col("delta"))))
-    rated = totals.withColumn("rating", rating(F.col("total"), base))
-    peaks = scan(rated, _USER, _LOG_ORDER, peak_rating=running_max(F.col("rating")))
-    return peaks.select("seq", "user_id", "rating", "peak_rating")
+    totals = _timelines(log).scan(total=running_sum(F.col("change"))).scan(peak=running_max(F.col("total"))).rows
+    return totals.select(
+        "seq", "user_id", rating(F.col("total"), base).alias("rating"), rating(F.col("peak"), base).alias("peak_rating")
+    )
 
 
 def rating_at_contest_entry(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """Each contestant's rating and number of submissions just before their first line in a competition."""
-    change = fixed_point(F.col("delta"))
-    totals = scan(_timelines(log, "comp_id"), _USER, _LOG_ORDER, total=running_sum(change), number=running_count())
+    change = F.col("change")
+    totals = _timelines(log, "comp_id").scan(total=running_sum(change), number=running_count()).rows
     return (
         totals.where(F.col("comp_id").isNotNull())
         .groupBy("comp_id", "user_id")
@@ -66,10 +64,10 @@ def rating_at_contest_entry(log: DataFrame, base: int = BASE_RATING) -> DataFram
     )
 
 
-def _timelines(log: DataFrame, *columns: str) -> DataFrame:
+def _timelines(log: DataFrame, *columns: str) -> SortedBlocks:
     """Each user's changes in log order. They are stored first, so that sampling them costs no second parse."""
-    changes = accepted(log, RATING).select("seq", "user_id", *columns, line_delta().alias("delta"))
-    return sort_into_blocks(materialize(changes), _USER, _LOG_ORDER)
+    changes = accepted(log, RATING).select("seq", "user_id", *columns, fixed_point(line_delta()).alias("change"))
+    return sort_into_blocks(materialize(changes), ["user_id"], ["seq"])
 
 
 def user_upvotes(log: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Athlete entries: stacking the yearly tables, and the stored tables that are kept from them."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhall.operators.columns import uppercase_text
+from tallyhall.operators.concurrency import concurrently
 from tallyhall.sources.csv import read_csv
 from tallyhall.sources.schemas import ATHLETE_ENTRIES
 from tallyhall.sources.stores import UpsertTable
@@ -25,14 +26,17 @@ def stack_editions(editions: Mapping[int, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def load_edition(spark: SparkSession, csv_path: str, year: int, table_path: str) -> None:
-    """Load one year's CSV export into the entries table, replacing that year and no other."""
-    entries = read_csv(spark, csv_path, ATHLETE_ENTRIES, required=["id", "sport", "event"])
-    replace_table(uppercase_text(entries), f"{table_path}/year={year}")
+def load_editions(spark: SparkSession, csv_paths: Mapping[int, str], table_path: str) -> DataFrame:
+    """Load some years' CSV exports into the entries table, and return that table with all its years.
 
+    A year that is loaded again is replaced. The other years are not touched.
+    """
+
+    def load(year: int) -> None:
+        entries = read_csv(spark, csv_paths[year], ATHLETE_ENTRIES, required=["id", "sport", "event"])
+        replace_table(uppercase_text(entries), f"{table_path}/year={year}")
 
-def read_entries(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table that `load_edition` fills, with all its years."""
+    concurrently(spark, *[partial(load, year) for year in csv_paths])
     schema = StructType([*ATHLETE_ENTRIES, StructField("year", IntegerType())])
     return spark.read.schema(schema).parquet(table_path)
 

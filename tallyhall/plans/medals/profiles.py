@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.text import is_finite
-from tallyhall.operators.ordered import group_sum, running_sum, scan, sort_into_blocks
+from tallyhall.operators.ordered import group_sum, running_sum, sort_into_blocks
 from tallyhall.plans.medals.awards import entry_tallies, mark_medalled
 
 
@@ -65,7 +65,7 @@ def sport_profile(entries: DataFrame, medals: DataFrame) -> DataFrame:
     )
     counted = F.when(F.col("followers").isNotNull(), F.col("entries"))
     blocks = sort_into_blocks(histogram, groups, ["followers"])
-    cumulative = scan(blocks, groups, ["followers"], so_far=running_sum(counted), total=group_sum(counted))
+    cumulative = blocks.scan(so_far=running_sum(counted), total=group_sum(counted)).rows
     lower_middle = F.min(F.when(2 * F.col("so_far") >= F.col("total"), F.col("followers")))
     upper_middle = F.min(F.when(2 * F.col("so_far") > F.col("total"), F.col("followers")))
     return cumulative.groupBy(*groups).agg(

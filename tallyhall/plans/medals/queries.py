@@ -3,8 +3,11 @@
 Jobs that store something do so in a new folder under `spark.checkpoint.dir`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.operators.concurrency import concurrently
 from tallyhall.plans.medals import audits, awards, entries, forecast, profiles, rankings, report
 from tallyhall.sources.csv import write_csv
 from tallyhall.sources.schemas import GAMES_YEARS, athlete_table
@@ -24,33 +27,27 @@ def _tallied(spark: SparkSession, data_dir: str) -> DataFrame:
     return awards.entry_tallies(_entries(spark, data_dir), medal_points(spark, data_dir))
 
 
-def _as_csv(spark: SparkSession, data_dir: str, table: str, folder: str) -> str:
-    """Export a table in the form in which the CSV jobs receive it, and return the export's path."""
-    path = f"{folder}/csv/{table}"
-    write_csv(read_table(spark, data_dir, table), path)
-    return path
+def _export_csv(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> list[str]:
+    """Export tables in the form in which the CSV jobs receive them, and return the exports' paths."""
+    paths = {table: f"{folder}/csv/{table}" for table in tables}
+    concurrently(spark, *[partial(write_csv, read_table(spark, data_dir, table), path) for table, path in paths.items()])
+    return list(paths.values())
 
 
 def medal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of best athletes and top coaches, made from CSV exports of the five tables."""
     folder = new_folder(spark, "medal-report")
+    *athletes, coaches, medals = _export_csv(spark, data_dir, folder, *map(athlete_table, GAMES_YEARS), "coaches", "medals")
     output = f"{folder}/report.txt"
-    report.write_medal_report(
-        spark,
-        {year: _as_csv(spark, data_dir, athlete_table(year), folder) for year in GAMES_YEARS},
-        _as_csv(spark, data_dir, "coaches", folder),
-        _as_csv(spark, data_dir, "medals", folder),
-        output,
-    )
+    report.write_medal_report(spark, dict(zip(GAMES_YEARS, athletes)), coaches, medals, output)
     return spark.read.text(output, wholetext=True).toDF("report")
 
 
 def load_athlete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports of the yearly athlete tables into one typed, uppercased table with a year."""
     folder = new_folder(spark, "athlete-entries")
-    for year in GAMES_YEARS:
-        entries.load_edition(spark, _as_csv(spark, data_dir, athlete_table(year), folder), year, f"{folder}/table")
-    return entries.read_entries(spark, f"{folder}/table")
+    exports = _export_csv(spark, data_dir, folder, *map(athlete_table, GAMES_YEARS))
+    return entries.load_editions(spark, dict(zip(GAMES_YEARS, exports)), f"{folder}/table")
 
 
 def athlete_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under `parent` that is removed when this application ends."""
+    path = f"{parent}/session-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under `parent` that Spark's readers ignore. What is left in it is removed."""

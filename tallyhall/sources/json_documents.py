@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.text import json_string
 from tallyhall.operators.joins import skew_join
-from tallyhall.sources.scratch import materialize
 from tallyhall.sources.tables import replacing_writer
 
 LIST = "[]"
@@ -34,10 +33,10 @@ def document_lines(items: DataFrame, sections: Mapping[str, str] | None = None)
     `sections` fixes which sections appear, even if empty, in what order, and whether each is a `LIST`
     or a `MAP`. Without it there is a map for every section in `items`, in key order. Names are sorted.
     """
-    outline = materialize(_outline(items, sections))
-    is_last_section = F.struct("position", "section") == outline.select(F.max(F.struct("position", "section"))).scalar()
+    outline = _outline(items, sections)
+    last_section = items.select(F.max("section")).scalar() if sections is None else F.lit(list(sections)[-1])
     heading = F.concat(F.lit(_INDENT), json_string(F.col("section")), F.lit(": "), F.substring("brackets", 1, 1))
-    ending = F.concat(F.lit(_INDENT), F.substring("brackets", 2, 1), _comma_unless(is_last_section))
+    ending = F.concat(F.lit(_INDENT), F.substring("brackets", 2, 1), _comma_unless(F.col("section") == last_section))
     amount = F.concat(F.lit(": "), F.coalesce(F.col("amount").cast("string"), F.lit("null")))
     member = F.concat(
         F.lit(2 * _INDENT),

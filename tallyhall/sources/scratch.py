@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
@@ -30,13 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, but through a Parquet table, whose true size Spark can see.
 
     Use it where that size matters. A later join broadcasts the table only if it has proved small,
-    and a loop of joins does not multiply size estimates until planning stalls.
+    and a loop of joins does not multiply size estimates until planning stalls. Without `path`, the
+    table lies in the shared folder until the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "spool")
+    path = path or f"{files.session_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhall.sources import files
-from tallyhall.sources.schemas import GAMES_YEARS, TABLES, athlete_table
+from tallyhall.sources.schemas import GAMES_YEARS, LOG, TABLES, athlete_table
 
 # A backlog is taken in batches of about this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 256 * 2**30
@@ -32,6 +32,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log table from all Parquet files at or below the path."""
+    return spark.read.schema(LOG).parquet(path, recursiveFileLookup=True)
+
+
+def stream_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log table as a stream of the Parquet files that arrive below the path."""
+    return file_stream(spark, LOG).parquet(path, recursiveFileLookup=True)
+
+
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files, with batches bounded by file count or else by size."""
     reader = spark.readStream.schema(schema)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import skew_join
-from tallyhall.operators.ordered import running_sum, scan, sort_into_blocks
+from tallyhall.operators.ordered import running_sum, sort_into_blocks
 from tallyhall.sources.scratch import spool
+from tallyhall.sources.tables import replacing_writer
 
 _SPLIT = ["file", "split_start"]
 
@@ -15,6 +16,11 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(with_origin(spark.read.text(path)))
 
 
+def write_text_log(log: DataFrame, path: str) -> None:
+    """Export a log as text files that hold its lines in order, in place of an earlier export."""
+    replacing_writer(log.orderBy("seq").select("line"), path).text(path)
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Note where each line of a text source lies. Lines carry no time, so the file's stands in."""
     return text.select(
@@ -25,15 +31,17 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, first_seq: int = 1) -> DataFrame:
+def number_lines(lines: DataFrame, first_seq: int = 1, work_folder: str | None = None) -> DataFrame:
     """Number the rows of `with_origin` in file order.
 
     One task reads a split from start to end, so a line's number is its place in the split plus the
-    lines of all earlier splits. Only the per-split counts are sorted, never the lines.
+    lines of all earlier splits. Only the per-split counts are sorted, never the lines. The result reads
+    intermediate tables, which lie in `work_folder` if one is given.
     """
-    stored = spool(lines.withColumn("row", F.monotonically_increasing_id()))
+    stored = spool(lines.withColumn("row", F.monotonically_increasing_id()), work_folder and f"{work_folder}/lines")
     splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-    ends = scan(sort_into_blocks(splits, [], _SPLIT), [], _SPLIT, last_line=running_sum(F.col("lines")))
-    shifts = spool(ends.select(*_SPLIT, (F.col("last_line") - F.col("last_row")).alias("shift")))
+    ends = sort_into_blocks(splits, [], _SPLIT).scan(last_line=running_sum(F.col("lines"))).rows
+    shift = (F.col("last_line") - F.col("last_row")).alias("shift")
+    shifts = spool(ends.select(*_SPLIT, shift), work_folder and f"{work_folder}/shifts")
     seq = F.col("row") + F.col("shift") + (first_seq - 1)
     return skew_join(stored, shifts, _SPLIT).select(seq.alias("seq"), "logged_at", "line")

@@ -27,8 +27,8 @@ def collect_text_log(spark: SparkSession, text_path: str, log_path: str, folder:
 
     def store(lines: DataFrame, batch_id: int) -> None:
         with files.staging_folder(spark, log_path) as staged:
-            number_lines(lines, first_seq=batch_id * _SEQS_PER_BATCH + 1).write.parquet(staged)
-            files.publish_folder(spark, staged, f"{log_path}/{LOAD}={batch_id}")
+            number_lines(lines, batch_id * _SEQS_PER_BATCH + 1, staged).write.parquet(f"{staged}/log")
+            files.publish_folder(spark, f"{staged}/log", f"{log_path}/{LOAD}={batch_id}")
 
     arriving = file_stream(spark, StructType.fromDDL("value string")).text(text_path)
     run_stream(with_origin(arriving), folder, store, every)

@@ -56,15 +56,17 @@ def end_barrier(
     )
 
 
-def archive_topics(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Land every message once in `<folder>/archive`, decoded, and return the archive.
+def archive_topics(
+    messages: DataFrame, folder: str, topics: Sequence[str] | None = None, every: str | None = None
+) -> DataFrame:
+    """Land each message of the given topics, or of all, once in `<folder>/archive`, and return that archive.
 
     Unreadable messages keep their bytes in `payload`. The archive is its own memory of what it has seen,
     so no state grows. It is partitioned by the date of sending, which a redelivery repeats, and a batch
     is only compared with the keys of its own dates.
     """
     date = F.coalesce(utc_date(F.col("sent_at")).cast("string"), F.lit("undated"))
-    rows = decoded(messages).select(
+    rows = decoded(messages, topics).select(
         "topic",
         "seq",
         "sent_at",
