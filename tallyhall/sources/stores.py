@@ -63,7 +63,8 @@ class AppendTable:
         return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders)
 
     def follow(self, partitions: Iterable[str], files_per_batch: int | None = None) -> DataFrame:
-        """The rows of some partitions as a stream, from the first load on."""
+        """The rows of some partitions as a stream, from the first load on, which may be yet to come."""
+        files.make_folder(self.spark, self.path)
         pattern = f"{self.path}/{self.partition_by}={{{','.join(sorted(set(partitions)))}}}"
         reader = file_stream(self.spark, self._stored_schema, files_per_batch)
         return reader.option("basePath", self.path).parquet(pattern)

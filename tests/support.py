@@ -53,6 +53,11 @@ def deliver(folder: Path, rows: Iterable[Sequence], schema: StructType) -> None:
     hidden.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def read_document(folder: Path) -> str:
+    """The text files of a folder, joined in name order."""
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the data folder's tables as views."""
     with duckdb.connect() as connection:
