@@ -130,7 +130,9 @@ def _run_router(job: Callable[..., None], site: type, spark: SparkSession, args:
     job(stream_log(spark, args.log), _topics(spark, args), args.folder, site(*args.names), args.every)
 
 
-def _run_consumer(job: Callable[..., DataFrame], site: type, only: str | None, spark: SparkSession, args: Namespace) -> None:
+def _run_consumer(
+    job: Callable[..., DataFrame], site: type, only: str | None, spark: SparkSession, args: Namespace
+) -> None:
     names = site(*args.names)
     wanted = getattr(names, only) if only else names
     messages = _topics(spark, args).subscribe([wanted] if only else names)

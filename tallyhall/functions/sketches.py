@@ -1,4 +1,6 @@
-"""Mergeable distinct-count sketches."""
+"""Mergeable sketches: summaries of fixed size from which counts and quantiles can be estimated."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +8,26 @@ from pyspark.sql import functions as F
 # 2^14 registers give a standard error of 0.8%. Small sets are stored sparsely and are near exact.
 _LOG2_REGISTERS = 14
 
+# At this size a KLL sketch misplaces a quantile by under 0.04% of the rows, 99 times in 100.
+_KLL_SIZE = 8192
+
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """A grouping key that merges the sketches of all scan tasks in two steps, so that no task takes them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
+def quantile_sketch(value: Column | str) -> Column:
+    """Aggregate doubles into a KLL sketch."""
+    return F.kll_sketch_agg_double(value, _KLL_SIZE)
+
+
+def merged_quantiles(sketch: Column | str, shares: Iterable[float]) -> Column:
+    """Aggregate KLL sketches into an array of quantiles, each of which is one of the sketched values."""
+    return F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(sketch, _KLL_SIZE), F.lit(list(shares)))
+
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate values into a HyperLogLog sketch. Nulls are skipped."""

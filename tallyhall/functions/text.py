@@ -69,8 +69,8 @@ def number(token: Column) -> Column:
 
     A bare cast would also accept `nan`, `inf` and `5d`.
     """
-    value = F.when(token.rlike(_NUMBER), token.try_cast("double"))
-    return F.when(is_finite(value), value)
+    value = token.try_cast("double")
+    return F.when(token.rlike(_NUMBER) & is_finite(value), value)
 
 
 def is_finite(value: Column) -> Column:

@@ -31,7 +31,8 @@ def find_communities(edges: DataFrame, max_iterations: int = 30, tolerance: floa
         for iteration in range(max_iterations if node_count else 0):
             choices = spool(_best_labels(nodes, to_neighbours, total_weight))
             waits = F.pmod(F.xxhash64(F.lit(str(iteration)), "node"), F.lit(_WAITS_ONE_IN)) == 0
-            nodes = choices.select("node", "weight", F.when(waits, F.col("label")).otherwise(F.col("best")).alias("label"))
+            next_label = F.when(waits, F.col("label")).otherwise(F.col("best"))
+            nodes = choices.select("node", "weight", next_label.alias("label"))
             if choices.where(F.col("best") != F.col("label")).count() <= tolerance * node_count:
                 break
         neighbours = to_neighbours(nodes.select(F.col("node").alias("src"), "label"))

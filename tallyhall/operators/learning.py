@@ -30,7 +30,8 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str, weigh
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
         array_to_vector(F.array(*[F.col(name).cast("double") for name in features])).alias("features"),
     ).where(F.col("weight") > 0)
-    positive, total = (value or 0.0 for value in examples.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).first())
+    totals = examples.agg(F.sum(F.col("label") * F.col("weight")).alias("positive"), F.sum("weight").alias("total"))
+    positive, total = totals.fillna(0.0).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
 

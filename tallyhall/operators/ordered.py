@@ -28,6 +28,11 @@ class Scan(NamedTuple):
     aggregate: Callable[[Column], Column]
     join_parts: Callable[[Column, Column], Column]
     whole_group: bool = False
+    subgroup: tuple[str, ...] = ()
+
+    def within(self, *columns: str) -> Self:
+        """The same scan over the rows that also agree in these columns, which must lead the order."""
+        return self._replace(subgroup=columns)
 
 
 def running_sum(value: Column) -> Scan:
@@ -58,42 +63,51 @@ class SortedBlocks:
     block_count: int
     groups: Sequence[str]
     order: Order
+    partitioned_by_block: bool = False
 
     @property
     def rows(self) -> DataFrame:
         """The table, with the columns that scans have added."""
         return self.blocks.drop(_BLOCK)
 
-    def scan(self, within: Sequence[str] = (), **scans: Scan) -> Self:
-        """Add a column for each scan. `within` narrows the groups by leading columns of the order."""
-        groups = [*self.groups, *within]
-        piece = Window.partitionBy(*groups, _BLOCK)
-        so_far = piece.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        own = {name: part.aggregate(part.value).over(piece if part.whole_group else so_far) for name, part in scans.items()}
+    def scan(self, **scans: Scan) -> Self:
+        """Add a column for each scan. A further call may scan the columns that this one adds."""
+        own = {name: self._own(scan) for name, scan in scans.items()}
         if self.block_count <= 1:
             return replace(self, blocks=self.blocks.withColumns(own))
 
-        # Only a block's first and last group can reach into another block: two rows per block at most.
-        carried = F.broadcast(self._carried(groups, scans))
-        same_piece = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(f"_piece_{key}")) for key in (*groups, _BLOCK)])
-        results = [part.join_parts(own[name], F.col(f"_carried_{name}")).alias(name) for name, part in scans.items()]
-        return replace(self, blocks=self.blocks.join(carried, same_piece, "left").select(*self.blocks.columns, *results))
-
-    def _carried(self, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        """For each piece of a group that spans blocks, the aggregates over its earlier or all pieces."""
-        keys = [*groups, _BLOCK]
-        pieces = self.blocks.groupBy(*keys).agg(*[part.aggregate(part.value).alias(name) for name, part in scans.items()])
+        rows = self.blocks if self.partitioned_by_block else self.blocks.repartitionById(self.block_count, _BLOCK)
+        for subgroup in sorted({scan.subgroup for scan in scans.values()}):
+            alike = {name: scan for name, scan in scans.items() if scan.subgroup == subgroup}
+            rows = self._join_carried(rows, [*self.groups, *subgroup], alike)
+        added = [scan.join_parts(own[name], F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
+        return replace(self, blocks=rows.select(*self.blocks.columns, *added), partitioned_by_block=True)
+
+    def _own(self, scan: Scan) -> Column:
+        """The scan over a *piece*: the rows that one group has in one block."""
+        piece = Window.partitionBy(*self.groups, _BLOCK, *scan.subgroup)
+        so_far = piece.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return scan.aggregate(scan.value).over(piece if scan.whole_group else so_far)
+
+    def _join_carried(self, rows: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        """Give each piece of a group that spans blocks the aggregates over the group's earlier or all pieces."""
+        keys = {key: f"_piece_{key}" for key in (*groups, _BLOCK)}
         whole = Window.partitionBy(*groups)
         earlier = whole.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        carried = pieces.select(
-            *[F.col(key).alias(f"_piece_{key}") for key in keys],
-            *[
-                part.aggregate(F.col(name)).over(whole if part.whole_group else earlier).alias(f"_carried_{name}")
-                for name, part in scans.items()
-            ],
-            F.count("*").over(whole).alias("_pieces"),
+        over_pieces = [
+            scan.aggregate(F.col(name)).over(whole if scan.whole_group else earlier).alias(f"_carried_{name}")
+            for name, scan in scans.items()
+        ]
+        carried = (
+            self.blocks.groupBy(*keys)
+            .agg(*[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()])
+            .select(*keys, *over_pieces, F.count("*").over(whole).alias("_pieces"))
+            .where(F.col("_pieces") > 1)
+            .withColumnsRenamed(keys)
         )
-        return carried.where(F.col("_pieces") > 1)
+        same_piece = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in keys.items()])
+        # Only a block's first and last group can reach into another block: two rows per block at most.
+        return rows.join(F.broadcast(carried), same_piece, "left").drop("_pieces", *keys.values())
 
 
 def sort_into_blocks(rows: DataFrame, groups: Sequence[str], order: Order) -> SortedBlocks:
@@ -118,10 +132,12 @@ def compare_with_group(rows: DataFrame, groups: Sequence[str], score: str, ident
     equal scores spread over blocks. Columns that the caller drops are not computed.
     """
     size = group_sum(F.lit(1))
-    compared = (
-        sort_into_blocks(rows, groups, [F.desc_nulls_last(score), identity])
-        .scan(_number=running_count(), group_size=size, top_score=running_max(F.col(score)))
-        .scan(within=[score], _number_in_tie=running_count(), equal=size)
+    compared = sort_into_blocks(rows, groups, [F.desc_nulls_last(score), identity]).scan(
+        _number=running_count(),
+        _number_in_tie=running_count().within(score),
+        equal=size.within(score),
+        group_size=size,
+        top_score=running_max(F.col(score)),
     )
     higher = F.col("_number") - F.col("_number_in_tie")
     return compared.rows.select(*rows.columns, higher.alias("higher"), "equal", "group_size", "top_score")

@@ -42,5 +42,5 @@ def backfill(log: DataFrame, folder: str, names: JudgeTopics = JudgeTopics()) ->
         partial(run, USER_STATS, *names),
         partial(replace_table, malformed_lines(log), f"{folder}/malformed"),
     )
-    points = leaderboard.select(F.lit("leaderboard").alias("section"), F.col("section").alias("comp_id"), "name", "amount")
+    points = leaderboard.withColumnRenamed("section", "comp_id").select(F.lit(LEADERBOARD.name).alias("section"), "*")
     return points.unionByName(problems.unionByName(users), allowMissingColumns=True)

@@ -27,16 +27,25 @@ from tallyhall.plans.judge.events import (
 from tallyhall.sources.scratch import materialize, spool
 
 
+@dataclass(frozen=True)
+class Habit:
+    """When something is a habit: it needs both this share and this count, so chance alone flags nobody."""
+
+    share: float
+    count: int
+
+    def shown_by(self, part: str, whole: str) -> Column:
+        """Whether the column `part` is that much of the column `whole`."""
+        return (F.col(part) >= self.count) & (F.col(part) >= self.share * F.col(whole))
+
+
 @dataclass(frozen=True)
 class Suspicion:
-    """When a habit counts as farming. Each needs both a share and a count, so chance alone flags nobody."""
-
-    regular_share: float = 0.5
-    regular_count: int = 15
-    repeat_share: float = 2 / 3
-    repeat_count: int = 50
-    implausible_share: float = 0.1
-    implausible_count: int = 5
+    """The habits that count as farming, and how many times faster than the median a runtime may be."""
+
+    regular_timing: Habit = Habit(share=0.5, count=15)
+    repeated_passes: Habit = Habit(share=2 / 3, count=50)
+    implausible_runs: Habit = Habit(share=0.1, count=5)
     implausible_speedup: float = 20.0
 
 
@@ -54,7 +63,7 @@ def user_segments(log: DataFrame, segments: int = 6) -> DataFrame:
 
 def similar_solvers(log: DataFrame, threshold: Fraction = Fraction(4, 5), min_solved: int = 5) -> DataFrame:
     """Pairs of users who solved nearly the same practice problems, a sign of duplicate accounts."""
-    solved = accepted_passes(log, STATISTICS).select(F.col("user_id").alias("set_id"), F.col("problem_id").alias("item"))
+    solved = accepted_passes(log, STATISTICS).select("user_id", "problem_id").toDF("set_id", "item")
     return similar_sets(solved, threshold, min_solved).toDF("user_a", "user_b", "shared_problems", "similarity")
 
 
@@ -80,14 +89,10 @@ def suspicious_contestants(log: DataFrame, limits: Suspicion = Suspicion()) -> D
         )
     )
     users = _submission_habits(submissions, limits).join(_timing_habits(submissions), "user_id", "left")
-
-    def flag(reason: str, part: str, whole: str, share: float, count: int) -> Column:
-        return F.when((F.col(part) >= count) & (F.col(part) >= share * F.col(whole)), reason)
-
     reasons = F.array(
-        flag("robotic_timing", "regular_times", "distinct_times", limits.regular_share, limits.regular_count),
-        flag("mass_resubmission", "repeated_passes", "passes", limits.repeat_share, limits.repeat_count),
-        flag("implausible_runtimes", "implausible_runs", "submissions", limits.implausible_share, limits.implausible_count),
+        F.when(limits.regular_timing.shown_by("regular_times", "distinct_times"), "robotic_timing"),
+        F.when(limits.repeated_passes.shown_by("repeated_passes", "passes"), "mass_resubmission"),
+        F.when(limits.implausible_runs.shown_by("implausible_runs", "submissions"), "implausible_runtimes"),
     )
     flagged = users.fillna(0, ["distinct_times", "regular_times"]).withColumn("reasons", F.array_compact(reasons))
     return flagged.where(F.size("reasons") > 0).select("user_id", "reasons", *users.columns[1:])

@@ -17,7 +17,8 @@ _ENTRY = ("comp_id", "user_id")
 
 def submission_points(log: DataFrame) -> DataFrame:
     """Every contest submission with its points."""
-    return accepted(log, LEADERBOARD).select("seq", *_ENTRY, "problem_id", "submission_id", line_points().alias("points"))
+    lines = accepted(log, LEADERBOARD)
+    return lines.select("seq", *_ENTRY, "problem_id", "submission_id", line_points().alias("points"))
 
 
 def leaderboard(log: DataFrame) -> DataFrame:

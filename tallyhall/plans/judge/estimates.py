@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.calendar import utc_day
-from tallyhall.functions.sketches import distinct_estimate, distinct_sketch
+from tallyhall.functions.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    merge_group,
+    merged_quantiles,
+    quantile_sketch,
+)
 from tallyhall.plans.judge.events import SUBMISSIONS, accepted, accepted_passes
 
 RUNTIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
-
 # A frequent-items sketch that tracks n items overcounts by at most 3.5 / n of all rows.
 _OVERCOUNT_TIMES_ITEMS = 3.5
 
-# The sketches of all scan tasks are merged in this many groups first, so that no task takes them all.
-_MERGE_GROUPS = 256
-
 
 def active_users(log: DataFrame) -> DataFrame:
     """Per UTC date: submissions, and estimated distinct users of that day and of the trailing seven.
@@ -44,13 +44,16 @@ def active_users(log: DataFrame) -> DataFrame:
 
 def runtime_quantiles(log: DataFrame) -> DataFrame:
     """Median and tail runtimes of passing submissions per language and difficulty, for setting time limits."""
-    quantiles = F.percentile_approx("runtime", list(RUNTIME_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = merged_quantiles("sketch", RUNTIME_QUANTILES.values())
     return (
         accepted_passes(log, SUBMISSIONS, ["runtime"])
         .where(F.col("runtime") > 0)
+        .select("language", "difficulty", "runtime", merge_group())
+        .groupBy("language", "difficulty", "merge_group")
+        .agg(F.count("*").alias("submissions"), quantile_sketch("runtime").alias("sketch"))
         .groupBy("language", "difficulty")
         .agg(
-            F.count("*").alias("submissions"),
+            F.sum("submissions").alias("submissions"),
             *[quantiles[index].alias(name) for index, name in enumerate(RUNTIME_QUANTILES)],
         )
     )
@@ -68,7 +71,7 @@ def heavy_hitters(log: DataFrame, share: float = 0.005, error: float = 0.001) ->
         F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("problem"), "problem_id").alias("dimension", "item")
     )
     sketches = (
-        items.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        items.select("*", merge_group())
         .groupBy("dimension", "merge_group")
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"))
         .groupBy("dimension")

@@ -41,11 +41,13 @@ def ingest_solutions(log: DataFrame, path: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that an ingest job set aside, unchanged, with the reason."""
-    stored = spark.read.schema("seq bigint, logged_at timestamp, reason string, line string, outcome string").parquet(path)
-    return stored.where(F.col("outcome") == "rejected").drop("outcome")
+    schema = "seq bigint, logged_at timestamp, reason string, line string, outcome string"
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == "rejected").drop("outcome")
 
 
-def _ingest(log: DataFrame, path: str, rule: Rule, numbers: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
+def _ingest(
+    log: DataFrame, path: str, rule: Rule, numbers: Sequence[str], columns: Sequence[Column | str]
+) -> DataFrame:
     is_rejected = F.col("reason").isNotNull()
     rows = (
         events(log, [rule], numbers)

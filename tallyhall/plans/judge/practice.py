@@ -74,9 +74,10 @@ def runtime_percentile(log: DataFrame) -> DataFrame:
     peer_group = ["problem_id", "language"]
     passes = accepted_passes(log, STATISTICS, ["runtime"]).where(F.col("runtime") > 0)
     # Storing the narrow rows spares the sort a second parse of the log when it samples them.
-    compared = compare_with_group(materialize(passes.select("seq", *peer_group, "runtime")), peer_group, "runtime", "seq")
+    runs = materialize(passes.select("seq", *peer_group, "runtime"))
+    compared = compare_with_group(runs, peer_group, "runtime", "seq")
     peers = F.col("group_size")
-    return compared.select("seq", *peer_group, "runtime", peers.alias("peers"), (F.col("higher") / peers).alias("faster_than"))
+    return compared.select(*runs.columns, peers.alias("peers"), (F.col("higher") / peers).alias("faster_than"))
 
 
 def practice_streaks(log: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models that learn from the practice before a cutoff: who will pass what, and what to try next."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from tallyhall.sources.scratch import materialize, spool
 TRAINING_CUTOFF = datetime(2024, 4, 15, tzinfo=UTC)
 
 _TRAITS = ("user_id", "problem_id", "category", "difficulty", "language")
+_ODDS = tuple(f"{trait}_odds" for trait in _TRAITS)
 _IMAGINED_SUBMISSIONS = 8
 
 # Two problems are related each time one user takes them up within this many problems of each other.
@@ -35,8 +37,21 @@ def pass_probabilities(log: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> Da
     looks like a later one. Whatever was never seen gets the overall rate.
     """
     timed = accepted(log.where(F.col("logged_at").isNotNull()), STATISTICS)
-    lines = spool(timed.select("seq", *_TRAITS, is_pass().alias("passed"), (F.col("logged_at") < cutoff).alias("past")))
-    cells = spool(lines.where("past").groupBy(*_TRAITS).agg(F.count("*").alias("tries"), F.count_if("passed").alias("passes")))
+    is_past = F.col("logged_at") < cutoff
+    lines = spool(timed.select("seq", *_TRAITS, is_pass().alias("passed"), is_past.alias("past")))
+    counts = [F.count("*").alias("tries"), F.count_if("passed").alias("passes")]
+    cells = spool(lines.where("past").groupBy(*_TRAITS).agg(*counts))
+    with_odds = _odds_from(cells)
+
+    outcomes = F.stack(F.lit(2), F.lit(True), "passes", F.lit(False), F.col("tries") - F.col("passes"))
+    training = materialize(with_odds(cells).select(*_ODDS, outcomes.alias("passed", "weight")))
+    probability = fit_logistic(training, _ODDS, "passed", "weight")
+    later = lines.where(~F.col("past")).withColumns({"tries": F.lit(0), "passes": F.lit(0)})
+    return with_odds(later).select("seq", "passed", probability.alias("probability"))
+
+
+def _odds_from(cells: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each trait's log-odds of passing, leaving out a row's own `tries` and `passes`."""
     tries, passes = (total or 0 for total in cells.agg(F.sum("tries"), F.sum("passes")).first())
     overall = (passes + 1) / (tries + 2)
     records = spool(
@@ -44,22 +59,17 @@ def pass_probabilities(log: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> Da
         .groupBy("trait", "value")
         .agg(F.sum("tries").alias("all_tries"), F.sum("passes").alias("all_passes"))
     )
-    features = [f"{trait}_odds" for trait in _TRAITS]
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        odds = smoothed_log_odds(
-            F.col("all_passes") - F.col("passes"), F.col("all_tries") - F.col("tries"), overall, _IMAGINED_SUBMISSIONS
-        )
-        for trait, feature in zip(_TRAITS, features):
-            record = records.where(F.col("trait") == trait).select(F.col("value").alias(trait), "all_tries", "all_passes")
-            rows = skew_join(rows, record, [trait], "left").withColumn(feature, odds).drop("all_tries", "all_passes")
+    odds = smoothed_log_odds(
+        F.col("all_passes") - F.col("passes"), F.col("all_tries") - F.col("tries"), overall, _IMAGINED_SUBMISSIONS
+    )
+
+    def with_odds(rows: DataFrame) -> DataFrame:
+        for trait, name in zip(_TRAITS, _ODDS):
+            record = records.where(F.col("trait") == trait).drop("trait").withColumnRenamed("value", trait)
+            rows = skew_join(rows, record, [trait], "left").withColumn(name, odds).drop("all_tries", "all_passes")
         return rows
 
-    outcomes = F.stack(F.lit(2), F.lit(True), "passes", F.lit(False), F.col("tries") - F.col("passes"))
-    training = materialize(with_features(cells).select(*features, outcomes.alias("passed", "weight")))
-    probability = fit_logistic(training, features, "passed", "weight")
-    later = lines.where(~F.col("past")).withColumns({"tries": F.lit(0), "passes": F.lit(0)})
-    return with_features(later).select("seq", "passed", probability.alias("probability"))
+    return with_odds
 
 
 def recommend_problems(log: DataFrame, cutoff: datetime = TRAINING_CUTOFF, count: int = 10) -> DataFrame:

@@ -34,7 +34,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_lines(spark: SparkSession, data_dir: str, report: reports.Report, *topics: str) -> DataFrame:
     folder = new_folder(spark, report.name)
-    backfill.run_report(report, read_table(spark, data_dir, "judge_messages").where(F.col("topic").isin(*topics)), folder)
+    messages = read_table(spark, data_dir, "judge_messages").where(F.col("topic").isin(*topics))
+    backfill.run_report(report, messages, folder)
     return read_text_log(spark, f"{folder}/report").select(F.col("seq").alias("line_number"), "line")
 
 

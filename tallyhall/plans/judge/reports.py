@@ -75,7 +75,8 @@ def _problem_highlights(totals: DataFrame) -> DataFrame:
         .agg(F.sum(submissions).alias("submissions"), F.sum(passed).alias("passed"))
         .withColumn("rank", F.rank().over(measure.orderBy(merit)))
         .where(F.col("rank") == 1)
-        .select("measure", "name", F.row_number().over(measure.orderBy("name")).alias("list_position"), submissions, passed)
+        .withColumn("list_position", F.row_number().over(measure.orderBy("name")))
+        .select("measure", "name", "list_position", submissions, passed)
     )
 
 

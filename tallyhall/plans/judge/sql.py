@@ -299,7 +299,8 @@ OPPONENT_ADJUSTED_RATING_SQL = f"""{LOG_TABLES}, games AS (
     SELECT step + 1, games.user_id, (1200 + sum(rating + 400 * outcome)) / (count(*) + 1)
     FROM estimates JOIN games ON opponent = estimates.user_id WHERE step < 10 GROUP BY step, games.user_id
 )
-SELECT user_id, count(*) AS games, count(*) FILTER (outcome = 1) AS wins, count(*) FILTER (outcome = -1) AS losses, rating
+SELECT user_id, count(*) AS games, count(*) FILTER (outcome = 1) AS wins,
+       count(*) FILTER (outcome = -1) AS losses, rating
 FROM games JOIN estimates USING (user_id) WHERE step = 10 GROUP BY ALL
 """
 

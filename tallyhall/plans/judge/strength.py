@@ -20,14 +20,16 @@ def skill_adjusted_pass_rates(log: DataFrame, iterations: int = 10, shrinkage: f
     A practice outcome is modelled as the overall mean plus a user's and a problem's effect. The two
     kinds of effect are fitted in turn, each pulled toward zero as if by `shrinkage` more submissions.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     attempts = accepted(log, STATISTICS).groupBy("user_id", "problem_id")
     pairs = materialize(attempts.agg(F.count("*").alias("lines"), F.count_if(is_pass()).alias("passed")))
     mean = pairs.select(F.sum("passed") / F.sum("lines")).first()[0] or 0.0
 
     def refit(pairs_with_effect: DataFrame, key: str) -> DataFrame:
         residual = F.sum(F.col("passed") - F.col("lines") * (mean + F.col("effect")))
-        lines = F.sum("lines")
-        return pairs_with_effect.groupBy(key).agg(lines.alias("submissions"), (residual / (lines + shrinkage)).alias("effect"))
+        effect = residual / (F.sum("lines") + shrinkage)
+        return pairs_with_effect.groupBy(key).agg(F.sum("lines").alias("submissions"), effect.alias("effect"))
 
     def rates(effects: DataFrame, kind: str) -> DataFrame:
         rate = (mean + F.col("effect")).alias("adjusted_rate")

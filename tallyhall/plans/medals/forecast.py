@@ -31,7 +31,8 @@ def medal_chances(entries: DataFrame, medals: DataFrame, year: int) -> DataFrame
     features = [*_MEASURES, "field_size", "record"]
     examples = materialize(_with_record(_against_field(outcomes), outcomes).select(*ENTRY_KEY, "medalled", *features))
     probability = fit_logistic(examples.where(F.col("year") < year), features, "medalled")
-    return examples.where(F.col("year") == year).select("id", "sport", "event", "medalled", probability.alias("probability"))
+    predicted = examples.where(F.col("year") == year)
+    return predicted.select("id", "sport", "event", "medalled", probability.alias("probability"))
 
 
 def _on_log_scale(measure: Column) -> Column:

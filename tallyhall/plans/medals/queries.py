@@ -14,6 +14,8 @@ from tallyhall.sources.schemas import GAMES_YEARS, athlete_table
 from tallyhall.sources.scratch import new_folder
 from tallyhall.sources.tables import read_editions, read_table
 
+_ATHLETE_TABLES = tuple(map(athlete_table, GAMES_YEARS))
+
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.stack_editions(read_editions(spark, data_dir))
@@ -29,15 +31,19 @@ def _tallied(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_csv(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> list[str]:
     """Export tables in the form in which the CSV jobs receive them, and return the exports' paths."""
-    paths = {table: f"{folder}/csv/{table}" for table in tables}
-    concurrently(spark, *[partial(write_csv, read_table(spark, data_dir, table), path) for table, path in paths.items()])
-    return list(paths.values())
+
+    def export(table: str) -> str:
+        path = f"{folder}/csv/{table}"
+        write_csv(read_table(spark, data_dir, table), path)
+        return path
+
+    return concurrently(spark, *[partial(export, table) for table in tables])
 
 
 def medal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of best athletes and top coaches, made from CSV exports of the five tables."""
     folder = new_folder(spark, "medal-report")
-    *athletes, coaches, medals = _export_csv(spark, data_dir, folder, *map(athlete_table, GAMES_YEARS), "coaches", "medals")
+    *athletes, coaches, medals = _export_csv(spark, data_dir, folder, *_ATHLETE_TABLES, "coaches", "medals")
     output = f"{folder}/report.txt"
     report.write_medal_report(spark, dict(zip(GAMES_YEARS, athletes)), coaches, medals, output)
     return spark.read.text(output, wholetext=True).toDF("report")
@@ -46,7 +52,7 @@ def medal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_athlete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports of the yearly athlete tables into one typed, uppercased table with a year."""
     folder = new_folder(spark, "athlete-entries")
-    exports = _export_csv(spark, data_dir, folder, *map(athlete_table, GAMES_YEARS))
+    exports = _export_csv(spark, data_dir, folder, *_ATHLETE_TABLES)
     return entries.load_editions(spark, dict(zip(GAMES_YEARS, exports)), f"{folder}/table")
 
 

@@ -20,7 +20,9 @@ WITH RECURSIVE lines AS (
 ACTIVITY_COUNTS = """count(*) FILTER (kind = 'like') AS likes, count(*) FILTER (kind = 'comment') AS comments,
        count(*) FILTER (kind = 'share') AS shares, sum(len(listed))::BIGINT AS recipients"""
 
-INGEST_SOCIAL_SQL = f"{LOG_TABLES} SELECT seq, logged_at, kind, actor, owner, post_id, payload FROM lines WHERE kind <> 'EOF'"
+INGEST_SOCIAL_SQL = f"""{LOG_TABLES}
+SELECT seq, logged_at, kind, actor, owner, post_id, payload FROM lines WHERE kind <> 'EOF'
+"""
 
 POST_ENGAGEMENT_SQL = f"""{LOG_TABLES}
 SELECT owner, post_id, {ACTIVITY_COUNTS}, count(DISTINCT actor) AS actors FROM actions GROUP BY ALL
@@ -62,7 +64,8 @@ ACCOUNT_INFLUENCE_SQL = f"""{LOG_TABLES}, accounts AS (
     SELECT 0, account, is_dead_end, 1 / n FROM accounts
     UNION ALL
     SELECT step + 1, account, is_dead_end, 0.15::DOUBLE / n + 0.85::DOUBLE * (coalesce(inflow, 0) + stranded / n)
-    FROM (SELECT step, sum(if(is_dead_end, influence, 0)) AS stranded FROM ranks WHERE step < 10 GROUP BY step), accounts
+    FROM (SELECT step, sum(if(is_dead_end, influence, 0)) AS stranded FROM ranks WHERE step < 10 GROUP BY step)
+    JOIN accounts ON true
     LEFT JOIN (SELECT owner AS account, sum(influence * share) AS inflow
                FROM ranks JOIN shares ON actor = account GROUP BY owner) USING (account)
 )

@@ -30,5 +30,6 @@ WITH pieces AS (
     SELECT seq, unnest(parts) AS piece, generate_subscripts(parts, 1) AS position
     FROM (SELECT seq, regexp_extract_all(line || chr(10), '[^\r\n]*(\r\n|\r|\n)') AS parts FROM judge_log)
 )
-SELECT row_number() OVER (ORDER BY seq, position) AS line_number, {strip("piece")} AS line FROM pieces QUALIFY line <> ''
+SELECT row_number() OVER (ORDER BY seq, position) AS line_number, {strip("piece")} AS line
+FROM pieces QUALIFY line <> ''
 """

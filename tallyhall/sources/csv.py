@@ -40,16 +40,13 @@ def read_csv(
     if not header:
         return empty_table(spark, schema)
 
-    known = {field.name: field for field in schema}
-    known |= {HEADER_SPELLINGS[name]: field for name, field in known.items() if name in HEADER_SPELLINGS}
-    in_file = StructType(
-        [
-            known.get(title.lower(), StructField(f"_ignored_{index}", StringType()))
-            for index, title in enumerate(header)
-        ]
-    )
-    missing = [name for name in required if name not in in_file.names]
-    if missing:
+    names = {HEADER_SPELLINGS.get(name, name): name for name in schema.names} | {name: name for name in schema.names}
+    titles = {names[title.lower()]: title for title in header if title.lower() in names}
+    if missing := [name for name in required if name not in titles]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in in_file.names}
-    return spark.read.options(**options).schema(in_file).csv(path).withColumns(absent).select(*schema.names)
+
+    types = {title: schema[name].dataType for name, title in titles.items()}
+    in_file = StructType([StructField(title, types.get(title, StringType())) for title in header])
+    values = {name: F.col(title) for name, title in titles.items()}
+    columns = [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.read.options(**options).schema(in_file).csv(path).select(*columns)

@@ -1,15 +1,19 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,12 +23,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what the folder holds; empty if there is no such folder."""
+def any_of(names: Iterable[str]) -> str:
+    """The glob pattern that matches each of the names."""
+    return "{" + ",".join(names) + "}"
+
+
+def _listing(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return file_system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; empty if there is no such folder."""
+    return sorted(status.getPath().getName() for status in _listing(spark, folder, pattern))
+
+
+def count_in(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names `names_in` would return, without fetching each from the JVM."""
+    return len(_listing(spark, folder, pattern))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -65,8 +83,8 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Make a staged folder visible with one rename, unless an earlier attempt already did."""
+def publish_once(spark: SparkSession, staged: str, target: str) -> None:
+    """Make a staged file or folder visible with one rename, unless an earlier attempt already did."""
     file_system, destination = _locate(spark, target)
     if file_system.exists(destination):
         return

@@ -19,6 +19,8 @@ from tallyhall.sources.tables import empty_table, file_stream
 LOAD = "load"
 
 _FOLD_EVERY = 8
+_NUMBER_WIDTH = 10
+_ANY_NUMBER = "[0-9]" * _NUMBER_WIDTH
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -45,7 +47,7 @@ class AppendTable:
             _conform(rows, self.schema).write.partitionBy(self.partition_by).parquet(staged)
             folders = [name for name in files.names_in(self.spark, staged) if name.startswith(prefix)]
             for folder in folders:
-                files.publish_folder(self.spark, f"{staged}/{folder}", f"{self.path}/{folder}/{LOAD}={load}")
+                files.publish_once(self.spark, f"{staged}/{folder}", f"{self.path}/{folder}/{LOAD}={load}")
         return [folder.removeprefix(prefix) for folder in folders]
 
     def read(self, partitions: Iterable[object] | None = None, load: str | int | None = None) -> DataFrame:
@@ -65,7 +67,7 @@ class AppendTable:
     def follow(self, partitions: Iterable[str], files_per_batch: int | None = None) -> DataFrame:
         """The rows of some partitions as a stream, from the first load on, which may be yet to come."""
         files.make_folder(self.spark, self.path)
-        pattern = f"{self.path}/{self.partition_by}={{{','.join(sorted(set(partitions)))}}}"
+        pattern = f"{self.path}/{self.partition_by}={files.any_of(partitions)}"
         reader = file_stream(self.spark, self._stored_schema, files_per_batch)
         return reader.option("basePath", self.path).parquet(pattern)
 
@@ -82,7 +84,7 @@ class UpsertTable:
     `combine` reduces rows to one per key, for example by adding counts or by keeping the newest row.
     It must give the same result however the rows are divided among loads.
 
-    Each upsert stores one folder with the keys that it changes, and `read` combines the folders.
+    Each upsert stores the keys that it changes in a folder `<number>-<load>`, and `read` combines these.
     Every 8th upsert also folds in the 7 before it, every 64th the 63 before it, and so on. A read
     therefore opens few folders, and a row is rewritten only a logarithmic number of times.
     """
@@ -94,21 +96,21 @@ class UpsertTable:
 
     def upsert(self, load: str | int, rows: DataFrame) -> bool:
         """Insert new keys and update known ones. Returns False if this load was applied before."""
-        folders = self._folders()
-        if str(load) in map(_load_name, folders):
+        name = quote(str(load), safe="")
+        if files.count_in(self.spark, self.path, f"{_ANY_NUMBER}-{name}"):
             return False
-        number = len(folders) + 1
+        number = self._load_count() + 1
         rows = _conform(rows, self.schema)
-        if folded := _current(folders, after=number - _loads_covered(number)):
+        if folded := _covering(number - 1, after=number - _loads_covered(number)):
             rows = rows.unionByName(self._scan(folded))
         with files.staging_folder(self.spark, self.path) as staged:
             _conform(self.combine(rows), self.schema).write.parquet(staged)
-            files.publish_folder(self.spark, staged, f"{self.path}/{number:010d}-{quote(str(load), safe='')}")
+            files.publish_once(self.spark, staged, f"{self.path}/{number:0{_NUMBER_WIDTH}d}-{name}")
         return True
 
     def read(self) -> DataFrame:
         """The table after the last finished upsert: one row per key."""
-        current = _current(self._folders())
+        current = _covering(self._load_count())
         if not current:
             return empty_table(self.spark, self.schema)
         rows = self._scan(current)
@@ -116,26 +118,26 @@ class UpsertTable:
 
     def loads(self) -> list[str]:
         """The names of the loads applied so far, oldest first."""
-        return [_load_name(folder) for folder in self._folders()]
+        return [unquote(folder.partition("-")[2]) for folder in self._folders(_ANY_NUMBER)]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer open. Nothing here deletes them, as a running read may.
+        """Folders that new reads no longer open. Nothing here deletes them, as a running read may need them.
 
         A retention job may empty them. It must keep the folders, whose names record the loads.
         """
-        folders = self._folders()
-        current = set(_current(folders))
-        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
+        folders = self._folders(_ANY_NUMBER)
+        current = _covering(len(folders))
+        return [f"{self.path}/{folder}" for number, folder in enumerate(folders, start=1) if number not in current]
 
-    def _folders(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self.path) if name[0].isdigit()]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+    def _load_count(self) -> int:
+        return files.count_in(self.spark, self.path, f"{_ANY_NUMBER}-*")
 
+    def _folders(self, number_pattern: str) -> list[str]:
+        return files.names_in(self.spark, self.path, f"{number_pattern}-*")
 
-def _load_name(folder: str) -> str:
-    return unquote(folder.partition("-")[2])
+    def _scan(self, numbers: list[int]) -> DataFrame:
+        folders = self._folders(files.any_of(f"{number:0{_NUMBER_WIDTH}d}" for number in numbers))
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
 def _loads_covered(number: int) -> int:
@@ -146,11 +148,10 @@ def _loads_covered(number: int) -> int:
     return covered
 
 
-def _current(folders: list[str], after: int = 0) -> list[str]:
-    """The folders that together hold each load past the first `after` exactly once."""
-    chosen = []
-    number = len(folders)
-    while number > after:
-        chosen.append(folders[number - 1])
-        number -= _loads_covered(number)
-    return chosen
+def _covering(last: int, after: int = 0) -> list[int]:
+    """The numbers of the folders that together hold each load from `after` + 1 to `last` exactly once."""
+    numbers = []
+    while last > after:
+        numbers.append(last)
+        last -= _loads_covered(last)
+    return numbers

@@ -28,8 +28,9 @@ def read_editions(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream. A stream's path must be a folder or a glob, hence the braces."""
-    return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    """The same table as a stream. Spark refuses the path of a single file, but not a glob that matches it."""
+    pattern = files.any_of([f"{name}.parquet"])
+    return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{pattern}")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +45,8 @@ def stream_log(spark: SparkSession, path: str) -> DataFrame:
 
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files, with batches bounded by file count or else by size."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that arrives with a modification time more than a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)

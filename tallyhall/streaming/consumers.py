@@ -28,7 +28,9 @@ def leaderboard(messages: DataFrame, folder: str, topic: str = COMPETITION, ever
     return consume(reports.LEADERBOARD, messages, folder, [topic], every)
 
 
-def user_stats(messages: DataFrame, folder: str, topics: JudgeTopics = JudgeTopics(), every: str | None = None) -> DataFrame:
+def user_stats(
+    messages: DataFrame, folder: str, topics: JudgeTopics = JudgeTopics(), every: str | None = None
+) -> DataFrame:
     """Every user's rating and upvotes over all three topics. A line's kind counts, not its topic."""
     return consume(reports.USER_STATS, messages, folder, topics, every)
 
@@ -37,16 +39,19 @@ def consume(
     report: reports.Report, messages: DataFrame, folder: str, topics: Sequence[str], every: str | None = None
 ) -> DataFrame:
     """Keep a report's totals over a stream of messages, write the report, and return its summary."""
-    line = F.col("line")
+    ledger = Ledger(classify(report, messages, topics), folder)
+    ledger.run(topics, every)
+    summary = report.summarize(ledger.totals())
+    report.write(summary, f"{folder}/report")
+    return summary
+
+
+def classify(report: reports.Report, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """What each message of the topics means for a report, as journal entries."""
     fault = F.coalesce(
         payload_fault(F.col("payload")),
         F.when(F.col("token_count") == 0, "blank"),
         *[rule.fault() for rule in report.rules],
     )
     parsed = parse(decoded(messages, topics), report.rules)
-    entries = journal_entries(parsed, report.is_end(line), report.counts(), fault, report.keys, report.measures())
-    ledger = Ledger(entries, folder)
-    ledger.run(topics, every)
-    summary = report.summarize(ledger.totals())
-    report.write(summary, f"{folder}/report")
-    return summary
+    return journal_entries(parsed, report.is_end(F.col("line")), report.counts(), fault, report.keys, report.measures())

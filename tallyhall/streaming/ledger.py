@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhall.operators.columns import compute_once
 from tallyhall.sources.stores import LOAD, AppendTable, UpsertTable
 from tallyhall.streaming.runner import run_stream
 
@@ -32,11 +33,12 @@ def journal_entries(
 
     Measures must keep their type when summed, as 64-bit integers and 38-digit decimals do.
     """
-    outcome = F.col("outcome")
-    is_rejected = outcome == REJECTED
+    outcome = F.when(is_marker, MARKER).when(counts, COUNTED).when(fault.isNotNull(), REJECTED)
+    is_rejected = F.col("outcome") == REJECTED
+    amounts = {"messages": F.lit(1).cast("long"), **measures}
     return (
-        messages.withColumn("outcome", F.when(is_marker, MARKER).when(counts, COUNTED).when(fault.isNotNull(), REJECTED))
-        .where(outcome.isNotNull())
+        compute_once(messages, outcome=outcome)
+        .where(F.col("outcome").isNotNull())
         .select(
             "topic",
             "seq",
@@ -44,7 +46,7 @@ def journal_entries(
             F.when(is_rejected, fault).alias("reason"),
             F.when(is_rejected, F.col("payload")).alias("payload"),
             F.struct(*keys).alias("key"),
-            F.struct(F.lit(1).cast("long").alias("messages"), *[value.alias(name) for name, value in measures.items()]).alias("amounts"),
+            F.struct(*[value.alias(name) for name, value in amounts.items()]).alias("amounts"),
         )
     )
 
@@ -59,7 +61,7 @@ class Ledger:
         self._keys = entries.select("key.*").columns
         self._measures = entries.select("amounts.*").columns
         self._journal = AppendTable(spark, f"{folder}/journal", entries.schema, "outcome")
-        self._totals = UpsertTable(spark, f"{folder}/totals", entries.select("key.*", "amounts.*").schema, self._add_up)
+        self._totals = UpsertTable(spark, f"{folder}/totals", _flat(entries).schema, self._add_up)
 
     def run(self, topics: Sequence[str], every: str | None = None) -> None:
         """Record the stream until the input is used up or, with `every`, until all topics have ended."""
@@ -75,10 +77,11 @@ class Ledger:
         """Journal one batch and upsert the totals that it changes. Returns the topics' ends so far."""
         self._journal.append(batch_id, entries)
         ends, earlier_ends = self._ends(batch_id)
-        changes = self._signed(self._journal.read([COUNTED], batch_id).where(~past_end(ends)), 1)
+        changes = _flat(self._journal.read([COUNTED], batch_id).where(~past_end(ends)))
         if batch_id > 0 and ends != earlier_ends:
-            earlier = self.entries(COUNTED).where(F.col(LOAD) != str(batch_id))
-            changes = changes.unionByName(self._signed(earlier.where(past_end(ends) & ~past_end(earlier_ends)), -1))
+            overtook = (F.col(LOAD) != str(batch_id)) & past_end(ends) & ~past_end(earlier_ends)
+            negated = {name: -F.col(name) for name in self._measures}
+            changes = changes.unionByName(_flat(self.entries(COUNTED).where(overtook)).withColumns(negated))
         self._totals.upsert(batch_id, changes)
         return ends
 
@@ -100,14 +103,14 @@ class Ledger:
         topics = self.entries(MARKER).groupBy("topic").agg(F.min("seq"), without_batch).collect()
         return {topic: end for topic, end, _ in topics}, {topic: end for topic, _, end in topics if end is not None}
 
-    def _signed(self, entries: DataFrame, sign: int) -> DataFrame:
-        amounts = {name: F.col("amounts")[name] for name in self._measures}
-        return entries.select("key.*", *[(value if sign > 0 else -value).alias(name) for name, value in amounts.items()])
-
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*[F.try_sum(name).alias(name) for name in self._measures])
 
 
+def _flat(entries: DataFrame) -> DataFrame:
+    return entries.select("key.*", "amounts.*")
+
+
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The malformed messages that the job in this folder has set aside, unchanged, with the reason."""
     schema = StructType.fromDDL("topic string, seq bigint, reason string, payload binary, outcome string")

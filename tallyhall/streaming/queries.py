@@ -106,4 +106,5 @@ def stream_share_to_like(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_medal_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each country's tally per sport current as medals arrive."""
     entries = stack_editions(read_editions(spark, data_dir))
-    return medals.medal_standings(stream_table(spark, data_dir, "medals"), entries, new_folder(spark, "medal-standings"))
+    arriving = stream_table(spark, data_dir, "medals")
+    return medals.medal_standings(arriving, entries, new_folder(spark, "medal-standings"))

@@ -13,7 +13,7 @@ from tallyhall.plans.judge.routing import JudgeTopics
 from tallyhall.plans.social import routing as social_routing
 from tallyhall.plans.social.routing import SocialTopics
 from tallyhall.sources import files
-from tallyhall.sources.stores import LOAD, UpsertTable
+from tallyhall.sources.stores import LOAD
 from tallyhall.sources.tables import file_stream
 from tallyhall.sources.text_logs import number_lines, with_origin
 from tallyhall.sources.topics import Topics
@@ -28,7 +28,7 @@ def collect_text_log(spark: SparkSession, text_path: str, log_path: str, folder:
     def store(lines: DataFrame, batch_id: int) -> None:
         with files.staging_folder(spark, log_path) as staged:
             number_lines(lines, batch_id * _SEQS_PER_BATCH + 1, staged).write.parquet(f"{staged}/log")
-            files.publish_folder(spark, f"{staged}/log", f"{log_path}/{LOAD}={batch_id}")
+            files.publish_once(spark, f"{staged}/log", f"{log_path}/{LOAD}={batch_id}")
 
     arriving = file_stream(spark, StructType.fromDDL("value string")).text(text_path)
     run_stream(with_origin(arriving), folder, store, every)
@@ -53,14 +53,19 @@ def route_social_log(
     Once a marker is known, no line beyond it is published. Lines that overtook the marker cannot be
     called back, but its stop keeps the marker's `seq`, by which readers and consumers leave them out.
     """
-    seq = F.col("seq")
-    end = UpsertTable(log.sparkSession, f"{folder}/end", log.select(seq).schema, lambda rows: rows.select(F.min(seq).alias("seq")))
+    spark, ends_folder = log.sparkSession, f"{folder}/ends"
     finished = threading.Event()
 
+    def lowest_marker(lines: DataFrame) -> int | None:
+        """Markers are remembered across batches and restarts as the names of empty folders."""
+        arrived = lines.where(starts_with_end_marker(F.col("line"))).select(F.min("seq")).first()[0]
+        if arrived is not None:
+            files.make_folder(spark, f"{ends_folder}/{arrived}")
+        return min(map(int, files.names_in(spark, ends_folder)), default=None)
+
     def publish(lines: DataFrame, batch_id: int) -> None:
-        end.upsert(batch_id, lines.where(starts_with_end_marker(F.col("line"))))
-        end_seq = end.read().first()["seq"]
-        in_time = lines if end_seq is None else lines.where(seq <= end_seq)
+        end_seq = lowest_marker(lines)
+        in_time = lines if end_seq is None else lines.where(F.col("seq") <= end_seq)
         topics.publish(_load_name(folder, batch_id), social_routing.route(in_time, names))
         if end_seq is not None:
             finished.set()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhall.functions.calendar import MICROS_PER_MINUTE, SECONDS_PER_DAY, utc_day
 from tallyhall.functions.scoring import lookup
@@ -14,6 +15,8 @@ from tallyhall.sources.stores import LOAD, AppendTable, UpsertTable
 from tallyhall.streaming.ledger import Ledger, journal_entries
 from tallyhall.streaming.runner import run_stream, upsert_stream
 
+_MATCH_SCHEMA = "share_seq bigint, like_seq bigint, owner string, post_id string, sender string, recipient string"
+
 
 def owner_activity(
     messages: DataFrame, folder: str, topics: SocialTopics = SocialTopics(), every: str | None = None
@@ -58,7 +61,8 @@ def trending_posts(
     counts = (
         timed.groupBy(F.window("logged_at", "6 hours", "1 hour"), *POST)
         .agg(F.count("*").alias("event_count"))
-        .select(F.col("window.start").alias("window_start"), F.lit(None).cast("int").alias("place"), *POST, "event_count")
+        .withColumns({"window_start": F.col("window.start"), "place": F.lit(None).cast("int")})
+        .select("window_start", "place", *POST, "event_count")
     )
 
     def leaders(rows: DataFrame) -> DataFrame:
@@ -88,8 +92,7 @@ def share_to_like(log: DataFrame, folder: str, within_minutes: int = 60, every:
         utc_day(F.col("logged_at")).alias("day"),
     )
     history = AppendTable(spark, f"{folder}/events", touches.schema, "day")
-    nothing = history.read([])
-    matches = UpsertTable(spark, f"{folder}/table", _matches(nothing, nothing, within_minutes).schema, lambda rows: rows)
+    matches = UpsertTable(spark, f"{folder}/table", StructType.fromDDL(_MATCH_SCHEMA), combine=lambda pairs: pairs)
     days_apart = within_minutes * 60 // SECONDS_PER_DAY + 1
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -109,12 +112,15 @@ def _matches(share_side: DataFrame, like_side: DataFrame, within_minutes: int) -
     limit = within_minutes * MICROS_PER_MINUTE
     micros = F.col("micros")
     slot = micros - F.pmod(micros, F.lit(limit))
-    key = [*POST, "recipient"]
-    shares = share_side.where(F.col("kind") == SHARE).select(
-        *key, F.col("seq").alias("share_seq"), F.col("actor").alias("sender"), micros.alias("shared"), slot.alias("slot")
+    key = [*POST, "recipient", "slot"]
+    shares = (
+        share_side.where(F.col("kind") == SHARE)
+        .withColumn("slot", slot)
+        .select(*key, F.col("seq").alias("share_seq"), F.col("actor").alias("sender"), micros.alias("shared"))
     )
-    likes = like_side.where(F.col("kind") == LIKE).select(
-        *key, F.col("seq").alias("like_seq"), micros.alias("liked"), F.explode(F.array(slot, slot - limit)).alias("slot")
+    likes = (
+        like_side.where(F.col("kind") == LIKE)
+        .withColumn("slot", F.explode(F.array(slot, slot - limit)))
+        .select(*key, F.col("seq").alias("like_seq"), micros.alias("liked"))
     )
-    pairs = skew_join(shares, likes, [*key, "slot"]).where((F.col("liked") - F.col("shared")).between(0, limit))
-    return pairs.select("share_seq", "like_seq", *POST, "sender", "recipient")
+    return skew_join(shares, likes, key).where((F.col("liked") - F.col("shared")).between(0, limit))

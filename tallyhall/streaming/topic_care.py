@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.calendar import utc_date
@@ -30,15 +30,20 @@ def end_barrier(
     is_marker = starts_with_end_marker(F.col("line"))
     entries = journal_entries(decoded(messages, topics), is_marker, F.lit(True), no_fault, ["topic"], {})
     ledger = Ledger(entries, folder)
-    spark, signal = messages.sparkSession, f"{folder}/{COMPLETION_FILE}"
+    spark = messages.sparkSession
 
     def record(batch: DataFrame, batch_id: int) -> None:
         ends = ledger.record(batch, batch_id)
-        if set(topics) <= set(ends) and not files.exists(spark, signal):
-            files.write_text(spark, signal, json.dumps(ends, sort_keys=True))
+        if set(topics) <= set(ends):
+            with files.staging_folder(spark, folder) as staged:
+                files.write_text(spark, f"{staged}/{COMPLETION_FILE}", json.dumps(ends, sort_keys=True))
+                files.publish_once(spark, f"{staged}/{COMPLETION_FILE}", f"{folder}/{COMPLETION_FILE}")
 
     run_stream(entries, folder, record, every)
+    return _barrier_status(spark, ledger, topics)
 
+
+def _barrier_status(spark: SparkSession, ledger: Ledger, topics: Sequence[str]) -> DataFrame:
     ends = ledger.ends()
     one = F.lit(1)
     parts = [

@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 
 from tallyhall.session import build_session
 from tests import odd_rows
-from tests.support import settings, write_tables
+from tests.support import SCATTERED, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
@@ -30,11 +30,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def scattered(spark: SparkSession) -> Iterator[SparkSession]:
-    """The session with small tables spread over several partitions, as large ones are, and a far-off time zone."""
-    with settings(
-        spark,
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"},
-    ):
+    with settings(spark, SCATTERED):
         yield spark
 
 

@@ -9,12 +9,20 @@ from datetime import date, timedelta
 from tallyhall.sources.schemas import GAMES_YEARS, athlete_table
 from tests.support import minutes
 
-GAPS = [" "] * 40 + ["  ", "\t", "\v", "\N{NEXT LINE}", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}", "\N{IDEOGRAPHIC SPACE}"]
+GAPS = [" "] * 40 + [
+    "  ",
+    "\t",
+    "\v",
+    "\N{NEXT LINE}",
+    "\N{NO-BREAK SPACE}",
+    "\N{LINE SEPARATOR}",
+    "\N{IDEOGRAPHIC SPACE}",
+]
 EDGES = [""] * 6 + [" ", "\r", " \r", "\n", "\N{EM SPACE}"]
 
 # By code point the fullwidth letter sorts before the emoji; by UTF-16 unit it would not.
 ODD_IDS = ["\N{FULLWIDTH LATIN SMALL LETTER U}", "🙂", 'q"\\', "a\N{ZERO WIDTH SPACE}b", "a\x1fb"]
-ODD_NUMBERS = ["0", "-0", "-40", "+250", "0080", "12.5", ".5", "7.", "1e3", "1e999", "nan", "inf", "5d", "1_000", "٣", "9" * 22]
+ODD_NUMBERS = "0 -0 -40 +250 0080 12.5 .5 7. 1e3 1e999 nan inf 5d 1_000 ٣ 9999999999999999999999".split()
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -89,7 +97,8 @@ def _medal(rng: random.Random) -> tuple:
 def _spaced(rng: random.Random, tokens: list[str]) -> str:
     if rng.random() < 0.12:
         tokens = rng.choice([tokens[:-1], tokens[: rng.randrange(len(tokens))], [*tokens, "extra"]])
-    return rng.choice(EDGES) + "".join(token + rng.choice(GAPS) for token in tokens[:-1]) + "".join(tokens[-1:]) + rng.choice(EDGES)
+    start = rng.choice(EDGES) + "".join(token + rng.choice(GAPS) for token in tokens[:-1])
+    return start + "".join(tokens[-1:]) + rng.choice(EDGES)
 
 
 def _number(rng: random.Random, *usual: str) -> str:
@@ -110,7 +119,12 @@ def _judge_line(rng: random.Random) -> str:
     ]
     contest = ["competition", _skewed(rng, "c", 12), *submission, _number(rng, "1", "62", "-8")]
     others = [["eof"], ["EOFError", "x"], ["Problem", *submission], ["problems", "EOF"]]
-    kinds = [["problem", *submission], contest, ["solution", user, "p1", "s1", _number(rng, "3", "-3")], rng.choice(others)]
+    kinds = [
+        ["problem", *submission],
+        contest,
+        ["solution", user, "p1", "s1", _number(rng, "3", "-3")],
+        rng.choice(others),
+    ]
     return _spaced(rng, rng.choices(kinds, [10, 6, 2, 1])[0])
 
 

@@ -18,6 +18,9 @@ from tallyhall.sources.schemas import LOG, TABLES
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 
+# Settings that leave small tables spread over several partitions, as large ones are, in a far-off time zone.
+SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+
 
 def minutes(count: float) -> datetime:
     """The instant so many minutes after `START`."""
@@ -68,21 +71,25 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls first. Instants are in UTC."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [
         [value.astimezone(UTC) if isinstance(value, datetime) else value for value in column.to_pylist()]
-        for column in arrow.columns
+        for column in _as_arrow(table).columns
     ]
     return sorted(zip(*columns), key=_sort_key)
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, f"{value:.6e}" if isinstance(value, float) else value) for value in row]
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns and rows, in any order of rows. Only doubles may differ, in their last digits."""
-    assert actual.columns == expected.column_names
+    actual = _as_arrow(actual)
+    assert actual.column_names == expected.column_names
     wanted = [
         tuple(pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value for value in row)
         for row in rows_of(expected)

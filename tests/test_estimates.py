@@ -47,8 +47,8 @@ def test_owner_reach(scattered, data_dir):
 
 def test_a_large_distinct_estimate_ignores_repeats_and_partitioning(spark):
     def estimate(rows, partitions):
-        handles = spark.range(0, rows, numPartitions=partitions).select((F.col("id") % 200_000).cast("string").alias("handle"))
-        return handles.select(distinct_estimate(distinct_sketch("handle"))).first()[0]
+        handle = (F.col("id") % 200_000).cast("string")
+        return spark.range(0, rows, 1, partitions).select(distinct_estimate(distinct_sketch(handle))).first()[0]
 
     assert estimate(200_000, 1) == estimate(500_000, 7) == about(200_000)
 
@@ -65,6 +65,15 @@ def test_runtime_quantiles(scattered, data_dir):
             assert sum(runtime <= value for runtime in runtimes) >= (quantile - 0.001) * len(runtimes) - 1
 
 
+def test_runtime_quantiles_of_far_more_values_than_a_sketch_holds(spark):
+    count = 300_000
+    shuffled_ranks = F.col("id") * 7919 % count + 1
+    line = F.format_string("problem u p c Easy s Passed C %d", shuffled_ranks).alias("line")
+    quantiles = [pytest.approx(share * count, abs=0.001 * count) for share in (0.5, 0.9, 0.99)]
+    estimated = estimates.runtime_quantiles(spark.range(0, count, numPartitions=5).select(line))
+    assert rows_of(estimated) == [("C", "Easy", count, *quantiles)]
+
+
 def assert_heavy_hitters(result, users, problems):
     total = len(users)
     for dimension, counts in {"user": Counter(users), "problem": Counter(problems)}.items():

@@ -37,7 +37,9 @@ def spools(monkeypatch):
 
 
 def assert_distances(spark, edges_by_graph):
-    edges = frame(spark, [(name, *edge) for name, edges in edges_by_graph.items() for edge in edges], "g int, src int, dst int")
+    edges = frame(
+        spark, [(name, *edge) for name, edges in edges_by_graph.items() for edge in edges], "g int, src int, dst int"
+    )
     sources = frame(spark, [(name, node) for name in edges_by_graph for node in (0, 1)], "g int, node int")
     assert rows_of(graphs.shortest_distances(edges, sources, ["g"])) == sorted(
         (name, node, distance)
@@ -50,7 +52,10 @@ def assert_distances(spark, edges_by_graph):
 def test_distances_in_many_random_graphs_with_cycles_and_repeats(scattered):
     rng = random.Random(2)
     sizes = [rng.randint(5, 45) for _ in range(300)]
-    assert_distances(scattered, {name: [(rng.randrange(18), rng.randrange(18)) for _ in range(size)] for name, size in enumerate(sizes)})
+    assert_distances(
+        scattered,
+        {name: [(rng.randrange(18), rng.randrange(18)) for _ in range(size)] for name, size in enumerate(sizes)},
+    )
 
 
 def test_a_long_chain_takes_few_iterations(spark, spools):
@@ -73,7 +78,9 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, spools):
 def test_page_rank_with_a_salted_hub_and_dead_ends(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
     rng = random.Random(3)
-    weights = Counter([(0, node) for node in range(1, 60)] + [(rng.randrange(30), rng.randrange(60)) for _ in range(120)])
+    weights = Counter(
+        [(0, node) for node in range(1, 60)] + [(rng.randrange(30), rng.randrange(60)) for _ in range(120)]
+    )
     outgoing = Counter(src for src, _ in weights.elements())
     ranks = [1 / 60] * 60
     for _ in range(4):

@@ -82,14 +82,21 @@ def test_the_json_reports_hold_what_the_consumers_count(scattered, odd_dir):
         assert json.dumps(json.loads(document(name))) == json.dumps(expected)
 
     highlights = rows_of(run_sql(odd_dir, streaming_sql.PROBLEM_STATS_SQL))
-    assert_document("report_problems_json", {key: [row[1] for row in highlights if row[0] == key] for key in REPORTS["problem_stats"]})
+    assert_document(
+        "report_problems_json",
+        {key: [row[1] for row in highlights if row[0] == key] for key in REPORTS["problem_stats"]},
+    )
 
     points = rows_of(run_sql(odd_dir, streaming_sql.LEADERBOARD_SQL))
-    assert_document("report_leaderboard_json", {comp: dict(row[1:] for row in points if row[0] == comp) for comp, _, _ in points})
+    assert_document(
+        "report_leaderboard_json", {comp: dict(row[1:] for row in points if row[0] == comp) for comp, _, _ in points}
+    )
 
     standings = rows_of(run_sql(odd_dir, streaming_sql.USER_STATS_SQL))
     ratings = {user: rating for user, rating, _, _ in standings if rating is not None}
-    assert_document("report_users_json", {"best_contributor": [row[0] for row in standings if row[3]], "user_elo_rating": ratings})
+    assert_document(
+        "report_users_json", {"best_contributor": [row[0] for row in standings if row[3]], "user_elo_rating": ratings}
+    )
 
 
 @pytest.mark.parametrize("rule", ingest.ANALYSES, ids=lambda rule: rule.name)
@@ -116,7 +123,8 @@ def test_absurd_numbers_cost_only_their_own_user_a_result(spark):
             *["problem huge p c Easy s Passed C 2e-15"] * 30,
         ],
     )
-    assert rows_of(contests.competition_standings(log).select("user_id", "points", "place")) == [("absurd", None, 2), ("fair", 10100, 1)]
+    standings = contests.competition_standings(log).select("user_id", "points", "place")
+    assert rows_of(standings) == [("absurd", None, 2), ("fair", 10100, 1)]
     assert dict(rows_of(users.ratings(log))) == {"fair": 1309, "absurd": 11232, "tiny": None, "huge": None}
     assert users.rating_history(log).count() == 33
 

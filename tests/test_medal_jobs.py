@@ -38,7 +38,9 @@ def run_report(folder, results):
     won = [f"{athlete},{sport},{event},{year},Host,{medal}" for year, athlete, _, sport, event, _, _, medal in results]
     paths = [
         *[write_entries(folder, year, results) for year in GAMES_YEARS],
-        write_lines(folder / "staff.csv", "id,name,sport,country", "c_1,Kim,judo,Japan", "c_2,Lee,rowing,China", "c_3,,judo,UK"),
+        write_lines(
+            folder / "staff.csv", "id,name,sport,country", "c_1,Kim,judo,Japan", "c_2,Lee,rowing,China", "c_3,,judo,UK"
+        ),
         write_lines(folder / "won.csv", "id,sport,event,year,country,medal", *won),
     ]
     main(["medal-report", *paths, str(folder / "out" / "report.txt")])
@@ -63,17 +65,23 @@ def test_reloading_a_year_replaces_only_that_year(spark, tmp_path):
 
 def test_years_merge_into_the_master_table_in_any_order_and_only_once(spark, odd_dir, tmp_path):
     editions = read_editions(spark, odd_dir)
-    applied = [entries.merge_edition(entries.athlete_master(spark, str(tmp_path)), year, editions[year]) for year in (2020, 2012, 2020, 2016)]
+    applied = [
+        entries.merge_edition(entries.athlete_master(spark, str(tmp_path)), year, editions[year])
+        for year in (2020, 2012, 2020, 2016)
+    ]
     assert applied == [True, True, False, True]
     assert_same_table(entries.athlete_master(spark, str(tmp_path)).read(), run_sql(odd_dir, sql.ATHLETE_MASTER_SQL))
 
 
 def test_copies_on_every_side_of_the_joins_are_multiplied_and_not_listed(spark):
     def copies(row, schema):
-        return frame(spark, [row], schema).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000)))).drop("copy")
+        many = F.explode(F.sequence(F.lit(1), F.lit(50_000)))
+        return frame(spark, [row], schema).withColumn("copy", many).drop("copy")
 
     entered = copies(("a", "Zoe", None, None, None, "judo", "Peru", None, None, None, "open", "c"), ATHLETE_ENTRIES)
     medals = awards.score_medals(copies(("a", "judo", "open", 2024, "Host", "gold"), MEDALS), {2024: {"GOLD": 3}})
     coaches = awards.coach_listings(copies(("c", "Kim", "judo", None, None, None, None, None), COACHES))
-    best = rankings.top_coaches(awards.entry_tallies(entries.stack_editions({2024: entered}), medals), coaches, ["Peru"])
+    best = rankings.top_coaches(
+        awards.entry_tallies(entries.stack_editions({2024: entered}), medals), coaches, ["Peru"]
+    )
     assert rows_of(best) == [("PERU", 1, "C", "KIM", 3 * 50_000**3, 50_000**3, 0, 0)]

@@ -20,7 +20,8 @@ from tests.support import area_under_curve, frame, log_of, minutes, rows_of, run
 
 
 def practice_before_and_after(data_dir):
-    lines = run_sql(data_dir, f"{LOG_TABLES} SELECT seq, logged_at, user_id, problem_id, status FROM practice").to_pandas()
+    query = f"{LOG_TABLES} SELECT seq, logged_at, user_id, problem_id, status FROM practice"
+    lines = run_sql(data_dir, query).to_pandas()
     return lines[lines.logged_at < TRAINING_CUTOFF], lines[lines.logged_at >= TRAINING_CUTOFF]
 
 
@@ -36,7 +37,9 @@ def test_medal_chances_rank_the_held_out_games(spark, sample_dir):
 def test_medal_chances_cover_odd_entries_and_ignore_the_medals_they_predict(spark, odd_dir):
     entries, medals = stack_editions(read_editions(spark, odd_dir)), QUERIES["medal_points"](spark, odd_dir)
     chances = rows_of(forecast.medal_chances(entries, medals, 2020))
-    assert [row[:3] for row in chances] == rows_of(entries.where("year = 2020").select("id", "sport", "event").dropna().distinct())
+    assert [row[:3] for row in chances] == rows_of(
+        entries.where("year = 2020").select("id", "sport", "event").dropna().distinct()
+    )
     assert all(0 < row[4] < 1 for row in chances)
     blind = rows_of(forecast.medal_chances(entries, medals.where("year < 2020"), 2020))
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in chances])
@@ -46,7 +49,8 @@ def test_pass_probabilities_beat_the_base_rate_on_later_submissions(spark, sampl
     predicted = QUERIES["pass_probability_model"](spark, sample_dir).toPandas()
     past, _ = practice_before_and_after(sample_dir)
     assert area_under_curve(predicted.passed, predicted.probability) > 0.7
-    assert log_loss(predicted.passed, predicted.probability) < log_loss(predicted.passed, (past.status == "Passed").mean())
+    base_rate = (past.status == "Passed").mean()
+    assert log_loss(predicted.passed, predicted.probability) < log_loss(predicted.passed, base_rate)
 
 
 def test_pass_probabilities_cover_odd_lines_and_ignore_later_outcomes(spark, odd_dir):
@@ -83,10 +87,14 @@ def test_recommendations_beat_popularity_on_later_practice(spark, sample_dir):
     audiences = Counter(past.drop_duplicates(["user_id", "problem_id"]).problem_id)
     by_popularity = sorted(audiences, key=lambda problem: (-audiences[problem], problem))
     tried = past.groupby("user_id").problem_id.agg(set)
-    popular = {user: set([problem for problem in by_popularity if problem not in own][:10]) for user, own in tried.items()}
+    popular = {
+        user: set([problem for problem in by_popularity if problem not in own][:10]) for user, own in tried.items()
+    }
 
     def hits(recommended):
-        return len({user for user, problem in zip(later.user_id, later.problem_id) if problem in recommended.get(user, ())})
+        return len(
+            {user for user, problem in zip(later.user_id, later.problem_id) if problem in recommended.get(user, ())}
+        )
 
     assert hits(checked_recommendations(spark, sample_dir, past)) > 1.3 * hits(popular)
 
@@ -100,7 +108,8 @@ def test_segments_are_tight_and_rest_on_exact_shares(spark, request, data):
     data_dir = request.getfixturevalue(data)
     users = QUERIES["user_segments"](spark, data_dir).toPandas().set_index("user_id").sort_index()
     exact = f"""{LOG_TABLES} SELECT user_id, count(*) AS submissions, avg((status = 'Passed')::INT) AS pass_share,
-                avg((difficulty = 'Hard')::INT) AS hard_share, avg(shift) AS contest_share FROM submissions GROUP BY ALL"""
+                avg((difficulty = 'Hard')::INT) AS hard_share, avg(shift) AS contest_share
+                FROM submissions GROUP BY ALL"""
     segment = users.pop("segment")
     pd.testing.assert_frame_equal(users, run_sql(data_dir, exact).to_pandas().set_index("user_id").sort_index())
 
@@ -127,7 +136,8 @@ def test_each_way_of_farming_is_flagged_and_ordinary_users_are_not(scattered):
         return [
             (
                 minutes(at(number) if at else rng.uniform(0, 5000)),
-                f"competition c1 {user} p{problem or rng.randrange(200)} c Easy s Passed C {runtime or rng.randint(200, 900)} 5",
+                f"competition c1 {user} p{problem or rng.randrange(200)} c Easy s "
+                f"Passed C {runtime or rng.randint(200, 900)} 5",
             )
             for number in range(count)
         ]

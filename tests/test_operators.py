@@ -41,7 +41,9 @@ def test_scans_equal_a_walk_through_each_group(request, scores, session):
     for team in {row[0] for row in scores}:
         members = [row for row in scores if row[0] == team]
         values = [row[2] for row in members]
-        expected |= {(*row, *so_far, sum(values)) for row, *so_far in zip(members, accumulate(values), accumulate(values, max))}
+        expected |= {
+            (*row, *so_far, sum(values)) for row, *so_far in zip(members, accumulate(values), accumulate(values, max))
+        }
     assert set(rows_of(scanned)) == expected
     assert (blocks.block_count > 1) == (session == "scattered")
 
@@ -79,7 +81,9 @@ def test_extremes_keep_ties_and_never_flag_nulls(spark):
 
 
 def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(spark):
-    facts = spark.range(0, 90_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    facts = spark.range(0, 90_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id"
+    )
     totals = spark.range(90_000).groupBy((F.col("id") % 1000).alias("key")).count()
     small_means_skewed = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from tallyhall.catalog import QUERIES
+from tallyhall.plans.judge import reports
+from tallyhall.plans.judge.routing import JudgeTopics
+from tallyhall.sources.tables import read_table
+from tallyhall.streaming.consumers import classify
 from tests.support import executed_plan
 
 
@@ -17,9 +21,19 @@ def test_scoring_is_one_stage_that_splits_each_line_once(spark, odd_dir, name):
     assert "logged_at" not in plan
 
 
-@pytest.mark.parametrize("name", ["top_athlete_per_sport", "top_coaches_per_country", "top_fans_per_owner", "latest_comments"])
+@pytest.mark.parametrize(
+    "name", ["top_athlete_per_sport", "top_coaches_per_country", "top_fans_per_owner", "latest_comments"]
+)
 def test_top_rows_are_chosen_before_the_shuffle(spark, odd_dir, name):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", executed_plan(QUERIES[name](spark, odd_dir)))
+    assert re.search(
+        r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", executed_plan(QUERIES[name](spark, odd_dir))
+    )
+
+
+@pytest.mark.parametrize("report", [reports.PROBLEM_STATS, reports.LEADERBOARD, reports.USER_STATS])
+def test_a_consumers_generated_code_is_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys, report):
+    classify(report, read_table(spark, odd_dir, "judge_messages"), JudgeTopics()).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
 def test_rankings_read_only_the_columns_that_they_use(spark, odd_dir):

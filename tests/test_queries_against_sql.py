@@ -1,5 +1,7 @@
 """Every query with an exact result must equal the plain SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhall.catalog import QUERIES
@@ -8,7 +10,7 @@ from tallyhall.plans.medals import sql as medals
 from tallyhall.plans.social import sql as social
 from tallyhall.plans.transport import sql as transport
 from tallyhall.streaming import sql as streaming
-from tests.support import assert_same_table, run_sql
+from tests.support import SCATTERED, assert_same_table, run_sql, settings
 
 STATED_IN_SQL = {
     "medal_report": medals.MEDAL_REPORT_SQL,
@@ -86,23 +88,46 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_table(QUERIES[name](spark, sample_dir), run_sql(sample_dir, STATED_IN_SQL[name]))
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The results of the selected queries of a test class. Planning takes one core, so several run at once."""
+    data_dir = request.getfixturevalue(request.cls.data)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with settings(spark, request.cls.session_settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
+class TestSampleTables:
+    data, session_settings = "sample_dir", {}
+
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_equals_sql(self, results, sample_dir, name):
+        assert_same_table(results[name].result(), run_sql(sample_dir, STATED_IN_SQL[name]))
 
 
-@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if not name.startswith("stream_")])
-def test_on_odd_rows_spread_over_partitions(scattered, odd_dir, name):
+class TestOddRows:
     """The streaming jobs get the odd rows in several batches, in their own tests."""
-    expected = run_sql(odd_dir, STATED_IN_SQL[name])
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](scattered, odd_dir), expected)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if not name.endswith("_json")])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED_IN_SQL:
-        assert_same_table(result, run_sql(empty_dir, STATED_IN_SQL[name]))
-    else:
-        assert result.isEmpty()
+
+    data, session_settings = "odd_dir", SCATTERED
+
+    @pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if not name.startswith("stream_")])
+    def test_equals_sql(self, results, odd_dir, name):
+        expected = run_sql(odd_dir, STATED_IN_SQL[name])
+        assert expected.num_rows > 0
+        assert_same_table(results[name].result(), expected)
+
+
+class TestEmptyTables:
+    data, session_settings = "empty_dir", {}
+
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_equals_sql(self, results, empty_dir, name):
+        assert_same_table(results[name].result(), run_sql(empty_dir, STATED_IN_SQL[name]))
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL and "json" not in name])
+    def test_estimates_and_models_have_no_rows(self, results, name):
+        assert results[name].result().num_rows == 0

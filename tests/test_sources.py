@@ -1,4 +1,4 @@
-"""Files, documents, topics and stored tables: exact round trips, reruns and failures."""
+"""Files, documents, topics and stored tables: reading back what was written, reruns and failures."""
 
 import json
 from pathlib import Path
@@ -22,13 +22,16 @@ COUNTS = "key string, amount bigint"
 
 
 def counts_table(spark, path):
-    return UpsertTable(
-        spark, str(path), StructType.fromDDL(COUNTS), lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount"))
-    )
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    return UpsertTable(spark, str(path), StructType.fromDDL(COUNTS), add_up)
 
 
 def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path):
-    texts = [" pad ", "a,b", '"', '""', 'x"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "a\r", "#", "\x00", "a\x00b", " ", "null", "one", None]
+    quoting = ["a,b", '"', '""', 'x"', "\\", '\\"']
+    line_breaks = ["a\nb", "a\r\nb", "\r", "a\r"]
+    texts = [*quoting, *line_breaks, " pad ", " ", "#", "\x00", "a\x00b", "null", "one", None]
     schema = StructType.fromDDL("one string, two string")
     write_csv(frame(spark, [(text, text) for text in [*texts, ""]] + [("one", "two")], schema), str(tmp_path))
     expected = frame(spark, [(text, text) for text in [*texts, None]] + [("one", "two")], schema)
@@ -47,7 +50,10 @@ def test_csv_columns_are_found_by_header(spark, tmp_path, multiline):
     path = tmp_path / "staff.csv"
     path.write_bytes(b"Sport,notes,ID,age\r\njudo,x,c1,old\r\nluge,y,c2,40\r\n")
     coaches = read_csv(spark, str(path), COACHES, ["id"], multiline)
-    assert rows_of(coaches.select("id", "sport", "age", "name")) == [("c1", "judo", None, None), ("c2", "luge", 40, None)]
+    assert rows_of(coaches.select("id", "sport", "age", "name")) == [
+        ("c1", "judo", None, None),
+        ("c2", "luge", 40, None),
+    ]
     with pytest.raises(ValueError, match="lacks the columns name"):
         read_csv(spark, str(path), COACHES, ["id", "name"])
 
@@ -61,7 +67,9 @@ def test_text_lines_are_numbered_in_order_across_files_and_splits(scattered, tmp
 
 
 def test_a_document_in_several_files_is_one_sorted_json_text(scattered, tmp_path):
-    expected = {f"c{comp}": {f"u{user}": comp * user - 5 for user in range(1 if comp > 1 else 90)} for comp in range(1, 12)}
+    expected = {
+        f"c{comp}": {f"u{user}": comp * user - 5 for user in range(1 if comp > 1 else 90)} for comp in range(1, 12)
+    }
     expected['q"\\'] = {"\t": 0}
     items = [(section, name, amount) for section, names in expected.items() for name, amount in names.items()]
     json_documents.write_document(frame(scattered, items, "section string, name string, amount bigint"), str(tmp_path))
@@ -78,7 +86,9 @@ def test_a_document_in_several_files_is_one_sorted_json_text(scattered, tmp_path
     ],
 )
 def test_fixed_sections_keep_their_order_and_may_be_empty(spark, tmp_path, items, sections, expected):
-    json_documents.write_document(frame(spark, items, "section string, name string, amount bigint"), str(tmp_path), sections)
+    json_documents.write_document(
+        frame(spark, items, "section string, name string, amount bigint"), str(tmp_path), sections
+    )
     assert read_document(tmp_path).isascii()
     assert list(json.loads(read_document(tmp_path)).items()) == list(expected.items())
 
@@ -146,6 +156,7 @@ def test_kafka_records_carry_their_place_and_time(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///s/"})) == "hdfs:///s"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

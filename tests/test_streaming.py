@@ -1,4 +1,7 @@
-"""Streaming jobs must end with the batch result, however the input is cut and whenever they are stopped."""
+"""Streaming jobs must end with the batch result, however the input is cut and whenever they are stopped.
+
+All lines and messages here are made up.
+"""
 
 import json
 import time
@@ -90,7 +93,8 @@ def run_in_three_shuffled_batches_with_a_crash(spark, tmp_path, job, table):
 def test_batching_order_and_restarts_change_nothing(scattered, odd_dir, tmp_path, job, table, statement):
     expected = run_sql(odd_dir, statement)
     assert expected.num_rows > 0
-    assert_same_table(run_in_three_shuffled_batches_with_a_crash(scattered, tmp_path, job, table).drop("payload"), expected)
+    result = run_in_three_shuffled_batches_with_a_crash(scattered, tmp_path, job, table)
+    assert_same_table(result.drop("payload"), expected)
 
 
 def test_medal_standings_survive_batching_and_restarts(spark, odd_dir, tmp_path):
@@ -104,7 +108,8 @@ def test_medal_standings_survive_batching_and_restarts(spark, odd_dir, tmp_path)
 def test_a_late_marker_takes_back_what_lies_beyond_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, MESSAGES)
     lines = {1: "solution u1 p s 2", 5: "problem u1 p c Easy s Passed C 100", 8: "solution u2 p s 9"}
-    assert rows_of(feed.run(consumers.user_stats, messages("solution", lines))) == [("u1", 1309, 2, False), ("u2", None, 9, True)]
+    unended = feed.run(consumers.user_stats, messages("solution", lines))
+    assert rows_of(unended) == [("u1", 1309, 2, False), ("u2", None, 9, True)]
     assert rows_of(feed.run(consumers.user_stats, messages("solution", {7: "EOF"}))) == [("u1", 1309, 2, True)]
     feed.crash_before_commit()
     assert rows_of(feed.run(consumers.user_stats, messages("solution", {3: "EOF now"}))) == [("u1", None, 2, True)]
@@ -145,13 +150,15 @@ def test_the_archive_keeps_the_bytes_of_unreadable_messages(spark, tmp_path):
 def test_a_late_line_joins_two_stored_sessions(spark, tmp_path):
     feed, line = Feed(spark, tmp_path, LOG), "problem u1 p c Easy s Passed C 1"
     assert feed.run(submissions.practice_sessions, [(1, minutes(0), line), (2, minutes(60), line)]).count() == 2
-    assert rows_of(feed.run(submissions.practice_sessions, [(3, minutes(30), line)])) == [("u1", minutes(0), minutes(60), 3, 3)]
+    bridged = feed.run(submissions.practice_sessions, [(3, minutes(30), line)])
+    assert rows_of(bridged) == [("u1", minutes(0), minutes(60), 3, 3)]
 
 
 def test_trending_can_give_up_on_very_late_events(spark, tmp_path):
     feed, week = Feed(spark, tmp_path, LOG), 7 * 24 * 60
-    for rows in ([(1, minutes(week), "like @a @b 1")], [(2, minutes(week), "like @a @b 1")], [(3, minutes(0), "like @a @b 2")]):
-        trending = feed.run(social.trending_posts, rows, give_up_after="1 day")
+    for seq, (minute, post) in enumerate([(week, 1), (week, 1), (0, 2)]):
+        like = (seq, minutes(minute), f"like @a @b {post}")
+        trending = feed.run(social.trending_posts, [like], give_up_after="1 day")
     assert set(rows_of(trending.select("post_id", "event_count"))) == {("1", 2)}
 
 
@@ -182,7 +189,9 @@ def test_a_live_consumer_started_first_reports_when_all_topics_have_ended(spark,
                 time.sleep(0.1)
             feed.run(routed_judge_log, [(1, None, "solution u1 p s 2")])
             assert not consumer.done()
-            feed.run(routed_judge_log, [(2, None, "solution u1 p s 3"), (3, None, "EOF"), (4, None, "solution u2 p s 9")])
+            feed.run(
+                routed_judge_log, [(2, None, "solution u1 p s 3"), (3, None, "EOF"), (4, None, "solution u2 p s 9")]
+            )
             assert rows_of(consumer.result(timeout=120)) == [("u1", None, 5, True)]
         finally:
             for query in spark.streams.active:
