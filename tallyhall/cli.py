@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {_summary(query)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("tallyhall").setLevel(logging.INFO)
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
 
 
@@ -67,6 +70,7 @@ def build_parser() -> ArgumentParser:
     report.add_argument("athletes", nargs=len(GAMES_YEARS), help=f"the entries of {', '.join(map(str, GAMES_YEARS))}")
     for name in ("coaches", "medals", "output"):
         report.add_argument(name)
+    report.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
 
     batch = command("backfill", "Take a stored contest-site log to topics and reports.", _run_backfill)
     batch.add_argument("log")
@@ -115,7 +119,8 @@ def _run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_medal_report(spark: SparkSession, args: Namespace) -> None:
-    write_medal_report(spark, dict(zip(GAMES_YEARS, args.athletes)), args.coaches, args.medals, args.output)
+    editions = dict(zip(GAMES_YEARS, args.athletes))
+    write_medal_report(spark, editions, args.coaches, args.medals, args.output, multiline=not args.single_line)
 
 
 def _run_backfill(spark: SparkSession, args: Namespace) -> None:

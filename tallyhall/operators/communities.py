@@ -1,14 +1,16 @@
 """Finding groups of nodes that are linked more among themselves than chance would have it."""
 
-from collections.abc import Callable
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.graphs import both_ways
-from tallyhall.operators.joins import repeated_join, skew_join
+from tallyhall.operators.joins import Join, repeated_join, skew_join
 from tallyhall.sources.scratch import materialize, spool
 
+logger = logging.getLogger(__name__)
+
 # If all nodes moved at once, neighbours would swap labels for ever. So one in four waits each time.
 _WAITS_ONE_IN = 4
 
@@ -26,21 +28,35 @@ def find_communities(edges: DataFrame, max_iterations: int = 30, tolerance: floa
     weights = spool(ties.groupBy("node").agg(F.sum("tie").alias("weight")))
     node_count, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
 
-    nodes = weights.withColumn("label", F.xxhash64("node"))
     with repeated_join(materialize(skew_join(ties, weights, ["node"])), "src") as to_neighbours:
+        nodes = spool(_first_labels(weights, to_neighbours))
         for iteration in range(max_iterations if node_count else 0):
             choices = spool(_best_labels(nodes, to_neighbours, total_weight))
             waits = F.pmod(F.xxhash64(F.lit(str(iteration)), "node"), F.lit(_WAITS_ONE_IN)) == 0
             next_label = F.when(waits, F.col("label")).otherwise(F.col("best"))
             nodes = choices.select("node", "weight", next_label.alias("label"))
-            if choices.where(F.col("best") != F.col("label")).count() <= tolerance * node_count:
+            restless = choices.where(F.col("best") != F.col("label")).count()
+            logger.info("iteration %d: %d of %d nodes would change community", iteration + 1, restless, node_count)
+            if restless <= tolerance * node_count:
                 break
         neighbours = to_neighbours(nodes.select(F.col("node").alias("src"), "label"))
         inner = neighbours.groupBy("node", "label").agg(F.sum("tie").alias("inner_weight"))
         return spool(nodes.join(inner, ["node", "label"], "left").fillna({"inner_weight": 0}))
 
 
-def _best_labels(nodes: DataFrame, to_neighbours: Callable[[DataFrame], DataFrame], total_weight: float) -> DataFrame:
+def _first_labels(weights: DataFrame, to_neighbours: Join) -> DataFrame:
+    """Each node draws a neighbour to be named after, favouring strong ties and disfavouring hubs.
+
+    All nodes use the same random number for a neighbour, so those with similar ties draw the same one.
+    That saves about a third of the iterations that it takes to start with one label per node.
+    """
+    drawn = to_neighbours(weights.toDF("src", "src_weight").withColumn("label", F.xxhash64("src")))
+    uniform = (F.pmod("label", F.lit(2**32)) + 1) / 2**32
+    appeal = F.col("tie") / F.sqrt(F.greatest("src_weight", "weight"))
+    return drawn.groupBy("node", "weight").agg(F.min_by("label", -F.log(uniform) / appeal).alias("label"))
+
+
+def _best_labels(nodes: DataFrame, to_neighbours: Join, total_weight: float) -> DataFrame:
     """Each node with the label that would add most to modularity, as `best`. On a tie it keeps its own."""
     volumes = nodes.groupBy("label").agg(F.sum("weight").alias("volume"))
     members = skew_join(nodes, volumes, ["label"])

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.sources.scratch import spool
 
+Join = Callable[[DataFrame], DataFrame]
+
 ROWS_PER_SHARD = 100_000
 ROWS_PER_PARTITION = 2_000_000
 
@@ -43,11 +45,12 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_pe
     sharded = [*keys, _SHARD]
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = _copied_to_shards(left, crowded, keys).repartition(partitions, *sharded)
-    return copies.join(_salted(right, crowded, keys), sharded).drop(_SHARD)
+    shards = _salted(right, crowded, keys).repartition(partitions, *sharded)
+    return copies.join(shards, sharded).drop(_SHARD)
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Join]:
     """Lay out a large table once for the joins of an iterative job.
 
     Yields a function that joins the table to values with one row per key. The table is partitioned

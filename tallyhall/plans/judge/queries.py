@@ -55,62 +55,62 @@ def report_users_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_log_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the stored log through routing and all three consumers to their reports."""
+    """Rebuild the topics and all three reports from the stored log in one batch run."""
     return backfill.backfill(_log(spark, data_dir), new_folder(spark, "backfill"))
 
 
 def ingest_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of practice submissions."""
+    """Store the practice submissions as typed columns, so that other tools need not parse the log."""
     return ingest.ingest_problems(_log(spark, data_dir), new_folder(spark, "problems"))
 
 
 def ingest_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of contest submissions."""
+    """Store the contest submissions as typed columns, with the runtime read both as a number and as an integer."""
     return ingest.ingest_competitions(_log(spark, data_dir), new_folder(spark, "competitions"))
 
 
 def ingest_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of solution upvotes."""
+    """Store each published solution's author and upvotes as typed columns."""
     return ingest.ingest_solutions(_log(spark, data_dir), new_folder(spark, "solutions"))
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every line that one of the analyses cannot use, with the reason."""
+    """Store the lines that each analysis refuses and why, so that nothing is dropped unseen."""
     return replace_table(ingest.malformed_lines(_log(spark, data_dir)), new_folder(spark, "quarantine"))
 
 
 def cut_at_end_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each stored topic carried before its end marker."""
+    """The readable text of each stored topic, up to the point where that topic ends."""
     return routing.cut_at_end_marker(read_table(spark, data_dir, "judge_messages"))
 
 
 def language_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Practice submissions per language, with the most used marked."""
+    """How popular each language is in practice, with the favourites flagged."""
     return practice.language_usage(practice.practice_counts(_log(spark, data_dir))).drop("passed")
 
 
 def category_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The practice pass rate of every category, with the hardest marked."""
+    """How often practice in each category passes, with the lowest rates flagged."""
     return practice.category_pass_rate(practice.practice_counts(_log(spark, data_dir)))
 
 
 def submission_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Practice submissions, passes and users by every combination of category, difficulty and language."""
+    """Practice totals to drill into along category, difficulty and language, with all subtotals."""
     return practice.submission_cube(_log(spark, data_dir))
 
 
 def problem_solve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who tried each practice problem, who solved it, and after how many attempts."""
+    """Each practice problem's real difficulty, counted in users and attempts instead of submissions."""
     return practice.problem_solve_stats(_log(spark, data_dir))
 
 
 def runtime_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of comparable passes that each passing practice submission outruns."""
+    """For each practice pass, the share of passes in the same problem and language that were slower."""
     return practice.runtime_percentile(_log(spark, data_dir))
 
 
 def practice_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new users keep practising."""
+    """Week by week, how much of each intake of new users still practises."""
     return practice.practice_retention(_log(spark, data_dir))
 
 
@@ -120,17 +120,17 @@ def practice_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of every contest submission."""
+    """What each contest submission scores."""
     return contests.submission_points(_log(spark, data_dir))
 
 
 def competition_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users of every competition, ranked by their points."""
+    """Every competition's table: points, place and distance to the leader."""
     return contests.competition_standings(_log(spark, data_dir))
 
 
 def best_attempt_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standings by each user's best attempt per problem, next to the official points."""
+    """The standings if only the best attempt per problem scored, which shows who gained by resubmitting."""
     return contests.best_attempt_leaderboard(_log(spark, data_dir))
 
 
@@ -140,42 +140,42 @@ def final_verdict_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contest_first_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who solved each contest problem first, with ties."""
+    """The quickest solvers of every contest problem."""
     return contests.first_solvers(_log(spark, data_dir))
 
 
 def leaderboard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the leaderboards as JSON pages in order of user id."""
+    """Write the leaderboards as JSON pages of 1,000 users, small enough to serve to a browser."""
     return contests.export_leaderboard_pages(_log(spark, data_dir), new_folder(spark, "leaderboard-pages"))
 
 
 def rating_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating change of every practice and contest submission."""
+    """What each submission, in practice or in a contest, adds to its user's rating."""
     return users.rating_deltas(_log(spark, data_dir))
 
 
 def user_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site-wide rating list, with each user's place and position in id order."""
+    """Every user's rating, with their rank on the site and their line in a list sorted by id."""
     return users.rating_list(_log(spark, data_dir))
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's rating after each submission, with the peak so far."""
+    """Every user's rating curve, submission by submission, with its high-water mark."""
     return users.rating_history(_log(spark, data_dir))
 
 
 def rating_at_contest_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contestant's rating just before they entered a competition."""
+    """The rating that each user brought into each competition, for seeding and for spotting upsets."""
     return users.rating_at_contest_entry(_log(spark, data_dir))
 
 
 def user_upvotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contributor's upvotes, with the best contributors marked."""
+    """The solutions and upvotes of each contributor, with the leaders flagged."""
     return users.user_upvotes(_log(spark, data_dir))
 
 
 def user_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log, load by load, into a stored table of each user's rating, points and upvotes."""
+    """Feed the log in three loads into a stored table of per-user totals, never rereading an earlier load."""
     log = _log(spark, data_dir)
     totals = merges.UserTotals(spark, new_folder(spark, "user-totals"))
     for first_seq, last_seq in merges.seq_ranges(log, _LOADS):
@@ -184,7 +184,7 @@ def user_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_verdict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log, load by load, into a stored table with one current row per submission."""
+    """Feed the log in three loads into a stored table of the verdict that now stands for each submission."""
     log = _log(spark, data_dir)
     verdicts = merges.LatestVerdicts(spark, new_folder(spark, "verdicts"))
     for first_seq, last_seq in merges.seq_ranges(log, _LOADS):
@@ -193,50 +193,50 @@ def latest_verdict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily and trailing seven-day active users."""
+    """Daily and weekly active users, from sketches."""
     return estimates.active_users(_log(spark, data_dir))
 
 
 def approx_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail runtimes of passes, per language and difficulty."""
+    """The 50th, 90th and 99th percentile of passing runtimes, as a basis for time limits."""
     return estimates.runtime_quantiles(_log(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and problems that take a large share of the load."""
+    """The users and problems behind at least one in 200 submissions."""
     return estimates.heavy_hitters(_log(spark, data_dir))
 
 
 def skill_adjusted_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users' skill and problems' ease, estimated together."""
+    """Pass rates of users and of problems, corrected for which problems and users they happened to meet."""
     return strength.skill_adjusted_pass_rates(_log(spark, data_dir))
 
 
 def opponent_adjusted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contestants rated by whom they beat."""
+    """A rating that rewards beating strong opponents instead of submitting often."""
     return strength.opponent_adjusted_rating(_log(spark, data_dir))
 
 
 def pass_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of passing of each later practice submission, learned from earlier ones."""
+    """A forecast of which practice submissions pass, trained on those before a cutoff."""
     return predictions.pass_probabilities(_log(spark, data_dir))
 
 
 def problem_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten untried practice problems for each user."""
+    """What each user should practise next: ten new problems that others took up alongside theirs."""
     return predictions.recommend_problems(_log(spark, data_dir))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users clustered into six segments by activity, success and taste."""
+    """Six kinds of user, found by k-means on how much, how well and what they submit."""
     return behaviour.user_segments(_log(spark, data_dir))
 
 
 def similar_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who solved nearly the same practice problems."""
+    """Likely duplicate accounts: users whose sets of solved problems almost coincide."""
     return behaviour.similar_solvers(_log(spark, data_dir))
 
 
 def suspicious_contestants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that seem to farm points and rating."""
+    """Accounts whose timing, repeats or runtimes suggest a script, with the evidence."""
     return behaviour.suspicious_contestants(_log(spark, data_dir))

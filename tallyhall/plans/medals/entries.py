@@ -26,14 +26,16 @@ def stack_editions(editions: Mapping[int, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def load_editions(spark: SparkSession, csv_paths: Mapping[int, str], table_path: str) -> DataFrame:
+def load_editions(
+    spark: SparkSession, csv_paths: Mapping[int, str], table_path: str, multiline: bool = True
+) -> DataFrame:
     """Load some years' CSV exports into the entries table, and return that table with all its years.
 
     A year that is loaded again is replaced. The other years are not touched.
     """
 
     def load(year: int) -> None:
-        entries = read_csv(spark, csv_paths[year], ATHLETE_ENTRIES, required=["id", "sport", "event"])
+        entries = read_csv(spark, csv_paths[year], ATHLETE_ENTRIES, ["id", "sport", "event"], multiline)
         replace_table(uppercase_text(entries), f"{table_path}/year={year}")
 
     concurrently(spark, *[partial(load, year) for year in csv_paths])

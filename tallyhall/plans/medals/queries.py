@@ -41,7 +41,7 @@ def _export_csv(spark: SparkSession, data_dir: str, folder: str, *tables: str) -
 
 
 def medal_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text report of best athletes and top coaches, made from CSV exports of the five tables."""
+    """Export the five tables as CSV and turn those files into the one-line honours list of athletes and coaches."""
     folder = new_folder(spark, "medal-report")
     *athletes, coaches, medals = _export_csv(spark, data_dir, folder, *_ATHLETE_TABLES, "coaches", "medals")
     output = f"{folder}/report.txt"
@@ -50,14 +50,14 @@ def medal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_athlete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV exports of the yearly athlete tables into one typed, uppercased table with a year."""
+    """Export each year's entries as CSV and load the files into a single uppercased table, partitioned by year."""
     folder = new_folder(spark, "athlete-entries")
     exports = _export_csv(spark, data_dir, folder, *_ATHLETE_TABLES)
     return entries.load_editions(spark, dict(zip(GAMES_YEARS, exports)), f"{folder}/table")
 
 
 def athlete_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each year's entries into a stored table with one current row per athlete."""
+    """Maintain a register of athletes, with their latest details and the span of games that they attended."""
     master = entries.athlete_master(spark, new_folder(spark, "athlete-master"))
     for year, edition in read_editions(spark, data_dir).items():
         entries.merge_edition(master, year, edition)
@@ -65,76 +65,76 @@ def athlete_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medal_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every medal, scored by the weights of its year."""
+    """What each medal is worth under the weights of its games."""
     return awards.score_medals(read_table(spark, data_dir, "medals"))
 
 
 def medal_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each medal with its athlete's name, country and coach for that event."""
+    """Who won each medal, for which country and under which coach."""
     return awards.awards(_entries(spark, data_dir), medal_points(spark, data_dir))
 
 
 def coach_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each award credited to the entry's coach, if that coach is listed for the sport."""
+    """The medals that count toward a coach: those won under them in a sport that they are listed for."""
     return awards.coach_credits(_entries(spark, data_dir), medal_points(spark, data_dir), _coaches(spark, data_dir))
 
 
 def rank_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every medal winner, ranked within their sport."""
+    """The full order of medallists in every sport, by points, then medals, then name."""
     return rankings.rank_athletes(_tallied(spark, data_dir))
 
 
 def rank_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every credited coach, ranked under the countries of their athletes."""
+    """The full order of coaches for every country whose athletes they led to medals."""
     return rankings.rank_coaches(_tallied(spark, data_dir), _coaches(spark, data_dir))
 
 
 def top_athlete_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single best athlete of each sport over all games."""
+    """The athlete who heads each sport over all games."""
     return rankings.top_athletes(_tallied(spark, data_dir))
 
 
 def top_coaches_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best coaches of the athletes of China, of India and of the USA."""
+    """The five leading coaches for each featured country: China, India and the USA."""
     return rankings.top_coaches(_tallied(spark, data_dir), _coaches(spark, data_dir))
 
 
 def country_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries ranked by medal points for each games and over all of them."""
+    """The medal table by points, for each games and overall."""
     return rankings.country_medal_table(_tallied(spark, data_dir))
 
 
 def international_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coaches who won medals for countries other than their own."""
+    """Coaches with medals for a foreign team, and how their points divide between home and abroad."""
     return rankings.international_coaches(_tallied(spark, data_dir), _coaches(spark, data_dir))
 
 
 def medal_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null, padded and repeated keys of each of the five input tables."""
+    """A health report on the join keys of the five inputs, to read before trusting a ranking."""
     medals, coaches = (read_table(spark, data_dir, name) for name in ("medals", "coaches"))
     return audits.input_checks(read_editions(spark, data_dir), medals, coaches)
 
 
 def uncredited_medals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The medals that the rankings lose, each with the reason."""
+    """Medals that reach no coach, and at which join they fell out."""
     return audits.uncredited_medals(_entries(spark, data_dir), medal_points(spark, data_dir), _coaches(spark, data_dir))
 
 
 def irregular_podiums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events without exactly one gold, silver and bronze for three different athletes."""
+    """Events whose podium has a medal too many, one too few or the same athlete twice."""
     return audits.irregular_podiums(medal_points(spark, data_dir))
 
 
 def athlete_edition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's points from one games to the next, and whether their coaches changed."""
+    """How each athlete's points moved between games, and whether the coaching staff changed too."""
     return profiles.edition_progress(_entries(spark, data_dir), medal_points(spark, data_dir))
 
 
 def sport_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The build and the following of medal winners and other entrants in each sport."""
+    """Typical height, weight and follower count per sport, for medallists and for everyone else."""
     return profiles.sport_profile(_entries(spark, data_dir), medal_points(spark, data_dir))
 
 
 def medal_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a medal for each entry of the latest games, learned from the earlier ones."""
+    """A forecast of which entries of the latest games win a medal, trained on the games before."""
     return forecast.medal_chances(_entries(spark, data_dir), medal_points(spark, data_dir), max(GAMES_YEARS))

@@ -12,55 +12,55 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_social(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of social events, stored in a new folder under `spark.checkpoint.dir`."""
+    """Store the social log as typed columns, in a new folder under `spark.checkpoint.dir`."""
     return events.ingest(_log(spark, data_dir), new_folder(spark, "social-events"))
 
 
 def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likes, comments, shares and share recipients of every post."""
+    """How much attention each post got, by kind of event and in distinct accounts."""
     return engagement.post_engagement(_log(spark, data_dir))
 
 
 def top_fans_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five accounts that engage most with each owner's posts."""
+    """Each owner's five most active fans."""
     return engagement.top_fans(_log(spark, data_dir))
 
 
 def latest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's feed of its five newest comments."""
+    """The five most recent comments to show under each post."""
     return engagement.latest_comments(_log(spark, data_dir))
 
 
 def approx_owner_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many accounts each owner's posts reach."""
+    """The size of each owner's audience, from sketches."""
     return engagement.owner_reach(_log(spark, data_dir))
 
 
 def share_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted table of who shares with whom."""
+    """The sharing graph: how often each account sent something to each other one."""
     return network.share_edges(_log(spark, data_dir))
 
 
 def mutual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that engage with each other's posts, and their friends in common."""
+    """Friendships, meaning engagement in both directions, with the number of shared friends."""
     return network.mutual_accounts(_log(spark, data_dir))
 
 
 def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's influence, by who engages with its posts and how influential they are."""
+    """PageRank over engagement: attention from influential accounts counts for more."""
     return network.account_influence(_log(spark, data_dir))
 
 
 def share_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of accounts that any chain of shares connects."""
+    """The islands of the sharing graph, between which no share has ever passed."""
     return network.share_components(_log(spark, data_dir))
 
 
 def share_cascade_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each post spreads as recipients pass it on."""
+    """How viral each post went: the accounts that its shares reached, and over how many hops."""
     return network.share_cascade_depth(_log(spark, data_dir))
 
 
 def social_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles of accounts that engage mostly with one another."""
+    """Circles of friends, found as groups whose dealings stay mostly among themselves."""
     return network.communities(_log(spark, data_dir))

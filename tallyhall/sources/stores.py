@@ -5,6 +5,7 @@ never sees half a folder and a repeated load finds itself already there. Like Sp
 checkpoints, this needs one writer per table and a file system that renames folders atomically.
 """
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -16,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhall.sources import files
 from tallyhall.sources.tables import empty_table, file_stream
 
+logger = logging.getLogger(__name__)
+
 LOAD = "load"
 
 _FOLD_EVERY = 8
@@ -98,6 +101,7 @@ class UpsertTable:
         """Insert new keys and update known ones. Returns False if this load was applied before."""
         name = quote(str(load), safe="")
         if files.count_in(self.spark, self.path, f"{_ANY_NUMBER}-{name}"):
+            logger.info("%s: load %s was applied before and is skipped", self.path, load)
             return False
         number = self._load_count() + 1
         rows = _conform(rows, self.schema)
@@ -106,6 +110,7 @@ class UpsertTable:
         with files.staging_folder(self.spark, self.path) as staged:
             _conform(self.combine(rows), self.schema).write.parquet(staged)
             files.publish_once(self.spark, staged, f"{self.path}/{number:0{_NUMBER_WIDTH}d}-{name}")
+        logger.info("%s: load %s is stored as number %d", self.path, load, number)
         return True
 
     def read(self) -> DataFrame:

@@ -2,9 +2,10 @@
 
 A parallel source can deliver a marker after messages that lie beyond it. So what each message
 contributed is kept in a journal, and when a topic's end moves earlier, the messages between the new and
-the old end are taken out of the totals again. Input that arrives in order never reads old entries.
+the old end are taken out of the totals again. Other batches never read old entries.
 """
 
+import logging
 import operator
 import threading
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,8 @@ from tallyhall.operators.columns import compute_once
 from tallyhall.sources.stores import LOAD, AppendTable, UpsertTable
 from tallyhall.streaming.runner import run_stream
 
+logger = logging.getLogger(__name__)
+
 COUNTED, REJECTED, MARKER = "counted", "rejected", "marker"
 
 
@@ -67,10 +70,15 @@ class Ledger:
         """Record the stream until the input is used up or, with `every`, until all topics have ended."""
         finished = threading.Event()
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            if set(topics) <= set(self.record(batch, batch_id)):
+        def notice(ends: Mapping[str, int]) -> None:
+            if set(topics) <= set(ends):
                 finished.set()
 
+        def store(batch: DataFrame, batch_id: int) -> None:
+            notice(self.record(batch, batch_id))
+
+        if every:
+            notice(self.ends())
         run_stream(self._stream, self._folder, store, every, finished)
 
     def record(self, entries: DataFrame, batch_id: int) -> dict[str, int]:
@@ -79,6 +87,7 @@ class Ledger:
         ends, earlier_ends = self._ends(batch_id)
         changes = _flat(self._journal.read([COUNTED], batch_id).where(~past_end(ends)))
         if batch_id > 0 and ends != earlier_ends:
+            logger.info("%s: batch %d moves the ends from %s to %s", self._folder, batch_id, earlier_ends, ends)
             overtook = (F.col(LOAD) != str(batch_id)) & past_end(ends) & ~past_end(earlier_ends)
             negated = {name: -F.col(name) for name in self._measures}
             changes = changes.unionByName(_flat(self.entries(COUNTED).where(overtook)).withColumns(negated))

@@ -35,7 +35,7 @@ def _social_topics(spark: SparkSession, data_dir: str) -> FolderTopics:
 
 
 def stream_route_judge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the contest site's log to its three topics, and return what they hold."""
+    """Publish the contest site's lines to a topic per kind, and return the topics' contents."""
     folder = new_folder(spark, "judge-router")
     topics = FolderTopics(spark, f"{folder}/topics")
     routers.route_judge_log(_judge_log(spark, data_dir), topics, folder)
@@ -43,68 +43,68 @@ def stream_route_judge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route_social(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fan the social log out to its three JSON topics, and return what they hold."""
+    """Publish the social log as JSON to the comment, like and catch-all topics, and return their contents."""
     return read_topics(_social_topics(spark, data_dir))
 
 
 def stream_problem_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the problem topic and report the most used languages and the hardest categories."""
+    """Count the practice topic as it arrives, and report the favourite languages and toughest categories."""
     return consumers.problem_stats(_judge_messages(spark, data_dir), new_folder(spark, "problem-stats"))
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the competition topic and keep every competition's leaderboard."""
+    """Add up the contest topic as it arrives, and report each user's points per competition."""
     return consumers.leaderboard(_judge_messages(spark, data_dir), new_folder(spark, "leaderboard"))
 
 
 def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume all three topics and report every user's rating and the best contributors."""
+    """Add up ratings and upvotes from all topics as they arrive, and report them with the top contributors."""
     return consumers.user_stats(_judge_messages(spark, data_dir), new_folder(spark, "user-stats"))
 
 
 def stream_end_barrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the three topics for their end markers, and count what arrived too late."""
+    """Signal when all three topics have ended, and count the messages that missed the end."""
     return topic_care.end_barrier(_judge_messages(spark, data_dir), new_folder(spark, "end-barrier"))
 
 
 def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topics in a decoded archive that holds each message once."""
+    """Keep a readable, duplicate-free copy of everything that the topics carried."""
     return topic_care.archive_topics(_judge_messages(spark, data_dir), new_folder(spark, "archive")).drop("payload")
 
 
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the submissions per hour, kind and status."""
+    """Keep hourly counts of verdicts, for a dashboard of the site's health."""
     return submissions.hourly_verdicts(_judge_log(spark, data_dir), new_folder(spark, "hourly-verdicts"))
 
 
 def stream_practice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's practice submissions into sittings."""
+    """Keep each user's sittings of practice, which a pause of over 30 minutes ends."""
     return submissions.practice_sessions(_judge_log(spark, data_dir), new_folder(spark, "sessions"))
 
 
 def stream_first_solves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record each user's first passing submission of each practice problem."""
+    """Keep the moment at which each user first solved each practice problem."""
     return submissions.first_solves(_judge_log(spark, data_dir), new_folder(spark, "first-solves"))
 
 
 def stream_owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the social log, consume its topics, and keep each owner's likes, comments and shares."""
+    """Publish the social log, read its topics back, and keep running totals of the attention that owners get."""
     messages = _social_topics(spark, data_dir).subscribe(SocialTopics())
     return social.owner_activity(messages, new_folder(spark, "owner-activity"))
 
 
 def stream_trending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ten posts with the most engagement in each sliding six-hour window."""
+    """Keep an hourly top ten of posts by their events over six hours."""
     return social.trending_posts(_social_log(spark, data_dir), new_folder(spark, "trending"))
 
 
 def stream_share_to_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match shares with the likes that their recipients give the post within an hour."""
+    """Attribute likes to the shares that prompted them, at most an hour before."""
     return social.share_to_like(_social_log(spark, data_dir), new_folder(spark, "share-to-like"))
 
 
 def stream_medal_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each country's tally per sport current as medals arrive."""
+    """Keep a live medal table per sport and country."""
     entries = stack_editions(read_editions(spark, data_dir))
     arriving = stream_table(spark, data_dir, "medals")
     return medals.medal_standings(arriving, entries, new_folder(spark, "medal-standings"))

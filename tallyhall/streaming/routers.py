@@ -55,6 +55,8 @@ def route_social_log(
     """
     spark, ends_folder = log.sparkSession, f"{folder}/ends"
     finished = threading.Event()
+    if files.exists(spark, ends_folder):
+        finished.set()
 
     def lowest_marker(lines: DataFrame) -> int | None:
         """Markers are remembered across batches and restarts as the names of empty folders."""
