@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def any_of(names: Iterable[str]) -> str:
     """The glob pattern that matches each of the names."""
     return "{" + ",".join(names) + "}"

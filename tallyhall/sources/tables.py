@@ -28,9 +28,8 @@ def read_editions(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream. Spark refuses the path of a single file, but not a glob that matches it."""
-    pattern = files.any_of([f"{name}.parquet"])
-    return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{pattern}")
+    """The same table as a stream."""
+    return file_stream(spark, TABLES[name]).parquet(streamable(spark, f"{data_dir}/{name}.parquet"))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +39,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, path: str) -> DataFrame:
     """A log table as a stream of the Parquet files that arrive below the path."""
-    return file_stream(spark, LOG).parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, LOG).parquet(streamable(spark, path), recursiveFileLookup=True)
+
+
+def streamable(spark: SparkSession, path: str) -> str:
+    """The path in a form that a stream accepts. Spark refuses a single file, but not a glob that matches it."""
+    folder, slash, name = path.rpartition("/")
+    return folder + slash + files.any_of([name]) if files.is_file(spark, path) else path
 
 
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:

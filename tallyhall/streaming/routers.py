@@ -1,7 +1,7 @@
 """The jobs that take live logs in and publish them to topics."""
 
-import hashlib
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +14,25 @@ from tallyhall.plans.social import routing as social_routing
 from tallyhall.plans.social.routing import SocialTopics
 from tallyhall.sources import files
 from tallyhall.sources.stores import LOAD
-from tallyhall.sources.tables import file_stream
+from tallyhall.sources.tables import file_stream, streamable
 from tallyhall.sources.text_logs import number_lines, with_origin
 from tallyhall.sources.topics import Topics
 from tallyhall.streaming.runner import run_stream
 
-_SEQS_PER_BATCH = 2**40
+_SEQS_PER_LOAD = 2**40
 
 
 def collect_text_log(spark: SparkSession, text_path: str, log_path: str, folder: str, every: str | None = None) -> None:
-    """Append the text files that arrive in `text_path` to a log table, numbering lines as they arrive."""
+    """Append a text file, or those that arrive in a folder, to a log table, numbering the lines."""
 
     def store(lines: DataFrame, batch_id: int) -> None:
+        first_seq = files.count_in(spark, log_path, f"{LOAD}=*") * _SEQS_PER_LOAD + 1
         with files.staging_folder(spark, log_path) as staged:
-            number_lines(lines, batch_id * _SEQS_PER_BATCH + 1, staged).write.parquet(f"{staged}/log")
-            files.publish_once(spark, f"{staged}/log", f"{log_path}/{LOAD}={batch_id}")
+            number_lines(lines, first_seq, work_folder=staged).write.parquet(f"{staged}/log")
+            files.publish_once(spark, f"{staged}/log", f"{log_path}/{LOAD}={_load_name(spark, folder, batch_id)}")
 
-    arriving = file_stream(spark, StructType.fromDDL("value string")).text(text_path)
+    files.make_folder(spark, log_path)
+    arriving = file_stream(spark, StructType.fromDDL("value string")).text(streamable(spark, text_path))
     run_stream(with_origin(arriving), folder, store, every)
 
 
@@ -40,7 +42,7 @@ def route_judge_log(
     """Publish the contest site's log to its three topics."""
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        topics.publish(_load_name(folder, batch_id), messages)
+        topics.publish(_load_name(log.sparkSession, folder, batch_id), messages)
 
     run_stream(judge_routing.route(log, names), folder, publish, every)
 
@@ -68,14 +70,16 @@ def route_social_log(
     def publish(lines: DataFrame, batch_id: int) -> None:
         end_seq = lowest_marker(lines)
         in_time = lines if end_seq is None else lines.where(F.col("seq") <= end_seq)
-        topics.publish(_load_name(folder, batch_id), social_routing.route(in_time, names))
+        topics.publish(_load_name(spark, folder, batch_id), social_routing.route(in_time, names))
         if end_seq is not None:
             finished.set()
 
     run_stream(log, folder, publish, every, finished)
 
 
-def _load_name(folder: str, batch_id: int) -> str:
-    """Batch ids start anew in each job folder, and several jobs may publish to the same topics."""
-    job = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job}-{batch_id:010d}"
+def _load_name(spark: SparkSession, folder: str, batch_id: int) -> str:
+    """Batch ids start anew in each job folder, so outside it they go with an id that the folder keeps."""
+    identity = f"{folder}/identity"
+    if not files.count_in(spark, identity):
+        files.make_folder(spark, f"{identity}/{uuid.uuid4().hex}")
+    return f"{files.names_in(spark, identity)[0]}-{batch_id:010d}"

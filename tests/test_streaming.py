@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallyhall.cli import main
 from tallyhall.plans.judge.routing import JudgeTopics, message_texts
 from tallyhall.plans.medals.entries import stack_editions
 from tallyhall.plans.medals.sql import MEDAL_STANDINGS_SQL
@@ -179,6 +180,29 @@ def test_text_files_are_collected_in_order_of_arrival(spark, tmp_path):
     assert [line for _, line in rows_of(read_log(spark, log).select("seq", "line"))] == ["first", "second", "third"]
 
 
+def test_a_social_text_file_goes_through_the_command_line_to_owner_totals(spark, tmp_path, capsys):
+    text = tmp_path / "events.txt"
+    text.write_bytes(b'comment @a @b 1 "so nice " \r\nlike @a @b 1\r\nshare @a @b 1 @c @d @c \r\nEOF')
+    topics = ["--topics", f"{tmp_path}/topics"]
+    main(["collect-log", str(text), f"{tmp_path}/log", "--folder", f"{tmp_path}/collector"])
+    for _ in ("first run", "restart after the end"):
+        main(["route-social", f"{tmp_path}/log", *topics, "--folder", f"{tmp_path}/router", "--every", "1 second"])
+        main(["owner-activity", *topics, "--folder", f"{tmp_path}/owners", "--every", "1 second"])
+        assert "|@b|1|1|1|3|" in capsys.readouterr().out.replace(" ", "")
+
+    published = read_topics(FolderTopics(spark, f"{tmp_path}/topics")).select("topic", "seq", "message")
+    assert rows_of(published) == [
+        ("all", 1, '["comment","@a","@b","1","so nice "]'),
+        ("all", 2, '["like","@a","@b","1"]'),
+        ("all", 3, '["share","@a","@b","1","@c @d @c"]'),
+        ("all", 4, '"stop"'),
+        ("comments", 1, '["@b","1","so nice "]'),
+        ("comments", 4, '"stop"'),
+        ("likes", 2, '["@b","1"]'),
+        ("likes", 4, '"stop"'),
+    ]
+
+
 def test_a_live_consumer_started_first_reports_when_all_topics_have_ended(spark, tmp_path):
     feed, folder = Feed(spark, tmp_path, LOG), tmp_path / "consumer"
     arriving = FolderTopics(spark, f"{feed.folder}/topics").subscribe(JudgeTopics())
