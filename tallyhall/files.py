@@ -69,9 +69,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def session_folder(spark: SparkSession, parent: str) -> str:
+def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent` that is removed when this application ends."""
-    path = f"{parent}/session-{uuid.uuid4().hex}"
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.graphs import both_ways
 from tallyhall.operators.joins import Join, repeated_join, skew_join
-from tallyhall.sources.scratch import materialize, spool
+from tallyhall.scratch import materialize, spool
 
 logger = logging.getLogger(__name__)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import skew_join
-from tallyhall.sources.scratch import spool
+from tallyhall.scratch import spool
 
 
 def before_end(messages: DataFrame, is_marker: Column, keep_marker: bool = False) -> DataFrame:

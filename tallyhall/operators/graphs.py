@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import repeated_join, skew_join
-from tallyhall.sources.scratch import materialize, spool
+from tallyhall.scratch import materialize, spool
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.sources.scratch import spool
+from tallyhall.scratch import spool
 
 Join = Callable[[DataFrame], DataFrame]
 

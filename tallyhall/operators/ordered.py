@@ -14,7 +14,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.sources.scratch import materialize
+from tallyhall.scratch import materialize
 
 Order = Sequence[Column | str]
 

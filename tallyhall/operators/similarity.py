@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import fan_out_join, skew_join
 from tallyhall.operators.ordered import number_rows
-from tallyhall.sources.scratch import spool
+from tallyhall.scratch import spool
 
 _HASHES_PER_BAND = 5
 _MISS_RATE = 0.0005

@@ -24,7 +24,7 @@ from tallyhall.plans.judge.events import (
     line_delta,
     line_points,
 )
-from tallyhall.sources.scratch import materialize, spool
+from tallyhall.scratch import materialize, spool
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from tallyhall.functions.sums import integer_sum, wide_sum
 from tallyhall.operators.joins import skew_join
 from tallyhall.operators.ordered import compare_with_group, number_rows
 from tallyhall.plans.judge.events import LEADERBOARD, accepted, accepted_passes, is_pass, line_points
-from tallyhall.sources.scratch import materialize
+from tallyhall.scratch import materialize
 from tallyhall.sources.tables import replacing_writer
 
 USERS_PER_PAGE = 1000

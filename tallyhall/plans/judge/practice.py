@@ -8,7 +8,7 @@ from tallyhall.operators.joins import skew_join
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.operators.ordered import compare_with_group
 from tallyhall.plans.judge.events import STATISTICS, accepted, accepted_passes, is_pass
-from tallyhall.sources.scratch import materialize
+from tallyhall.scratch import materialize
 
 
 def _counted() -> list[Column]:

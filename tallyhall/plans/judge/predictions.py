@@ -12,7 +12,7 @@ from tallyhall.operators.leaders import top_k
 from tallyhall.operators.learning import fit_logistic, smoothed_log_odds
 from tallyhall.operators.ordered import number_rows
 from tallyhall.plans.judge.events import STATISTICS, accepted, is_pass
-from tallyhall.sources.scratch import materialize, spool
+from tallyhall.scratch import materialize, spool
 
 TRAINING_CUTOFF = datetime(2024, 4, 15, tzinfo=UTC)
 

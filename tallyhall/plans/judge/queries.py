@@ -21,7 +21,7 @@ from tallyhall.plans.judge import (
     users,
 )
 from tallyhall.plans.judge.events import COMPETITION, KINDS, PROBLEM
-from tallyhall.sources.scratch import new_folder
+from tallyhall.scratch import new_folder
 from tallyhall.sources.tables import read_table, replace_table
 from tallyhall.sources.text_logs import read_text_log
 

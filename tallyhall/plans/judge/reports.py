@@ -14,8 +14,8 @@ from tallyhall.functions.text import is_bare_end_marker, starts_with_end_marker
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.plans.judge import events
 from tallyhall.plans.judge.events import RATING, UPVOTES, Rule
+from tallyhall.scratch import materialize
 from tallyhall.sources.json_documents import LIST, MAP, write_document
-from tallyhall.sources.scratch import materialize
 
 MOST_USED_LANGUAGE = "most_used_language"
 MOST_DIFFICULT_CATEGORY = "most_difficult_category"

@@ -8,7 +8,7 @@ from tallyhall.operators.joins import repeated_join
 from tallyhall.operators.ordered import compare_with_group
 from tallyhall.plans.judge.contests import leaderboard
 from tallyhall.plans.judge.events import STATISTICS, accepted, is_pass
-from tallyhall.sources.scratch import materialize
+from tallyhall.scratch import materialize
 
 # A win is worth the opponent's rating plus this, and a loss their rating minus this.
 WIN_MARGIN = 400

@@ -20,7 +20,7 @@ from tallyhall.operators.ordered import (
     sort_into_blocks,
 )
 from tallyhall.plans.judge.events import RATING, UPVOTES, accepted, line_delta
-from tallyhall.sources.scratch import materialize
+from tallyhall.scratch import materialize
 
 
 def rating_deltas(log: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhall.operators.joins import skew_join
 from tallyhall.operators.learning import fit_logistic, smoothed_log_odds
 from tallyhall.plans.medals.awards import mark_medalled
 from tallyhall.plans.medals.entries import ENTRY_KEY
-from tallyhall.sources.scratch import materialize
+from tallyhall.scratch import materialize
 
 _MEASURES = ("personal_best", "num_followers", "num_articles")
 _IMAGINED_ENTRIES = 2

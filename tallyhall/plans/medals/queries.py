@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.operators.concurrency import concurrently
 from tallyhall.plans.medals import audits, awards, entries, forecast, profiles, rankings, report
+from tallyhall.scratch import new_folder
 from tallyhall.sources.csv import write_csv
 from tallyhall.sources.schemas import GAMES_YEARS, athlete_table
-from tallyhall.sources.scratch import new_folder
 from tallyhall.sources.tables import read_editions, read_table
 
 _ATHLETE_TABLES = tuple(map(athlete_table, GAMES_YEARS))

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall import files
 from tallyhall.plans.medals.awards import TALLY, coach_listings, entry_tallies, score_medals
 from tallyhall.plans.medals.entries import stack_editions
 from tallyhall.plans.medals.rankings import top_athletes, top_coaches
-from tallyhall.sources import files
+from tallyhall.scratch import materialize
 from tallyhall.sources.csv import read_csv
 from tallyhall.sources.schemas import ATHLETE_ENTRIES, COACHES, MEDALS
-from tallyhall.sources.scratch import materialize
 
 _ENTRY_COLUMNS = ("id", "name", "sport", "country", "coach_id")
 

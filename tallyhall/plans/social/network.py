@@ -8,7 +8,7 @@ from tallyhall.operators.columns import compute_once
 from tallyhall.operators.communities import find_communities
 from tallyhall.operators.joins import skew_join
 from tallyhall.plans.social.events import POST, SHARE, engagements, events, recipients
-from tallyhall.sources.scratch import spool
+from tallyhall.scratch import spool
 
 
 def _share_steps(log: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans.social import engagement, events, network
-from tallyhall.sources.scratch import new_folder
+from tallyhall.scratch import new_folder
 from tallyhall.sources.tables import read_table
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.text import strip
 from tallyhall.plans.transport import health
-from tallyhall.sources.scratch import new_folder
+from tallyhall.scratch import new_folder
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.text_logs import read_text_log, write_text_log
 

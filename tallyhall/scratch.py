@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.sources import files
+from tallyhall import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +40,6 @@ def spool(rows: DataFrame, path: str | None = None) -> DataFrame:
     table lies in the shared folder until the application ends.
     """
     spark = rows.sparkSession
-    path = path or f"{files.session_folder(spark, shared_folder(spark))}/rows"
+    path = path or f"{files.temporary_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

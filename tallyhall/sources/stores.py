@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhall.sources import files
+from tallyhall import files
 from tallyhall.sources.tables import empty_table, file_stream
 
 logger = logging.getLogger(__name__)

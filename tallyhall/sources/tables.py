@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallyhall.sources import files
+from tallyhall import files
 from tallyhall.sources.schemas import GAMES_YEARS, LOG, TABLES, athlete_table
 
 # A backlog is taken in batches of about this size, so that a failure repeats little work.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import skew_join
 from tallyhall.operators.ordered import running_sum, sort_into_blocks
-from tallyhall.sources.scratch import spool
+from tallyhall.scratch import spool
 from tallyhall.sources.tables import replacing_writer
 
 _SPLIT = ["file", "split_start"]

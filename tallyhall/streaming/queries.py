@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhall.plans.judge.routing import JudgeTopics, message_texts
 from tallyhall.plans.medals.entries import stack_editions
 from tallyhall.plans.social.routing import SocialTopics, read_topics
-from tallyhall.sources.scratch import new_folder
+from tallyhall.scratch import new_folder
 from tallyhall.sources.tables import read_editions, stream_table
 from tallyhall.sources.topics import FolderTopics
 from tallyhall.streaming import consumers, medals, routers, social, submissions, topic_care

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhall import files
 from tallyhall.functions.text import starts_with_end_marker
 from tallyhall.plans.judge import routing as judge_routing
 from tallyhall.plans.judge.routing import JudgeTopics
 from tallyhall.plans.social import routing as social_routing
 from tallyhall.plans.social.routing import SocialTopics
-from tallyhall.sources import files
 from tallyhall.sources.stores import LOAD
 from tallyhall.sources.tables import file_stream, streamable
 from tallyhall.sources.text_logs import number_lines, with_origin

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall import files
 from tallyhall.functions.calendar import utc_date
 from tallyhall.functions.text import payload_fault, starts_with_end_marker
 from tallyhall.plans.judge.routing import JudgeTopics
-from tallyhall.sources import files
 from tallyhall.sources.stores import AppendTable
 from tallyhall.sources.topics import decoded
 from tallyhall.streaming.ledger import COUNTED, MARKER, Ledger, journal_entries, past_end

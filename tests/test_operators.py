@@ -10,7 +10,7 @@ from tallyhall.operators import joins
 from tallyhall.operators.concurrency import concurrently
 from tallyhall.operators.leaders import mark_extreme, top_k
 from tallyhall.operators.ordered import compare_with_group, group_sum, running_max, running_sum, sort_into_blocks
-from tallyhall.sources.scratch import materialize
+from tallyhall.scratch import materialize
 from tests.support import executed_plan, frame, rows_of, settings
 
 SCHEMA = "team string, id int, score bigint"

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhall.scratch import shared_folder
 from tallyhall.sources import json_documents
 from tallyhall.sources.csv import read_csv, write_csv
 from tallyhall.sources.schemas import ATHLETE_ENTRIES, COACHES, MESSAGES
-from tallyhall.sources.scratch import shared_folder
 from tallyhall.sources.stores import AppendTable, UpsertTable
 from tallyhall.sources.tables import read_table, replace_table
 from tallyhall.sources.text_logs import read_text_log
