@@ -33,8 +33,8 @@ def largest_partition_share(rows):
 
 @pytest.mark.parametrize("session", ["spark", "scattered"])
 def test_scans_equal_a_walk_through_each_group(request, scores, session):
-    score = F.col("score")
     blocks = sort_into_blocks(frame(request.getfixturevalue(session), scores, SCHEMA), ["team"], ["id"])
+    score = F.col("score")
     scanned = blocks.scan(total=running_sum(score), peak=running_max(score), whole=group_sum(score)).rows
 
     expected = set()
@@ -115,6 +115,8 @@ def test_repeated_join_equals_a_plain_join_with_and_without_salt(spark, scores,
     with joins.repeated_join(rows, "team") as join:
         assert rows_of(join(values)) == rows_of(rows.join(values, "team"))
         assert (largest_partition_share(join(values)) < 0.5) == (rows_per_shard == 5)
+        from_join_down_to_cache = executed_plan(join(values)).partition("InMemoryTableScan")[0]
+        assert "ShuffledHashJoin" in from_join_down_to_cache and "Exchange" not in from_join_down_to_cache
 
 
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
