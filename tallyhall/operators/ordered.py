@@ -29,6 +29,11 @@ class Scan(NamedTuple):
     join_parts: Callable[[Column, Column], Column]
     whole_group: bool = False
     subgroup: tuple[str, ...] = ()
+    last_row: int = Window.currentRow
+
+    def before(self) -> Self:
+        """The same running scan without each row itself; null on a group's first row."""
+        return self._replace(last_row=-1)
 
     def within(self, *columns: str) -> Self:
         """The same scan over the rows that also agree in these columns, which must lead the order."""
@@ -86,7 +91,7 @@ class SortedBlocks:
     def _own(self, scan: Scan) -> Column:
         """The scan over a *piece*: the rows that one group has in one block."""
         piece = Window.partitionBy(*self.groups, _BLOCK, *scan.subgroup)
-        so_far = piece.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = piece.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, scan.last_row)
         return scan.aggregate(scan.value).over(piece if scan.whole_group else so_far)
 
     def _join_carried(self, rows: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.sums import integer_sum, wide_sum
 from tallyhall.operators.joins import skew_join
-from tallyhall.operators.ordered import compare_with_group, number_rows
+from tallyhall.operators.ordered import compare_with_group, number_rows, running_max, running_sum, sort_into_blocks
 from tallyhall.plans.judge.events import LEADERBOARD, accepted, accepted_passes, is_pass, line_points
 from tallyhall.scratch import materialize
 from tallyhall.sources.tables import replacing_writer
@@ -74,6 +74,22 @@ def final_verdict_leaderboard(log: DataFrame) -> DataFrame:
     return compare_with_group(totals, ["comp_id"], "final_points", "user_id").select(*totals.columns, _place())
 
 
+def lead_changes(log: DataFrame) -> DataFrame:
+    """Every submission with which a user took the lead of a competition, and from whom.
+
+    Taking the lead needs more points than the leader has, or any points while nobody leads.
+    """
+    scoring = submission_points(log).where(F.col("points") > 0).select("seq", *_ENTRY, "points")
+    totals = sort_into_blocks(materialize(scoring), _ENTRY, ["seq"]).scan(total=running_sum(F.col("points"))).rows
+    # Totals never fall, so the leader is whoever first reached the highest total so far.
+    claim = F.struct("total", F.bitwise_not("seq").alias("earliness"), "user_id")
+    raced = sort_into_blocks(totals, ["comp_id"], ["seq"]).scan(leader=running_max(claim).before()).rows
+    overtakes = (F.col("total") > F.zeroifnull("leader.total")) & ~F.col("user_id").eqNullSafe(F.col("leader.user_id"))
+    return raced.where(overtakes).select(
+        "comp_id", "seq", "user_id", F.col("total").alias("points"), F.col("leader.user_id").alias("previous_leader")
+    )
+
+
 def first_solvers(log: DataFrame) -> DataFrame:
     """For each contest problem, all users tied at the lowest time taken, and how many solved it at all."""
     task = ["comp_id", "problem_id"]

@@ -139,6 +139,11 @@ def final_verdict_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return contests.final_verdict_leaderboard(_log(spark, data_dir))
 
 
+def contest_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story of every competition: each moment at which the lead changed hands."""
+    return contests.lead_changes(_log(spark, data_dir))
+
+
 def contest_first_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest solvers of every contest problem."""
     return contests.first_solvers(_log(spark, data_dir))

@@ -220,6 +220,18 @@ SELECT comp_id, user_id, sum(points)::BIGINT AS points, (sum(points) FILTER (is_
 FROM marked GROUP BY comp_id, user_id
 """
 
+CONTEST_LEAD_CHANGES_SQL = f"""{LOG_TABLES}, totals AS (
+    SELECT comp_id, seq, user_id, (sum(points) OVER (PARTITION BY comp_id, user_id ORDER BY seq))::BIGINT AS points
+    FROM scored
+), records AS (
+    SELECT * FROM totals
+    QUALIFY points > coalesce(
+        max(points) OVER (PARTITION BY comp_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+)
+SELECT *, lag(user_id) OVER (PARTITION BY comp_id ORDER BY seq) AS previous_leader
+FROM records QUALIFY user_id IS DISTINCT FROM previous_leader
+"""
+
 CONTEST_FIRST_SOLVERS_SQL = f"""{LOG_TABLES}
 SELECT DISTINCT comp_id, problem_id, user_id, time_taken, count(DISTINCT user_id) OVER task AS solvers
 FROM scored WHERE status = 'Passed'

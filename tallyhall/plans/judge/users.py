@@ -51,15 +51,16 @@ def rating_history(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
 
 def rating_at_contest_entry(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """Each contestant's rating and number of submissions just before their first line in a competition."""
-    change = F.col("change")
-    totals = _timelines(log, "comp_id").scan(total=running_sum(change), number=running_count()).rows
+    earlier = {"total": running_sum(F.col("change")).before(), "lines": running_count().before()}
     return (
-        totals.where(F.col("comp_id").isNotNull())
+        _timelines(log, "comp_id")
+        .scan(**earlier)
+        .rows.where(F.col("comp_id").isNotNull())
         .groupBy("comp_id", "user_id")
         .agg(
             F.min("seq").alias("entry_seq"),
-            (F.min("number") - 1).alias("earlier_submissions"),
-            rating(F.min_by(F.col("total") - change, "seq"), base).alias("rating_before"),
+            F.min(F.zeroifnull("lines")).alias("earlier_submissions"),
+            rating(F.min_by(F.zeroifnull("total"), "seq"), base).alias("rating_before"),
         )
     )
 

@@ -75,6 +75,28 @@ def uncredited_medals(entries: DataFrame, medals: DataFrame, coaches: DataFrame)
     return explained.where(F.col("reason").isNotNull())
 
 
+def key_repairs(entries: DataFrame, medals: DataFrame) -> DataFrame:
+    """For medal keys that match no entry, the one entry that they must have meant, and the points at stake.
+
+    An entry is a candidate if its year agrees, and its id and event do apart from padding. Keys with no
+    candidate or several are left out. `flaw` is `padding`, or `sport` if the sport is wrong or missing too.
+    """
+    loose_key = {"bare_id": strip(F.col("id")), "bare_event": strip(F.col("event"))}
+    spelling = F.struct("id", "sport", "event")
+    sole_candidates = (
+        entries.dropna(subset=list(ENTRY_KEY))
+        .withColumns(loose_key)
+        .groupBy(*loose_key, "year")
+        .agg(F.when(F.min(spelling) == F.max(spelling), F.min(spelling)).alias("entry"))
+        .where(F.col("entry").isNotNull())
+    )
+    per_key = medals.groupBy(*ENTRY_KEY).agg(F.count("*").alias("medals"), F.sum("points_or_zero").alias("points"))
+    lost = per_key.join(entries.select(*ENTRY_KEY).distinct(), list(ENTRY_KEY), "anti").withColumns(loose_key)
+    flaw = F.when(strip(F.col("sport")) == strip(F.col("entry.sport")), "padding").otherwise("sport")
+    meant = [F.col("entry")[name].alias(f"entry_{name}") for name in ("id", "sport", "event")]
+    return skew_join(lost, sole_candidates, [*loose_key, "year"]).select(*per_key.columns, flaw.alias("flaw"), *meant)
+
+
 def irregular_podiums(medals: DataFrame) -> DataFrame:
     """Events whose medals are not one gold, one silver and one bronze for three different athletes."""
     podium = ["year", "sport", "event"]

@@ -120,6 +120,11 @@ def uncredited_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.uncredited_medals(_entries(spark, data_dir), medal_points(spark, data_dir), _coaches(spark, data_dir))
 
 
+def medal_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that would let lost medals find their entries, with the points that each would restore."""
+    return audits.key_repairs(_entries(spark, data_dir), medal_points(spark, data_dir))
+
+
 def irregular_podiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose podium has a medal too many, one too few or the same athlete twice."""
     return audits.irregular_podiums(medal_points(spark, data_dir))

@@ -10,12 +10,12 @@ _ENTRY_COLUMNS = """upper(id) AS id, upper(name) AS name, dob, height_m, weight_
            upper(country) AS country, num_followers, num_articles, personal_best, upper(event) AS event,
            upper(coach_id) AS coach_id"""
 
-_TALLY = """sum(points)::BIGINT AS total_points, count(*) FILTER (medal = 'GOLD') AS gold_count,
+TALLY = """sum(points)::BIGINT AS total_points, count(*) FILTER (medal = 'GOLD') AS gold_count,
            count(*) FILTER (medal = 'SILVER') AS silver_count, count(*) FILTER (medal = 'BRONZE') AS bronze_count"""
 
 _BEST_FIRST = "total_points DESC NULLS LAST, gold_count DESC, silver_count DESC, bronze_count DESC"
 
-_TABLES = f"""
+MEDAL_TABLES = f"""
 WITH entries AS (
     SELECT {_ENTRY_COLUMNS}, year
     FROM (SELECT *, 2012 AS year FROM athletes_2012
@@ -38,9 +38,9 @@ WITH entries AS (
 ), credits AS (
     SELECT * FROM awards JOIN listings USING (coach_id, sport)
 ), athlete_tally AS (
-    SELECT sport, id, name, {_TALLY} FROM awards GROUP BY ALL
+    SELECT sport, id, name, {TALLY} FROM awards GROUP BY ALL
 ), coach_tally AS (
-    SELECT country, coach_id, coach_name AS name, {_TALLY} FROM credits GROUP BY ALL
+    SELECT country, coach_id, coach_name AS name, {TALLY} FROM credits GROUP BY ALL
 ), athlete_ranks AS (
     SELECT sport, row_number() OVER (PARTITION BY sport ORDER BY {_BEST_FIRST}, name NULLS FIRST, id)::INT AS place,
            * EXCLUDE (sport)
@@ -54,44 +54,42 @@ WITH entries AS (
     SELECT * FROM coach_ranks WHERE country IN ('CHINA', 'INDIA', 'USA') AND place <= 5
 )"""
 
-ATHLETE_ENTRIES_SQL = f"""{_TABLES}
+ATHLETE_ENTRIES_SQL = f"""{MEDAL_TABLES}
 SELECT * REPLACE (nullif(id, '') AS id, nullif(name, '') AS name, nullif(sport, '') AS sport,
                   nullif(country, '') AS country, nullif(event, '') AS event, nullif(coach_id, '') AS coach_id)
 FROM entries
 """
 
-MEDAL_POINTS_SQL = f"{_TABLES} SELECT *, coalesce(points, 0) AS points_or_zero FROM scored"
+MEDAL_POINTS_SQL = f"{MEDAL_TABLES} SELECT *, coalesce(points, 0) AS points_or_zero FROM scored"
 
-MEDAL_AWARDS_SQL = f"{_TABLES} SELECT * FROM awards"
+MEDAL_AWARDS_SQL = f"{MEDAL_TABLES} SELECT * FROM awards"
 
-COACH_CREDITS_SQL = f"""{_TABLES}
+COACH_CREDITS_SQL = f"""{MEDAL_TABLES}
 SELECT coach_id, coach_name, id AS athlete_id, country, sport, event, year, medal, points FROM credits
 """
 
-RANK_ATHLETES_SQL = f"{_TABLES} SELECT * FROM athlete_ranks"
+RANK_ATHLETES_SQL = f"{MEDAL_TABLES} SELECT * FROM athlete_ranks"
 
-RANK_COACHES_SQL = f"{_TABLES} SELECT * FROM coach_ranks"
+RANK_COACHES_SQL = f"{MEDAL_TABLES} SELECT * FROM coach_ranks"
 
-TOP_ATHLETE_PER_SPORT_SQL = f"{_TABLES} SELECT * EXCLUDE (place) FROM athlete_ranks WHERE place = 1"
+TOP_ATHLETE_PER_SPORT_SQL = f"{MEDAL_TABLES} SELECT * EXCLUDE (place) FROM athlete_ranks WHERE place = 1"
 
-TOP_COACHES_PER_COUNTRY_SQL = f"{_TABLES} SELECT * FROM top_coaches"
+TOP_COACHES_PER_COUNTRY_SQL = f"{MEDAL_TABLES} SELECT * FROM top_coaches"
 
-MEDAL_REPORT_SQL = f"""{_TABLES}
+MEDAL_REPORT_SQL = f"""{MEDAL_TABLES}
 SELECT concat('(["', (SELECT string_agg(coalesce(name, ''), '", "' ORDER BY sport) FROM athlete_ranks WHERE place = 1),
               '"], ["', (SELECT string_agg(coalesce(name, ''), '", "' ORDER BY country, place) FROM top_coaches),
               '"])') AS report
 """
 
-COUNTRY_MEDAL_TABLE_SQL = f"""{_TABLES}, totals AS (
-    SELECT coalesce(year::VARCHAR, 'ALL') AS games, country, {_TALLY}
+COUNTRY_MEDAL_TABLE_SQL = f"""{MEDAL_TABLES}, totals AS (
+    SELECT coalesce(year::VARCHAR, 'ALL') AS games, country, {TALLY}
     FROM awards WHERE country IS NOT NULL GROUP BY GROUPING SETS ((country, year), (country))
 )
 SELECT *, rank() OVER (PARTITION BY games ORDER BY {_BEST_FIRST})::INT AS place FROM totals
 """
 
-MEDAL_STANDINGS_SQL = f"{_TABLES} SELECT sport, country, {_TALLY} FROM awards GROUP BY ALL"
-
-INTERNATIONAL_COACHES_SQL = f"""{_TABLES}
+INTERNATIONAL_COACHES_SQL = f"""{MEDAL_TABLES}
 SELECT coach_id, coach_country,
        coalesce(sum(points) FILTER (country = coach_country), 0)::BIGINT AS home_points,
        coalesce(sum(points) FILTER (country <> coach_country), 0)::BIGINT AS foreign_points,
@@ -99,7 +97,7 @@ SELECT coach_id, coach_country,
 FROM credits GROUP BY ALL HAVING bool_or(country <> coach_country)
 """
 
-MEDAL_INPUT_CHECKS_SQL = f"""{_TABLES}, inputs AS (
+MEDAL_INPUT_CHECKS_SQL = f"""{MEDAL_TABLES}, inputs AS (
     SELECT 'athletes_' || year AS table_name, [id, sport, event] AS key_parts, to_json(entries)::VARCHAR AS whole
     FROM entries
     UNION ALL
@@ -120,7 +118,7 @@ FROM (SELECT unnest(['athletes_2012', 'athletes_2016', 'athletes_2020', 'medals'
 LEFT JOIN marked USING (table_name) GROUP BY ALL
 """
 
-UNCREDITED_MEDALS_SQL = f"""{_TABLES}
+UNCREDITED_MEDALS_SQL = f"""{MEDAL_TABLES}
 SELECT id, sport, event, year, medal,
        CASE WHEN NOT EXISTS (FROM awards a WHERE a.id = m.id AND a.sport = m.sport AND a.event = m.event
                                                  AND a.year = m.year) THEN 'no_entry'
@@ -131,8 +129,19 @@ SELECT id, sport, event, year, medal,
 FROM scored m ANTI JOIN credits USING (id, sport, event, year)
 """
 
-IRREGULAR_PODIUMS_SQL = f"""{_TABLES}, podiums AS (
-    SELECT year, sport, event, {_TALLY},
+MEDAL_KEY_REPAIRS_SQL = f"""{MEDAL_TABLES}, lost AS (
+    SELECT id, sport, event, year, count(*) AS medals, coalesce(sum(points), 0)::BIGINT AS points
+    FROM scored ANTI JOIN entries USING (id, sport, event, year) GROUP BY ALL
+)
+SELECT m.*, if({strip("m.sport")} = {strip("e.sport")}, 'padding', 'sport') AS flaw,
+       e.id AS entry_id, e.sport AS entry_sport, e.event AS entry_event
+FROM lost m JOIN (SELECT DISTINCT id, sport, event, year FROM entries WHERE sport IS NOT NULL) e
+  ON m.year = e.year AND {strip("m.id")} = {strip("e.id")} AND {strip("m.event")} = {strip("e.event")}
+QUALIFY count(*) OVER (PARTITION BY m.id, m.sport, m.event, m.year) = 1
+"""
+
+IRREGULAR_PODIUMS_SQL = f"""{MEDAL_TABLES}, podiums AS (
+    SELECT year, sport, event, {TALLY},
            count(*) - gold_count - silver_count - bronze_count AS other_count, count(DISTINCT id) AS athletes
     FROM scored WHERE year IS NOT NULL AND sport IS NOT NULL AND event IS NOT NULL GROUP BY year, sport, event
 )
@@ -140,14 +149,14 @@ SELECT * EXCLUDE (total_points) FROM podiums
 WHERE [gold_count, silver_count, bronze_count, other_count, athletes] <> [1, 1, 1, 0, 3]
 """
 
-ATHLETE_MASTER_SQL = f"""{_TABLES}
+ATHLETE_MASTER_SQL = f"""{MEDAL_TABLES}
 SELECT id, name, country, sport, coach_id, min(year) OVER (PARTITION BY id) AS first_year, year AS last_year
 FROM entries WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY year DESC, name NULLS LAST, country NULLS LAST,
                                                     sport NULLS LAST, coach_id NULLS LAST) = 1
 """
 
-ATHLETE_EDITION_PROGRESS_SQL = f"""{_TABLES}, appearances AS (
+ATHLETE_EDITION_PROGRESS_SQL = f"""{MEDAL_TABLES}, appearances AS (
     SELECT id, sport, year, list_sort(list_distinct(list(coach_id))) AS staff
     FROM entries WHERE id IS NOT NULL AND sport IS NOT NULL GROUP BY ALL
 ), yearly AS (
@@ -159,7 +168,7 @@ SELECT id, sport, year, points, lag(year) OVER career AS previous_year,
 FROM yearly WINDOW career AS (PARTITION BY id, sport ORDER BY year)
 """
 
-SPORT_PROFILE_SQL = f"""{_TABLES}, winners AS (
+SPORT_PROFILE_SQL = f"""{MEDAL_TABLES}, winners AS (
     SELECT DISTINCT id, sport, event, year, true AS won FROM scored WHERE medal IN ('GOLD', 'SILVER', 'BRONZE')
 )
 SELECT sport, won IS NOT NULL AS medalled, count(*) AS entries,

@@ -2,6 +2,7 @@
 
 from tallyhall.functions.sql import clip_ends, strip
 from tallyhall.plans.judge import sql as judge
+from tallyhall.plans.medals import sql as medals
 from tallyhall.plans.social import sql as social
 
 _HOUR = "(epoch_us(logged_at) // 3600000000)"
@@ -88,6 +89,8 @@ SELECT window_start,
 FROM counts QUALIFY place <= 10
 """
 
+MEDAL_STANDINGS_SQL = f"{medals.MEDAL_TABLES} SELECT sport, country, {medals.TALLY} FROM awards GROUP BY ALL"
+
 SHARE_TO_LIKE_SQL = f"""{social.LOG_TABLES}
 SELECT DISTINCT m.seq AS share_seq, a.seq AS like_seq, owner, post_id, m.actor AS sender, recipient
 FROM mentions m JOIN actions a USING (owner, post_id)

@@ -35,15 +35,15 @@ def largest_partition_share(rows):
 def test_scans_equal_a_walk_through_each_group(request, scores, session):
     blocks = sort_into_blocks(frame(request.getfixturevalue(session), scores, SCHEMA), ["team"], ["id"])
     score = F.col("score")
-    scanned = blocks.scan(total=running_sum(score), peak=running_max(score), whole=group_sum(score)).rows
+    total = running_sum(score)
+    scanned = blocks.scan(total=total, earlier=total.before(), peak=running_max(score), whole=group_sum(score)).rows
 
     expected = set()
     for team in {row[0] for row in scores}:
         members = [row for row in scores if row[0] == team]
         values = [row[2] for row in members]
-        expected |= {
-            (*row, *so_far, sum(values)) for row, *so_far in zip(members, accumulate(values), accumulate(values, max))
-        }
+        walks = zip(members, accumulate(values), [None, *accumulate(values)], accumulate(values, max))
+        expected |= {(*row, *so_far, sum(values)) for row, *so_far in walks}
     assert set(rows_of(scanned)) == expected
     assert (blocks.block_count > 1) == (session == "scattered")
 

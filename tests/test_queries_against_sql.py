@@ -27,6 +27,7 @@ STATED_IN_SQL = {
     "international_coaches": medals.INTERNATIONAL_COACHES_SQL,
     "medal_input_checks": medals.MEDAL_INPUT_CHECKS_SQL,
     "uncredited_medals": medals.UNCREDITED_MEDALS_SQL,
+    "medal_key_repairs": medals.MEDAL_KEY_REPAIRS_SQL,
     "irregular_podiums": medals.IRREGULAR_PODIUMS_SQL,
     "athlete_edition_progress": medals.ATHLETE_EDITION_PROGRESS_SQL,
     "sport_profile": medals.SPORT_PROFILE_SQL,
@@ -47,6 +48,7 @@ STATED_IN_SQL = {
     "competition_standings": judge.COMPETITION_STANDINGS_SQL,
     "best_attempt_leaderboard": judge.BEST_ATTEMPT_LEADERBOARD_SQL,
     "final_verdict_leaderboard": judge.FINAL_VERDICT_LEADERBOARD_SQL,
+    "contest_lead_changes": judge.CONTEST_LEAD_CHANGES_SQL,
     "contest_first_solvers": judge.CONTEST_FIRST_SOLVERS_SQL,
     "leaderboard_documents": judge.LEADERBOARD_DOCUMENTS_SQL,
     "rating_delta": judge.RATING_DELTA_SQL,
@@ -81,7 +83,7 @@ STATED_IN_SQL = {
     "stream_owner_activity": streaming.OWNER_ACTIVITY_SQL,
     "stream_trending_posts": streaming.TRENDING_POSTS_SQL,
     "stream_share_to_like": streaming.SHARE_TO_LIKE_SQL,
-    "stream_medal_standings": medals.MEDAL_STANDINGS_SQL,
+    "stream_medal_standings": streaming.MEDAL_STANDINGS_SQL,
     "log_lateness": transport.LOG_LATENESS_SQL,
     "topic_delivery_audit": transport.TOPIC_DELIVERY_AUDIT_SQL,
     "scan_log_lines": transport.NUMBERED_LOG_LINES_SQL,

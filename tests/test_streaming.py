@@ -6,13 +6,13 @@ All lines and messages here are made up.
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from tallyhall.cli import main
 from tallyhall.plans.judge.routing import JudgeTopics, message_texts
 from tallyhall.plans.medals.entries import stack_editions
-from tallyhall.plans.medals.sql import MEDAL_STANDINGS_SQL
 from tallyhall.plans.social.routing import SocialTopics, read_topics
 from tallyhall.sources.schemas import LOG, MESSAGES, TABLES
 from tallyhall.sources.tables import file_stream, read_editions, read_log
@@ -20,7 +20,7 @@ from tallyhall.sources.topics import FolderTopics
 from tallyhall.streaming import consumers, medals, routers, social, sql, submissions, topic_care
 from tallyhall.streaming.ledger import rejected_messages
 from tests import odd_rows
-from tests.support import assert_same_table, deliver, minutes, read_document, rows_of, run_sql
+from tests.support import SCATTERED, assert_same_table, deliver, minutes, read_document, rows_of, run_sql, settings
 
 
 class Feed:
@@ -90,12 +90,23 @@ def run_in_three_shuffled_batches_with_a_crash(spark, tmp_path, job, table):
     return feed.run(job, rows[2::3])
 
 
-@pytest.mark.parametrize(("job", "table", "statement"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
-def test_batching_order_and_restarts_change_nothing(scattered, odd_dir, tmp_path, job, table, statement):
-    expected = run_sql(odd_dir, statement)
-    assert expected.num_rows > 0
-    result = run_in_three_shuffled_batches_with_a_crash(scattered, tmp_path, job, table)
-    assert_same_table(result.drop("payload"), expected)
+@pytest.fixture(scope="class")
+def results(request, spark, tmp_path_factory):
+    """What each selected job ends with. A stream mostly waits for its planner, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    run = partial(run_in_three_shuffled_batches_with_a_crash, spark)
+    with settings(spark, SCATTERED), ThreadPoolExecutor(4) as pool:
+        yield {
+            case["job"]: pool.submit(run, tmp_path_factory.mktemp("job"), case["job"], case["table"]) for case in cases
+        }
+
+
+class TestBatchingOrderAndRestarts:
+    @pytest.mark.parametrize(("job", "table", "statement"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
+    def test_change_nothing(self, results, odd_dir, job, table, statement):
+        expected = run_sql(odd_dir, statement)
+        assert expected.num_rows > 0
+        assert_same_table(results[job].result().drop("payload"), expected)
 
 
 def test_medal_standings_survive_batching_and_restarts(spark, odd_dir, tmp_path):
@@ -103,7 +114,7 @@ def test_medal_standings_survive_batching_and_restarts(spark, odd_dir, tmp_path)
         return medals.medal_standings(arriving, stack_editions(read_editions(spark, odd_dir)), folder)
 
     standings = run_in_three_shuffled_batches_with_a_crash(spark, tmp_path, job, "medals")
-    assert_same_table(standings, run_sql(odd_dir, MEDAL_STANDINGS_SQL))
+    assert_same_table(standings, run_sql(odd_dir, sql.MEDAL_STANDINGS_SQL))
 
 
 def test_a_late_marker_takes_back_what_lies_beyond_it(spark, tmp_path):
