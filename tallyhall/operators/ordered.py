@@ -85,8 +85,9 @@ class SortedBlocks:
         for subgroup in sorted({scan.subgroup for scan in scans.values()}):
             alike = {name: scan for name, scan in scans.items() if scan.subgroup == subgroup}
             rows = self._join_carried(rows, [*self.groups, *subgroup], alike)
-        added = [scan.join_parts(own[name], F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
-        return replace(self, blocks=rows.select(*self.blocks.columns, *added), partitioned_by_block=True)
+        added = [scan.join_parts(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
+        scanned = rows.withColumns(own).select(*self.blocks.columns, *added)
+        return replace(self, blocks=scanned, partitioned_by_block=True)
 
     def _own(self, scan: Scan) -> Column:
         """The scan over a *piece*: the rows that one group has in one block."""

@@ -71,6 +71,7 @@ def opponent_adjusted_rating(log: DataFrame, iterations: int = 10) -> DataFrame:
         for _ in range(iterations):
             rated = with_users(users.select("user_id", "rating"))
             fields = with_fields(rated.groupBy("comp_id").agg(F.sum("rating").alias("field_rating")))
+            # One more row per user takes their own rating out of each field, which spares a join.
             own_part = users.select("user_id", (-F.col("competitions") * F.col("rating")).alias("field_rating"))
             opponents = fields.unionByName(own_part, allowMissingColumns=True)
             users = materialize(opponents.groupBy("user_id").agg(*record, competitions, new_rating))

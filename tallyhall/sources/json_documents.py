@@ -18,43 +18,45 @@ LIST = "[]"
 MAP = "{}"
 
 _INDENT = " " * 4
-_SORT_KEYS = ("position", "section", "part", "name")
+_HEADING, _MEMBERS, _ENDING = range(3)
 
 
 def write_document(items: DataFrame, path: str, sections: Mapping[str, str] | None = None) -> None:
-    """Write `document_lines` to a folder, in place of an earlier document."""
-    lines = document_lines(items, sections).orderBy(*_SORT_KEYS).select("line")
-    replacing_writer(lines, path).text(path)
-
-
-def document_lines(items: DataFrame, sections: Mapping[str, str] | None = None) -> DataFrame:
-    """The lines of the document that holds `items`, rows of `section`, `name` and `amount`.
+    """Write `items`, rows of `section`, `name` and `amount`, to a folder, in place of an earlier document.
 
     `sections` fixes which sections appear, even if empty, in what order, and whether each is a `LIST`
     or a `MAP`. Without it there is a map for every section in `items`, in key order. Names are sorted.
     """
     outline = _outline(items, sections)
     last_section = items.select(F.max("section")).scalar() if sections is None else F.lit(list(sections)[-1])
-    heading = F.concat(F.lit(_INDENT), json_string(F.col("section")), F.lit(": "), F.substring("brackets", 1, 1))
-    ending = F.concat(F.lit(_INDENT), F.substring("brackets", 2, 1), _comma_unless(F.col("section") == last_section))
+    outer_braces = items.sparkSession.sql(
+        "VALUES (-1, '{'), (:after_all, '}') AS braces(position, line)", args={"after_all": len(sections or ()) + 1}
+    )
+    lines = (
+        _member_lines(items, outline)
+        .unionByName(_section_lines(outline, last_section), allowMissingColumns=True)
+        .unionByName(outer_braces, allowMissingColumns=True)
+    )
+    replacing_writer(lines.orderBy("position", "section", "part", "name").select("line"), path).text(path)
+
+
+def _member_lines(items: DataFrame, outline: DataFrame) -> DataFrame:
     amount = F.concat(F.lit(": "), F.coalesce(F.col("amount").cast("string"), F.lit("null")))
-    member = F.concat(
+    line = F.concat(
         F.lit(2 * _INDENT),
         json_string(F.col("name")),
         F.when(F.col("brackets") == MAP, amount).otherwise(""),
         _comma_unless(F.col("name") == F.col("last_name")),
     )
+    placed = skew_join(items, outline, ["section"])
+    return placed.select("position", "section", F.lit(_MEMBERS).alias("part"), "name", line.alias("line"))
 
-    braces = items.sparkSession.range(1, numPartitions=1).select(
-        F.stack(*map(F.lit, [2, -1, "{", len(sections or ()) + 1, "}"])).alias("position", "line")
-    )
-    frames = outline.select(
-        "position", "section", F.stack(F.lit(2), F.lit(0), heading, F.lit(2), ending).alias("part", "line")
-    )
-    members = skew_join(items, outline, ["section"]).select(
-        "position", "section", F.lit(1).alias("part"), "name", member.alias("line")
-    )
-    return members.unionByName(frames, allowMissingColumns=True).unionByName(braces, allowMissingColumns=True)
+
+def _section_lines(outline: DataFrame, last_section: Column) -> DataFrame:
+    heading = F.concat(F.lit(_INDENT), json_string(F.col("section")), F.lit(": "), F.substring("brackets", 1, 1))
+    ending = F.concat(F.lit(_INDENT), F.substring("brackets", 2, 1), _comma_unless(F.col("section") == last_section))
+    lines = F.stack(F.lit(2), F.lit(_HEADING), heading, F.lit(_ENDING), ending)
+    return outline.select("position", "section", lines.alias("part", "line"))
 
 
 def _outline(items: DataFrame, sections: Mapping[str, str] | None) -> DataFrame:

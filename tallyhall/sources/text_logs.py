@@ -38,10 +38,13 @@ def number_lines(lines: DataFrame, first_seq: int = 1, work_folder: str | None =
     lines of all earlier splits. Only the per-split counts are sorted, never the lines. The result reads
     intermediate tables, which lie in `work_folder` if one is given.
     """
-    stored = spool(lines.withColumn("row", F.monotonically_increasing_id()), work_folder and f"{work_folder}/lines")
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        return spool(rows, f"{work_folder}/{name}" if work_folder else None)
+
+    stored = store(lines.withColumn("row", F.monotonically_increasing_id()), "lines")
     splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
     ends = sort_into_blocks(splits, [], _SPLIT).scan(last_line=running_sum(F.col("lines"))).rows
-    shift = (F.col("last_line") - F.col("last_row")).alias("shift")
-    shifts = spool(ends.select(*_SPLIT, shift), work_folder and f"{work_folder}/shifts")
+    shifts = store(ends.select(*_SPLIT, (F.col("last_line") - F.col("last_row")).alias("shift")), "shifts")
     seq = F.col("row") + F.col("shift") + (first_seq - 1)
     return skew_join(stored, shifts, _SPLIT).select(seq.alias("seq"), "logged_at", "line")

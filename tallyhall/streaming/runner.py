@@ -1,15 +1,39 @@
 """Running a stream into stored tables."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.sources.stores import UpsertTable
 
 _POLL_SECONDS = 1
 
+# Windows stay open for late events, so their state belongs on disk and not on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts. Supply those that the caller has not made."""
+    with _starting:
+        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
 
 def run_stream(
     rows: DataFrame,
@@ -32,7 +56,8 @@ def run_stream(
 
     def start(**trigger: str | bool) -> StreamingQuery:
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-        return writer.foreachBatch(store_alone).trigger(**trigger).start()
+        with _state_on_disk(rows.sparkSession):
+            return writer.foreachBatch(store_alone).trigger(**trigger).start()
 
     if every:
         live = start(processingTime=every)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +48,15 @@ def _barrier_status(spark: SparkSession, ledger: Ledger, topics: Sequence[str])
     ends = ledger.ends()
     one = F.lit(1)
     parts = [
+        spark.range(1, numPartitions=1).select(F.explode(F.lit(list(topics))).alias("topic")),
         ledger.totals().select("topic", F.col("messages").alias("before_end")),
         ledger.entries(MARKER).select("topic", F.col("seq").alias("end_seq"), one.alias("markers")),
         ledger.entries(COUNTED, MARKER).where(past_end(ends)).select("topic", one.alias("after_end")),
     ]
-    rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(topics))).alias("topic"))
-    for part in parts:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return rows.groupBy("topic").agg(
         F.min("end_seq").alias("end_seq"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("markers", "before_end", "after_end")],
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("markers", "before_end", "after_end")],
         F.lit(set(topics) <= set(ends)).alias("complete"),
     )
 

@@ -174,6 +174,13 @@ def test_trending_can_give_up_on_very_late_events(spark, tmp_path):
     assert set(rows_of(trending.select("post_id", "event_count"))) == {("1", 2)}
 
 
+def test_window_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LOG)
+    feed.run(social.trending_posts, [(1, minutes(0), "like @a @b 1")])
+    assert "RocksDBStateStoreProvider" in (feed.folder / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_the_social_router_publishes_nothing_after_a_known_marker(spark, tmp_path):
     feed = Feed(spark, tmp_path, LOG)
     feed.run(routed_social_log, [(1, None, "follow @a"), (2, None, "EOF"), (3, None, "like @a @b 1")])
