@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.graphs import both_ways
@@ -14,6 +14,9 @@ logger = logging.getLogger(__name__)
 # If all nodes moved at once, neighbours would swap labels for ever. So one in four waits each time.
 _WAITS_ONE_IN = 4
 
+# Gains closer than this count as tied.
+_TIE_BREAK = 1e-9
+
 
 def find_communities(edges: DataFrame, max_iterations: int = 30, tolerance: float = 0.02) -> DataFrame:
     """Every `node` with its community's `label`, its edges' `weight`, and the `inner_weight` that stays inside.
@@ -44,6 +47,11 @@ def find_communities(edges: DataFrame, max_iterations: int = 30, tolerance: floa
         return spool(nodes.join(inner, ["node", "label"], "left").fillna({"inner_weight": 0}))
 
 
+def _label_luck() -> Column:
+    """A number above 0 and up to 1 that is random, since labels are hashes, but the same wherever it is drawn."""
+    return (F.pmod("label", F.lit(2**32)) + 1) / 2**32
+
+
 def _first_labels(weights: DataFrame, to_neighbours: Join) -> DataFrame:
     """Each node draws a neighbour to be named after, favouring strong ties and disfavouring hubs.
 
@@ -51,9 +59,8 @@ def _first_labels(weights: DataFrame, to_neighbours: Join) -> DataFrame:
     That saves about a third of the iterations that it takes to start with one label per node.
     """
     drawn = to_neighbours(weights.toDF("src", "src_weight").withColumn("label", F.xxhash64("src")))
-    uniform = (F.pmod("label", F.lit(2**32)) + 1) / 2**32
     appeal = F.col("tie") / F.sqrt(F.greatest("src_weight", "weight"))
-    return drawn.groupBy("node", "weight").agg(F.min_by("label", -F.log(uniform) / appeal).alias("label"))
+    return drawn.groupBy("node", "weight").agg(F.min_by("label", -F.log(_label_luck()) / appeal).alias("label"))
 
 
 def _best_labels(nodes: DataFrame, to_neighbours: Join, total_weight: float) -> DataFrame:
@@ -71,7 +78,7 @@ def _best_labels(nodes: DataFrame, to_neighbours: Join, total_weight: float) ->
     is_own = F.col("is_own")
     others = F.col("volume") - F.when(is_own, F.col("weight")).otherwise(0)
     gain = F.col("tie") - F.col("weight") * (others / total_weight)
+    preference = gain + _TIE_BREAK * F.when(is_own, 2.0).otherwise(_label_luck())
     return options.groupBy("node", "weight").agg(
-        F.max(F.when(is_own, F.col("label"))).alias("label"),
-        F.max(F.struct(gain.alias("gain"), is_own, "label"))["label"].alias("best"),
+        F.max(F.when(is_own, F.col("label"))).alias("label"), F.max_by("label", preference).alias("best")
     )

@@ -4,11 +4,10 @@ Neighbours are reduced map-side and hubs are split in every join, so a node that
 graph does not slow a task down. Each iteration is stored in the shared folder before the next begins.
 """
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import repeated_join, skew_join
@@ -63,17 +62,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbours, or itself, hashes lowest, and the merged graph is contracted again with a new hash.
     The graph shrinks by a constant factor each time, so even a long chain takes few iterations.
     """
+
+    def undirected(rows: DataFrame, *ends: str) -> DataFrame:
+        return rows.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
+
     levels = []
-    edges = spool(edges.select("src", "dst"))
-    for seed in itertools.count():
-        candidates = both_ways(edges).select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("to"))
-        level = spool(candidates.groupBy("node").agg(F.min_by("to", F.xxhash64(F.lit(seed), "to")).alias("label")))
-        levels.append(level)
-        ends = ("src_label", "dst_label")
-        merged = _attach(edges, level, "label").select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-        edges = spool(merged.where(F.col("src") != F.col("dst")).distinct())
-        if edges.isEmpty():
-            break
+    edges = spool(undirected(edges, "src", "dst"))
+    while not levels or not edges.isEmpty():
+        levels.append(spool(_lowest_neighbours(edges, seed=len(levels))))
+        crossing = _attach(edges, levels[-1], "label").where(F.col("src_label") != F.col("dst_label"))
+        edges = spool(undirected(crossing, "src_label", "dst_label"))
 
     def relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
         final = coarse.select(F.col("node").alias("label"), F.col("label").alias("final"))
@@ -82,6 +80,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(relabel, reversed(levels))
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with whichever of its neighbours, or itself, has the lowest hash."""
+
+    def draw(node: Column | str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    neighbour = F.min_by("dst", draw("dst"))
+    label = F.when(draw(neighbour) < draw("src"), neighbour).otherwise(F.col("src"))
+    return both_ways(edges).groupBy("src").agg(label.alias("label")).withColumnRenamed("src", "node")
+
+
 def name_groups(labels: DataFrame) -> DataFrame:
     """Replace each `label` by the least `node` that has it, and add the `group_size`."""
     labels = spool(labels)

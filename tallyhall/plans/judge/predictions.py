@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.graphs import both_ways
@@ -19,6 +19,7 @@ TRAINING_CUTOFF = datetime(2024, 4, 15, tzinfo=UTC)
 _TRAITS = ("user_id", "problem_id", "category", "difficulty", "language")
 _ODDS = tuple(f"{trait}_odds" for trait in _TRAITS)
 _IMAGINED_SUBMISSIONS = 8
+_FOLDS = 8
 
 # Two problems are related each time one user takes them up within this many problems of each other.
 _NEARBY_PROBLEMS = 6
@@ -33,40 +34,44 @@ def pass_probabilities(log: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> Da
     """For each practice submission from the cutoff on: whether it passed, and the predicted chance.
 
     A logistic regression weighs the earlier pass rates of the submission's user, problem, category,
-    difficulty and language. A training example's own attempts are taken out of those rates, so that it
-    looks like a later one. Whatever was never seen gets the overall rate.
+    difficulty and language. Training examples are dealt into folds and only see the rates of the other
+    folds, so that their own outcome cannot leak into them. Whatever was never seen gets the overall rate.
     """
     timed = accepted(log.where(F.col("logged_at").isNotNull()), STATISTICS)
     is_past = F.col("logged_at") < cutoff
     lines = spool(timed.select("seq", *_TRAITS, is_pass().alias("passed"), is_past.alias("past")))
     counts = [F.count("*").alias("tries"), F.count_if("passed").alias("passes")]
-    cells = spool(lines.where("past").groupBy(*_TRAITS).agg(*counts))
+    fold = F.pmod(F.xxhash64("user_id", "problem_id"), F.lit(_FOLDS)).cast("int")
+    cells = spool(lines.where("past").groupBy(*_TRAITS).agg(*counts).withColumn("fold", fold))
     with_odds = _odds_from(cells)
 
     outcomes = F.stack(F.lit(2), F.lit(True), "passes", F.lit(False), F.col("tries") - F.col("passes"))
     training = materialize(with_odds(cells).select(*_ODDS, outcomes.alias("passed", "weight")))
     probability = fit_logistic(training, _ODDS, "passed", "weight")
-    later = lines.where(~F.col("past")).withColumns({"tries": F.lit(0), "passes": F.lit(0)})
+    later = lines.where(~F.col("past")).withColumn("fold", F.lit(_FOLDS))
     return with_odds(later).select("seq", "passed", probability.alias("probability"))
 
 
 def _odds_from(cells: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds each trait's log-odds of passing, leaving out a row's own `tries` and `passes`."""
+    """A function that adds each trait's log-odds of passing, over all folds but a row's own `fold`."""
     tries, passes = (total or 0 for total in cells.agg(F.sum("tries"), F.sum("passes")).first())
     overall = (passes + 1) / (tries + 2)
+    fold = F.col("fold")
+
+    def sums_without_each_fold(name: str) -> Column:
+        return F.array(*[F.sum(F.when(fold != left_out, F.col(name))) for left_out in range(_FOLDS + 1)])
+
     records = spool(
-        cells.unpivot(["tries", "passes"], list(_TRAITS), "trait", "value")
+        cells.unpivot(["fold", "tries", "passes"], list(_TRAITS), "trait", "value")
         .groupBy("trait", "value")
-        .agg(F.sum("tries").alias("all_tries"), F.sum("passes").alias("all_passes"))
-    )
-    odds = smoothed_log_odds(
-        F.col("all_passes") - F.col("passes"), F.col("all_tries") - F.col("tries"), overall, _IMAGINED_SUBMISSIONS
+        .agg(*[sums_without_each_fold(name).alias(f"other_{name}") for name in ("tries", "passes")])
     )
+    odds = smoothed_log_odds(F.col("other_passes")[fold], F.col("other_tries")[fold], overall, _IMAGINED_SUBMISSIONS)
 
     def with_odds(rows: DataFrame) -> DataFrame:
         for trait, name in zip(_TRAITS, _ODDS):
             record = records.where(F.col("trait") == trait).drop("trait").withColumnRenamed("value", trait)
-            rows = skew_join(rows, record, [trait], "left").withColumn(name, odds).drop("all_tries", "all_passes")
+            rows = skew_join(rows, record, [trait], "left").withColumn(name, odds).drop("other_tries", "other_passes")
         return rows
 
     return with_odds

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -14,9 +15,9 @@ from tallyhall.plans.judge.predictions import TRAINING_CUTOFF
 from tallyhall.plans.judge.sql import LOG_TABLES
 from tallyhall.plans.medals import forecast
 from tallyhall.plans.medals.entries import stack_editions
-from tallyhall.sources.schemas import LOG
+from tallyhall.sources.schemas import GAMES_YEARS, LOG, athlete_table
 from tallyhall.sources.tables import read_editions, read_table
-from tests.support import area_under_curve, frame, log_of, minutes, rows_of, run_sql
+from tests.support import area_under_curve, frame, log_of, minutes, rows_of, run_sql, write_tables
 
 
 def practice_before_and_after(data_dir):
@@ -34,6 +35,21 @@ def test_medal_chances_rank_the_held_out_games(spark, sample_dir):
     assert area_under_curve(chances.medalled, chances.probability) > 0.75
 
 
+def test_medal_chances_learn_that_low_times_win_despite_absurd_measures(spark, tmp_path):
+    rng = random.Random(9)
+    tables = {name: [] for name in ["medals", *map(athlete_table, GAMES_YEARS)]}
+    for year, race in product(GAMES_YEARS, range(20)):
+        for place, time in enumerate(sorted(rng.uniform(10, 12) for _ in range(8))):
+            athlete, followers = f"a{year}-{race}-{place}", rng.choice([None, -1, 50, 2_000_000_000])
+            best = rng.choices([time, None, float("nan")], [20, 1, 1])[0]
+            entry = (athlete, None, None, None, None, "run", None, followers, None, best, str(race), None)
+            tables[athlete_table(year)].append(entry)
+            if place < 3:
+                tables["medals"].append((athlete, "run", str(race), year, None, "gold"))
+    chances = QUERIES["medal_chance_model"](spark, write_tables(tmp_path, **tables)).toPandas()
+    assert area_under_curve(chances.medalled, chances.probability) > 0.9
+
+
 def test_medal_chances_cover_odd_entries_and_ignore_the_medals_they_predict(spark, odd_dir):
     entries, medals = stack_editions(read_editions(spark, odd_dir)), QUERIES["medal_points"](spark, odd_dir)
     chances = rows_of(forecast.medal_chances(entries, medals, 2020))
@@ -53,6 +69,19 @@ def test_pass_probabilities_beat_the_base_rate_on_later_submissions(spark, sampl
     assert log_loss(predicted.passed, predicted.probability) < log_loss(predicted.passed, base_rate)
 
 
+def test_pass_probabilities_order_strong_unseen_and_weak_users(spark):
+    rng = random.Random(10)
+    skill = {f"u{user}": 0.9 if user % 2 else 0.1 for user in range(20)}
+    past = [
+        f"problem {user} p{problem} c Easy s {'Passed' if rng.random() < chance else 'Failed'} C nan"
+        for (user, chance), problem in product(skill.items(), range(30))
+    ]
+    later = [f"problem {user} unseen new odd s TLE Zig 1" for user in ("u1", "newcomer", "u0")]
+    predicted = predictions.pass_probabilities(log_of(spark, past + later), cutoff=minutes(len(past) + 1))
+    strong, unseen, weak = (probability for _, _, probability in rows_of(predicted))
+    assert strong > 0.75 > unseen > 0.25 > weak
+
+
 def test_pass_probabilities_cover_odd_lines_and_ignore_later_outcomes(spark, odd_dir):
     log = read_table(spark, odd_dir, "judge_log")
     predicted = rows_of(predictions.pass_probabilities(log))
@@ -99,6 +128,17 @@ def test_recommendations_beat_popularity_on_later_practice(spark, sample_dir):
     assert hits(checked_recommendations(spark, sample_dir, past)) > 1.3 * hits(popular)
 
 
+def test_recommendations_prefer_the_rest_of_a_users_course_to_popular_problems(scattered):
+    rng = random.Random(11)
+    lines, held_out = [], {}
+    for user in range(90):
+        course = "popular" if user < 60 else f"niche{user % 2}"
+        *taken, held_out[f"u{user}"] = rng.sample([f"{course}-{number}" for number in range(6)], 6)
+        lines += [f"problem u{user} {problem} c Easy s Failed C 1" for problem in taken * 2]
+    recommended = predictions.recommend_problems(log_of(scattered, [*lines, "problem u0", ""]), count=1)
+    assert dict(rows_of(recommended.select("user_id", "problem_id"))) == held_out
+
+
 def test_recommendations_when_users_have_tried_nearly_everything(scattered, odd_dir):
     assert any(checked_recommendations(scattered, odd_dir, practice_before_and_after(odd_dir)[0]).values())
 
