@@ -17,8 +17,9 @@ from tallyhall.session import build_session
 from tallyhall.sources.schemas import GAMES_YEARS
 from tallyhall.sources.tables import read_log, replace_table, stream_log
 from tallyhall.sources.text_logs import read_text_log
-from tallyhall.sources.topics import FolderTopics, KafkaTopics, Topics
+from tallyhall.sources.topics import FolderTopics, KafkaTopics, Topics, decoded
 from tallyhall.streaming import consumers, routers, social, topic_care
+from tallyhall.streaming.ledger import rejected_messages
 
 _ROUTERS = {
     "route-judge": (routers.route_judge_log, JudgeTopics),
@@ -64,7 +65,12 @@ def build_parser() -> ArgumentParser:
     query = command("query", "Run a query on a folder of Parquet tables.", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+
+    rejects = command("rejects", "Show the malformed messages that a consumer has set aside.", _run_rejects)
+    rejects.add_argument("folder")
+
+    for shown in (query, rejects):
+        shown.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
 
     report = command("medal-report", "Write the report of best athletes and coaches from CSV files.", _run_medal_report)
     report.add_argument("athletes", nargs=len(GAMES_YEARS), help=f"the entries of {', '.join(map(str, GAMES_YEARS))}")
@@ -110,12 +116,19 @@ def _topics(spark: SparkSession, args: Namespace) -> Topics:
     return KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(spark, args.topics)
 
 
-def _run_query(spark: SparkSession, args: Namespace) -> None:
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        replace_table(result, args.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        replace_table(result, output)
     else:
-        result.show()
+        result.show(truncate=False)
+
+
+def _run_query(spark: SparkSession, args: Namespace) -> None:
+    _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
+
+
+def _run_rejects(spark: SparkSession, args: Namespace) -> None:
+    _deliver(decoded(rejected_messages(spark, args.folder)), args.output)
 
 
 def _run_medal_report(spark: SparkSession, args: Namespace) -> None:

@@ -15,6 +15,7 @@ from tallyhall.functions.scoring import contest_points, lookup, rating_change
 from tallyhall.functions.text import integer, number, tokens
 from tallyhall.operators.columns import compute_once
 
+# The kinds of line: a practice submission, a contest submission and a published solution.
 PROBLEM, COMPETITION, SOLUTION = KINDS = ("problem", "competition", "solution")
 
 # The tokens that follow each kind, in order. No job reads the two in the middle of a solution.

@@ -17,6 +17,7 @@ from tallyhall.plans.judge.events import RATING, UPVOTES, Rule
 from tallyhall.scratch import materialize
 from tallyhall.sources.json_documents import LIST, MAP, write_document
 
+# The keys of the JSON reports.
 MOST_USED_LANGUAGE = "most_used_language"
 MOST_DIFFICULT_CATEGORY = "most_difficult_category"
 BEST_CONTRIBUTOR = "best_contributor"

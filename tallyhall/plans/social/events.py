@@ -14,6 +14,7 @@ from tallyhall.functions.text import END_MARKER, split_fields, tokens
 from tallyhall.operators.columns import compute_once
 from tallyhall.sources.tables import replace_table
 
+# The kinds of line that count as engagement.
 LIKE, COMMENT, SHARE = KINDS = ("like", "comment", "share")
 
 FIELDS = ("kind", "actor", "owner", "post_id", "payload")

@@ -49,13 +49,15 @@ def text_log(tmp_path):
     return str(tmp_path / "text")
 
 
-def test_a_text_log_streams_through_the_topics_to_the_reports(spark, tmp_path, text_log):
+def test_a_text_log_streams_through_the_topics_to_the_reports(spark, tmp_path, text_log, capsys):
     topics = ["--topics", f"{tmp_path}/topics", "--names", "t1", "t2", "t3"]
     main(["collect-log", text_log, f"{tmp_path}/log", "--folder", f"{tmp_path}/collector"])
     main(["route-judge", f"{tmp_path}/log", *topics, "--folder", f"{tmp_path}/router"])
     for name in REPORTS:
         main([name.replace("_", "-"), *topics, "--folder", f"{tmp_path}/{name}"])
     assert_reports(tmp_path)
+    main(["rejects", f"{tmp_path}/user_stats"])
+    assert "solution u4 p3 s7 many" in capsys.readouterr().out
 
 
 def test_a_backfill_after_a_failed_one_leaves_the_same_outputs(spark, tmp_path, text_log, monkeypatch):

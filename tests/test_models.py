@@ -1,4 +1,7 @@
-"""Learned results: their accuracy on held-out data, what they may not look at, and their shape on odd rows."""
+"""Learned results: their accuracy on held-out data, what they may not look at, and their shape on odd rows.
+
+The athletes, users and log lines that these tests build are made up.
+"""
 
 import random
 from collections import Counter

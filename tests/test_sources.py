@@ -29,6 +29,7 @@ def counts_table(spark, path):
 
 
 def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path):
+    # These awkward texts are made up for the test.
     quoting = ["a,b", '"', '""', 'x"', "\\", '\\"']
     line_breaks = ["a\nb", "a\r\nb", "\r", "a\r"]
     texts = [*quoting, *line_breaks, " pad ", " ", "#", "\x00", "a\x00b", "null", "one", None]
