@@ -27,6 +27,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     out. Joining on a hash of the keys as well gives the join a partitioning of its own. A side that
     Spark measures as small is still broadcast. In outer and anti joins the hot side must be `left`.
     """
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"{key} must have the same type on both sides, or equal values would hash differently")
     key_hash = F.xxhash64(*keys)
     joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)

@@ -89,7 +89,7 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, load: str, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self._connection).save()
+        to_kafka_records(messages).write.save(format="kafka", mode="append", **self._connection)
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self._subscription(topics)))

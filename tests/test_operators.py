@@ -99,6 +99,11 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(spark):
         assert rows_of(split) == rows_of(plain)
 
 
+def test_skew_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        joins.skew_join(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])
+
+
 def test_fan_out_join_spreads_the_output_of_one_key(spark, scores):
     left = frame(spark, scores, SCHEMA)
     right = materialize(left.select("team", F.col("id").alias("other")))
@@ -119,6 +124,15 @@ def test_repeated_join_equals_a_plain_join_with_and_without_salt(spark, scores,
         assert "ShuffledHashJoin" in from_join_down_to_cache and "Exchange" not in from_join_down_to_cache
 
 
+def test_repeated_join_survives_the_loss_of_its_cache(spark, scores, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 5)
+    rows = materialize(frame(spark, scores, SCHEMA))
+    values = frame(spark, [("hot", 1)], "team string, value int")
+    with joins.repeated_join(rows, "team") as join:
+        spark.catalog.clearCache()
+        assert rows_of(join(values)) == rows_of(rows.join(values, "team"))
+
+
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

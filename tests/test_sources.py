@@ -5,7 +5,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhall.scratch import shared_folder
@@ -15,7 +17,7 @@ from tallyhall.sources.schemas import ATHLETE_ENTRIES, COACHES, MESSAGES
 from tallyhall.sources.stores import AppendTable, UpsertTable
 from tallyhall.sources.tables import read_table, replace_table
 from tallyhall.sources.text_logs import read_text_log
-from tallyhall.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
+from tallyhall.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from tests.support import assert_same_table, frame, minutes, read_document, rows_of, settings
 
 COUNTS = "key string, amount bigint"
@@ -155,6 +157,27 @@ def test_kafka_records_carry_their_place_and_time(spark):
     assert rows_of(from_kafka_records(foreign)) == [(3, "a", minutes(9), b"x"), (3, "b", minutes(9), None)]
 
 
+def test_kafka_topics_ask_the_connector_for_headers_from_the_first_offset(spark, monkeypatch):
+    """There is no broker here, so the connector is replaced by a recorder. The address is made up."""
+    messages = frame(spark, [(1, "a", None, b"x")], MESSAGES)
+    records = to_kafka_records(messages).withColumns({"offset": F.lit(0), "timestamp": F.lit(minutes(0))})
+    calls = []
+
+    def record(_, **options):
+        calls.append(options)
+        return records
+
+    for owner, method in [(DataFrameWriter, "save"), (DataFrameReader, "load"), (DataStreamReader, "load")]:
+        monkeypatch.setattr(owner, method, record)
+    topics = KafkaTopics(spark, "broker.invalid:9092")
+    topics.publish("first", messages)
+    assert rows_of(topics.read(["a", "b"])) == rows_of(topics.subscribe(["a", "b"])) == rows_of(messages)
+
+    connection = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092"}
+    subscription = {**connection, "subscribe": "a,b", "startingOffsets": "earliest", "includeHeaders": "true"}
+    assert calls == [{**connection, "mode": "append"}, subscription, subscription]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
