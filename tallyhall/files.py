@@ -59,12 +59,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text as one UTF-8 file, exactly as given, replacing an earlier file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     if file_system.getUri().getScheme() == "file":
         file_system = file_system.getRawFileSystem()  # The default would add a checksum file.
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

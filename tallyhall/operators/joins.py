@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.scratch import spool
+from tallyhall.session import shuffle_partitions
 
 Join = Callable[[DataFrame], DataFrame]
 
 ROWS_PER_SHARD = 100_000
 ROWS_PER_PARTITION = 2_000_000
+BROADCAST_BYTES = 32 * 2**20
 
 _KEY_HASH = "_key_hash"
 _SHARD = "_shard"
@@ -35,6 +37,19 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop(_KEY_HASH)
 
 
+def lookup_join(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that are costly to move, such as texts, to a narrow table that has been stored.
+
+    The narrow table is measured first. Up to `BROADCAST_BYTES` it is broadcast and the wide rows stay
+    where they are. Beyond that, or in a session that forbids broadcasts, this is a `skew_join`.
+    """
+    if wide.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        (size,) = narrow.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        if (size or 0) <= BROADCAST_BYTES:
+            return wide.join(F.broadcast(narrow), list(keys), how)
+    return skew_join(wide, narrow, keys, how)
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = 1000) -> DataFrame:
     """An inner join for keys with many distinct rows on both sides.
 
@@ -46,7 +61,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_pe
     if crowded.isEmpty():
         return skew_join(left, right, keys)
     sharded = [*keys, _SHARD]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     copies = _copied_to_shards(left, crowded, keys).repartition(partitions, *sharded)
     shards = _salted(right, crowded, keys).repartition(partitions, *sharded)
     return copies.join(shards, sharded).drop(_SHARD)

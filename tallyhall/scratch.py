@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall import files
 
+Spool = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
@@ -43,3 +47,10 @@ def spool(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or f"{files.temporary_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Spool]:
+    """Yields a `spool` whose tables are removed when the block ends, so no result may still depend on them."""
+    with files.staging_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: spool(rows, f"{folder}/{uuid.uuid4().hex}")
