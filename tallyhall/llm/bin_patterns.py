@@ -6,7 +6,7 @@ The plan's size and the time to make it depend on the capacity, not on the numbe
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 from typing import NamedTuple
 
 
@@ -62,14 +62,31 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that together hold exactly `counts[length]` pieces of each length.
 
     From the longest down, a piece opens a sequence if one other piece fills its gap exactly; no packing
-    can do better with those two. A second pass fills gaps with two or three. The rest go by best fit.
+    can do better with those two. Then gaps are filled exactly by two or three, and the rest go by best
+    fit. Where short pieces are scarce, it pays to save them: a piece over half the capacity first takes
+    a partner that leaves a little slack. Plans are cheap, so a few slacks are tried and the best is kept.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"every length must be from 1 to {capacity}")
+    plans = [_plan(counts, capacity, slack) for slack in sorted({0, capacity // 512, capacity // 128, capacity // 32})]
+    return min(plans, key=lambda patterns: sum(pattern.repeats for pattern in patterns))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, slack: int) -> list[Pattern]:
     stock, patterns = _Stock(counts, capacity), []
-    for fillers in ((1,), (2, 3)):
+
+    def exact_single(gap: int) -> Iterator[tuple[int, ...]]:
+        return stock.summing_to(gap, 1)
+
+    def close_single(gap: int) -> Iterator[tuple[int, ...]]:
+        return ((gap - unused,) for unused in range(1, min(slack + 1, gap)) if 2 * gap < capacity)
+
+    def exact_pair_or_triple(gap: int) -> Iterator[tuple[int, ...]]:
+        return chain(stock.summing_to(gap, 2), stock.summing_to(gap, 3))
+
+    for fillers in (exact_single, close_single, exact_pair_or_triple):
         for opener in sorted(counts, reverse=True):
-            complements = (rest for pieces in fillers for rest in stock.summing_to(capacity - opener, pieces))
+            complements = fillers(capacity - opener)
             while stock.counts[opener] and (rest := next(complements, None)):
                 if repeats := stock.available((opener, *rest)):
                     patterns.append(stock.take((opener, *rest), repeats))
