@@ -60,7 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into whichever of
     its neighbours, or itself, hashes lowest, and the merged graph is contracted again with a new hash.
-    The graph shrinks by a constant factor each time, so even a long chain takes few iterations.
+    The graph shrinks by a constant factor each time, so even a long chain takes few iterations. The
+    first iteration goes by the nodes themselves, which finishes stars around a least node at once.
     """
 
     def undirected(rows: DataFrame, *ends: str) -> DataFrame:
@@ -83,11 +84,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with whichever of its neighbours, or itself, has the lowest hash."""
 
-    def draw(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    def draw(node: Column) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else node
 
-    neighbour = F.min_by("dst", draw("dst"))
-    label = F.when(draw(neighbour) < draw("src"), neighbour).otherwise(F.col("src"))
+    neighbour = F.min_by("dst", draw(F.col("dst")))
+    label = F.when(draw(neighbour) < draw(F.col("src")), neighbour).otherwise(F.col("src"))
     return both_ways(edges).groupBy("src").agg(label.alias("label")).withColumnRenamed("src", "node")
 
 
