@@ -8,7 +8,9 @@ import pyarrow as pa
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where rows of these sizes begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return offsets.cumsum(out=offsets)
 
 
 def owners(sizes: np.ndarray) -> np.ndarray:
@@ -73,3 +75,36 @@ def values_of(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow list array without nulls."""
     offsets = lists.offsets.to_numpy().astype(np.int64)
     return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each place but the last seven, the eight bytes that begin there as one integer. Nothing is copied."""
+    return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A cheap one-to-one mixing of unsigned 64-bit integers, for hashing sequences."""
+    mixed = values * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def roots(parents: np.ndarray) -> np.ndarray:
+    """The root above each node of a forest in which a root is its own parent."""
+    while not np.array_equal(grandparents := parents[parents], parents):
+        parents = grandparents
+    return parents
+
+
+class InvertedLists:
+    """For each of the keys from 0 up to a count, the places at which an array holds it, ascending."""
+
+    def __init__(self, keys: np.ndarray, key_count: int) -> None:
+        self._places = np.argsort(keys, kind="stable")
+        self._sizes = np.bincount(keys, minlength=key_count)
+        self._offsets = offsets_of(self._sizes)
+
+    def places_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of some keys, one after another, and the size of each list."""
+        sizes = self._sizes[keys]
+        return self._places[ranges(self._offsets[keys], sizes)], sizes

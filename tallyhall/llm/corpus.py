@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup_join, skew_join
-from tallyhall.scratch import spool
+from tallyhall.scratch import Spool, spool
 
 
 def one_per_id(rows: DataFrame, identity: str = "doc_id", content: str = "text") -> DataFrame:
@@ -30,8 +30,8 @@ def one_per_id(rows: DataFrame, identity: str = "doc_id", content: str = "text")
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` of each document, neither of them null."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """`doc_id` and `text` of each document, neither of them null. Bytes that are not UTF-8 become U+FFFD."""
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     return one_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")))
 
 
@@ -46,8 +46,8 @@ def columns_of(rows: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
-def exact_copies(rows: DataFrame, identity: str, content: Column) -> DataFrame:
+def exact_copies(rows: DataFrame, content: Column, keep: Spool) -> DataFrame:
     """Each row's `id`, the least id with the same content as `original`, and how many `copies` have that content."""
-    digests = spool(rows.select(F.col(identity).alias("id"), F.unhex(F.sha2(content, 256)).alias("digest")))
+    digests = keep(rows.select("id", F.unhex(F.sha2(content, 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
     return skew_join(digests, groups, ["digest"]).drop("digest")
