@@ -10,9 +10,15 @@ import numpy as np
 from tallyhall.llm.arrays import offsets_of
 
 _WORD = np.dtype("<u8")
+_LOW_BITS = np.array([2**bits - 1 for bits in range(64)], _WORD)
 _CACHED_BITS = 2**16
 
 
+def pack_bits(bits: np.ndarray) -> np.ndarray:
+    """Bits as 64-bit words, with room for one more bit so that the end has a rank too."""
+    return np.frombuffer(np.packbits(bits, bitorder="little").tobytes().ljust(8 * (len(bits) // 64 + 1), b"\0"), _WORD)
+
+
 class BitPlane:
     """Bits in 64-bit words, with a running count per word for rank and select."""
 
@@ -24,10 +30,14 @@ class BitPlane:
     def bits_at(self, places: np.ndarray) -> np.ndarray:
         return (self._words[places >> 6] >> (places & 63).astype(_WORD) & 1).astype(np.int64)
 
+    def rank(self, places: np.ndarray) -> np.ndarray:
+        """How many ones come before each place."""
+        word = places >> 6
+        return self._ones_before[word] + np.bitwise_count(self._words[word] & _LOW_BITS[places & 63])
+
     def descend(self, places: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
-        """Rank: where the next value with that bit, from each place on, lies in the plane below."""
-        earlier = self._words[places >> 6] & ((_WORD.type(1) << (places & 63).astype(_WORD)) - 1)
-        ones = self._ones_before[places >> 6] + np.bitwise_count(earlier)
+        """Where the next value with that bit, from each place on, lies in the plane below."""
+        ones = self.rank(places)
         return np.where(bits, self.zeros + ones, places - ones)
 
     def ascend(self, places: np.ndarray, bit: int) -> np.ndarray:
@@ -77,7 +87,7 @@ class WaveletMatrix:
         below = np.empty_like(codes)
         for shift in reversed(range(max(len(alphabet) - 1, 1).bit_length())):
             bits = codes & (1 << shift) != 0
-            planes.append(np.packbits(bits, bitorder="little").tobytes().ljust(8 * (len(tokens) // 64 + 1), b"\0"))
+            planes.append(pack_bits(bits).tobytes())
             for block, chosen, to in _moves(bits):
                 below[to] = codes[block].take(chosen)
             codes, below = below, codes
