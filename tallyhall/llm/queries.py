@@ -1,10 +1,11 @@
 """Each operator with its production settings, applied to the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall import files
-from tallyhall.llm import packing, sharding
+from tallyhall.llm import corpus, decontamination, embeddings, jaccard, lines, packing, pii, repeats, sharding, toxicity
+from tallyhall.llm.pii_rules import KINDS
 from tallyhall.llm.token_store import TokenStore
 from tallyhall.llm.tokens import default_tokenizer
 from tallyhall.scratch import shared_folder
@@ -12,6 +13,8 @@ from tallyhall.scratch import shared_folder
 SHARDS = 24
 PACKED_END_ID = 2
 STORED_END_ID = 0
+TOXIC_SCORE = 0.5
+HELD_OUT_ONE_IN = 5
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,3 +40,70 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read(spark, data_dir, "documents"), SHARDS, text_crc32=F.crc32("text"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it quotes benchmark items, how many, and with how few edits."""
+    docs = read(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    quoting = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min("edits").alias("fewest_edits"))
+    ids = docs.select("doc_id").dropna().distinct().join(quoting, "doc_id", "left").fillna({"n_items": 0})
+    return ids.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "fewest_edits")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's email addresses, IP addresses, card numbers and phone numbers, as counts and spans."""
+
+    def listed(spans: Column) -> Column:
+        ranked = F.transform(spans, lambda span: F.struct(F.array_position(F.lit([*KINDS]), span.kind), span.alias("span")))
+        in_order = F.sort_array(ranked)["span"]
+        return F.array_join(F.transform(in_order, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("standard", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read(spark, data_dir, "documents")
+    return pii.find_personal_data(docs, pii.train_model(pii.label_by_patterns(docs))).select(
+        "doc_id",
+        *map(counted, KINDS),
+        F.sha2(listed(F.col("standard")), 256).alias("base_sha256"),
+        listed(F.concat("standard", "learned")).alias("spans"),
+    )
+
+
+def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where texts link at a Jaccard similarity of 0.75 in 5-word shingles."""
+    return jaccard.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that came before, with a checksum of the rest."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def aligned_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that it shares with earlier documents, and how much went."""
+    docs = corpus.texts(read(spark, data_dir, "documents"))
+    shortened = lines.delete_blocks(docs.withColumn("chars_before", F.length("text")), lines.common_blocks(docs))
+    removed = (F.col("chars_before") - F.length("text")).cast("long")
+    return shortened.select("doc_id", (removed > 0).alias("changed"), removed.alias("n_removed_chars"), "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with its nearest labelled example. A fifth of the labels are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
+    scores = toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    evidence = F.to_json(F.get("neighbours", 0)).alias("evidence")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, evidence)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class and number of links, where vectors link at a cosine of 0.95."""
+    return embeddings.near_duplicates(read(spark, data_dir, "embeddings"))
