@@ -65,7 +65,7 @@ class _Repetition:
 
     @classmethod
     def draw(cls, symbols: np.ndarray, offsets: np.ndarray, symbol_count: int, random: np.random.Generator) -> Self:
-        coins = random.integers(0, 2**_BAND_STEPS, symbol_count, np.uint16)
+        coins = random.integers(1, 2**_BAND_STEPS, symbol_count, np.uint16)  # With 0 a walk would stay for ever.
         # One sample from each stretch of the band, since neighbouring steps often write the same word.
         spacing = _BAND_STEPS // (_SAMPLES - 1)
         sampled = [0, *(spacing * np.arange(1, _SAMPLES) - random.integers(0, 2, _SAMPLES - 1)).tolist()]
