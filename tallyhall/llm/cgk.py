@@ -25,7 +25,7 @@ _UNKNOWN = 0
 _BAND_STEPS = 12
 _SAMPLES = 4
 _MOST_REPETITIONS = 256
-_TRIALS = 2000
+_TRIALS = 8000
 _WINDOW_WORDS_AT_ONCE = 2**20
 
 

@@ -13,9 +13,9 @@ from tallyhall.llm import corpus
 from tallyhall.llm.cgk import ItemIndex
 from tallyhall.llm.tasks import Columns, map_texts
 
-MAX_EDITS = Fraction(1, 5)
+MAX_EDITS = Fraction(1, 4)
 MIN_WORDS = 5
-TARGET_RECALL = 0.98
+TARGET_RECALL = 0.999
 BLOCK_BYTES = 4 * 2**20
 
 _CHUNK_BYTES = 2 * 2**20
