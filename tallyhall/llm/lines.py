@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm import corpus
@@ -34,7 +34,7 @@ def common_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, section_lin
     document are not. Null and empty texts have no blocks. Other odd rows: see `tallyhall.llm`.
     """
     content = F.btrim("content", F.lit(" \t\r"))
-    lines = corpus.texts(docs).select("doc_id", F.posexplode(_lines()).alias("line", "content"))
+    lines = corpus.texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     section = F.floor(F.col("line") / section_lines).alias("section")
     digest, chars = F.unhex(F.md5(content)).alias("digest"), F.length(content).alias("chars")
     with workspace(docs.sparkSession) as keep:
@@ -56,28 +56,26 @@ def delete_blocks(docs: DataFrame, blocks: DataFrame, drop_emptied: bool = False
     """
     bounds = F.struct(F.col("line").alias("first"), (F.col("line") + F.col("n_lines") - 1).alias("last"))
     cuts = blocks.groupBy("doc_id").agg(F.collect_set(bounds).alias("cuts"))
-    rows = corpus.one_per_id(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    rows = lookup_join(rows, spool(cuts), ["doc_id"], "left")
+    # The documents' own columns go by their numbers, so that none can clash with those added here.
+    columns = {name: F.col(str(number)) for number, name in enumerate(docs.columns)}
+    rows = corpus.one_per_id(docs).toDF(*map(str, range(len(columns))))
+    rows = lookup_join(rows.withColumn("doc_id", columns["doc_id"].cast("long")), spool(cuts), ["doc_id"], "left")
 
     is_cut = F.col("cuts").isNotNull()
     deleted = F.flatten(F.transform("cuts", lambda cut: F.sequence(cut["first"], cut["last"])))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), deleted)
     shortened = F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n")
-    rows = compute_once(compute_once(rows, lines=F.when(is_cut, _lines("row.text"))), text=F.when(is_cut, shortened))
+    rows = compute_once(rows, lines=F.when(is_cut, F.split(columns["text"], "\n")))
+    rows = compute_once(rows, text=F.when(is_cut, shortened))
     if drop_emptied:
         rows = rows.where(~is_cut | F.col("text").rlike(r"\S"))
 
-    columns = {name: F.col("row")[name] for name in docs.columns}
     for name, value in (("text", F.col("text")), ("n_chars", F.length("text"))):
         if name in columns:
             columns[name] = F.when(is_cut, value.cast(docs.schema[name].dataType)).otherwise(columns[name])
     return rows.select(*[value.alias(name) for name, value in columns.items()])
 
 
-def _lines(text: str = "text") -> Column:
-    return F.split(text, "\n")
-
-
 def _partners(lines: DataFrame, min_chars: int) -> DataFrame:
     """The sections of earlier documents with which each section is to be aligned.
 

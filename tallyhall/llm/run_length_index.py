@@ -107,7 +107,7 @@ class RunLengthIndex:
 
     def _agreement(self, one: np.ndarray, other: np.ndarray, enough: int) -> np.ndarray:
         """How many bytes are equal from each two positions on, compared eight at a time until there are enough."""
-        words = eight_bytes_from(np.pad(self._text, (0, 8)))
+        words = eight_bytes_from(np.pad(self._text, (0, enough + 8)))
         lengths, equal_so_far = np.zeros(len(one), np.int64), np.arange(len(one))
         for step in range(0, enough, 8):
             difference = words[one[equal_so_far] + step] ^ words[other[equal_so_far] + step]
