@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).getParent().toString().rstrip("/")
+
+
 def any_of(names: Iterable[str]) -> str:
     """The glob pattern that matches each of the names."""
     return "{" + ",".join(names) + "}"
@@ -96,9 +102,20 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def publish_once(spark: SparkSession, staged: str, target: str) -> None:
     """Make a staged file or folder visible with one rename, unless an earlier attempt already did."""
+    if not exists(spark, target):
+        rename(spark, staged, target)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is free."""
     file_system, destination = _locate(spark, target)
-    if file_system.exists(destination):
-        return
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, staged)[1], destination):
-        raise OSError(f"could not rename {staged} to {target}")
+    file_system.mkdirs(file_system.makeQualified(destination).getParent())
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def empty_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove the files in a folder that the caller has written in this run."""
+    file_system, _ = _locate(spark, folder)
+    for status in _listing(spark, folder, "*"):
+        file_system.delete(status.getPath(), False)

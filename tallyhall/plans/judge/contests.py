@@ -8,7 +8,7 @@ from tallyhall.operators.joins import skew_join
 from tallyhall.operators.ordered import compare_with_group, number_rows, running_max, running_sum, sort_into_blocks
 from tallyhall.plans.judge.events import LEADERBOARD, accepted, accepted_passes, is_pass, line_points
 from tallyhall.scratch import materialize
-from tallyhall.sources.tables import replacing_writer
+from tallyhall.sources.tables import replacing
 
 USERS_PER_PAGE = 1000
 
@@ -118,5 +118,6 @@ def leaderboard_pages(totals: DataFrame, users_per_page: int = USERS_PER_PAGE) -
 def export_leaderboard_pages(log: DataFrame, path: str, users_per_page: int = USERS_PER_PAGE) -> DataFrame:
     """Write the pages as JSON lines in place of an earlier export, and return what was written."""
     pages = leaderboard_pages(leaderboard(log), users_per_page)
-    replacing_writer(pages, path).json(path)
+    with replacing(log.sparkSession, path) as staged:
+        pages.write.json(staged)
     return log.sparkSession.read.schema(pages.schema).json(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhall.sources.tables import empty_table, replacing_writer
+from tallyhall.sources.tables import empty_table, replacing
 
 # Columns that the CSV exports spell differently.
 HEADER_SPELLINGS = {"height_m": "height(m)", "weight_kg": "weight(kg)"}
@@ -21,7 +21,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table as a folder of headered CSV files, in place of an earlier export."""
-    replacing_writer(rows.withColumnsRenamed(HEADER_SPELLINGS), path).options(**_DIALECT).csv(path)
+    with replacing(rows.sparkSession, path) as staged:
+        rows.withColumnsRenamed(HEADER_SPELLINGS).write.options(**_DIALECT).csv(staged)
 
 
 def read_csv(

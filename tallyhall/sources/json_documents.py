@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.text import json_string
 from tallyhall.operators.joins import skew_join
-from tallyhall.sources.tables import replacing_writer
+from tallyhall.sources.tables import replacing
 
 LIST = "[]"
 MAP = "{}"
@@ -37,7 +37,8 @@ def write_document(items: DataFrame, path: str, sections: Mapping[str, str] | No
         .unionByName(_section_lines(outline, last_section), allowMissingColumns=True)
         .unionByName(outer_braces, allowMissingColumns=True)
     )
-    replacing_writer(lines.orderBy("position", "section", "part", "name").select("line"), path).text(path)
+    with replacing(items.sparkSession, path) as staged:
+        lines.orderBy("position", "section", "part", "name").select("line").write.text(staged)
 
 
 def _member_lines(items: DataFrame, outline: DataFrame) -> DataFrame:
@@ -68,7 +69,9 @@ def _outline(items: DataFrame, sections: Mapping[str, str] | None) -> DataFrame:
     fixed = items.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(layout).alias("position", "section", "brackets")
     )
-    return fixed.join(found, "section", "left")
+    # Both have a row per fixed section. Without the hints, all members of a section would go to one task.
+    found = F.broadcast(found.where(F.col("section").isin(*sections)))
+    return F.broadcast(fixed.join(found, "section", "left"))
 
 
 def _comma_unless(is_last: Column) -> Column:

@@ -6,8 +6,9 @@ checkpoints, this needs one writer per table and a file system that renames fold
 """
 
 import logging
+import time
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhall import files
-from tallyhall.sources.tables import empty_table, file_stream
+from tallyhall.sources.tables import empty_table, file_stream, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ _ANY_NUMBER = "[0-9]" * _NUMBER_WIDTH
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class AppendTable:
 
     @property
     def _stored_schema(self) -> StructType:
-        in_files = [field for field in self.schema if field.name != self.partition_by]
+        in_files = [column for column in self.schema if column.name != self.partition_by]
         return StructType([*in_files, self.schema[self.partition_by], StructField(LOAD, StringType())])
 
 
@@ -90,12 +91,16 @@ class UpsertTable:
     Each upsert stores the keys that it changes in a folder `<number>-<load>`, and `read` combines these.
     Every 8th upsert also folds in the 7 before it, every 64th the 63 before it, and so on. A read
     therefore opens few folders, and a row is rewritten only a logarithmic number of times.
+    Folders that this object wrote are emptied `grace_seconds` after a fold has superseded them, which
+    gives running reads time to finish. Other programs should read an `export`, not the folders.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
+    grace_seconds: float = 1800
+    _last_current: dict[str, float] = field(default_factory=dict, init=False, compare=False)
 
     def upsert(self, load: str | int, rows: DataFrame) -> bool:
         """Insert new keys and update known ones. Returns False if this load was applied before."""
@@ -107,10 +112,12 @@ class UpsertTable:
         rows = _conform(rows, self.schema)
         if folded := _covering(number - 1, after=number - _loads_covered(number)):
             rows = rows.unionByName(self._scan(folded))
+        folder = f"{number:0{_NUMBER_WIDTH}d}-{name}"
         with files.staging_folder(self.spark, self.path) as staged:
             _conform(self.combine(rows), self.schema).write.parquet(staged)
-            files.publish_once(self.spark, staged, f"{self.path}/{number:0{_NUMBER_WIDTH}d}-{name}")
+            files.rename(self.spark, staged, f"{self.path}/{folder}")
         logger.info("%s: load %s is stored as number %d", self.path, load, number)
+        self._empty_superseded(folder, number)
         return True
 
     def read(self) -> DataFrame:
@@ -121,19 +128,32 @@ class UpsertTable:
         rows = self._scan(current)
         return rows if len(current) == 1 else _conform(self.combine(rows), self.schema)
 
+    def export(self, path: str) -> DataFrame:
+        """Write the table as plain Parquet with one row per key, in place of an earlier export."""
+        return replace_table(self.read(), path)
+
     def loads(self) -> list[str]:
         """The names of the loads applied so far, oldest first."""
         return [unquote(folder.partition("-")[2]) for folder in self._folders(_ANY_NUMBER)]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer open. Nothing here deletes them, as a running read may need them.
+        """Folders that new reads no longer open.
 
-        A retention job may empty them. It must keep the folders, whose names record the loads.
+        A retention job may empty those that earlier runs left. It must keep the folders, whose names record the loads.
         """
         folders = self._folders(_ANY_NUMBER)
         current = _covering(len(folders))
         return [f"{self.path}/{folder}" for number, folder in enumerate(folders, start=1) if number not in current]
 
+    def _empty_superseded(self, written: str, number: int) -> None:
+        now, just_in_use = time.monotonic(), {*_covering(number - 1), number}
+        for folder in [*self._last_current, written]:
+            if int(folder[:_NUMBER_WIDTH]) in just_in_use:
+                self._last_current[folder] = now
+            elif now - self._last_current[folder] >= self.grace_seconds:
+                files.empty_own_folder(self.spark, f"{self.path}/{folder}")
+                del self._last_current[folder]
+
     def _load_count(self) -> int:
         return files.count_in(self.spark, self.path, f"{_ANY_NUMBER}-*")
 

@@ -1,9 +1,13 @@
 """Reading Parquet tables, at rest or as streams, and writing results that a rerun replaces."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from pathlib import PurePosixPath
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -14,7 +18,10 @@ from tallyhall.sources.schemas import GAMES_YEARS, LOG, TABLES, athlete_table
 # A backlog is taken in batches of about this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 256 * 2**30
 
-_SPARK_OUTPUT = re.compile(r"_SUCCESS|_temporary|\.spark-staging-.*|part-\d+-.*|\w+=.*")
+REPLACED = "_replaced"
+
+_OWN_OUTPUT = "_REPLACEABLE"
+_WRITTEN_HERE = re.compile(rf"{_OWN_OUTPUT}|_SUCCESS|part-\d+-.*|\w+=.*")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,15 +69,33 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at the path, and refuses to replace anything else."""
-    foreign = [name for name in files.names_in(rows.sparkSession, path) if not _SPARK_OUTPUT.fullmatch(name)]
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yields a folder to write to, which takes the place of the path once the block has succeeded.
+
+    Until then an earlier output stays as it is. After that it is kept in `_replaced`, beside the path,
+    to roll back to; nothing is deleted. A folder that this function did not fill is refused.
+    """
+    held = files.names_in(spark, path)
+    foreign = [name for name in held if _OWN_OUTPUT not in held or not _WRITTEN_HERE.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of an earlier run")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    parent = files.parent(spark, path)
+    with files.staging_folder(spark, parent) as staged:
+        yield staged
+        files.write_text(spark, f"{staged}/{_OWN_OUTPUT}", "")
+        earlier = f"{parent}/{REPLACED}/{quote(PurePosixPath(path).name)}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        if files.exists(spark, path):
+            files.rename(spark, path, earlier)
+        try:
+            files.rename(spark, staged, path)
+        except Exception:
+            files.publish_once(spark, earlier, path)
+            raise
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a Parquet table in place of an earlier run's, and return what is stored."""
-    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.partitionBy(*partition_by).parquet(staged)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

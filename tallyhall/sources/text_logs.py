@@ -6,28 +6,33 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import skew_join
 from tallyhall.operators.ordered import running_sum, sort_into_blocks
 from tallyhall.scratch import spool
-from tallyhall.sources.tables import replacing_writer
+from tallyhall.sources.tables import replacing
 
 _SPLIT = ["file", "split_start"]
 
 
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
-    """A text file, or a folder of them in name order, as `seq`, `logged_at` and `line`."""
+    """A text file, or a folder of them in name order, as `seq`, a null `logged_at` and `line`."""
     return number_lines(with_origin(spark.read.text(path)))
 
 
 def write_text_log(log: DataFrame, path: str) -> None:
     """Export a log as text files that hold its lines in order, in place of an earlier export."""
-    replacing_writer(log.orderBy("seq").select("line"), path).text(path)
+    with replacing(log.sparkSession, path) as staged:
+        log.orderBy("seq").select("line").write.text(staged)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Note where each line of a text source lies. Lines carry no time, so the file's stands in."""
+def with_origin(text: DataFrame, file_times: bool = False) -> DataFrame:
+    """Note where each line of a text source lies.
+
+    Lines carry no time, so `logged_at` is null. With `file_times` it is when the file was last changed.
+    """
+    logged_at = F.col("_metadata.file_modification_time") if file_times else F.lit(None).cast("timestamp")
     return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("logged_at"),
+        logged_at.alias("logged_at"),
     )
 
 
