@@ -79,7 +79,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Join]:
     crowded = _crowded_keys(rows, [key], ROWS_PER_SHARD) if (largest or 0) > ROWS_PER_SHARD else None
     join_keys = [key] if crowded is None else [key, _SHARD]
     salted = rows if crowded is None else _salted(rows, crowded, [key])
-    laid_out = salted.repartition(_partition_count(rows, total or 0), *join_keys).persist()
+    laid_out = salted.repartition(partition_count(rows, total or 0), *join_keys).persist()
 
     def join(values: DataFrame) -> DataFrame:
         copies = values if crowded is None else _copied_to_shards(values, crowded, [key])
@@ -93,7 +93,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Join]:
         laid_out.unpersist()
 
 
-def _partition_count(rows: DataFrame, row_count: int) -> int:
+def partition_count(rows: DataFrame, row_count: int) -> int:
     """Enough to use the cores and to keep tasks in memory, but no tasks so small that they are all overhead.
 
     Never one, which Spark would not take for a hash partitioning and would shuffle again for each join.

@@ -6,11 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.graphs import both_ways
 from tallyhall.operators.joins import skew_join
-from tallyhall.operators.leaders import top_k
 from tallyhall.operators.learning import fit_logistic, smoothed_log_odds
-from tallyhall.operators.ordered import number_rows
+from tallyhall.operators.recommending import recommend
 from tallyhall.plans.judge.events import STATISTICS, accepted, is_pass
 from tallyhall.scratch import materialize, spool
 
@@ -21,14 +19,6 @@ _ODDS = tuple(f"{trait}_odds" for trait in _TRAITS)
 _IMAGINED_SUBMISSIONS = 8
 _FOLDS = 8
 
-# Two problems are related each time one user takes them up within this many problems of each other.
-_NEARBY_PROBLEMS = 6
-# A problem is evidence for another only if that one makes up this share of its relations.
-_MIN_CONFIDENCE = 0.01
-_IMAGINED_RELATIONS = 10
-# Popularity only orders problems that the relations leave nearly tied.
-_POPULARITY_WEIGHT = 0.001
-
 
 def pass_probabilities(log: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """For each practice submission from the cutoff on: whether it passed, and the predicted chance.
@@ -80,45 +70,8 @@ def _odds_from(cells: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def recommend_problems(log: DataFrame, cutoff: datetime = TRAINING_CUTOFF, count: int = 10) -> DataFrame:
     """The best `count` untried problems for every user who practised before the cutoff.
 
-    A problem scores by how often other users took it up around the same time as the problems that this
-    user has tried, plus a little for its popularity. The top is exact for that score over all problems:
-    one that is not related to the user's can only win on popularity, so it suffices to add the most
-    popular problems, as many as the user has tried plus `count`.
-    """
-    past = accepted(log.where(F.col("logged_at") < cutoff), STATISTICS)
-    first_tries = past.groupBy("user_id", "problem_id").agg(F.min("logged_at").alias("tried_at"))
-    history = spool(number_rows(first_tries, ["user_id"], ["tried_at", "problem_id"], "step").drop("tried_at"))
-    audiences = history.groupBy("problem_id").agg(F.count("*").alias("users"))
-    popular = spool(number_rows(audiences, [], [F.desc("users"), "problem_id"], "rank"))
-
-    related = skew_join(history.withColumnRenamed("problem_id", "src"), _related_problems(history), ["src"])
-    last_rank = F.col("step") + count
-    ranks = F.explode(F.sequence(F.when(F.col("step") == 1, 1).otherwise(last_rank), last_rank))
-    fallback = skew_join(history.select("user_id", ranks.alias("rank")), popular, ["rank"])
-    untried = (
-        related.select("user_id", F.col("dst").alias("problem_id"), "confidence")
-        .unionByName(fallback.select("user_id", "problem_id", F.lit(0.0).alias("confidence")))
-        .unionByName(history, allowMissingColumns=True)
-        .groupBy("user_id", "problem_id")
-        .agg(F.sum("confidence").alias("evidence"), F.max("step").alias("step"))
-        .where(F.col("step").isNull())
-    )
-    score = F.col("evidence") + _POPULARITY_WEIGHT * F.log1p("users")
-    scored = skew_join(untried, popular, ["problem_id"]).select("user_id", "problem_id", score.alias("score"))
-    best = top_k(scored, ["user_id"], [F.desc("score"), "problem_id"], count)
-    return best.select("user_id", "place", "problem_id", "score")
-
-
-def _related_problems(history: DataFrame) -> DataFrame:
-    """The `confidence` that someone who tries `src` takes up `dst` around then.
-
-    Each step of a history is joined to the few after it, so the work is linear in its length.
+    Users and problems get latent factors from all attempts, whenever they were made and however they
+    ended. The score is the preference that the factors predict.
     """
-    next_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + _NEARBY_PROBLEMS))
-    earlier = history.select("user_id", F.col("problem_id").alias("src"), next_steps.alias("step"))
-    nearby = earlier.join(history.withColumnRenamed("problem_id", "dst"), ["user_id", "step"])
-    relations = spool(both_ways(nearby).groupBy("src", "dst").agg(F.count("*").alias("together")))
-    totals = relations.groupBy("src").agg(F.sum("together").alias("total"))
-    confidence = F.col("together") / (F.col("total") + _IMAGINED_RELATIONS)
-    rules = skew_join(relations, totals, ["src"]).select("src", "dst", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= _MIN_CONFIDENCE)
+    attempts = accepted(log.where(F.col("logged_at") < cutoff), STATISTICS).withColumnRenamed("problem_id", "item_id")
+    return recommend(attempts, count).withColumnRenamed("item_id", "problem_id")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.catalog import QUERIES
+from tallyhall.operators.recommending import recommend
 from tallyhall.plans.judge import behaviour, predictions
 from tallyhall.plans.judge.predictions import TRAINING_CUTOFF
 from tallyhall.plans.judge.sql import LOG_TABLES
@@ -142,6 +143,23 @@ def test_recommendations_prefer_the_rest_of_a_users_course_to_popular_problems(s
     assert dict(rows_of(recommended.select("user_id", "problem_id"))) == held_out
 
 
+def test_recommendations_learn_from_attempts_that_lie_far_apart(scattered):
+    rng, lines = random.Random(12), []
+    for user in range(200):
+        between = [f"other{number}" for number in rng.sample(range(300), 10)]
+        history = [f"start{user % 10}", *between, f"finish{user % 10}"]
+        lines += [f"problem u{user} {problem} c Easy s Failed C 1" for problem in (history[:-1] if user < 3 else history)]
+    recommended = predictions.recommend_problems(log_of(scattered, lines), count=1).where("user_id IN ('u0', 'u1', 'u2')")
+    assert rows_of(recommended.select("user_id", "problem_id")) == [(f"u{user}", f"finish{user}") for user in range(3)]
+
+
+def test_items_in_several_blocks_are_all_offered_but_never_a_used_one(spark):
+    used = {(user, item) for user in range(8) for item in range(7) if (user + item) % 3 or user == 0}
+    offered = recommend(frame(spark, used, "user_id int, item_id int"), count=5, rank=2, items_per_block=3)
+    unused = [(user, item) for user in range(8) for item in range(7) if (user, item) not in used]
+    assert rows_of(offered.select("user_id", "item_id")) == unused
+
+
 def test_recommendations_when_users_have_tried_nearly_everything(scattered, odd_dir):
     assert any(checked_recommendations(scattered, odd_dir, practice_before_and_after(odd_dir)[0]).values())
 
