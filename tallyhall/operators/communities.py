@@ -1,50 +1,88 @@
 """Finding groups of nodes that are linked more among themselves than chance would have it."""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.graphs import both_ways
 from tallyhall.operators.joins import Join, repeated_join, skew_join
-from tallyhall.scratch import materialize, spool
+from tallyhall.scratch import materialize, spool, workspace
 
 logger = logging.getLogger(__name__)
 
-# If all nodes moved at once, neighbours would swap labels for ever. So one in four waits each time.
-_WAITS_ONE_IN = 4
-
 # Gains closer than this count as tied.
 _TIE_BREAK = 1e-9
 
 
-def find_communities(edges: DataFrame, max_iterations: int = 30, tolerance: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Every `node` with its community's `label`, its edges' `weight`, and the `inner_weight` that stays inside.
 
     Edges have `src`, `dst` and `weight`, and their direction is ignored. This is label propagation
     guided by modularity (Barber and Clark, 2009): a node joins the neighbouring community to which
     its ties most exceed what that community's size predicts. The size penalty keeps a celebrity's label
-    from flooding the graph. It stops once at most the share `tolerance` of nodes would still move.
+    from flooding the graph. It runs until modularity stops rising, and fails if that takes more than
+    `max_iterations`. Every node of a community of several has a tie inside it.
+    """
+    with workspace(edges.sparkSession) as keep:
+        ties = both_ways(edges.where(F.col("src") != F.col("dst")))
+        ties = keep(ties.groupBy("src", F.col("dst").alias("node")).agg(F.sum("weight").alias("tie")))
+        weights = keep(ties.groupBy("node").agg(F.sum("tie").alias("weight")))
+        total_weight = weights.agg(F.sum("weight")).first()[0] or 1
+
+        with repeated_join(materialize(skew_join(ties, weights, ["node"])), "src") as to_neighbours:
+            nodes, best, best_modularity = keep(_first_labels(weights, to_neighbours)), None, -math.inf
+            may_move = iter(_MOVERS)
+            movers = next(may_move)
+            for iteration in range(max_iterations):
+                choices = keep(_best_labels(nodes, to_neighbours, total_weight))
+                modularity, restless = choices.agg(
+                    F.zeroifnull(F.sum("merit")) / total_weight, F.count_if(F.col("best") != F.col("label"))
+                ).first()
+                logger.info("iteration %d: modularity %.6f, %d nodes would move", iteration + 1, modularity, restless)
+                if modularity > best_modularity + _TIE_BREAK:
+                    best, best_modularity = choices, modularity
+                else:
+                    movers = next(may_move, None)
+                if movers is None or (best is choices and not restless):
+                    return spool(_without_strays(best, to_neighbours))
+                label = F.when(movers(F.lit(str(iteration))), F.col("best")).otherwise(F.col("label"))
+                nodes = best.select("node", "weight", label.alias("label"))
+    raise RuntimeError(f"modularity was still rising after {max_iterations} iterations")
+
+
+def _most_nodes(seed: Column) -> Column:
+    """If all nodes moved at once, neighbours would swap labels for ever. So one in four waits."""
+    return F.pmod(F.xxhash64(seed, "node"), F.lit(4)) != 0
+
+
+def _one_way_only(seed: Column) -> Column:
+    """Slower, but no two communities swap members: nodes only move down a random order of the labels."""
+    return F.xxhash64(seed, "best") < F.xxhash64(seed, "label")
+
+
+# Who may move in an iteration. When modularity does not rise, the moves are undone and the next rule applies.
+_MOVERS = (_most_nodes, _one_way_only)
+
+
+def _without_strays(choices: DataFrame, to_neighbours: Join) -> DataFrame:
+    """Rehouse the nodes that have no tie in their community, which simultaneous moves can leave behind.
+
+    A stray joins the community of the settled neighbours to which it has most ties, or else stays alone.
     """
-    ties = both_ways(edges.where(F.col("src") != F.col("dst")))
-    ties = spool(ties.groupBy("src", F.col("dst").alias("node")).agg(F.sum("weight").alias("tie")))
-    weights = spool(ties.groupBy("node").agg(F.sum("tie").alias("weight")))
-    node_count, total_weight = weights.agg(F.count("*"), F.sum("weight")).first()
-
-    with repeated_join(materialize(skew_join(ties, weights, ["node"])), "src") as to_neighbours:
-        nodes = spool(_first_labels(weights, to_neighbours))
-        for iteration in range(max_iterations if node_count else 0):
-            choices = spool(_best_labels(nodes, to_neighbours, total_weight))
-            waits = F.pmod(F.xxhash64(F.lit(str(iteration)), "node"), F.lit(_WAITS_ONE_IN)) == 0
-            next_label = F.when(waits, F.col("label")).otherwise(F.col("best"))
-            nodes = choices.select("node", "weight", next_label.alias("label"))
-            restless = choices.where(F.col("best") != F.col("label")).count()
-            logger.info("iteration %d: %d of %d nodes would change community", iteration + 1, restless, node_count)
-            if restless <= tolerance * node_count:
-                break
-        neighbours = to_neighbours(nodes.select(F.col("node").alias("src"), "label"))
-        inner = neighbours.groupBy("node", "label").agg(F.sum("tie").alias("inner_weight"))
-        return spool(nodes.join(inner, ["node", "label"], "left").fillna({"inner_weight": 0}))
+    is_stray = F.col("inner_weight") == 0
+    settled = choices.where(~is_stray).select(F.col("node").alias("src"), "label")
+    offers = to_neighbours(settled).groupBy("node", "label").agg(F.sum("tie").alias("tie"))
+    homes = offers.groupBy("node").agg(F.max(F.struct("tie", "label"))["label"].alias("home"))
+    rehoused = choices.where(is_stray).join(homes, "node", "left")
+    label = F.coalesce("home", F.xxhash64(F.lit("alone"), "node")).alias("label")
+    columns = ["node", "weight"]
+    nodes = spool(choices.where(~is_stray).select(*columns, "label").unionByName(rehoused.select(*columns, label)))
+
+    neighbours = to_neighbours(nodes.select(F.col("node").alias("src"), "label"))
+    inner = neighbours.groupBy("node", "label").agg(F.sum("tie").alias("inner_weight"))
+    return nodes.join(inner, ["node", "label"], "left").fillna({"inner_weight": 0})
 
 
 def _label_luck() -> Column:
@@ -64,7 +102,10 @@ def _first_labels(weights: DataFrame, to_neighbours: Join) -> DataFrame:
 
 
 def _best_labels(nodes: DataFrame, to_neighbours: Join, total_weight: float) -> DataFrame:
-    """Each node with the label that would add most to modularity, as `best`. On a tie it keeps its own."""
+    """Each node with the label that would add most to modularity, as `best`. On a tie it keeps its own.
+
+    `inner_weight` and `merit`, its part of the modularity times the total weight, refer to its present label.
+    """
     volumes = nodes.groupBy("label").agg(F.sum("weight").alias("volume"))
     members = skew_join(nodes, volumes, ["label"])
     offers = to_neighbours(members.select(F.col("node").alias("src"), "label", "volume")).drop("src")
@@ -80,5 +121,8 @@ def _best_labels(nodes: DataFrame, to_neighbours: Join, total_weight: float) ->
     gain = F.col("tie") - F.col("weight") * (others / total_weight)
     preference = gain + _TIE_BREAK * F.when(is_own, 2.0).otherwise(_label_luck())
     return options.groupBy("node", "weight").agg(
-        F.max(F.when(is_own, F.col("label"))).alias("label"), F.max_by("label", preference).alias("best")
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.max(F.when(is_own, F.col("tie"))).alias("inner_weight"),
+        F.max(F.when(is_own, F.col("tie") - F.col("weight") * (F.col("volume") / total_weight))).alias("merit"),
+        F.max_by("label", preference).alias("best"),
     )

@@ -7,12 +7,15 @@ graph does not slow a task down. Each iteration is stored in the shared folder b
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.joins import repeated_join, skew_join
+from tallyhall.operators.joins import ROWS_PER_SHARD, repeated_join, skew_join
 from tallyhall.scratch import materialize, spool
 
+_LEVELS_BETWEEN_SHEDDING = 4
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse. Other columns are kept."""
@@ -99,62 +102,61 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return skew_join(labels, groups, ["label"]).drop("label").withColumnRenamed("least", "label")
 
 
-def shortest_distances(edges: DataFrame, sources: DataFrame, graph: Sequence[str]) -> DataFrame:
+def shortest_distances(
+    edges: DataFrame, sources: DataFrame, graph: Sequence[str], rows_per_task: int = ROWS_PER_SHARD
+) -> DataFrame:
     """The fewest steps from any source `node` to every other `node` that can be reached, as `distance`.
 
-    The columns `graph` tell separate graphs apart; all are searched at once. Edges become paths with a
-    `length`, where a null `src` means that the path starts at a source. Each iteration settles at least
-    the next level, as a breadth-first search would, and also halves every chain, so a long chain does
-    not cost one iteration per step.
+    The columns `graph` tell separate graphs apart. One of up to `rows_per_task` edges and sources is
+    searched inside a task, whatever its depth. Larger ones advance level by level, moving only their
+    frontier, and shed the edges into settled nodes until what is left of them fits a task too. Both
+    tables are read several times and should be stored.
     """
-    src, dst, length = F.col("src"), F.col("dst"), F.col("length")
-    inward = skew_join(edges.where(src != dst), sources.withColumnRenamed("node", "dst"), [*graph, "dst"], "anti")
-    is_source = sources.select(*graph, F.col("node").alias("src"), F.lit(True).alias("is_source"))
-    paths = skew_join(inward, is_source, [*graph, "src"], "left").select(
-        *graph, F.when(F.col("is_source").isNull(), src).alias("src"), dst, F.lit(1).alias("length")
-    )
-    found = [paths.select(*graph, dst.alias("node"), length.alias("distance")).limit(0)]
+    edges, frontier = edges.select(*graph, "src", "dst"), sources.select(*graph, "node")
+    found, depth = [], 0
     while True:
-        paths = spool(paths)
-        nearest = paths.where(src.isNull()).select(length).orderBy(length).first()
-        if nearest is None:
+        rows = edges.unionByName(frontier.withColumnRenamed("node", "dst"), allowMissingColumns=True)
+        large = spool(rows.groupBy(*graph).count().where(F.col("count") > rows_per_task).drop("count"))
+        found.append(_search_in_tasks(skew_join(rows, large, graph, "anti"), graph, depth))
+        if large.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        direct = F.min(F.when(src.isNull(), length))
-        last_leg = F.min(F.when(src.isNotNull(), length))
-        # No open node is closer than the nearest, so no detour through one can beat such a direct path.
-        is_settled = last_leg.isNull() | (direct - nearest["length"] <= last_leg)
-        nodes = paths.groupBy(*graph, dst.alias("node")).agg(
-            F.when(is_settled, direct).alias("distance"),
-            F.when(direct.isNull() & (F.min(src) == F.max(src)), F.min(src)).alias("only_parent"),
-            last_leg.alias("last_leg"),
-        )
-        nodes = spool(nodes)
-        found.append(nodes.where(F.col("distance").isNotNull()).select(*graph, "node", "distance"))
-        paths = _extend_paths(paths, nodes, found[-1], graph)
-
 
-def _extend_paths(paths: DataFrame, nodes: DataFrame, settled: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Move the start of each path back: through a node with only one way in, and from a settled node to the sources.
-
-    Paths into settled nodes and out of nodes without a way in are dropped. So are those whose length
-    overflows, which only happens on a cycle that no source reaches.
-    """
-    has_one_way_in = F.col("only_parent").isNotNull()
-    steps_back = nodes.select(
-        *graph,
-        F.col("node").alias("src"),
-        F.coalesce("only_parent", "node").alias("node"),
-        F.when(has_one_way_in, F.col("last_leg")).alias("step"),
-    )
-    still_open = skew_join(paths, settled.withColumnRenamed("node", "dst"), [*graph, "dst"], "anti")
-    moved = skew_join(still_open, steps_back, [*graph, "src"], "left")
-    moved = moved.where(F.col("src").isNull() | F.col("node").isNotNull())
-    length = reduce(F.try_add, map(F.zeroifnull, ["length", "step", "distance"]))
-    return (
-        skew_join(moved, settled, [*graph, "node"], "left")
-        .select(*graph, F.when(F.col("distance").isNull(), F.col("node")).alias("src"), "dst", length.alias("length"))
-        .where(~F.col("src").eqNullSafe(F.col("dst")) & F.col("length").isNotNull())
-    )
+        edges = spool(skew_join(edges, large, graph, "semi"))
+        settled = frontier = skew_join(frontier, large, graph, "semi").withColumn("distance", F.lit(depth))
+        for distance in range(depth + 1, depth + 1 + _LEVELS_BETWEEN_SHEDDING):
+            steps = skew_join(edges, frontier.withColumnRenamed("node", "src"), [*graph, "src"], "semi")
+            reached = steps.select(*graph, F.col("dst").alias("node")).distinct().join(settled, [*graph, "node"], "anti")
+            frontier = spool(reached.withColumn("distance", F.lit(distance)))
+            settled = settled.unionByName(frontier)
+        found.append(spool(settled.where(F.col("distance") > depth)))
+        frontier, depth = frontier.drop("distance"), depth + _LEVELS_BETWEEN_SHEDDING
+        unfinished = skew_join(edges, frontier.select(*graph).distinct(), graph, "semi")
+        edges = spool(skew_join(unfinished, settled.withColumnRenamed("node", "dst"), [*graph, "dst"], "anti"))
+
+
+def _search_in_tasks(rows: DataFrame, graph: Sequence[str], depth: int) -> DataFrame:
+    """Breadth-first search of small graphs. A row without a `src` names a node that lies at the given depth."""
+
+    def search(starts: list, ends: list) -> list[tuple]:
+        successors = {}
+        for start, end in zip(starts, ends):
+            successors.setdefault(start, []).append(end)
+        distances = dict.fromkeys(successors.get(None, ()), depth)
+        queue = list(distances)
+        for node in queue:
+            for successor in successors.get(node, ()):
+                if successor not in distances:
+                    distances[successor] = distances[node] + 1
+                    queue.append(successor)
+        return [(node, distance) for node, distance in distances.items() if distance > depth]
+
+    @F.arrow_udf(f"array<struct<node: {rows.schema['dst'].dataType.simpleString()}, distance: int>>")
+    def search_each(starts: pa.Array, ends: pa.Array) -> pa.Array:
+        reached = pa.list_(pa.struct({"node": ends.type.value_type, "distance": pa.int32()}))
+        return pa.array((search(own.as_py(), other.as_py()) for own, other in zip(starts, ends)), reached)
+
+    graphs = rows.groupBy(*graph).agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
+    return graphs.select(*graph, F.inline(search_each("edges.src", "edges.dst")))
 
 
 def common_neighbours(edges: DataFrame) -> DataFrame:

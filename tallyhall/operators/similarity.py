@@ -9,27 +9,26 @@ from tallyhall.operators.joins import fan_out_join, skew_join
 from tallyhall.operators.ordered import number_rows
 from tallyhall.scratch import spool
 
-_HASHES_PER_BAND = 5
-_MISS_RATE = 0.0005
+# A set has about this many items for each bucket in which it pairs up rare ones.
+_ITEMS_PER_BUCKET = 16
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1, crowd: int = 1000) -> DataFrame:
-    """Pairs of sets whose Jaccard similarity reaches the threshold, from rows of `set_id` and `item`.
+def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+    """All pairs of sets whose Jaccard similarity reaches the threshold, from rows of `set_id` and `item`.
 
     Returns `set_a` < `set_b`, the exact number of items they share in `shared`, and `similarity`.
 
     1. Equal sets are represented by one of them, so that copies cost nothing until they are reported.
-    2. Two similar sets must share one of their few rarest items (Xiao et al., 2008). Only those meet.
-    3. If more than `crowd` sets meet at one item, MinHash bands split them further. This is the only
-       inexact step: it misses a pair right at the threshold once in 2,000, and closer pairs less often.
-    4. The items that two candidates share are counted by a join.
+    2. Two similar sets must share two of their few rarest items (Wang, Li and Feng, 2012). Sets meet at
+       such pairs of items, so an item that a great many sets hold does not bring them all together.
+    3. The items that two candidates share are counted by a join.
     """
     members = spool(members.select("set_id", "item").distinct())
     copies = spool(_group_equal_sets(members, min_size))
     models = copies.where(F.col("set_id") == F.col("model")).select("set_id", "size")
     ranked = spool(_rank_by_rarity(skew_join(members, models, ["set_id"])))
 
-    similar = _verified(_candidates(ranked, threshold, crowd), ranked, threshold)
+    similar = _verified(_candidates(ranked, threshold), ranked, threshold)
     equal = copies.where(F.col("set_id") != F.col("model")).select(
         F.col("model").alias("small"), F.col("model").alias("large"), F.col("size").alias("shared")
     )
@@ -56,50 +55,56 @@ def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Distinct pairs of a `small` and a `large` set that could reach the threshold."""
-    # If an item is the rarest that two sets share, they share no more than what remains from it on.
-    remaining = F.col("size") - F.col("rank") + 1
     overlap_needed = threshold / (1 + threshold)
-    rare = ranked.where((F.col("holders") > 1) & _at_least(remaining, F.col("size"), threshold))
-    rare = _split_crowds(rare, ranked, threshold, crowd)
+    meetings = spool(_meeting_points(ranked, threshold))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        own = [F.col("set_id").alias(name), F.col("size").alias(f"{name}_size"), remaining.alias(f"{name}_remaining")]
-        return rows.select("item", "band", *own)
+        return rows.select("point", "set_id", "size", "reach").toDF("point", name, f"{name}_size", f"{name}_reach")
 
-    small = side(rare.where(_at_least(remaining, F.col("size"), 2 * overlap_needed)), "small")
+    size = F.col("size")
+    small = meetings.where((F.col("level") == _level(size, threshold)) & _at_least(F.col("reach"), size, 2 * overlap_needed))
     small_size, large_size = F.col("small_size"), F.col("large_size")
     return (
-        fan_out_join(small, side(rare, "large"), ["item", "band"])
+        fan_out_join(side(small, "small"), side(meetings, "large"), ["point"])
         .where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
-        .where(_at_least(F.least("small_remaining", "large_remaining"), small_size + large_size, overlap_needed))
+        .where(_at_least(F.least("small_reach", "large_reach"), small_size + large_size, overlap_needed))
         .select("small", "large", (small_size + large_size).alias("sizes"))
         .distinct()
     )
 
 
-def _split_crowds(rare: DataFrame, ranked: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
-    """Add `band`: 0 at an ordinary item, and one row per MinHash band of the set at a crowded one."""
-    crowded = spool(rare.groupBy("item").count().where(F.col("count") > crowd).select("item"))
-    if crowded.isEmpty():
-        return rare.withColumn("band", F.lit(0))
-    bands = 1
-    while (1 - float(threshold) ** _HASHES_PER_BAND) ** bands > _MISS_RATE:
-        bands += 1
-
-    def band_hash(band: int) -> Column:
-        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "item")) for seed in seeds])
-
-    in_crowd = skew_join(rare, crowded, ["item"], "semi")
-    signatures = (
-        skew_join(ranked, in_crowd.select("set_id").distinct(), ["set_id"], "semi")
-        .groupBy("set_id")
-        .agg(F.array(*map(band_hash, range(bands))).alias("bands"))
+def _level(size: Column, threshold: Fraction) -> Column:
+    """Two sets, the smaller of this size, use 2 to this power buckets: always fewer than the items they must share."""
+    return F.floor(F.log2(F.greatest(size * float(threshold) / _ITEMS_PER_BUCKET, F.lit(1)))).cast("int")
+
+
+def _meeting_points(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's `point`s, which are hashes of two rare items, with the `reach`: the most it can share if met there.
+
+    All pairs of a large set's rare items would be too many, so items are hashed into buckets and only
+    paired within one. Among the rarest items that two sets share, one more than there are buckets, two
+    must fall together. A set takes part at the `level` of every set that could be its smaller partner.
+    """
+    size, level = F.col("size"), F.col("level")
+    buckets = F.pow(F.lit(2), level).cast("long")
+    levels = F.sequence(_level(F.floor(size * float(threshold)), threshold), _level(size, threshold))
+    rare = (
+        ranked.where(F.col("holders") > 1)
+        .withColumn("level", F.explode(levels))
+        .withColumn("reach", F.least(size - F.col("rank") + 1 + buckets, size))
+        .where(_at_least(F.col("reach"), size, threshold))
+        .groupBy("set_id", "size", "level", F.pmod(F.xxhash64("item"), buckets))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "reach"))).alias("items"))
+    )
+    # A set so small that one shared item could be enough also pairs each item with itself.
+    partners = F.slice("items", F.lit(1), F.col("place") + _at_least(F.lit(1), size, threshold).cast("int"))
+    return (
+        rare.select("*", F.posexplode("items").alias("place", "second"))
+        .withColumn("first", F.explode(partners))
+        .select("set_id", "size", "level", F.xxhash64(level, "first.item", "second.item").alias("point"), "second.reach")
     )
-    banded = skew_join(in_crowd, signatures, ["set_id"]).withColumn("band", F.explode("bands")).drop("bands")
-    return spool(skew_join(rare, crowded, ["item"], "anti").withColumn("band", F.lit(0)).unionByName(banded))
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:

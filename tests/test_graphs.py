@@ -36,12 +36,12 @@ def spools(monkeypatch):
     return written
 
 
-def assert_distances(spark, edges_by_graph):
+def assert_distances(spark, edges_by_graph, **options):
     edges = frame(
         spark, [(name, *edge) for name, edges in edges_by_graph.items() for edge in edges], "g int, src int, dst int"
     )
     sources = frame(spark, [(name, node) for name in edges_by_graph for node in (0, 1)], "g int, node int")
-    assert rows_of(graphs.shortest_distances(edges, sources, ["g"])) == sorted(
+    assert rows_of(graphs.shortest_distances(edges, sources, ["g"], **options)) == sorted(
         (name, node, distance)
         for name, edges in edges_by_graph.items()
         for node, distance in distances_from((0, 1), edges).items()
@@ -49,12 +49,14 @@ def assert_distances(spark, edges_by_graph):
     )
 
 
-def test_distances_in_many_random_graphs_with_cycles_and_repeats(scattered):
+@pytest.mark.parametrize("rows_per_task", [1000, 25, 0])
+def test_distances_in_many_random_graphs_with_cycles_and_repeats(scattered, rows_per_task):
     rng = random.Random(2)
     sizes = [rng.randint(5, 45) for _ in range(300)]
     assert_distances(
         scattered,
         {name: [(rng.randrange(18), rng.randrange(18)) for _ in range(size)] for name, size in enumerate(sizes)},
+        rows_per_task=rows_per_task,
     )
 
 
@@ -65,6 +67,13 @@ def test_a_long_chain_takes_few_iterations(spark, spools):
     assert len(spools) < 2 * 15
 
 
+def test_a_deep_cascade_with_two_senders_takes_no_iterations_once_its_viral_top_is_shed(spark, spools):
+    ladder = [(2 * rung + one, 2 * rung + 2 + other) for rung in range(200) for one in (0, 1) for other in (0, 1)]
+    viral = [*ladder, *[(sender, fan) for sender in (0, 3) for fan in range(1000, 4000)]]
+    assert_distances(spark, {0: ladder, 1: viral}, rows_per_task=1000)
+    assert len(spools) < 10
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark, spools):
     parts = [chain(0, 400), [(1000, leaf) for leaf in range(1001, 1200)], [(2000, 2000)], [(3001, 3000), (3000, 3001)]]
     edges = frame(spark, [edge for part in parts for edge in part], "src int, dst int")
@@ -120,17 +129,45 @@ def test_planted_circles_are_found_despite_a_celebrity(spark):
     assert found.where("inner_weight > weight").isEmpty()
 
 
-@pytest.mark.parametrize("crowd", [1000, 2])
-def test_similar_sets_equal_all_pairs_also_when_crowds_are_split(scattered, crowd):
+def test_communities_finish_and_leave_nobody_in_a_circle_without_a_tie_to_it(spark):
+    rng = random.Random(7)
+    couples = [(node, node + 1, 1) for node in range(1000, 1080, 2)]
+    edges = [(rng.randrange(150), rng.randrange(150), 1) for _ in range(220)] + couples
+    edges = frame(spark, edges, "src int, dst int, weight int")
+    found = find_communities(edges).collect()
+    sizes = Counter(row.label for row in found)
+    assert all(row.inner_weight > 0 for row in found if sizes[row.label] > 1)
+    assert sum(size == 1 for size in sizes.values()) <= 4
+    with pytest.raises(RuntimeError, match="still rising"):
+        find_communities(edges, max_iterations=1)
+
+
+def assert_similar_sets(spark, sets, threshold, min_size):
+    members = [(name, item) for name, items in enumerate(sets) for item in items]
+    found = rows_of(similar_sets(frame(spark, members * 2, "set_id int, item int"), threshold, min_size))
+    overlaps = ((a, b, len(one & other), len(one | other)) for (a, one), (b, other) in combinations(enumerate(sets), 2))
+    assert found == [
+        (a, b, shared, shared / union)
+        for a, b, shared, union in overlaps
+        if shared * threshold.denominator >= union * threshold.numerator and min(len(sets[a]), len(sets[b])) >= min_size
+    ]
+    return found
+
+
+@pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(4, 5), 5), (Fraction(1, 3), 1)])
+def test_similar_sets_of_all_sizes_equal_all_pairs(scattered, threshold, min_size):
     rng = random.Random(6)
     originals = [set(rng.sample(range(60), rng.randint(3, 30))) for _ in range(25)]
     sets = [rng.choice(originals) ^ set(rng.sample(range(60), rng.randint(0, 3))) for _ in range(140)]
-    sets += [set(range(100, 108))] * 60 + [set(range(100, 110)), set(range(100, 111))]
-    members = [(name, item) for name, items in enumerate(sets) for item in items]
-
-    found = similar_sets(frame(scattered, members * 2, "set_id int, item int"), Fraction(4, 5), min_size=5, crowd=crowd)
-    assert rows_of(found) == [
-        (a, b, len(one & other), len(one & other) / len(one | other))
-        for (a, one), (b, other) in combinations(enumerate(sets), 2)
-        if min(len(one), len(other)) >= 5 and 5 * len(one & other) >= 4 * len(one | other)
-    ]
+    sets += [set(range(100, 108))] * 60 + [set(range(100, 110)), set(range(100, 111)), {200}, {200, 201}, {201, 202}]
+    for size in range(35, 400, 5):
+        large = rng.sample(range(1000, 2500), size)
+        sets += [set(large), set(large[: size * 4 // 5]), set(large[size // 10 :])]
+    assert_similar_sets(scattered, sets, threshold, min_size)
+
+
+def test_every_pair_right_at_the_threshold_is_found_when_all_items_are_crowded(scattered):
+    rng = random.Random(8)
+    solved = [[0, *rng.sample(range(1, 40), 9)] for _ in range(700)]
+    found = assert_similar_sets(scattered, [set(own[:size]) for own in solved for size in (10, 8)], Fraction(4, 5), 5)
+    assert {(a, a + 1, 8, 0.8) for a in range(0, 1400, 2)} <= set(found)
