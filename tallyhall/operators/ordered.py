@@ -14,7 +14,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.scratch import materialize
+from tallyhall.scratch import materialize, spool
+from tallyhall.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -147,3 +148,38 @@ def compare_with_group(rows: DataFrame, groups: Sequence[str], score: str, ident
     )
     higher = F.col("_number") - F.col("_number_in_tie")
     return compared.rows.select(*rows.columns, higher.alias("higher"), "equal", "group_size", "top_score")
+
+
+def running_sum_and_peak(rows: DataFrame, sample: DataFrame, group: str, order: str, value: str) -> DataFrame:
+    """Add each group's running sum of a value as `total`, and the highest total so far as `peak`.
+
+    The rows are computed, shuffled and stored once. A `sample` of them shows which groups to cut into
+    blocks, and where; it has no bearing on the result. A block's sum and its own peak are all that later
+    blocks need to know of it.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    sampled = materialize(sample.select(group, order)).repartitionByRange(partitions, group, order)
+    firsts = sampled.withColumn(_BLOCK, F.spark_partition_id()).groupBy(_BLOCK).agg(F.min(F.struct(group, order)).alias("row"))
+    cuts = firsts.select("row.*").groupBy(group).agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
+    # There is one cut per partition, so this and the carried sums below are bounded.
+    cut = rows.join(F.broadcast(cuts), group, "left").withColumn(_BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
+    for step in (2**power for power in reversed(range(partitions.bit_length()))):
+        is_beyond = F.get("_cuts", F.col(_BLOCK) + step - 1) <= F.col(order)
+        cut = cut.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_beyond, step).otherwise(0))
+
+    so_far = Window.partitionBy(group, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = cut.drop("_cuts").withColumn("total", F.try_sum(value).over(so_far))
+    own = spool(own.withColumn("peak", F.max("total").over(so_far)))
+
+    earlier = Window.partitionBy(group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        own.where(F.col(_BLOCK).isNotNull())
+        .groupBy(group, _BLOCK)
+        .agg(F.try_sum(value).alias("total"), F.max("peak").alias("peak"))
+        .withColumn("_total_before", F.zeroifnull(F.try_sum("total").over(earlier)))
+        .withColumn("_peak_before", F.max(F.try_add("peak", "_total_before")).over(earlier))
+        .drop("total", "peak")
+    )
+    total, peak = (F.try_add(name, F.zeroifnull("_total_before")) for name in ("total", "peak"))
+    joined = own.join(F.broadcast(carried), [group, _BLOCK], "left")
+    return joined.select(*rows.columns, total.alias("total"), F.greatest(peak, "_peak_before").alias("peak"))

@@ -11,17 +11,19 @@ from tallyhall.functions.scoring import BASE_RATING, rating
 from tallyhall.functions.sums import fixed_point, integer_sum
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.operators.ordered import (
-    SortedBlocks,
     compare_with_group,
     number_rows,
     running_count,
-    running_max,
     running_sum,
+    running_sum_and_peak,
     sort_into_blocks,
 )
 from tallyhall.plans.judge.events import RATING, UPVOTES, accepted, line_delta
 from tallyhall.scratch import materialize
 
+# So few lines are enough to tell which users have too many for one task.
+_SAMPLED_ONE_IN = 64
+
 
 def rating_deltas(log: DataFrame) -> DataFrame:
     """The rating change of every practice and contest submission."""
@@ -43,7 +45,8 @@ def rating_list(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
 
 def rating_history(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """The user's rating after each submission, and the highest that it has been so far."""
-    totals = _timelines(log).scan(total=running_sum(F.col("change"))).scan(peak=running_max(F.col("total"))).rows
+    sample = log.where(F.pmod(F.xxhash64("seq"), F.lit(_SAMPLED_ONE_IN)) == 0)
+    totals = running_sum_and_peak(_changes(log), _changes(sample), "user_id", "seq", "change")
     return totals.select(
         "seq", "user_id", rating(F.col("total"), base).alias("rating"), rating(F.col("peak"), base).alias("peak_rating")
     )
@@ -52,8 +55,9 @@ def rating_history(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
 def rating_at_contest_entry(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """Each contestant's rating and number of submissions just before their first line in a competition."""
     earlier = {"total": running_sum(F.col("change")).before(), "lines": running_count().before()}
+    # The changes are stored first, so that sampling them for the sort costs no second parse.
     return (
-        _timelines(log, "comp_id")
+        sort_into_blocks(materialize(_changes(log, "comp_id")), ["user_id"], ["seq"])
         .scan(**earlier)
         .rows.where(F.col("comp_id").isNotNull())
         .groupBy("comp_id", "user_id")
@@ -65,10 +69,8 @@ def rating_at_contest_entry(log: DataFrame, base: int = BASE_RATING) -> DataFram
     )
 
 
-def _timelines(log: DataFrame, *columns: str) -> SortedBlocks:
-    """Each user's changes in log order. They are stored first, so that sampling them costs no second parse."""
-    changes = accepted(log, RATING).select("seq", "user_id", *columns, fixed_point(line_delta()).alias("change"))
-    return sort_into_blocks(materialize(changes), ["user_id"], ["seq"])
+def _changes(log: DataFrame, *columns: str) -> DataFrame:
+    return accepted(log, RATING).select("seq", "user_id", *columns, fixed_point(line_delta()).alias("change"))
 
 
 def user_upvotes(log: DataFrame) -> DataFrame:

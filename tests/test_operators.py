@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tallyhall.operators import joins
 from tallyhall.operators.concurrency import concurrently
 from tallyhall.operators.leaders import mark_extreme, top_k
-from tallyhall.operators.ordered import compare_with_group, group_sum, running_max, running_sum, sort_into_blocks
+from tallyhall.operators.ordered import (
+    compare_with_group,
+    group_sum,
+    running_max,
+    running_sum,
+    running_sum_and_peak,
+    sort_into_blocks,
+)
 from tallyhall.scratch import materialize
 from tests.support import executed_plan, frame, rows_of, settings
 
@@ -31,6 +38,17 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("sampled", ["true", "false", "team = 'hot' AND id > 300"])
+def test_sums_and_peaks_do_not_depend_on_where_the_sample_cuts(spark, scores, sampled):
+    rows = frame(spark, scores, SCHEMA)
+    expected = []
+    for team in {team for team, _, _ in scores}:
+        ids, values = zip(*[row[1:] for row in scores if row[0] == team])
+        expected += zip(ids, accumulate(values), accumulate(accumulate(values), max))
+    found = running_sum_and_peak(rows, rows.where(sampled), "team", "id", "score")
+    assert rows_of(found.select("id", "total", "peak")) == sorted(expected)
+
+
 @pytest.mark.parametrize("session", ["spark", "scattered"])
 def test_scans_equal_a_walk_through_each_group(request, scores, session):
     blocks = sort_into_blocks(frame(request.getfixturevalue(session), scores, SCHEMA), ["team"], ["id"])
