@@ -1,27 +1,55 @@
 """Medal standings that stay current as medals arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhall import files
 from tallyhall.plans.medals.awards import TALLY, add_up, entry_tallies, score_medals
-from tallyhall.sources.stores import UpsertTable
+from tallyhall.plans.medals.entries import ENTRY_KEY
+from tallyhall.sources.stores import AppendTable, UpsertTable
 from tallyhall.sources.tables import empty_table
 from tallyhall.streaming.runner import run_stream
 
 _KEY = ("sport", "country")
+_BUCKETS_PER_YEAR = 32
 
 
 def medal_standings(raw_medals: DataFrame, entries: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Each country's tally per sport, from a stream of medals and the stored athlete entries.
+    """Each country's tally per sport, from a stream of medals and the athlete entries.
 
-    Each batch goes through the same join as the batch rankings, which a stream-to-table join could not
-    do: it can neither total the medals first nor split a hot key.
+    The first run stores the entries in `<folder>/entries`, reduced to what the tally needs and bucketed
+    by year and event. A batch then reads only the buckets of its own events, and goes through the same
+    join as the batch rankings.
     """
+    spark = raw_medals.sparkSession
+    stored = _stored_entries(entries, f"{folder}/entries")
 
-    def tally(medals: DataFrame) -> DataFrame:
-        return entry_tallies(entries, score_medals(medals)).select(*_KEY, *TALLY)
+    def tally(medals: DataFrame, buckets: list[str]) -> DataFrame:
+        earned = entry_tallies(stored.read(buckets), medals)
+        return earned.select(*_KEY, *[(F.col(name) * F.col("copies")).alias(name) for name in TALLY])
 
-    spark = raw_medals.sparkSession
-    schema = tally(empty_table(spark, raw_medals.schema)).schema
+    scored = score_medals(raw_medals)
+    schema = tally(empty_table(spark, scored.schema), []).schema
     standings = UpsertTable(spark, f"{folder}/table", schema, lambda rows: add_up(rows, _KEY))
-    run_stream(raw_medals, folder, lambda batch, batch_id: standings.upsert(batch_id, tally(batch)), every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (buckets,) = batch.agg(F.collect_set(_bucket())).first()
+        standings.upsert(batch_id, tally(batch, buckets))
+
+    run_stream(scored, folder, store, every)
     return standings.read()
+
+
+def _bucket() -> Column:
+    """An event's medals arrive together, so they share a bucket."""
+    return F.concat_ws("_", "year", F.pmod(F.xxhash64("sport", "event"), F.lit(_BUCKETS_PER_YEAR)))
+
+
+def _stored_entries(entries: DataFrame, path: str) -> AppendTable:
+    spark = entries.sparkSession
+    reduced = entries.groupBy(*ENTRY_KEY, "country").agg(F.count("*").alias("copies")).withColumn("bucket", _bucket())
+    if not files.exists(spark, path):
+        with files.staging_folder(spark, files.parent(spark, path)) as staged:
+            AppendTable(spark, staged, reduced.schema, "bucket").append("all", reduced.hint("rebalance", "bucket"))
+            files.publish_once(spark, staged, path)
+    return AppendTable(spark, path, reduced.schema, "bucket")

@@ -13,8 +13,12 @@ from tallyhall.plans.social.events import COMMENT, KINDS, LIKE, POST, SHARE, eve
 from tallyhall.plans.social.routing import SocialTopics, is_stop, with_decoded_fields
 from tallyhall.sources.stores import LOAD, AppendTable, UpsertTable
 from tallyhall.streaming.ledger import Ledger, journal_entries
-from tallyhall.streaming.runner import run_stream, upsert_stream
+from tallyhall.streaming.runner import run_stream
 
+_HOUR = 3600
+_WINDOW_HOURS = 6
+_HOURLY_SCHEMA = "owner string, post_id string, hour bigint, count bigint, day bigint"
+_TRENDING_SCHEMA = "window_start timestamp, place int, owner string, post_id string, event_count bigint"
 _MATCH_SCHEMA = "share_seq bigint, like_seq bigint, owner string, post_id string, sender string, recipient string"
 
 
@@ -46,30 +50,41 @@ def owner_activity(
     return ledger.totals().select("owner", *measures)
 
 
-def trending_posts(
-    log: DataFrame, folder: str, count: int = 10, give_up_after: str | None = None, every: str | None = None
-) -> DataFrame:
+def trending_posts(log: DataFrame, folder: str, count: int = 10, every: str | None = None) -> DataFrame:
     """The posts with the most events in each six-hour window that begins on a whole UTC hour.
 
-    Spark's state holds the count of every post in every window and emits those that change. Counts only
-    grow, so a window's new leaders are among its stored leaders and its changed posts, and nothing else
-    is stored. To bound the state, give a delay such as `"4 days"` after which late events are dropped.
+    The stream holds no state. Counts per hour and post lie in a table partitioned by day, and a batch
+    adds up only the windows of its own posts. Counts only grow, so a window's new leaders are among its
+    stored leaders and those posts.
     """
-    timed = events(log.where(F.col("logged_at").isNotNull()))
-    if give_up_after:
-        timed = timed.withWatermark("logged_at", give_up_after)
-    counts = (
-        timed.groupBy(F.window("logged_at", "6 hours", "1 hour"), *POST)
-        .agg(F.count("*").alias("event_count"))
-        .withColumns({"window_start": F.col("window.start"), "place": F.lit(None).cast("int")})
-        .select("window_start", "place", *POST, "event_count")
-    )
+    spark, hour = log.sparkSession, F.col("hour")
+    seconds = F.unix_seconds("logged_at")
+    timed = events(log.where(F.col("logged_at").isNotNull())).select(*POST, F.floor(seconds / _HOUR).alias("hour"))
+    history = AppendTable(spark, f"{folder}/hours", StructType.fromDDL(_HOURLY_SCHEMA), "day")
 
     def leaders(rows: DataFrame) -> DataFrame:
         current = rows.groupBy("window_start", *POST).agg(F.max("event_count").alias("event_count"))
         return top_k(current, ["window_start"], [F.desc("event_count"), *POST], count)
 
-    return upsert_stream(counts, folder, leaders, every)
+    rankings = UpsertTable(spark, f"{folder}/table", StructType.fromDDL(_TRENDING_SCHEMA), leaders)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.groupBy(*POST, "hour").count().withColumn("day", F.floor(hour * _HOUR / SECONDS_PER_DAY))
+        days = history.append(batch_id, hourly.hint("rebalance", "day"))
+        nearby = history.read({int(day) + shift for day in days for shift in (-1, 0, 1)})
+        is_new = F.col(LOAD) == str(batch_id)
+        window_start = F.explode(F.sequence(hour - (_WINDOW_HOURS - 1), hour)).alias("first_hour")
+        changed = (
+            skew_join(nearby, nearby.where(is_new).select(*POST).distinct(), POST, "semi")
+            .select("*", window_start)
+            .groupBy(F.timestamp_seconds(F.col("first_hour") * _HOUR).alias("window_start"), *POST)
+            .agg(F.sum("count").alias("event_count"), F.max(is_new).alias("is_touched"))
+            .where("is_touched")
+        )
+        rankings.upsert(batch_id, changed.withColumn("place", F.lit(None)))
+
+    run_stream(timed, folder, store, every)
+    return rankings.read()
 
 
 def share_to_like(log: DataFrame, folder: str, within_minutes: int = 60, every: str | None = None) -> DataFrame:
