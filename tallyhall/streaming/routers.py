@@ -22,7 +22,9 @@ from tallyhall.streaming.runner import run_stream
 _SEQS_PER_LOAD = 2**40
 
 
-def collect_text_log(spark: SparkSession, text_path: str, log_path: str, folder: str, every: str | None = None) -> None:
+def collect_text_log(
+    spark: SparkSession, text_path: str, log_path: str, folder: str, every: str | None = None, file_times: bool = False
+) -> None:
     """Append a text file, or those that arrive in a folder, to a log table, numbering the lines."""
 
     def store(lines: DataFrame, batch_id: int) -> None:
@@ -33,7 +35,7 @@ def collect_text_log(spark: SparkSession, text_path: str, log_path: str, folder:
 
     files.make_folder(spark, log_path)
     arriving = file_stream(spark, StructType.fromDDL("value string")).text(streamable(spark, text_path))
-    run_stream(with_origin(arriving), folder, store, every)
+    run_stream(with_origin(arriving, file_times), folder, store, every)
 
 
 def route_judge_log(
@@ -52,23 +54,25 @@ def route_social_log(
 ) -> None:
     """Publish the social log to its three topics as JSON, up to its first end marker.
 
-    Once a marker is known, no line beyond it is published. Lines that overtook the marker cannot be
-    called back, but its stop keeps the marker's `seq`, by which readers and consumers leave them out.
+    Before each batch, a second stream looks for markers in all input that has arrived, so it does not
+    matter how a backlog is cut into batches. Only lines that were published before their marker arrived
+    stay in the topics. Its stop keeps the marker's `seq`, by which readers and consumers leave them out.
     """
     spark, ends_folder = log.sparkSession, f"{folder}/ends"
+    markers = log.where(starts_with_end_marker(F.col("line"))).select("seq")
     finished = threading.Event()
     if files.exists(spark, ends_folder):
         finished.set()
 
-    def lowest_marker(lines: DataFrame) -> int | None:
+    def remember(arrived: DataFrame, _: int) -> None:
         """Markers are remembered across batches and restarts as the names of empty folders."""
-        arrived = lines.where(starts_with_end_marker(F.col("line"))).select(F.min("seq")).first()[0]
-        if arrived is not None:
-            files.make_folder(spark, f"{ends_folder}/{arrived}")
-        return min(map(int, files.names_in(spark, ends_folder)), default=None)
+        (lowest,) = arrived.agg(F.min("seq")).first()
+        if lowest is not None:
+            files.make_folder(spark, f"{ends_folder}/{lowest}")
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        end_seq = lowest_marker(lines)
+        run_stream(markers, f"{folder}/markers", remember)
+        end_seq = min(map(int, files.names_in(spark, ends_folder)), default=None)
         in_time = lines if end_seq is None else lines.where(F.col("seq") <= end_seq)
         topics.publish(_load_name(spark, folder, batch_id), social_routing.route(in_time, names))
         if end_seq is not None:
