@@ -20,6 +20,7 @@ from tallyhall.sources.text_logs import read_text_log
 from tallyhall.sources.topics import FolderTopics, KafkaTopics, Topics, decoded
 from tallyhall.streaming import consumers, routers, social, topic_care
 from tallyhall.streaming.ledger import rejected_messages
+from tallyhall.streaming.site import archive_and_report
 
 _ROUTERS = {
     "route-judge": (routers.route_judge_log, JudgeTopics),
@@ -33,6 +34,7 @@ _CONSUMERS = {
     "user-stats": (consumers.user_stats, JudgeTopics, None),
     "end-barrier": (topic_care.end_barrier, JudgeTopics, None),
     "archive": (topic_care.archive_topics, JudgeTopics, None),
+    "archive-and-report": (archive_and_report, JudgeTopics, None),
     "owner-activity": (social.owner_activity, SocialTopics, None),
 }
 
@@ -86,6 +88,7 @@ def build_parser() -> ArgumentParser:
     collector = command("collect-log", _summary(routers.collect_text_log), _run_collector)
     collector.add_argument("text_path")
     collector.add_argument("log")
+    collector.add_argument("--file-times", action="store_true", help="date each line by its file's last change")
     _add_stream_options(collector)
 
     for name, (job, site) in _ROUTERS.items():
@@ -141,7 +144,7 @@ def _run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_collector(spark: SparkSession, args: Namespace) -> None:
-    routers.collect_text_log(spark, args.text_path, args.log, args.folder, args.every)
+    routers.collect_text_log(spark, args.text_path, args.log, args.folder, args.every, args.file_times)
 
 
 def _run_router(job: Callable[..., None], site: type, spark: SparkSession, args: Namespace) -> None:

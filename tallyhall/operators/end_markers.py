@@ -1,15 +1,46 @@
-"""Cutting stored topics at their end markers."""
+"""Cutting topics at their end markers.
+
+`seq` orders the messages of a *lane*, and each lane ends at its own first marker. A lane is a whole
+topic, unless messages have a non-null `partition`, as those ordered only by a broker's offsets do.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.joins import skew_join
-from tallyhall.scratch import spool
+_SEPARATOR = "/"
+
+
+def with_partition(messages: DataFrame) -> DataFrame:
+    """The messages with a `partition`, which is null if they have none."""
+    return messages if "partition" in messages.columns else messages.withColumn("partition", F.lit(None).cast("int"))
+
+
+def lane() -> Column:
+    """The name of a message's lane, such as `problem` or `problem/2`."""
+    return F.concat_ws(_SEPARATOR, "topic", "partition")
+
+
+def topics_of(lanes: Iterable[str]) -> set[str]:
+    """The topics to which some lanes belong."""
+    return {name.partition(_SEPARATOR)[0] for name in lanes}
+
+
+def past_end(ends: Mapping[str, int]) -> Column:
+    """Whether a message lies beyond its lane's end, in a form that lets Parquet skip the earlier files."""
+    if not ends:
+        return F.lit(False)
+    end = F.try_element_at(F.create_map(*[F.lit(part) for entry in ends.items() for part in entry]), lane())
+    return (F.col("seq") > min(ends.values())) & F.coalesce(F.col("seq") > end, F.lit(False))
 
 
 def before_end(messages: DataFrame, is_marker: Column, keep_marker: bool = False) -> DataFrame:
-    """The messages before their own topic's lowest-`seq` marker. A topic without one stays whole."""
-    ends = spool(messages.where(is_marker).groupBy("topic").agg(F.min("seq").alias("end_seq")))
-    seq, end = F.col("seq"), F.col("end_seq")
-    kept = end.isNull() | (seq <= end if keep_marker else seq < end)
-    return skew_join(messages, ends, ["topic"], "left").where(kept).select(*messages.columns)
+    """The messages before their own lane's lowest-`seq` marker. A lane without one stays whole.
+
+    There is one end per lane, so the ends become part of a filter and no message is shuffled.
+    """
+    laned = with_partition(messages)
+    ends = laned.where(is_marker & F.col("topic").isNotNull()).groupBy(lane()).agg(F.min("seq")).collect()
+    last_kept = {name: end if keep_marker else end - 1 for name, end in ends}
+    return laned.where(~past_end(last_kept)).select(*messages.columns)

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.concurrency import concurrently
 from tallyhall.operators.end_markers import before_end
-from tallyhall.plans.judge.ingest import malformed_lines
-from tallyhall.plans.judge.reports import LEADERBOARD, PROBLEM_STATS, USER_STATS, Report
+from tallyhall.plans.judge.events import parse
+from tallyhall.plans.judge.ingest import ANALYSES, faults, rejections
+from tallyhall.plans.judge.reports import LEADERBOARD, PROBLEM_STATS, USER_STATS, Report, all_items
 from tallyhall.plans.judge.routing import JudgeTopics, route
+from tallyhall.scratch import workspace
 from tallyhall.sources.tables import replace_table
 from tallyhall.sources.topics import FolderTopics, decoded
 
+_REPORTS = (PROBLEM_STATS, LEADERBOARD, USER_STATS)
+
 
 def run_report(report: Report, messages: DataFrame, folder: str) -> DataFrame:
     """Write a report's `totals` and `report` from stored messages, each topic up to its end; return its summary."""
-    lines = before_end(decoded(messages), report.is_end(F.col("line")))
-    summary = report.summarize(replace_table(report.totals(lines), f"{folder}/totals"))
-    report.write(summary, f"{folder}/report")
-    return summary
+    return _store(report, report.totals(before_end(decoded(messages), report.is_end(F.col("line")))), folder)
 
 
 def backfill(log: DataFrame, folder: str, names: JudgeTopics = JudgeTopics()) -> DataFrame:
@@ -27,20 +28,38 @@ def backfill(log: DataFrame, folder: str, names: JudgeTopics = JudgeTopics()) ->
 
     The folder receives `topics`, `malformed`, and for each report `<name>/totals` and `<name>/report`.
     Every step replaces its own output, so a rerun after a failure ends in the same state.
+
+    Routing brings each report all lines of its kinds and all markers. So the reports need not wait for
+    the topics: while those are written, one pass parses the log for all reports together.
     """
     spark = log.sparkSession
     topics = FolderTopics(spark, f"{folder}/topics")
-    topics.replace(route(log, names))
-
-    def run(report: Report, *subscribed: str) -> DataFrame:
-        return report.items(run_report(report, topics.read(subscribed), f"{folder}/{report.name}"))
-
-    problems, leaderboard, users, _ = concurrently(
-        spark,
-        partial(run, PROBLEM_STATS, names.problem),
-        partial(run, LEADERBOARD, names.competition),
-        partial(run, USER_STATS, *names),
-        partial(replace_table, malformed_lines(log), f"{folder}/malformed"),
-    )
-    points = leaderboard.withColumnRenamed("section", "comp_id").select(F.lit(LEADERBOARD.name).alias("section"), "*")
-    return points.unionByName(problems.unionByName(users), allowMissingColumns=True)
+    with workspace(spark) as keep:
+        read, _ = concurrently(spark, lambda: keep(_readings(log)), lambda: topics.replace(route(log, names)))
+        ends = read.agg(*[F.min(f"ends.{report.name}").alias(report.name) for report in _REPORTS]).first()
+
+        def run(report: Report) -> DataFrame:
+            in_time = F.coalesce(F.col("seq") < ends[report.name], F.lit(True))
+            counted = read.where(F.col(report.name).isNotNull() & in_time).select(f"{report.name}.*")
+            return _store(report, report.add_up(counted), f"{folder}/{report.name}")
+
+        def set_aside() -> None:
+            malformed = read.where(F.col("line").isNotNull()).select("seq", "faults.*", "line")
+            replace_table(rejections(malformed), f"{folder}/malformed")
+
+        *summaries, _ = concurrently(spark, *[partial(run, report) for report in _REPORTS], set_aside)
+    return all_items(*summaries)
+
+
+def _readings(log: DataFrame) -> DataFrame:
+    """What each line adds to each report, which reports it ends, and its faults. Only a faulty line keeps its text."""
+    parsed = parse(log, ANALYSES).withColumn("faults", F.struct(*faults()))
+    contributions = [F.when(report.counts(), F.struct(*report.contribution())).alias(report.name) for report in _REPORTS]
+    ends = [F.when(report.is_end(F.col("line")), F.col("seq")).alias(report.name) for report in _REPORTS]
+    is_faulty = F.coalesce(*[F.col("faults")[rule.name] for rule in ANALYSES]).isNotNull()
+    line = F.when(is_faulty, F.col("line")).alias("line")
+    return parsed.select("seq", *contributions, F.struct(*ends).alias("ends"), "faults", line)
+
+
+def _store(report: Report, totals: DataFrame, folder: str) -> DataFrame:
+    return report.publish(replace_table(totals, f"{folder}/totals"), folder)

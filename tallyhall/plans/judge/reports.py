@@ -14,6 +14,7 @@ from tallyhall.functions.text import is_bare_end_marker, starts_with_end_marker
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.plans.judge import events
 from tallyhall.plans.judge.events import RATING, UPVOTES, Rule
+from tallyhall.plans.judge.routing import JudgeTopics
 from tallyhall.scratch import materialize
 from tallyhall.sources.json_documents import LIST, MAP, write_document
 
@@ -48,12 +49,22 @@ class Report:
 
     def totals(self, lines: DataFrame) -> DataFrame:
         """The totals of lines at rest, all of them."""
-        sums = [F.try_sum(value).alias(name) for name, value in self.measures().items()]
-        return events.events(lines, self.rules).where(self.counts()).groupBy(*self.keys).agg(*sums)
+        return self.add_up(events.events(lines, self.rules).where(self.counts()).select(*self.contribution()))
 
-    def write(self, summary: DataFrame, path: str) -> None:
-        """Write the summary as the JSON document."""
-        write_document(self.items(summary), path, self.sections)
+    def contribution(self) -> list[Column]:
+        """The keys and measures of a parsed line that counts."""
+        return [*map(F.col, self.keys), *[value.alias(name) for name, value in self.measures().items()]]
+
+    def add_up(self, contributions: DataFrame) -> DataFrame:
+        """The totals of some lines' contributions."""
+        sums = [F.try_sum(name).alias(name) for name in contributions.columns if name not in self.keys]
+        return contributions.groupBy(*self.keys).agg(*sums)
+
+    def publish(self, totals: DataFrame, folder: str) -> DataFrame:
+        """Write the JSON document to `<folder>/report`, and return the summary that it shows."""
+        summary = self.summarize(totals)
+        write_document(self.items(summary), f"{folder}/report", self.sections)
+        return summary
 
 
 def _one_if(condition: Column) -> Column:
@@ -139,3 +150,15 @@ USER_STATS = Report(
     items=_user_items,
     sections={BEST_CONTRIBUTOR: LIST, USER_RATING: MAP},
 )
+
+
+def subscriptions(topics: JudgeTopics) -> list[tuple[Report, list[str]]]:
+    """The three reports, each with the topics that it is made from."""
+    return [(PROBLEM_STATS, [topics.problem]), (LEADERBOARD, [topics.competition]), (USER_STATS, list(topics))]
+
+
+def all_items(problem_stats: DataFrame, leaderboard: DataFrame, user_stats: DataFrame) -> DataFrame:
+    """The three summaries as one table of `section`, `comp_id` (for the leaderboard), `name` and `amount`."""
+    points = LEADERBOARD.items(leaderboard).withColumnRenamed("section", "comp_id")
+    others = PROBLEM_STATS.items(problem_stats).unionByName(USER_STATS.items(user_stats))
+    return points.select(F.lit(LEADERBOARD.name).alias("section"), "*").unionByName(others, allowMissingColumns=True)

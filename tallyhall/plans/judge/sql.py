@@ -14,9 +14,9 @@ ROUTED_LINES = f"""
     FROM ({LOG_LINES}) WHERE len(t) > 0"""
 
 
-def _before(marker: str, lines: str) -> str:
+def _before(marker: str, lines: str, lane: str = "topic") -> str:
     return f"""SELECT * FROM ({lines})
-    QUALIFY coalesce(seq < min(seq) FILTER ({marker}) OVER (PARTITION BY topic), true)"""
+    QUALIFY coalesce(seq < min(seq) FILTER ({marker}) OVER (PARTITION BY {lane}), true)"""
 
 
 def _rating(total: str) -> str:
@@ -71,40 +71,43 @@ WITH RECURSIVE lines AS (
 )"""
 
 
-def problem_stats(messages: str) -> str:
+def problem_stats(messages: str, lane: str = "topic") -> str:
     """SQL for the most used languages and hardest categories on the problem topic of some messages."""
-    return f"""{_tables(_before("t = ['EOF']", f"FROM ({messages}) WHERE topic = 'problem'"))}
+    return f"""{_tables(_before("t = ['EOF']", f"FROM ({messages}) WHERE topic = 'problem'", lane))}
     SELECT measure, name, row_number() OVER (PARTITION BY measure ORDER BY name)::INT AS list_position,
            submissions, passed
     FROM (SELECT 'most_used_language' AS measure, language AS name, submissions, passed FROM languages WHERE most_used
           UNION ALL SELECT 'most_difficult_category', category, submissions, passed FROM categories WHERE hardest)"""
 
 
-def leaderboard(messages: str) -> str:
+def leaderboard(messages: str, lane: str = "topic") -> str:
     """SQL for the points on the competition topic of some messages."""
-    return f"""{_tables(_before("t = ['EOF']", f"FROM ({messages}) WHERE topic = 'competition'"))}
+    return f"""{_tables(_before("t = ['EOF']", f"FROM ({messages}) WHERE topic = 'competition'", lane))}
     SELECT comp_id, user_id, points FROM leaderboard"""
 
 
-def user_stats(messages: str) -> str:
+def user_stats(messages: str, lane: str = "topic") -> str:
     """SQL for the ratings and upvotes on the three topics of some messages."""
     on_topics = f"FROM ({messages}) WHERE topic IN ('problem', 'competition', 'solution')"
-    return f"""{_tables(_before("t[1] = 'EOF'", on_topics))}
+    return f"""{_tables(_before("t[1] = 'EOF'", on_topics, lane))}
     SELECT user_id, rating, upvotes, coalesce(best_contributor, false) AS best_contributor
     FROM ratings FULL JOIN contributors USING (user_id)"""
 
 
+def report_items(messages: str, lane: str = "topic") -> str:
+    """SQL for the items of all three reports, where messages with equal `lane` columns share an end marker."""
+    users = user_stats(messages, lane)
+    return f"""
+    SELECT measure AS section, NULL::VARCHAR AS comp_id, name, submissions AS amount
+    FROM ({problem_stats(messages, lane)})
+    UNION ALL SELECT 'leaderboard', comp_id, user_id, points FROM ({leaderboard(messages, lane)})
+    UNION ALL SELECT 'best_contributor', NULL, user_id, upvotes FROM ({users}) WHERE best_contributor
+    UNION ALL SELECT 'user_elo_rating', NULL, user_id, rating FROM ({users}) WHERE rating IS NOT NULL"""
+
+
 LOG_TABLES = _tables(LOG_LINES)
 
-JUDGE_LOG_TO_REPORTS_SQL = f"""
-SELECT measure AS section, NULL::VARCHAR AS comp_id, name, submissions AS amount FROM ({problem_stats(ROUTED_LINES)})
-UNION ALL
-SELECT 'leaderboard', comp_id, user_id, points FROM ({leaderboard(ROUTED_LINES)})
-UNION ALL
-SELECT 'best_contributor', NULL, user_id, upvotes FROM ({user_stats(ROUTED_LINES)}) WHERE best_contributor
-UNION ALL
-SELECT 'user_elo_rating', NULL, user_id, rating FROM ({user_stats(ROUTED_LINES)}) WHERE rating IS NOT NULL
-"""
+JUDGE_LOG_TO_REPORTS_SQL = report_items(ROUTED_LINES)
 
 INGEST_PROBLEMS_SQL = f"""{LOG_TABLES}
 SELECT seq, logged_at, user_id, problem_id, category, difficulty, submission_id, status, language, runtime,

@@ -118,16 +118,24 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Records as messages. Without our headers the offset stands in, which orders one partition only."""
+    """Records as messages with a `partition`. Records may lack the columns `headers` and `timestamp`.
+
+    Our `seq` header orders a whole topic, so the partition is then null. Without it `seq` is the offset,
+    which orders and identifies a record only together with its partition.
+    """
 
     def header(key: str) -> Column:
+        if "headers" not in records.columns:
+            return F.lit(None).cast("long")
         entry = F.get(F.filter("headers", lambda candidate: candidate["key"] == key), 0)
         return entry["value"].cast("string").try_cast("long")
 
-    sent_at = F.when(header("seq").isNull(), F.col("timestamp")).otherwise(F.timestamp_micros(header("sent_micros")))
+    is_foreign = header("seq").isNull()
+    stamped_at = F.col("timestamp") if "timestamp" in records.columns else F.lit(None)
     return records.select(
         F.coalesce(header("seq"), F.col("offset")).alias("seq"),
         "topic",
-        sent_at.alias("sent_at"),
+        F.when(is_foreign, stamped_at).otherwise(F.timestamp_micros(header("sent_micros"))).alias("sent_at"),
         F.col("value").alias("payload"),
+        F.when(is_foreign, F.col("partition")).alias("partition"),
     )

@@ -41,9 +41,7 @@ def consume(
     """Keep a report's totals over a stream of messages, write the report, and return its summary."""
     ledger = Ledger(classify(report, messages, topics), folder)
     ledger.run(topics, every)
-    summary = report.summarize(ledger.totals())
-    report.write(summary, f"{folder}/report")
-    return summary
+    return report.publish(ledger.totals(), folder)
 
 
 def classify(report: reports.Report, messages: DataFrame, topics: Sequence[str]) -> DataFrame:

@@ -1,21 +1,20 @@
-"""Keyed totals over the messages that precede each topic's end marker, in whatever order they arrive.
+"""Keyed totals over the messages that precede each lane's end marker, in whatever order they arrive.
 
 A parallel source can deliver a marker after messages that lie beyond it. So what each message
-contributed is kept in a journal, and when a topic's end moves earlier, the messages between the new and
+contributed is kept in a journal, and when a lane's end moves earlier, the messages between the new and
 the old end are taken out of the totals again. Other batches never read old entries.
 """
 
 import logging
-import operator
 import threading
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhall.operators.columns import compute_once
+from tallyhall.operators.end_markers import lane, past_end, topics_of, with_partition
 from tallyhall.sources.stores import LOAD, AppendTable, UpsertTable
 from tallyhall.streaming.runner import run_stream
 
@@ -40,10 +39,11 @@ def journal_entries(
     is_rejected = F.col("outcome") == REJECTED
     amounts = {"messages": F.lit(1).cast("long"), **measures}
     return (
-        compute_once(messages, outcome=outcome)
+        compute_once(with_partition(messages), outcome=outcome)
         .where(F.col("outcome").isNotNull())
         .select(
             "topic",
+            "partition",
             "seq",
             "outcome",
             F.when(is_rejected, fault).alias("reason"),
@@ -66,12 +66,19 @@ class Ledger:
         self._journal = AppendTable(spark, f"{folder}/journal", entries.schema, "outcome")
         self._totals = UpsertTable(spark, f"{folder}/totals", _flat(entries).schema, self._add_up)
 
-    def run(self, topics: Sequence[str], every: str | None = None) -> None:
-        """Record the stream until the input is used up or, with `every`, until all topics have ended."""
+    def run(
+        self, topics: Sequence[str], every: str | None = None, when_ended: Callable[[dict[str, int]], None] | None = None
+    ) -> None:
+        """Record the stream until the input is used up or, with `every`, until each topic has a marker.
+
+        From then on, `when_ended` is told the ends after every batch.
+        """
         finished = threading.Event()
 
-        def notice(ends: Mapping[str, int]) -> None:
-            if set(topics) <= set(ends):
+        def notice(ends: dict[str, int]) -> None:
+            if set(topics) <= topics_of(ends):
+                if when_ended:
+                    when_ended(ends)
                 finished.set()
 
         def store(batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +89,7 @@ class Ledger:
         run_stream(self._stream, self._folder, store, every, finished)
 
     def record(self, entries: DataFrame, batch_id: int) -> dict[str, int]:
-        """Journal one batch and upsert the totals that it changes. Returns the topics' ends so far."""
+        """Journal one batch and upsert the totals that it changes. Returns the lanes' ends so far."""
         self._journal.append(batch_id, entries)
         ends, earlier_ends = self._ends(batch_id)
         changes = _flat(self._journal.read([COUNTED], batch_id).where(~past_end(ends)))
@@ -99,7 +106,7 @@ class Ledger:
         return self._totals.read().where(F.col("messages") > 0)
 
     def ends(self) -> dict[str, int]:
-        """The lowest `seq` of a marker, for each topic that has had one."""
+        """The lowest `seq` of a marker, for each lane that has had one."""
         return self._ends()[0]
 
     def entries(self, *outcomes: str) -> DataFrame:
@@ -109,8 +116,8 @@ class Ledger:
     def _ends(self, batch_id: int | None = None) -> tuple[dict[str, int], dict[str, int]]:
         """The ends as they are, and as they were without one batch."""
         without_batch = F.min(F.when(F.col(LOAD) != str(batch_id), F.col("seq")))
-        topics = self.entries(MARKER).groupBy("topic").agg(F.min("seq"), without_batch).collect()
-        return {topic: end for topic, end, _ in topics}, {topic: end for topic, _, end in topics if end is not None}
+        lanes = self.entries(MARKER).groupBy(lane()).agg(F.min("seq"), without_batch).collect()
+        return {name: end for name, end, _ in lanes}, {name: end for name, _, end in lanes if end is not None}
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*[F.try_sum(name).alias(name) for name in self._measures])
@@ -121,12 +128,7 @@ def _flat(entries: DataFrame) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The malformed messages that the job in this folder has set aside, unchanged, with the reason."""
-    schema = StructType.fromDDL("topic string, seq bigint, reason string, payload binary, outcome string")
-    return AppendTable(spark, f"{folder}/journal", schema, "outcome").read([REJECTED]).drop("outcome", LOAD)
-
-
-def past_end(ends: Mapping[str, int]) -> Column:
-    """Whether an entry lies beyond its topic's end, in a form that lets Parquet skip the earlier files."""
-    beyond = [(F.col("topic") == topic) & (F.col("seq") > end) for topic, end in ends.items()]
-    return reduce(operator.or_, beyond, F.lit(False))
+    """The malformed messages that the job in this folder has set aside, unchanged, by lane and with the reason."""
+    schema = "topic string, partition int, seq bigint, reason string, payload binary, outcome string"
+    rejected = AppendTable(spark, f"{folder}/journal", StructType.fromDDL(schema), "outcome").read([REJECTED])
+    return rejected.select(lane().alias("lane"), "seq", "reason", "payload")

@@ -6,18 +6,25 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhall import files
 from tallyhall.functions.calendar import utc_date
 from tallyhall.functions.text import payload_fault, starts_with_end_marker
+from tallyhall.operators.end_markers import lane, past_end, topics_of, with_partition
 from tallyhall.plans.judge.routing import JudgeTopics
-from tallyhall.sources.stores import AppendTable
+from tallyhall.sources.stores import LOAD, AppendTable
 from tallyhall.sources.topics import decoded
-from tallyhall.streaming.ledger import COUNTED, MARKER, Ledger, journal_entries, past_end
+from tallyhall.streaming.ledger import COUNTED, MARKER, Ledger, journal_entries
 from tallyhall.streaming.runner import run_stream
 
 COMPLETION_FILE = "complete.json"
 
+_ARCHIVE_SCHEMA = (
+    "topic string, partition int, seq bigint, sent_at timestamp, state string, message string, payload binary, "
+    "sent_date string"
+)
+
 
 def end_barrier(
     messages: DataFrame, folder: str, topics: Sequence[str] = JudgeTopics(), every: str | None = None
@@ -25,7 +32,7 @@ def end_barrier(
     """One row per topic: where it ends, its markers, and its messages before and after that end.
 
     The batch in which the last topic ends writes `<folder>/complete.json` with the ends then known.
-    Other jobs can wait for that file. It is written once and never changed.
+    Other jobs can wait for that file. It is written once and never changed. A live run then returns.
     """
     no_fault = F.lit(None).cast("string")
     is_marker = starts_with_end_marker(F.col("line"))
@@ -33,14 +40,12 @@ def end_barrier(
     ledger = Ledger(entries, folder)
     spark = messages.sparkSession
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        ends = ledger.record(batch, batch_id)
-        if set(topics) <= set(ends):
-            with files.staging_folder(spark, folder) as staged:
-                files.write_text(spark, f"{staged}/{COMPLETION_FILE}", json.dumps(ends, sort_keys=True))
-                files.publish_once(spark, f"{staged}/{COMPLETION_FILE}", f"{folder}/{COMPLETION_FILE}")
+    def signal(ends: dict[str, int]) -> None:
+        with files.staging_folder(spark, folder) as staged:
+            files.write_text(spark, f"{staged}/{COMPLETION_FILE}", json.dumps(ends, sort_keys=True))
+            files.publish_once(spark, f"{staged}/{COMPLETION_FILE}", f"{folder}/{COMPLETION_FILE}")
 
-    run_stream(entries, folder, record, every)
+    ledger.run(topics, every, when_ended=signal)
     return _barrier_status(spark, ledger, topics)
 
 
@@ -57,36 +62,47 @@ def _barrier_status(spark: SparkSession, ledger: Ledger, topics: Sequence[str])
     return rows.groupBy("topic").agg(
         F.min("end_seq").alias("end_seq"),
         *[F.zeroifnull(F.sum(name)).alias(name) for name in ("markers", "before_end", "after_end")],
-        F.lit(set(topics) <= set(ends)).alias("complete"),
+        F.lit(set(topics) <= topics_of(ends)).alias("complete"),
     )
 
 
-def archive_topics(
-    messages: DataFrame, folder: str, topics: Sequence[str] | None = None, every: str | None = None
-) -> DataFrame:
-    """Land each message of the given topics, or of all, once in `<folder>/archive`, and return that archive.
+class Archive:
+    """Each message of the given topics, or of all, once, in `<folder>/archive`.
 
     Unreadable messages keep their bytes in `payload`. The archive is its own memory of what it has seen,
     so no state grows. It is partitioned by the date of sending, which a redelivery repeats, and a batch
     is only compared with the keys of its own dates.
     """
-    date = F.coalesce(utc_date(F.col("sent_at")).cast("string"), F.lit("undated"))
-    rows = decoded(messages, topics).select(
-        "topic",
-        "seq",
-        "sent_at",
-        F.coalesce(payload_fault(F.col("payload")), F.lit("ok")).alias("state"),
-        F.col("line").alias("message"),
-        F.when(F.col("line").isNull(), F.col("payload")).alias("payload"),
-        date.alias("sent_date"),
-    )
-    archive = AppendTable(messages.sparkSession, f"{folder}/archive", rows.schema, "sent_date")
-    key = ["topic", "seq"]
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        dates, lowest_seq = batch.agg(F.collect_set("sent_date"), F.min("seq")).first()
-        known = archive.read(dates).where(F.col("seq") >= lowest_seq).select(*key)
-        archive.append(batch_id, batch.dropDuplicates(key).join(known, key, "anti").hint("rebalance", "sent_date"))
+    def __init__(self, spark: SparkSession, folder: str, topics: Sequence[str] | None) -> None:
+        self._topics = topics
+        self._table = AppendTable(spark, f"{folder}/archive", StructType.fromDDL(_ARCHIVE_SCHEMA), "sent_date")
+
+    def land(self, messages: DataFrame, batch_id: int) -> None:
+        """Add the messages of a batch that are not there yet."""
+        rows = with_partition(decoded(messages, self._topics)).withColumns(
+            {
+                "lane": lane(),
+                "state": F.coalesce(payload_fault(F.col("payload")), F.lit("ok")),
+                "message": F.col("line"),
+                "payload": F.when(F.col("line").isNull(), F.col("payload")),
+                "sent_date": F.coalesce(utc_date(F.col("sent_at")).cast("string"), F.lit("undated")),
+            }
+        )
+        key = ["lane", "seq"]
+        dates, lowest_seq = rows.agg(F.collect_set("sent_date"), F.min("seq")).first()
+        known = self._table.read(dates).where(F.col("seq") >= lowest_seq).select(lane().alias("lane"), "seq")
+        self._table.append(batch_id, rows.dropDuplicates(key).join(known, key, "anti").hint("rebalance", "sent_date"))
+
+    def read(self) -> DataFrame:
+        """All that has landed."""
+        return self._table.read().drop("sent_date", LOAD)
 
-    run_stream(rows, folder, land, every)
-    return archive.read().select(*key, "sent_at", "state", "message", "payload")
+
+def archive_topics(
+    messages: DataFrame, folder: str, topics: Sequence[str] | None = None, every: str | None = None
+) -> DataFrame:
+    """Land each message of the given topics, or of all, once in `<folder>/archive`, and return that archive."""
+    archive = Archive(messages.sparkSession, folder, topics)
+    run_stream(messages, folder, archive.land, every)
+    return archive.read() if "partition" in messages.columns else archive.read().drop("partition")

@@ -7,9 +7,10 @@ import pytest
 from tallyhall.catalog import QUERIES
 from tallyhall.plans.judge import reports
 from tallyhall.plans.judge.routing import JudgeTopics
+from tallyhall.sources import json_documents
 from tallyhall.sources.tables import read_table
 from tallyhall.streaming.consumers import classify
-from tests.support import executed_plan
+from tests.support import executed_plan, frame, settings
 
 
 @pytest.mark.parametrize("name", ["submission_points", "rating_delta"])
@@ -45,3 +46,16 @@ def test_rankings_read_only_the_columns_that_they_use(spark, odd_dir):
 def test_a_standing_does_not_pay_for_figures_that_it_drops(scattered, odd_dir):
     plan = executed_plan(QUERIES["best_attempt_leaderboard"](scattered, odd_dir))
     assert "group_size" not in plan and "top_score" not in plan
+
+
+def test_topics_are_cut_and_fixed_sections_are_joined_without_a_shuffle(spark, odd_dir):
+    items = frame(spark, [("a", "x", 1), ("a", "y", 2)], "section string, name string, amount bigint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in executed_plan(QUERIES["cut_at_end_marker"](spark, odd_dir))
+        outline = json_documents._outline(items, {"a": json_documents.MAP})
+        plan = executed_plan(json_documents._member_lines(items, outline))
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
+def test_the_rating_history_reads_its_running_sums_back_instead_of_repeating_them(scattered, odd_dir):
+    assert not re.search(r"windowspecdefinition\([^)]*seq#", executed_plan(QUERIES["rating_history"](scattered, odd_dir)))

@@ -1,6 +1,7 @@
 """Files, documents, topics and stored tables: reading back what was written, reruns and failures."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from tallyhall.sources import json_documents
 from tallyhall.sources.csv import read_csv, write_csv
 from tallyhall.sources.schemas import ATHLETE_ENTRIES, COACHES, MESSAGES
 from tallyhall.sources.stores import AppendTable, UpsertTable
-from tallyhall.sources.tables import read_table, replace_table
+from tallyhall.sources.tables import REPLACED, read_table, replace_table
 from tallyhall.sources.text_logs import read_text_log
 from tallyhall.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from tests.support import assert_same_table, frame, minutes, read_document, rows_of, settings
@@ -105,6 +106,39 @@ def test_a_rerun_replaces_its_own_output_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rerun_keeps_the_old_output_and_a_good_one_sets_it_aside(spark, tmp_path):
+    path = f"{tmp_path}/year=2012"
+    replace_table(spark.range(5), path)
+    with pytest.raises(Exception, match="lost executor"):
+        replace_table(spark.range(9).where(F.assert_true(F.col("id") < 8, "lost executor").isNull()), path)
+    assert spark.read.parquet(path).count() == 5
+    assert [child.name for child in tmp_path.iterdir()] == ["year=2012"]
+
+    replace_table(spark.range(2), path)
+    (earlier,) = (tmp_path / REPLACED).iterdir()
+    assert (spark.read.parquet(str(tmp_path)).count(), spark.read.parquet(str(earlier)).count()) == (2, 5)
+
+
+def test_a_partitioned_table_of_another_job_is_not_replaced(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path))
+    topics.publish("first", frame(spark, [(1, "a", None, b"x")], MESSAGES))
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+    assert topics.read(["a"]).count() == 1
+
+
+def test_superseded_folders_of_this_run_are_emptied_and_an_export_has_one_row_per_key(spark, tmp_path):
+    one = frame(spark, [("a", 1)], COUNTS)
+    counts_table(spark, tmp_path / "table").upsert("of an earlier run", one)
+    table = replace(counts_table(spark, tmp_path / "table"), grace_seconds=0)
+    for load in range(8):
+        table.upsert(load, one)
+    assert {int(part.parent.name[:10]) for part in tmp_path.glob("table/*/part-*")} == {1, 8, 9}
+    assert not table.upsert(3, one)
+    table.export(f"{tmp_path}/export")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/export")) == [("a", 9)]
+
+
 def test_upserts_fold_into_few_folders_and_apply_each_load_once(spark, tmp_path):
     table = counts_table(spark, tmp_path)
     assert table.read().isEmpty()
@@ -147,20 +181,24 @@ def test_unusable_topic_names_are_refused(spark, tmp_path, names):
         FolderTopics(spark, str(tmp_path)).read(names)
 
 
+def broker_columns():
+    return {"partition": F.lit(2), "offset": F.lit(3), "timestamp": F.lit(minutes(9))}
+
+
 def test_kafka_records_carry_their_place_and_time(spark):
     messages = frame(spark, [(-5, "a", minutes(1), b"x"), (2**40, "b", None, None)], MESSAGES)
-    from_broker = to_kafka_records(messages).withColumns({"offset": F.lit(3), "timestamp": F.lit(minutes(9))})
+    from_broker = to_kafka_records(messages).withColumns(broker_columns())
     assert "key" not in from_broker.columns
-    assert rows_of(from_kafka_records(from_broker)) == rows_of(messages)
+    assert rows_of(from_kafka_records(from_broker)) == [(*message, None) for message in rows_of(messages)]
 
     foreign = from_broker.withColumn("headers", F.lit(None).cast(from_broker.schema["headers"].dataType))
-    assert rows_of(from_kafka_records(foreign)) == [(3, "a", minutes(9), b"x"), (3, "b", minutes(9), None)]
+    assert rows_of(from_kafka_records(foreign)) == [(3, "a", minutes(9), b"x", 2), (3, "b", minutes(9), None, 2)]
 
 
 def test_kafka_topics_ask_the_connector_for_headers_from_the_first_offset(spark, monkeypatch):
     """There is no broker here, so the connector is replaced by a recorder. The address is made up."""
     messages = frame(spark, [(1, "a", None, b"x")], MESSAGES)
-    records = to_kafka_records(messages).withColumns({"offset": F.lit(0), "timestamp": F.lit(minutes(0))})
+    records = to_kafka_records(messages).withColumns(broker_columns())
     calls = []
 
     def record(_, **options):
@@ -171,7 +209,7 @@ def test_kafka_topics_ask_the_connector_for_headers_from_the_first_offset(spark,
         monkeypatch.setattr(owner, method, record)
     topics = KafkaTopics(spark, "broker.invalid:9092")
     topics.publish("first", messages)
-    assert rows_of(topics.read(["a", "b"])) == rows_of(topics.subscribe(["a", "b"])) == rows_of(messages)
+    assert rows_of(topics.read(["a", "b"])) == rows_of(topics.subscribe(["a", "b"])) == [(1, "a", None, b"x", None)]
 
     connection = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092"}
     subscription = {**connection, "subscribe": "a,b", "startingOffsets": "earliest", "includeHeaders": "true"}

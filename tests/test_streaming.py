@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyhall.cli import main
 from tallyhall.plans.judge.routing import JudgeTopics, message_texts
@@ -16,11 +17,22 @@ from tallyhall.plans.medals.entries import stack_editions
 from tallyhall.plans.social.routing import SocialTopics, read_topics
 from tallyhall.sources.schemas import LOG, MESSAGES, TABLES
 from tallyhall.sources.tables import file_stream, read_editions, read_log
-from tallyhall.sources.topics import FolderTopics
+from tallyhall.sources.topics import FolderTopics, from_kafka_records
 from tallyhall.streaming import consumers, medals, routers, social, sql, submissions, topic_care
 from tallyhall.streaming.ledger import rejected_messages
+from tallyhall.streaming.site import archive_and_report
 from tests import odd_rows
-from tests.support import SCATTERED, assert_same_table, deliver, minutes, read_document, rows_of, run_sql, settings
+from tests.support import (
+    SCATTERED,
+    assert_same_table,
+    deliver,
+    frame,
+    minutes,
+    read_document,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 class Feed:
@@ -42,6 +54,12 @@ class Feed:
             path.unlink()
 
 
+def spoil(folder):
+    """Make a folder's files unreadable, to prove that a job does not open them."""
+    for part in folder.rglob("part-*"):
+        part.write_bytes(b"spoilt")
+
+
 def messages(topic, lines):
     return [(seq, topic, None, line.encode() if isinstance(line, str) else line) for seq, line in lines.items()]
 
@@ -166,17 +184,75 @@ def test_a_late_line_joins_two_stored_sessions(spark, tmp_path):
     assert rows_of(bridged) == [("u1", minutes(0), minutes(60), 3, 3)]
 
 
-def test_trending_can_give_up_on_very_late_events(spark, tmp_path):
+def test_trending_holds_no_state_and_reads_only_the_days_around_a_batch(spark, tmp_path):
     feed, week = Feed(spark, tmp_path, LOG), 7 * 24 * 60
-    for seq, (minute, post) in enumerate([(week, 1), (week, 1), (0, 2)]):
-        like = (seq, minutes(minute), f"like @a @b {post}")
-        trending = feed.run(social.trending_posts, [like], give_up_after="1 day")
-    assert set(rows_of(trending.select("post_id", "event_count"))) == {("1", 2)}
+    feed.run(social.trending_posts, [(1, minutes(week), "like @a @b 1"), (2, minutes(-1), "like @a @b 2")])
+    spoil(max((feed.folder / "hours").glob("day=*")))
+    trending = feed.run(social.trending_posts, [(3, minutes(0), "like @a @b 2")])
+    assert rows_of(trending.select("post_id", "event_count")) == [("1", 1)] * 6 + [("2", 1)] * 2 + [("2", 2)] * 5
+    assert not (feed.folder / "checkpoint" / "state").exists()
+
+
+def test_a_batch_of_medals_reads_only_the_entries_of_its_year(spark, tmp_path):
+    entered = [("A", "JUDO", "LIGHT", year, "PERU") for year in (2012, 2016, 2016)]
+    entries = frame(spark, entered, "id string, sport string, event string, year int, country string")
+    feed = Feed(spark, tmp_path, TABLES["medals"])
+
+    def job(arriving, folder):
+        return medals.medal_standings(arriving, entries, folder)
+
+    feed.run(job, [("a", "judo", "light", 2012, "host", "gold")])
+    spoil(*(feed.folder / "entries").glob("bucket=2012_*"))
+    assert rows_of(feed.run(job, [("a", "judo", "light", 2016, "host", "silver")])) == [("JUDO", "PERU", 36, 1, 2, 0)]
+
+
+def test_headerless_records_of_several_partitions_all_count_up_to_their_own_markers(spark, tmp_path):
+    feed = Feed(spark, tmp_path, StructType.fromDDL("topic string, partition int, offset bigint, value binary"))
+
+    def job(records, folder, **options):
+        return archive_and_report(from_kafka_records(records), folder, **options)
+
+    def votes(partition, offset, amount):
+        return "solution", partition, offset, f"solution u1 p s {amount}".encode()
+
+    first = [votes(0, 0, 1), votes(1, 0, 2), votes(2, 0, 4), votes(0, 2, 8), votes(1, 2, 16), ("problem", 1, 0, None)]
+    assert ("best_contributor", None, "u1", 31) in rows_of(feed.run(job, first))
+    feed.crash_before_commit()
+    markers = [(topic, 0, 1, b"EOF") for topic in JudgeTopics()]
+    assert rows_of(feed.run(job, [*markers, votes(2, 0, 4), votes(2, 5, 32)], every="1 second").drop("comp_id")) == [
+        ("archive", "competition/0", 1),
+        ("archive", "problem/0", 1),
+        ("archive", "problem/1", 1),
+        ("archive", "solution/0", 3),
+        ("archive", "solution/1", 2),
+        ("archive", "solution/2", 2),
+        ("best_contributor", "u1", 31 - 8 + 4 + 32),
+    ]
+    assert rows_of(rejected_messages(spark, f"{feed.folder}/problem_stats")) == [("problem/1", 0, "null_payload", None)]
+    assert json.loads(read_document(feed.folder / "user_stats" / "report"))["best_contributor"] == ["u1"]
+
+
+def test_a_live_barrier_returns_once_every_topic_has_ended(spark, tmp_path):
+    markers = [message for topic in JudgeTopics() for message in messages(topic, {1: "EOF"})]
+    status = Feed(spark, tmp_path, MESSAGES).run(topic_care.end_barrier, markers, every="1 second")
+    assert status.where("complete").count() == 3
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_the_social_topics_hold_the_same_however_a_backlog_is_cut(spark, tmp_path, files_per_batch):
+    like = "like @a @b 1"
+    for rows in ([(1, None, like), (7, None, like)], [(5, None, like), (6, None, "EOF")], [(2, None, "EOF")]):
+        deliver(tmp_path / "log", rows, LOG)
+        time.sleep(0.02)  # Files are taken in the order of their times.
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    routers.route_social_log(file_stream(spark, LOG, files_per_batch).parquet(f"{tmp_path}/log"), topics, f"{tmp_path}/job")
+    raw = topics.read(SocialTopics()).select("seq", "topic")
+    assert rows_of(raw) == [(1, "all"), (1, "likes"), (2, "all"), (2, "comments"), (2, "likes")]
 
 
 def test_window_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
     feed = Feed(spark, tmp_path, LOG)
-    feed.run(social.trending_posts, [(1, minutes(0), "like @a @b 1")])
+    feed.run(submissions.hourly_verdicts, [(1, minutes(0), "problem u1 p c Easy s Passed C 1")])
     assert "RocksDBStateStoreProvider" in (feed.folder / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -195,7 +271,7 @@ def test_text_files_are_collected_in_order_of_arrival(spark, tmp_path):
     for name, content in {"b.txt": "first\r\nsecond\r\n", "a.txt": "third"}.items():
         (text / name).write_bytes(content.encode())
         routers.collect_text_log(spark, str(text), log, str(tmp_path / "job"))
-    assert [line for _, line in rows_of(read_log(spark, log).select("seq", "line"))] == ["first", "second", "third"]
+    assert [row[1:] for row in rows_of(read_log(spark, log))] == [(None, "first"), (None, "second"), (None, "third")]
 
 
 def test_a_social_text_file_goes_through_the_command_line_to_owner_totals(spark, tmp_path, capsys):
