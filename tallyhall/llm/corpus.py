@@ -1,5 +1,7 @@
 """Bringing a table into the form that the operators expect: one row per id, spread over the cluster."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,16 @@ def columns_of(rows: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most `limit` rows, chosen by the hash of a column, so the same in every run. The rows are read twice.
+
+    A plain limit would send each task's share to a single one. Here hardly more than the sample gets there.
+    """
+    luck = F.shiftrightunsigned(F.xxhash64(key), 1)
+    share = (limit + 6 * math.sqrt(limit) + 20) / max(rows.count(), 1)
+    return rows.where(luck <= share * 2**63).orderBy(luck).limit(limit)
+
+
 def exact_copies(rows: DataFrame, content: Column, keep: Spool) -> DataFrame:
     """Each row's `id`, the least id with the same content as `original`, and how many `copies` have that content."""
     digests = keep(rows.select("id", F.unhex(F.sha2(content, 256)).alias("digest")))

@@ -45,7 +45,7 @@ class PivotIndex:
         """Sampled vectors, but none close to an earlier one: pivots inside a cluster would tear it apart."""
         count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
         wanted = min(math.ceil(self.pivots_per_root * math.sqrt(count)), max(self.pivot_bytes // (8 * width), 1))
-        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).toArrow()["vector"].combine_chunks()
+        sample = corpus.bounded_sample(vectors, "id", wanted).toArrow()["vector"].combine_chunks()
         drawn = _directions(sample, width).astype(np.float32)
         cosine_of_twice_the_angle = 2 * self.threshold**2 - 1
         is_crowded = np.zeros(len(drawn), bool)

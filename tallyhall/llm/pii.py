@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhall.llm import corpus
 from tallyhall.llm.arrays import bytes_of
@@ -27,6 +26,7 @@ TRAINING_STEPS = 400
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _TRAINING_WINDOW = 72
+_WINDOWS_PER_TEXT = 200
 _CHUNK_BYTES = 2**20
 _LOOK_ALIKE = re.compile(r"[0-9@][^ ]*")
 
@@ -73,7 +73,7 @@ def label_by_patterns(docs: DataFrame, max_docs: int = LABELLED_DOCS) -> DataFra
         return map(list, zip(*[_respelled(text, spans, Random(doc_id)) for doc_id, text, spans in rows]))
 
     texts = corpus.texts(docs)
-    drawn = spool(texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs))
+    drawn = spool(corpus.bounded_sample(texts.select("doc_id"), "doc_id", max_docs))
     return map_texts(lookup_join(texts, drawn, ["doc_id"], "semi"), label, f"text string, spans {_SPANS}", _CHUNK_BYTES)
 
 
@@ -82,15 +82,15 @@ def train_model(
 ) -> SpanModel:
     """Fit a model to rows of `text` and `spans`, on a sample of at most `max_windows` short windows.
 
-    Windows are cut around spans, around digits and at signs, and now and then at random. Spans of other
-    kinds and rows with nulls are ignored. Without any span, the model finds nothing.
+    Up to 200 windows are cut from a text: around spans, around digits and at signs, and now and then at
+    random. Spans of other kinds and rows with nulls are ignored. Without any span, the model finds nothing.
     """
 
     def cut(chunk: pa.RecordBatch) -> Columns:
         return [[window for row in chunk.to_pylist() for window in _training_windows(row["text"], row["spans"], kinds)]]
 
     windows = map_texts(labelled.select("text", "spans").dropna(), cut, "window binary", _CHUNK_BYTES)
-    drawn = windows.orderBy(F.xxhash64("window")).limit(max_windows).toArrow()["window"].combine_chunks()
+    drawn = corpus.bounded_sample(spool(windows.distinct()), "window", max_windows).toArrow()["window"].combine_chunks()
     symbols, tags = bytes_of(drawn)[0].reshape(-1, 2, _TRAINING_WINDOW).transpose(1, 2, 0)
     return SpanModel(kinds, Tagger.train(symbols, tags, len(kinds) + 1, steps) if tags.any() else None)
 
@@ -135,6 +135,6 @@ def _training_windows(text: str, spans: list[dict], kinds: Sequence[str]) -> Ite
     both[0, width:-width] = symbols_of(text.encode())
     for kind, start, end in spans:
         both[1, width:-width][start:end] = kinds.index(kind) + 1
-    for start, end in centres:
+    for start, end in random.sample(centres, min(len(centres), _WINDOWS_PER_TEXT)):
         first = min(max(random.randint(*sorted([end, start + width])), 0), len(text) + width)
         yield both[:, first : first + width].tobytes()

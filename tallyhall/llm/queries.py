@@ -107,3 +107,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's class and number of links, where vectors link at a cosine of 0.95."""
     return embeddings.near_duplicates(read(spark, data_dir, "embeddings"))
+
+
+QUERIES = (
+    benchmark_decontamination,
+    best_fit_packing,
+    personal_data,
+    shingle_near_duplicates,
+    repeated_substrings,
+    aligned_line_dedup,
+    wavelet_token_store,
+    embedding_near_duplicates,
+    toxicity_scores,
+    balanced_shards,
+)

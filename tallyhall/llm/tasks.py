@@ -1,6 +1,8 @@
 """Running numpy code on the executors, over Arrow batches of bounded size."""
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -22,21 +24,23 @@ from tallyhall.scratch import shared_folder
 Columns = Iterable[np.ndarray | pa.Array | list]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Send this library's source to the executors, once, so that it need not be installed there."""
     package = Path(files.__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{files.temporary_folder(spark, shared_folder(spark))}/{package.name}-source.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    with _supplying:
+        if spark.sparkContext in _supplied or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{files.temporary_folder(spark, shared_folder(spark))}/{package.name}-{uuid.uuid4().hex}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied.add(spark.sparkContext)
 
 
 def map_partitions(

@@ -48,7 +48,7 @@ def score_toxicity(
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts.select("doc_id"), "doc_id", "semi")
     with workspace(docs.sparkSession) as keep:
-        drawn = keep(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+        drawn = keep(corpus.bounded_sample(keep(known), "doc_id", max_examples))
         terms = _promising_terms(lookup_join(texts, drawn, ["doc_id"]), drawn, max_terms)
         counted = spool(_count_terms(texts, terms))
         examples = [

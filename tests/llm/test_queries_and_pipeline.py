@@ -1,7 +1,6 @@
 """The queries on sample and empty tables, and the pipeline on a made-up corpus with planted cases."""
 
 import hashlib
-import inspect
 import random
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhall.llm import queries, tokens
+from tallyhall.llm.__main__ import main
 from tests.llm import made_up
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_repeats import without_repeats
@@ -20,17 +20,11 @@ from tests.llm.test_tokens_and_packing import library_ids
 from tests.llm.test_toxicity import RUDE
 from tests.support import area_under_curve, frame, settings
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-]
-
 
 def run_all(spark, data_dir):
     """Planning takes one core, so several queries run at once."""
     with ThreadPoolExecutor(4) as pool:
-        jobs = [corpus_pipeline.run, *QUERIES]
+        jobs = [corpus_pipeline.run, *queries.QUERIES]
         return dict(zip(jobs, pool.map(lambda query: query(spark, data_dir).toArrow(), jobs)))
 
 
@@ -51,7 +45,6 @@ def by_doc(table):
 def test_empty_tables_give_the_same_columns_and_no_rows(spark, sample_dir, results, tmp_path):
     for name in ("documents", "embeddings", "labels", "benchmark"):
         queries.read(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert len(QUERIES) == 10
     for query, table in run_all(spark, str(tmp_path)).items():
         assert (table.num_rows, table.schema.types) == (0, results[query].schema.types)
 
@@ -92,6 +85,11 @@ def test_quotations_and_held_out_toxicity_in_the_sample(results, texts, sample_d
     assert (held_out.toxic == held_out.predicted).mean() > 0.95
 
 
+def test_the_command_line_writes_a_querys_result(spark, sample_dir, texts, tmp_path):
+    main(["balanced_shards", sample_dir, "--output", f"{tmp_path}/shards"])
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == len(texts)
+
+
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(22)
     clean = {doc_id: f"{made_up.prose(rng, 80)}\n{made_up.prose(rng, 20)}" for doc_id in range(150)}
