@@ -1,6 +1,6 @@
 """Scoring documents for toxicity by their nearest labelled examples. `voting` holds the classifier.
 
-A text's terms are its words and their first four letters, so that a cue learnt in one inflection
+A text's terms are its words and their first six letters, so that a cue learnt in one inflection
 carries over to the others. Examples are a bounded sample; document frequencies cover the whole corpus.
 """
 
@@ -26,7 +26,7 @@ MAX_EXAMPLES = 40_000
 MAX_TERMS = 10_000
 VOTERS = 15
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = 6
 _CHUNK_BYTES = 4 * 2**20
 
 

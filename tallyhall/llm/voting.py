@@ -19,8 +19,9 @@ from tallyhall.llm.neighbours import BlockMaxIndex
 ALL_WORDS = 0
 
 _FOLDS = 3
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 3.0
 _MIN_NEWS = 1.0
+_STILL_UNEXPLAINED = 0.7
 _NEAREST_DISTANCE = 0.02
 
 # Terms with how often a text has them, by term.
@@ -45,8 +46,9 @@ class Neighbour(NamedTuple):
 def choose_cues(examples: Sequence[Example]) -> frozenset[int]:
     """Terms that go with label 1, from the highest log-likelihood ratio down, as long as each is news.
 
-    A positive example counts half as much with every chosen term it has. That keeps out the ordinary
-    words of a text that was labelled in many near copies.
+    A positive example counts less with every chosen term it has, which keeps chance out of a large
+    sample. A term must also hold up without the examples that it shares with any one chosen term, which
+    keeps out the ordinary words of a text that was labelled in many near copies.
     """
     holders, positives = Counter(), defaultdict(list)
     for number, example in enumerate(examples):
@@ -56,17 +58,23 @@ def choose_cues(examples: Sequence[Example]) -> frozenset[int]:
                 positives[term].append(number)
     prior = (sum(example.label for example in examples) + 0.5) / (len(examples) + 1)
 
-    def evidence(term: int) -> float:
-        hits, total = len(positives[term]), holders[term]
+    def evidence(term: int, left_out: int = 0) -> float:
+        hits, total = len(positives[term]) - left_out, holders[term] - left_out
         sides = [(hits, prior), (total - hits, 1 - prior)] if hits > prior * total else []
         return sum(seen * math.log(seen / total / expected) for seen, expected in sides if seen)
 
-    cues, unexplained = {ALL_WORDS}, np.ones(len(examples))
-    for strength, term in sorted(((evidence(term), term) for term in positives.keys() - cues), reverse=True):
-        news = unexplained[positives[term]].sum() - prior * (holders[term] - len(positives[term]))
-        if strength >= _MIN_EVIDENCE and news >= _MIN_NEWS:
+    cues, cues_in = {ALL_WORDS}, defaultdict(list)
+    for term in sorted(positives.keys() - cues, key=lambda term: (-evidence(term), term)):
+        own = positives[term]
+        companions = Counter(cue for number in own for cue in cues_in[number]).most_common(1)
+        companion, shared = companions[0] if companions else (None, 0)
+        news = sum(_STILL_UNEXPLAINED ** len(cues_in[number]) for number in own) - prior * (holders[term] - len(own))
+        if evidence(term, shared) >= _MIN_EVIDENCE and news >= _MIN_NEWS:
             cues.add(term)
-            unexplained[positives[term]] /= 2
+            for number in own:
+                cues_in[number].append(term)
+        elif (own, holders[term]) == (positives.get(companion), holders[companion]):
+            cues.add(term)  # The labels cannot tell it from a cue.
     return frozenset(cues)
 
 
