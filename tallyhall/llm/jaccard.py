@@ -5,8 +5,10 @@ collisions of 64-bit shingle hashes:
 
 1. Equal texts are represented by one of them.
 2. A document whose whole prefix would be shingles of its own is set aside. Most are.
-3. The others order their shingles by frequency, and those in a prefix form index lists.
-4. Each list goes to the group of its first document. Near copies share most lists, so a set travels
+3. The others order their shingles by frequency. Similar texts that differ only in shingles of their own,
+   as a template with a serial number does, have the same links and are represented by one of them too.
+4. The shingles in the prefixes form index lists.
+5. Each list goes to the group of its first document. Near copies share most lists, so a set travels
    to a few groups, not once per list or per candidate. `set_join` joins the sets of a group.
 """
 
@@ -27,12 +29,13 @@ from tallyhall.llm.set_join import join_tile
 from tallyhall.llm.tasks import Columns, map_texts
 from tallyhall.llm.words import spaced_words
 from tallyhall.operators.joins import lookup_join, skew_join
-from tallyhall.scratch import spool, workspace
+from tallyhall.scratch import Spool, spool, workspace
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(3, 4)
 
 _CHUNK_BYTES = 2 * 2**20
+_HALVES = ("high", "low")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -58,15 +61,16 @@ def similarity_join(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: Frac
         others = keep(copies.where(F.col("id") == F.col("original")).join(loners, "id", "anti").drop("original"))
         sets = keep(_shingle_sets(lookup_join(texts, others.select("id"), ["id"], "semi"), words, share=1))
 
-        ordered = spool(_shared_by_rarity(sets).join(others, "id"))
+        ordered, twins = _without_twins(keep(_shared_by_rarity(sets).join(others, "id")), threshold, keep)
         members = spool(_groups(ordered, threshold))
         sizes = loners.unionByName(sets.drop("shingles")).withColumnRenamed("id", "original")
         is_empty = F.col("size") == 0
-        apart_if_empty = {
-            "original": F.when(is_empty, F.col("id")).otherwise(F.col("original")),
-            "copies": F.when(is_empty, 1).otherwise(F.col("copies")),
+        represented = {
+            "original": F.when(is_empty, F.col("id")).otherwise(F.coalesce("first_twin", "original")),
+            "copies": F.when(is_empty, 1).otherwise(F.coalesce("all_copies", "copies")),
         }
-        membership = spool(skew_join(copies, sizes, ["original"]).withColumns(apart_if_empty))
+        membership = skew_join(copies, sizes.join(twins, "original", "left"), ["original"]).withColumns(represented)
+        membership = spool(membership.drop("first_twin", "all_copies"))
     return Links(membership, into_tiles(members, ordered), partial(join_tile, threshold=threshold))
 
 
@@ -125,6 +129,19 @@ def _shared_by_rarity(sets: DataFrame) -> DataFrame:
     return skew_join(held, holders, ["shingle"]).groupBy("id", "size").agg(by_rarity["shingle"].alias("shared"))
 
 
+def _without_twins(ordered: DataFrame, threshold: Fraction, keep: Spool) -> tuple[DataFrame, DataFrame]:
+    """One set for all that are similar and agree in size and shared shingles, and for every set its `first_twin`."""
+    shared = F.size("shared").cast("long")
+    would_link = shared * threshold.denominator >= (2 * F.col("size") - shared) * threshold.numerator
+    # Two hashes with different seeds make a 128-bit key. A set that would not link with its twins has none.
+    kind = [F.xxhash64(F.lit(half), "size", "shared", F.when(~would_link, F.col("id"))).alias(half) for half in _HALVES]
+    keyed = keep(ordered.select(F.col("id").alias("original"), "copies", *kind))
+    kinds = keyed.groupBy(*_HALVES).agg(F.min("original").alias("first_twin"), F.sum("copies").alias("all_copies"))
+    twins = keep(skew_join(keyed, kinds, _HALVES).select("original", "first_twin", "all_copies"))
+    firsts = twins.where(F.col("original") == F.col("first_twin")).drop("first_twin").toDF("id", "copies")
+    return spool(lookup_join(ordered.drop("copies"), firsts, ["id"])), twins
+
+
 def _groups(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """For each set, the groups that hold the lists of its prefix, with the places of those shingles as `probes`."""
     must_share = F.ceil(F.col("size").cast("decimal(20)") * threshold.numerator / threshold.denominator)

@@ -41,7 +41,8 @@ def into_tiles(members: DataFrame, contents: DataFrame) -> DataFrame:
     partitions = shuffle_partitions(members.sparkSession)
     for_balance = F.least(F.floor(F.count("*") / BLOCK_ROWS), F.lit(math.isqrt(2 * partitions)))
     for_memory = F.least(F.ceil(F.sum("bytes") / BLOCK_BYTES), F.count("*"))
-    groups = members.groupBy("group").agg(F.count("*").alias("rows"), F.greatest(for_balance, for_memory).alias("blocks"))
+    blocks = F.greatest(for_balance, for_memory).alias("blocks")
+    groups = members.groupBy("group").agg(F.count("*").alias("rows"), blocks)
     placed = skew_join(members.drop("bytes"), groups.where(F.col("rows") > 1).drop("rows"), ["group"])
 
     own, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
@@ -79,8 +80,9 @@ def _merged(parents: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarr
 
 @dataclass(frozen=True)
 class Links:
-    """The outcome of a similarity join, in which each group of exact copies is represented by its least id.
+    """The outcome of a similarity join, in which each group of copies is represented by its least id.
 
+    Copies are rows that all link with each other and with exactly the same other rows.
     `membership` has every row's `id`, its representative as `original`, and the number of `copies`.
     """
 

@@ -86,13 +86,14 @@ def join_tile(tile: pa.RecordBatch, reach: np.ndarray, threshold: Fraction) -> I
     sizes = tile["size"].to_numpy()
     hashes, offsets = values_of(tile["shared"])
     distinct, elements = np.unique(hashes, return_inverse=True)
-    holders, lists = owners(np.diff(offsets)), InvertedLists(elements, len(distinct))
+    holders, lists = owners(np.diff(offsets)), InvertedLists(elements[: offsets[reach[-1]]], len(distinct))
     positions = ranges(sizes - np.diff(offsets), np.diff(offsets))
 
     probes, probe_offsets = values_of(tile["probes"])
     probes = probes + offsets[:-1].repeat(np.diff(probe_offsets))
     is_probe = np.bincount(probes, minlength=len(elements)) > 0
-    index = _SkippingIndex(elements[probes], holders[probes], sizes[holders[probes]], positions[probes])
+    entries = probes[: probe_offsets[reach[-1]]]
+    index = _SkippingIndex(elements[entries], holders[entries], sizes[holders[entries]], positions[entries])
     overlaps = _Overlaps(lists, holders, len(distinct), len(sizes))
 
     for row in np.flatnonzero(reach):

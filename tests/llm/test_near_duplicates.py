@@ -58,12 +58,21 @@ def test_classes_equal_all_pairs_with_hot_groups_chains_and_odd_rows(scattered,
 
 def test_each_pair_is_listed_once_although_its_lists_lie_in_many_groups(scattered):
     rng = random.Random(6)
-    texts = dict(enumerate({" ".join(rng.sample("abcdefghijklmnop", rng.randint(1, 12))) for _ in range(250)}))
+    distinct = {" ".join(sorted(rng.sample("abcdefghijklmnop", rng.randint(1, 12)))) for _ in range(250)}
+    texts = dict(enumerate(sorted(distinct)))
     joined = jaccard.similarity_join(made_up.table(scattered, texts.items()), words=1, threshold=Fraction(1, 2))
     expected = similar_pairs({doc_id: shingles(text, 1) for doc_id, text in texts.items()}, Fraction(1, 2))
     assert rows_of(joined.pairs()) == [(*pair, similarity) for pair, similarity in expected.items()]
 
 
+def test_a_template_with_serial_numbers_is_compared_only_once(spark):
+    template = made_up.prose(random.Random(23), 40)
+    rows = [(number, f"{template} no.{number // 2}") for number in range(6000)] + [(-1, template)]
+    joined = jaccard.similarity_join(made_up.table(spark, rows))
+    assert rows_of(joined.pairs()) == [(-1, 0, 36 / 37)]
+    assert rows_of(joined.classes().groupBy("component_id", "n_links").count()) == [(-1, 6000, 6001)]
+
+
 def turned(rng, vectors, cosine):
     """Unit vectors at exactly that cosine to the given ones."""
     aside = rng.normal(size=vectors.shape)
