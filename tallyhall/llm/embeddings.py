@@ -23,6 +23,7 @@ from tallyhall.scratch import spool, workspace
 
 # Matrices of scores or counts are computed in parts of this many cells.
 _CELLS = 2**18
+_ASKING_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -75,24 +76,28 @@ class PivotIndex:
         pivot = tile["group"][0].as_py() & 0xFFFFFFFF
         directions = _directions(tile["vector"], len(tile["vector"][0]))
         nearest = values_of(tile["nearest"])[0].reshape(len(tile), -1)
-        count, depth = nearest.shape
+        depth, indexed = nearest.shape[1], reach[-1]
+        is_listed_lower = (np.arange(depth) < self.listed) & (nearest < pivot)
         seen, local = np.unique(nearest, return_inverse=True)
-        lists = InvertedLists(local.ravel(), len(seen))
-        listed = nearest[:, : self.listed]
+        lists = InvertedLists(local[:indexed].ravel(), len(seen))
 
+        # A few vectors ask at once, so that the lists of the pivots that they have in common are read only once.
         probing = np.flatnonzero(reach)
-        for part in _parts(len(probing), count):
+        for part in _parts(len(probing), max(indexed, _CELLS // _ASKING_AT_ONCE)):
             rows = probing[part]
-            places, sizes = lists.places_of(local[rows].ravel())
-            cells = owners(sizes.reshape(-1, depth).sum(axis=1)) * count + places // depth
-            shared = np.bincount(cells, minlength=len(rows) * count).reshape(-1, count)
-            is_candidate = (shared >= min(self.min_shared, depth)) & (np.arange(count) < reach[rows, None])
+            asked, own = np.unique(local[rows], return_inverse=True)
+            places, sizes = lists.places_of(asked)
+            askers, holders = (np.zeros((2, count, len(asked)), np.float32) for count in (len(rows), indexed))
+            askers[:, np.arange(len(rows))[:, None], own] = np.ones_like(own), is_listed_lower[rows]
+            holders[:, places // depth, owners(sizes)] = np.ones_like(places), is_listed_lower.ravel()[places]
+            shared, lower_lists = askers @ holders.mT
+
+            is_ours = (lower_lists == 0) & (np.arange(indexed) < reach[rows, None])
+            is_candidate = is_ours & (shared >= min(self.min_shared, depth))
             columns = np.flatnonzero(is_candidate.any(axis=0))
             cosines = directions[rows] @ directions[columns].T
             row, column = np.nonzero(is_candidate[:, columns] & (cosines >= self.threshold))
-            own, other = listed[rows[row], :, None], listed[columns[column], None, :]
-            is_ours = ~((own == other) & (own < pivot)).any(axis=(1, 2))
-            yield columns[column[is_ours]], rows[row[is_ours]], cosines[row, column][is_ours]
+            yield columns[column], rows[row], cosines[row, column]
 
 
 def near_duplicates(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -117,7 +122,8 @@ def similarity_join(embeddings: DataFrame, index: PivotIndex = PivotIndex()) ->
 
     with workspace(embeddings.sparkSession) as keep:
         membership = spool(corpus.exact_copies(usable, F.to_json("vector"), keep).unionByName(unusable))
-        originals = keep(lookup_join(usable, membership.where(F.col("id") == F.col("original")).drop("original"), ["id"]))
+        firsts = membership.where(F.col("id") == F.col("original")).drop("original")
+        originals = keep(lookup_join(usable, firsts, ["id"]))
         described = spool(index.describe(originals, index.choose_pivots(originals)))
     width = F.size("vector").cast("long").alias("width")
     entries = described.select("id", width, F.explode(F.slice("nearest", 1, index.listed)).alias("pivot"))
