@@ -118,11 +118,12 @@ def _embed(symbols: np.ndarray, offsets: np.ndarray, coins: np.ndarray, sampled:
 
 def _padded(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts with unknown words after each, so that no band spans two, and their new offsets."""
-    return np.insert(symbols, offsets[1:].repeat(_BAND_STEPS), _UNKNOWN), offsets + _BAND_STEPS * np.arange(len(offsets))
+    padded = np.insert(symbols, offsets[1:].repeat(_BAND_STEPS), _UNKNOWN)
+    return padded, offsets + _BAND_STEPS * np.arange(len(offsets))
 
 
 def closest_ending(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
-    """The least edit distance from the pattern to a part of the text, and the first end of such a part (Myers, 1999)."""
+    """The least edit distance from the pattern to a part of the text, and where the first such ends (Myers, 1999)."""
     masks: dict[int, int] = {}
     for place, symbol in enumerate(pattern):
         masks[symbol] = masks.get(symbol, 0) | 1 << place
@@ -145,7 +146,9 @@ class ItemIndex:
     are found more surely. Exact copies are always found.
     """
 
-    def __init__(self, item_ids: np.ndarray, texts: pa.Array, max_edits: Fraction, min_words: int, target: float) -> None:
+    def __init__(
+        self, item_ids: np.ndarray, texts: pa.Array, max_edits: Fraction, min_words: int, target: float
+    ) -> None:
         self._vocabulary, codes, offsets = plain_words(texts)
         usable = np.flatnonzero(np.diff(offsets) >= max(min_words, 1))
         self._item_ids, self._sizes = item_ids[usable], np.diff(offsets)[usable]
@@ -179,11 +182,11 @@ class ItemIndex:
                 firsts = np.maximum(hits - places - self._allowed[items], offsets[rows])
                 ends = hits - places + self._sizes[items] + self._allowed[items]
                 ends = np.minimum(ends, offsets[rows + 1] - _BAND_STEPS)
-                fits = self._item_words_in(symbols, items, firsts, ends) >= (self._sizes - self._allowed)[items]
+                fits = self._common_words(symbols, items, firsts, ends) >= (self._sizes - self._allowed)[items]
                 windows.update(zip(*(column[fits].tolist() for column in (rows, items, firsts, ends))))
         return windows
 
-    def _item_words_in(self, symbols: np.ndarray, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _common_words(self, symbols: np.ndarray, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """At least the number of each window's words that its item has too."""
         counts, sizes = np.zeros(len(items)), np.maximum(ends - firsts, 0)
         for part in slices_of(sizes, _WINDOW_WORDS_AT_ONCE):

@@ -55,7 +55,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         standard, proposed = _standard_spans(chunk["text"]), [[] for _ in range(len(chunk))]
         for row, span in model.spans(chunk["text"]):
             proposed[row].append(span)
-        learned = [spans and _accepted(chunk["text"][row].as_py(), spans, standard[row]) for row, spans in enumerate(proposed)]
+        rows = zip(chunk["text"], proposed, standard)
+        learned = [_accepted(text.as_py(), spans, taken) if spans else [] for text, spans, taken in rows]
         return chunk["doc_id"], standard, learned
 
     return map_texts(corpus.texts(docs), find, f"doc_id long, standard {_SPANS}, learned {_SPANS}", _CHUNK_BYTES)

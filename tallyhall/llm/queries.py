@@ -55,7 +55,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's email addresses, IP addresses, card numbers and phone numbers, as counts and spans."""
 
     def listed(spans: Column) -> Column:
-        ranked = F.transform(spans, lambda span: F.struct(F.array_position(F.lit([*KINDS]), span.kind), span.alias("span")))
+        kinds = F.lit(list(KINDS))
+        ranked = F.transform(spans, lambda span: F.struct(F.array_position(kinds, span.kind), span.alias("span")))
         in_order = F.sort_array(ranked)["span"]
         return F.array_join(F.transform(in_order, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -72,7 +73,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, where texts link at a Jaccard similarity of 0.75 in 5-word shingles."""
+    """Each document's class and number of links, at a Jaccard similarity of 0.75 in 5-word shingles."""
     return jaccard.near_duplicates(read(spark, data_dir, "documents"))
 
 
@@ -98,7 +99,8 @@ def aligned_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, with its nearest labelled example. A fifth of the labels are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
-    scores = toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out))
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(read(spark, data_dir, "documents"), labels)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     evidence = F.to_json(F.get("neighbours", 0)).alias("evidence")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, evidence)

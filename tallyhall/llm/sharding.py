@@ -48,8 +48,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, **carr
 
     placed = records.withColumn("_range", _by_range(ranges.starts, shard=shard, first_slot=first_slot))
     number = F.row_number().over(Window.partitionBy("_range.start").orderBy("_key", "doc_id"))
-    slot = F.col("_range.first_slot") + number - 1
-    return placed.select("doc_id", "size", *carried, F.col("_range.shard").cast("int").alias("shard"), slot.alias("slot"))
+    slot = (F.col("_range.first_slot") + number - 1).alias("slot")
+    return placed.select("doc_id", "size", *carried, F.col("_range.shard").cast("int").alias("shard"), slot)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:

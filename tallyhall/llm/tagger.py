@@ -50,7 +50,8 @@ class Tagger:
     def untrained(cls, tag_count: int, hidden: int, embedded: int, random: np.random.Generator) -> Self:
         gates = random.normal(0, 0.3, (2, 4 * hidden, hidden + embedded + 1))
         gates[:, hidden : 2 * hidden, -1] = 2  # Remember, until there is a reason to forget.
-        embedding, readout = random.normal(0, 0.1, (embedded, _NON_ASCII + 1)), random.normal(0, 1, (2, tag_count, hidden))
+        embedding = random.normal(0, 0.1, (embedded, _NON_ASCII + 1))
+        readout = random.normal(0, 1, (2, tag_count, hidden))
         return cls(*[part.astype(np.float32) for part in (embedding, gates, readout, np.zeros((tag_count, tag_count)))])
 
     @classmethod

@@ -21,7 +21,9 @@ from tallyhall.llm.wavelet import WaveletMatrix
 from tallyhall.operators.joins import lookup_join
 from tallyhall.operators.ordered import running_sum, sort_into_blocks
 
-_SHARD = "first_doc_id long, n_tokens long, doc_ids array<long>, lengths array<long>, alphabet array<long>, planes binary"
+_SHARD = (
+    "first_doc_id long, n_tokens long, doc_ids array<long>, lengths array<long>, alphabet array<long>, planes binary"
+)
 
 
 class _Shard(NamedTuple):

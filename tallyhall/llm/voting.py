@@ -123,7 +123,8 @@ class NeighbourVote:
             for group in map(alike.get, vectors)
         ]
         terms, weights = map(np.concatenate, zip(*[_unit_vector(counts, idf) for counts in [(), *vectors]]))
-        return cls(cues, idf, voters, entries, BlockMaxIndex(terms, weights, offsets_of([*map(len, vectors)]), len(idf)))
+        index = BlockMaxIndex(terms, weights, offsets_of([*map(len, vectors)]), len(idf))
+        return cls(cues, idf, voters, entries, index)
 
     def cues_of(self, counts: Counts) -> Counts:
         """What matters of a text's counts. Texts that agree in it get the same score."""

@@ -35,8 +35,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    matches = ((kind, match, fits) for kind, (pattern, fits) in PLAIN_RULES.items() for match in re.finditer(pattern, text))
-    return [(kind, *match.span()) for kind, match, fits in matches if fits(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, fits) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if fits(match[0])
+    ]
 
 
 def test_the_linear_search_finds_what_the_plain_patterns_find():
@@ -102,7 +106,8 @@ def test_the_model_adds_held_out_spellings_and_leaves_clean_texts_alone(spark, m
             hidden.add((doc_id, kind, len(before), len(before + value)))
     found = sorted(pii.find_personal_data(made_up.table(spark, rows), model).collect())
 
-    assert [row[:2] for row in found] == [(doc_id, plain_spans(text)) for doc_id, text in made_up.documents(rows).items()]
+    texts = made_up.documents(rows)
+    assert [row[:2] for row in found] == [(doc_id, plain_spans(text)) for doc_id, text in texts.items()]
     learned = {(row.doc_id, *span) for row in found for span in row.learned}
     assert len(learned & hidden) > 0.9 * len(hidden) > 100
     assert {span[:2] for span in learned} <= {span[:2] for span in hidden}

@@ -54,11 +54,13 @@ def test_checksums_of_tokens_and_texts(results, texts):
         return zlib.crc32(np.array(ids, tokens.TOKEN).tobytes())
 
     ids = dict(zip(texts, library_ids(texts.values(), 2)))
-    assert by_doc(results[queries.wavelet_token_store]).ids_crc32.tolist() == [crc([*own[:-1], 0]) for own in ids.values()]
+    stored = by_doc(results[queries.wavelet_token_store])
+    assert stored.ids_crc32.tolist() == [crc([*own[:-1], 0]) for own in ids.values()]
     pieces = results[queries.best_fit_packing].to_pandas()
     assert all(row.ids_crc32 == crc(ids[row.doc_id][row.start :][: row.length]) for row in pieces.itertuples())
     assert pieces.sequence_id.nunique() < 1.005 * sum(map(len, ids.values())) / 1024
-    assert by_doc(results[queries.balanced_shards]).text_crc32.tolist() == [zlib.crc32(t.encode()) for t in texts.values()]
+    sharded = by_doc(results[queries.balanced_shards])
+    assert sharded.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in texts.values()]
 
 
 def test_digests_of_repeats_and_personal_data(results, texts):
@@ -108,8 +110,10 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 
     docs = made_up.table(spark, rows).withColumn("n_chars", F.length("text"))
     columns, left = docs.dtypes, set(made_up.documents(rows))
+    (upper_case_copy,) = [doc_id for doc_id, text in rows if text == "ONE"]
+    removals = [set(toxic), {300}, {302, upper_case_copy}, {303}, set()]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for (name, stage), removed in zip(corpus_pipeline.STAGES, [set(toxic), {300}, {302}, {303}, set()], strict=True):
+        for (name, stage), removed in zip(corpus_pipeline.STAGES, removals, strict=True):
             assert docs.dtypes == columns
             stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
             docs, left = spark.read.parquet(f"{tmp_path}/{name}"), left - removed

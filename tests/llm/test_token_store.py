@@ -31,7 +31,8 @@ def test_access_count_and_occurrences_equal_a_scan(length, symbols):
 def written(spark, tmp_path_factory):
     """A store of several shards, and its `doc_id`, offset and token at each position."""
     rng, path = random.Random(3), str(tmp_path_factory.mktemp("store"))
-    rows = [(doc_id, made_up.prose(rng, rng.randrange(60))) for doc_id in rng.sample(range(999), 300)] + made_up.odd_rows()
+    rows = [(doc_id, made_up.prose(rng, rng.randrange(60))) for doc_id in rng.sample(range(999), 300)]
+    rows += made_up.odd_rows()
     with settings(spark, SCATTERED):
         store = TokenStore.write(made_up.table(spark, rows), path, tokens.default_tokenizer(), 0, shard_tokens=4000)
     texts = made_up.documents(rows)

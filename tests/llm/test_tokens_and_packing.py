@@ -61,7 +61,7 @@ def test_a_length_beyond_the_capacity_is_refused():
 
 
 def fewest_possible(lengths, capacity):
-    """Martello and Toth's bound: leave out the pieces below some length, and count as full those that leave less room."""
+    """Martello and Toth's bound: leave out pieces below some length, and count as full those that leave less room."""
     return max(
         math.ceil(sum(capacity if size > capacity - least else size for size in lengths if size >= least) / capacity)
         for least in range(capacity // 2 + 1)
@@ -71,7 +71,8 @@ def fewest_possible(lengths, capacity):
 def test_sequences_hold_every_id_and_are_as_few_as_can_be(scattered):
     rng, capacity = random.Random(2), 128
     exactly_full = [(-1, "a" + " a" * (capacity - 2)), (-2, "a" + " a" * (2 * capacity - 2))]
-    rows = [(number, made_up.prose(rng, rng.randrange(90))) for number in range(500)] + exactly_full + made_up.odd_rows()
+    rows = [(number, made_up.prose(rng, rng.randrange(90))) for number in range(500)]
+    rows += exactly_full + made_up.odd_rows()
     pieces = packing.cut_pieces(made_up.table(scattered, rows), tokens.default_tokenizer(), 2, capacity)
     packed = packing.pack(pieces, capacity)
     sequences = {row.sequence_id: np.frombuffer(row.ids, tokens.TOKEN) for row in packing.sequences(packed).collect()}

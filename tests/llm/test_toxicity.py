@@ -57,7 +57,8 @@ def test_held_out_documents_are_scored_by_their_words_with_evidence(scattered):
     rows = [*enumerate(map(text, is_toxic)), (900, inflected), (901, at_the_very_end), *made_up.odd_rows()]
     labels = [(doc_id, int(toxic), "") for doc_id, toxic in enumerate(is_toxic[:600])]
     labels += [*labels[:50], (is_toxic.index(True), 0, ""), (700, None, ""), (701, 7, ""), (None, 1, ""), (5000, 1, "")]
-    scored = score_toxicity(made_up.table(scattered, rows), frame(scattered, labels, LABELS), max_examples=500).collect()
+    docs = made_up.table(scattered, rows)
+    scored = score_toxicity(docs, frame(scattered, labels, LABELS), max_examples=500).collect()
 
     toxic = {900, 901, *(doc_id for doc_id, toxic in enumerate(is_toxic) if toxic)}
     assert sorted(row.doc_id for row in scored) == list(made_up.documents(rows))
