@@ -75,12 +75,15 @@ def suspicious_contestants(log: DataFrame, limits: Suspicion = Suspicion()) -> D
     - `robotic_timing`: the submissions fall on one second of the minute, or follow at one fixed interval;
     - `mass_resubmission`: the passes mostly repeat problems already solved, each of which scores again;
     - `implausible_runtimes`: runtimes are not positive, or far below the median pass of their problem.
+
+    A line that a client sends again and again scores each time, but is one submission and no evidence.
     """
     submissions = spool(
         accepted(log, SUBMISSIONS, [*RATING.numbers, *LEADERBOARD.numbers]).select(
             "user_id",
             "comp_id",
             "problem_id",
+            "submission_id",
             "runtime",
             F.unix_seconds("logged_at").alias("second"),
             is_pass().alias("passed"),
@@ -98,8 +101,13 @@ def suspicious_contestants(log: DataFrame, limits: Suspicion = Suspicion()) -> D
     return flagged.where(F.size("reasons") > 0).select("user_id", "reasons", *users.columns[1:])
 
 
-def _submission_habits(submissions: DataFrame, limits: Suspicion) -> DataFrame:
+def _submission_habits(lines: DataFrame, limits: Suspicion) -> DataFrame:
     runtime = F.col("runtime")
+    submissions = spool(
+        lines.groupBy("user_id", "comp_id", "problem_id", "submission_id", "runtime", "passed").agg(
+            wide_sum("points").alias("points"), F.try_sum(fixed_point(F.col("delta"))).alias("rating_change")
+        )
+    )
     passes = submissions.where(F.col("passed") & (runtime > 0))
     medians = spool(passes.groupBy("problem_id").agg(F.percentile_approx(runtime, 0.5).alias("median")))
     is_implausible = (runtime <= 0) | (runtime < F.col("median") / limits.implausible_speedup)
@@ -111,7 +119,7 @@ def _submission_habits(submissions: DataFrame, limits: Suspicion) -> DataFrame:
             F.count_if("passed").alias("passes"),
             F.count_if(is_implausible).alias("implausible_runs"),
             wide_sum("points").alias("points"),
-            F.try_sum(fixed_point(F.col("delta"))).alias("rating_change"),
+            F.try_sum("rating_change").alias("rating_change"),
         )
     )
     return per_task.groupBy("user_id").agg(

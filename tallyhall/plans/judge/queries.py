@@ -1,4 +1,4 @@
-"""The contest site's batch jobs, bound to the tables `judge_log` and `judge_messages` in a data folder.
+"""The contest site's batch jobs, bound to the tables `judge_log`, `judge_messages` and `season_log` in a data folder.
 
 Jobs that store something do so in a new folder under `spark.checkpoint.dir`.
 """
@@ -228,7 +228,7 @@ def pass_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def problem_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each user should practise next: ten new problems that others took up alongside theirs."""
+    """What each user should practise next: ten new problems that users with a similar taste have tried."""
     return predictions.recommend_problems(_log(spark, data_dir))
 
 
@@ -245,3 +245,8 @@ def similar_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_contestants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose timing, repeats or runtimes suggest a script, with the evidence."""
     return behaviour.suspicious_contestants(_log(spark, data_dir))
+
+
+def season_farming_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts to review before a season's prizes are paid, with the evidence and the points at stake."""
+    return behaviour.suspicious_contestants(read_table(spark, data_dir, "season_log"))

@@ -72,4 +72,5 @@ TABLES = {
     "judge_log": LOG,
     "judge_messages": MESSAGES,
     "social_log": LOG,
+    "season_log": LOG,
 }

@@ -148,9 +148,12 @@ def test_recommendations_learn_from_attempts_that_lie_far_apart(scattered):
     for user in range(200):
         between = [f"other{number}" for number in rng.sample(range(300), 10)]
         history = [f"start{user % 10}", *between, f"finish{user % 10}"]
-        lines += [f"problem u{user} {problem} c Easy s Failed C 1" for problem in (history[:-1] if user < 3 else history)]
-    recommended = predictions.recommend_problems(log_of(scattered, lines), count=1).where("user_id IN ('u0', 'u1', 'u2')")
-    assert rows_of(recommended.select("user_id", "problem_id")) == [(f"u{user}", f"finish{user}") for user in range(3)]
+        tried = history[:-1] if user < 3 else history
+        lines += [f"problem u{user} {problem} c Easy s Failed C 1" for problem in tried]
+    recommended = predictions.recommend_problems(log_of(scattered, lines))
+    # All finishes are as popular, so only the link to the start, eleven attempts before, can pick the right one.
+    finishes = recommended.where("user_id IN ('u0', 'u1', 'u2') AND problem_id LIKE 'finish%'")
+    assert rows_of(finishes.select("user_id", "problem_id")) == [(f"u{user}", f"finish{user}") for user in range(3)]
 
 
 def test_items_in_several_blocks_are_all_offered_but_never_a_used_one(spark):
@@ -208,6 +211,7 @@ def test_each_way_of_farming_is_flagged_and_ordinary_users_are_not(scattered):
         *submissions("on_the_minute", 40, at=lambda number: rng.randrange(5000)),
         *submissions("every_45_seconds", 40, at=lambda number: number * 0.75),
         *submissions("repeater", 80, problem=7),
+        *submissions("resending_client", 80, problem=7, runtime=500),
         *submissions("too_fast", 20, runtime=2),
         *submissions("too_few_to_tell", 3, at=lambda number: number, problem=7, runtime=2),
         *[(None, "problem untimed p1 c Easy s Failed C nan")] * 30,
@@ -222,6 +226,12 @@ def test_each_way_of_farming_is_flagged_and_ordinary_users_are_not(scattered):
     }
 
 
+def test_a_season_has_farmers_of_every_kind_among_its_busiest_accounts(spark, sample_dir):
+    flagged = QUERIES["season_farming_accounts"](spark, sample_dir).collect()
+    assert len({tuple(account.reasons) for account in flagged if len(account.reasons) == 1}) == 3
+    assert all(account.submissions > 50 for account in flagged)
+
+
 @pytest.mark.parametrize(("data", "least_inner_share"), [("sample_dir", 0.75), ("odd_dir", 0.5)])
 def test_communities_keep_most_ties_inside(spark, request, data, least_inner_share):
     accounts = QUERIES["social_communities"](spark, request.getfixturevalue(data)).toPandas()
