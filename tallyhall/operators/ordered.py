@@ -19,6 +19,9 @@ from tallyhall.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# So few rows are enough to tell which groups are too large for one task.
+SAMPLED_ONE_IN = 64
+
 _BLOCK = "_block"
 
 
@@ -106,7 +109,8 @@ class SortedBlocks:
             for name, scan in scans.items()
         ]
         carried = (
-            self.blocks.groupBy(*keys)
+            self.blocks.where(F.col(_BLOCK).isNotNull())
+            .groupBy(*keys)
             .agg(*[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()])
             .select(*keys, *over_pieces, F.count("*").over(whole).alias("_pieces"))
             .where(F.col("_pieces") > 1)
@@ -126,6 +130,37 @@ def sort_into_blocks(rows: DataFrame, groups: Sequence[str], order: Order) -> So
     return SortedBlocks(blocks, blocks.rdd.getNumPartitions(), groups, order)
 
 
+def cut_into_blocks(rows: DataFrame, groups: Sequence[str], order: str) -> SortedBlocks:
+    """Like `sort_into_blocks`, for an order by one ascending column without nulls, and without its shuffle.
+
+    Only the scan's window moves the rows. They are read several times and should be stored.
+    """
+    sample = rows.where(F.pmod(F.xxhash64(order), F.lit(SAMPLED_ONE_IN)) == 0)
+    blocks = _cut_at_sampled_rows(rows, sample, groups, order)
+    return SortedBlocks(blocks, shuffle_partitions(rows.sparkSession) + 1, groups, [order], partitioned_by_block=True)
+
+
+def _cut_at_sampled_rows(rows: DataFrame, sample: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Number the blocks of the groups in which a quantile of the sample falls. Other rows get a null block."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    quantiles = (
+        materialize(sample.select(*groups, order))
+        .repartitionByRange(partitions, *groups, order)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(F.struct(*groups, order)).alias("row"))
+        .select("row.*")
+    )
+    cuts = quantiles.groupBy(*groups).agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
+    cuts = spool(cuts.withColumnsRenamed({name: f"_cut_{name}" for name in groups}))
+    same_group = [F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in groups]
+    # There is one cut per partition. Each row finds its place among its group's by binary search.
+    cut = rows.join(F.broadcast(cuts), same_group, "left").withColumn(_BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
+    for step in (2**power for power in reversed(range(partitions.bit_length()))):
+        is_beyond = F.get("_cuts", F.col(_BLOCK) + step - 1) <= F.col(order)
+        cut = cut.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_beyond, step).otherwise(0))
+    return cut.drop(*cuts.columns)
+
+
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in the given order, which must leave no ties."""
     return sort_into_blocks(rows, groups, order).scan(**{name: running_count()}).rows
@@ -157,18 +192,8 @@ def running_sum_and_peak(rows: DataFrame, sample: DataFrame, group: str, order:
     blocks, and where; it has no bearing on the result. A block's sum and its own peak are all that later
     blocks need to know of it.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    sampled = materialize(sample.select(group, order)).repartitionByRange(partitions, group, order)
-    firsts = sampled.withColumn(_BLOCK, F.spark_partition_id()).groupBy(_BLOCK).agg(F.min(F.struct(group, order)).alias("row"))
-    cuts = firsts.select("row.*").groupBy(group).agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
-    # There is one cut per partition, so this and the carried sums below are bounded.
-    cut = rows.join(F.broadcast(cuts), group, "left").withColumn(_BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
-    for step in (2**power for power in reversed(range(partitions.bit_length()))):
-        is_beyond = F.get("_cuts", F.col(_BLOCK) + step - 1) <= F.col(order)
-        cut = cut.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_beyond, step).otherwise(0))
-
     so_far = Window.partitionBy(group, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = cut.drop("_cuts").withColumn("total", F.try_sum(value).over(so_far))
+    own = _cut_at_sampled_rows(rows, sample, [group], order).withColumn("total", F.try_sum(value).over(so_far))
     own = spool(own.withColumn("peak", F.max("total").over(so_far)))
 
     earlier = Window.partitionBy(group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -181,5 +206,6 @@ def running_sum_and_peak(rows: DataFrame, sample: DataFrame, group: str, order:
         .drop("total", "peak")
     )
     total, peak = (F.try_add(name, F.zeroifnull("_total_before")) for name in ("total", "peak"))
+    # There are at most two rows for each cut.
     joined = own.join(F.broadcast(carried), [group, _BLOCK], "left")
     return joined.select(*rows.columns, total.alias("total"), F.greatest(peak, "_peak_before").alias("peak"))

@@ -11,18 +11,16 @@ from tallyhall.functions.scoring import BASE_RATING, rating
 from tallyhall.functions.sums import fixed_point, integer_sum
 from tallyhall.operators.leaders import mark_extreme
 from tallyhall.operators.ordered import (
+    SAMPLED_ONE_IN,
     compare_with_group,
+    cut_into_blocks,
     number_rows,
     running_count,
     running_sum,
     running_sum_and_peak,
-    sort_into_blocks,
 )
 from tallyhall.plans.judge.events import RATING, UPVOTES, accepted, line_delta
-from tallyhall.scratch import materialize
-
-# So few lines are enough to tell which users have too many for one task.
-_SAMPLED_ONE_IN = 64
+from tallyhall.scratch import materialize, spool
 
 
 def rating_deltas(log: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def rating_list(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
 
 def rating_history(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """The user's rating after each submission, and the highest that it has been so far."""
-    sample = log.where(F.pmod(F.xxhash64("seq"), F.lit(_SAMPLED_ONE_IN)) == 0)
+    sample = log.where(F.pmod(F.xxhash64("seq"), F.lit(SAMPLED_ONE_IN)) == 0)
     totals = running_sum_and_peak(_changes(log), _changes(sample), "user_id", "seq", "change")
     return totals.select(
         "seq", "user_id", rating(F.col("total"), base).alias("rating"), rating(F.col("peak"), base).alias("peak_rating")
@@ -55,9 +53,8 @@ def rating_history(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
 def rating_at_contest_entry(log: DataFrame, base: int = BASE_RATING) -> DataFrame:
     """Each contestant's rating and number of submissions just before their first line in a competition."""
     earlier = {"total": running_sum(F.col("change")).before(), "lines": running_count().before()}
-    # The changes are stored first, so that sampling them for the sort costs no second parse.
     return (
-        sort_into_blocks(materialize(_changes(log, "comp_id")), ["user_id"], ["seq"])
+        cut_into_blocks(spool(_changes(log, "comp_id")), ["user_id"], "seq")
         .scan(**earlier)
         .rows.where(F.col("comp_id").isNotNull())
         .groupBy("comp_id", "user_id")

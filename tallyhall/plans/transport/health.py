@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.calendar import MICROS_PER_MINUTE, utc_date
 from tallyhall.functions.scoring import lookup
 from tallyhall.functions.text import first_token, payload_fault
-from tallyhall.operators.ordered import running_max, sort_into_blocks
+from tallyhall.operators.ordered import cut_into_blocks, running_max
 from tallyhall.plans.judge.events import KINDS
 from tallyhall.plans.judge.routing import JudgeTopics
 from tallyhall.sources.topics import decoded
@@ -23,7 +23,7 @@ def daily_lateness(logs: Mapping[str, DataFrame], late_after_minutes: int = 10)
     """
     named = [log.select(F.lit(name).alias("log_name"), "seq", "logged_at") for name, log in logs.items()]
     timed = reduce(DataFrame.unionByName, named).where(F.col("logged_at").isNotNull())
-    scanned = sort_into_blocks(timed, ["log_name"], ["seq"]).scan(latest=running_max(F.col("logged_at")))
+    scanned = cut_into_blocks(timed, ["log_name"], "seq").scan(latest=running_max(F.col("logged_at")))
     late_micros = F.unix_micros("latest") - F.unix_micros("logged_at")
     return scanned.rows.groupBy("log_name", utc_date(F.col("logged_at")).alias("log_date")).agg(
         F.count("*").alias("line_count"),

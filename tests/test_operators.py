@@ -11,6 +11,7 @@ from tallyhall.operators.concurrency import concurrently
 from tallyhall.operators.leaders import mark_extreme, top_k
 from tallyhall.operators.ordered import (
     compare_with_group,
+    cut_into_blocks,
     group_sum,
     running_max,
     running_sum,
@@ -49,9 +50,10 @@ def test_sums_and_peaks_do_not_depend_on_where_the_sample_cuts(spark, scores, sa
     assert rows_of(found.select("id", "total", "peak")) == sorted(expected)
 
 
-@pytest.mark.parametrize("session", ["spark", "scattered"])
-def test_scans_equal_a_walk_through_each_group(request, scores, session):
-    blocks = sort_into_blocks(frame(request.getfixturevalue(session), scores, SCHEMA), ["team"], ["id"])
+@pytest.mark.parametrize(("session", "is_sorted"), [("spark", True), ("scattered", True), ("spark", False)])
+def test_scans_equal_a_walk_through_each_group(request, scores, session, is_sorted):
+    rows = frame(request.getfixturevalue(session), scores, SCHEMA)
+    blocks = sort_into_blocks(rows, ["team"], ["id"]) if is_sorted else cut_into_blocks(rows, ["team"], "id")
     score = F.col("score")
     total = running_sum(score)
     scanned = blocks.scan(total=total, earlier=total.before(), peak=running_max(score), whole=group_sum(score)).rows
@@ -63,7 +65,7 @@ def test_scans_equal_a_walk_through_each_group(request, scores, session):
         walks = zip(members, accumulate(values), [None, *accumulate(values)], accumulate(values, max))
         expected |= {(*row, *so_far, sum(values)) for row, *so_far in walks}
     assert set(rows_of(scanned)) == expected
-    assert (blocks.block_count > 1) == (session == "scattered")
+    assert (blocks.block_count > 1) == (session == "scattered" or not is_sorted)
 
 
 def test_a_hot_group_is_spread_over_even_blocks(scattered, scores):
