@@ -7,6 +7,7 @@ from tallyhall.functions.sketches import distinct_estimate, distinct_sketch
 from tallyhall.functions.text import clip_ends
 from tallyhall.operators.leaders import top_k
 from tallyhall.plans.social.events import COMMENT, KINDS, POST, engagements, events, recipients
+from tallyhall.scratch import spool
 
 ACTIVITY = (*[f"{kind}s" for kind in KINDS], "recipients")
 
@@ -26,7 +27,7 @@ def top_fans(log: DataFrame, count: int = 5) -> DataFrame:
 
 def latest_comments(log: DataFrame, count: int = 5) -> DataFrame:
     """Each post's number of comments, and the actors and unquoted texts of its newest ones, newest first."""
-    comments = events(log, COMMENT).where(F.col("payload").isNotNull()).select(*POST, "seq", "actor", "payload")
+    comments = spool(events(log, COMMENT).where(F.col("payload").isNotNull()).select(*POST, "seq", "actor", "payload"))
     feed = F.sort_array(F.collect_list(F.struct("place", "actor", clip_ends(F.col("payload")).alias("text"))))
     newest = top_k(comments, POST, [F.desc("seq")], count)
     feeds = newest.groupBy(*POST).agg(feed["actor"].alias("actors"), feed["text"].alias("texts"))
