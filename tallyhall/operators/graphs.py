@@ -125,8 +125,8 @@ def shortest_distances(
         settled = frontier = skew_join(frontier, large, graph, "semi").withColumn("distance", F.lit(depth))
         for distance in range(depth + 1, depth + 1 + _LEVELS_BETWEEN_SHEDDING):
             steps = skew_join(edges, frontier.withColumnRenamed("node", "src"), [*graph, "src"], "semi")
-            reached = steps.select(*graph, F.col("dst").alias("node")).distinct().join(settled, [*graph, "node"], "anti")
-            frontier = spool(reached.withColumn("distance", F.lit(distance)))
+            reached = steps.select(*graph, F.col("dst").alias("node")).distinct()
+            frontier = spool(reached.join(settled, [*graph, "node"], "anti").withColumn("distance", F.lit(distance)))
             settled = settled.unionByName(frontier)
         found.append(spool(settled.where(F.col("distance") > depth)))
         frontier, depth = frontier.drop("distance"), depth + _LEVELS_BETWEEN_SHEDDING

@@ -55,7 +55,8 @@ def _best_in_block(users: DataFrame, item_factors: DataFrame, count: int) -> Dat
     block = item_factors.toArrow().sort_by("item")
     first_item, size = block["item"][0].as_py(), len(block)
     matrix = block["features"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-    shared, wanted, step = users.sparkSession.sparkContext.broadcast(matrix), min(count, size), _SCORES_AT_ONCE // size + 1
+    shared = users.sparkSession.sparkContext.broadcast(matrix)
+    wanted, step = min(count, size), _SCORES_AT_ONCE // size + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):

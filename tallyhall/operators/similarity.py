@@ -64,7 +64,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         return rows.select("point", "set_id", "size", "reach").toDF("point", name, f"{name}_size", f"{name}_reach")
 
     size = F.col("size")
-    small = meetings.where((F.col("level") == _level(size, threshold)) & _at_least(F.col("reach"), size, 2 * overlap_needed))
+    at_own_level = meetings.where(F.col("level") == _level(size, threshold))
+    small = at_own_level.where(_at_least(F.col("reach"), size, 2 * overlap_needed))
     small_size, large_size = F.col("small_size"), F.col("large_size")
     return (
         fan_out_join(side(small, "small"), side(meetings, "large"), ["point"])
@@ -103,7 +104,8 @@ def _meeting_points(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         rare.select("*", F.posexplode("items").alias("place", "second"))
         .withColumn("first", F.explode(partners))
-        .select("set_id", "size", "level", F.xxhash64(level, "first.item", "second.item").alias("point"), "second.reach")
+        .withColumn("point", F.xxhash64(level, "first.item", "second.item"))
+        .select("set_id", "size", "level", "point", "second.reach")
     )
 
 

@@ -54,11 +54,11 @@ def backfill(log: DataFrame, folder: str, names: JudgeTopics = JudgeTopics()) ->
 def _readings(log: DataFrame) -> DataFrame:
     """What each line adds to each report, which reports it ends, and its faults. Only a faulty line keeps its text."""
     parsed = parse(log, ANALYSES).withColumn("faults", F.struct(*faults()))
-    contributions = [F.when(report.counts(), F.struct(*report.contribution())).alias(report.name) for report in _REPORTS]
+    added = [F.when(report.counts(), F.struct(*report.contribution())).alias(report.name) for report in _REPORTS]
     ends = [F.when(report.is_end(F.col("line")), F.col("seq")).alias(report.name) for report in _REPORTS]
     is_faulty = F.coalesce(*[F.col("faults")[rule.name] for rule in ANALYSES]).isNotNull()
     line = F.when(is_faulty, F.col("line")).alias("line")
-    return parsed.select("seq", *contributions, F.struct(*ends).alias("ends"), "faults", line)
+    return parsed.select("seq", *added, F.struct(*ends).alias("ends"), "faults", line)
 
 
 def _store(report: Report, totals: DataFrame, folder: str) -> DataFrame:

@@ -67,7 +67,10 @@ class Ledger:
         self._totals = UpsertTable(spark, f"{folder}/totals", _flat(entries).schema, self._add_up)
 
     def run(
-        self, topics: Sequence[str], every: str | None = None, when_ended: Callable[[dict[str, int]], None] | None = None
+        self,
+        topics: Sequence[str],
+        every: str | None = None,
+        when_ended: Callable[[dict[str, int]], None] | None = None,
     ) -> None:
         """Record the stream until the input is used up or, with `every`, until each topic has a marker.
 

@@ -58,4 +58,5 @@ def test_topics_are_cut_and_fixed_sections_are_joined_without_a_shuffle(spark, o
 
 
 def test_the_rating_history_reads_its_running_sums_back_instead_of_repeating_them(scattered, odd_dir):
-    assert not re.search(r"windowspecdefinition\([^)]*seq#", executed_plan(QUERIES["rating_history"](scattered, odd_dir)))
+    plan = executed_plan(QUERIES["rating_history"](scattered, odd_dir))
+    assert not re.search(r"windowspecdefinition\([^)]*seq#", plan)

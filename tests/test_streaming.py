@@ -245,7 +245,8 @@ def test_the_social_topics_hold_the_same_however_a_backlog_is_cut(spark, tmp_pat
         deliver(tmp_path / "log", rows, LOG)
         time.sleep(0.02)  # Files are taken in the order of their times.
     topics = FolderTopics(spark, f"{tmp_path}/topics")
-    routers.route_social_log(file_stream(spark, LOG, files_per_batch).parquet(f"{tmp_path}/log"), topics, f"{tmp_path}/job")
+    backlog = file_stream(spark, LOG, files_per_batch).parquet(f"{tmp_path}/log")
+    routers.route_social_log(backlog, topics, f"{tmp_path}/job")
     raw = topics.read(SocialTopics()).select("seq", "topic")
     assert rows_of(raw) == [(1, "all"), (1, "likes"), (2, "all"), (2, "comments"), (2, "likes")]
 
