@@ -146,12 +146,10 @@ class ItemIndex:
     are found more surely. Exact copies are always found.
     """
 
-    def __init__(
-        self, item_ids: np.ndarray, texts: pa.Array, max_edits: Fraction, min_words: int, target: float
-    ) -> None:
+    def __init__(self, texts: pa.Array, max_edits: Fraction, min_words: int, target: float) -> None:
         self._vocabulary, codes, offsets = plain_words(texts)
         usable = np.flatnonzero(np.diff(offsets) >= max(min_words, 1))
-        self._item_ids, self._sizes = item_ids[usable], np.diff(offsets)[usable]
+        self._item_rows, self._sizes = usable, np.diff(offsets)[usable]
         self._symbols = codes[ranges(offsets[usable], self._sizes)].astype(np.int64) + 1
         self._offsets = offsets_of(self._sizes)
         self._allowed = self._sizes * max_edits.numerator // max_edits.denominator
@@ -160,7 +158,7 @@ class ItemIndex:
         self.recall = self._repeat_until(target) if len(usable) else 1.0
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
-        """The closest match of each text and item: row, item id, edits, first word and exclusive end word."""
+        """The closest match of each text and item: their rows, the edits, first word and exclusive end word."""
         vocabulary, codes, offsets = plain_words(texts)
         symbols, offsets = _padded((places_in(vocabulary, self._vocabulary) + 1).take(codes), offsets)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -171,7 +169,7 @@ class ItemIndex:
                 length = closest_ending(pattern[::-1], window[:stop][::-1])[1]
                 stop += first - int(offsets[row])
                 best[row, item] = min(best.get((row, item), (edits + 1,)), (edits, stop - length, stop))
-        return [(row, int(self._item_ids[item]), *match) for (row, item), match in best.items()]
+        return [(row, int(self._item_rows[item]), *match) for (row, item), match in best.items()]
 
     def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int, int]]:
         """Row, item and bounds of the colliding windows, widened by the allowed edits, that hold enough of the item."""

@@ -33,9 +33,10 @@ def find_leaks(
 
     An item is quoted if replacing, adding or dropping at most the share `max_edits` of its words gives a
     passage of the document; case and punctuation are ignored. Of equally close passages the first
-    counts. Items that lack an id or have fewer than `min_words` words prove nothing and are left out;
-    items that share an id are its variants. Null and empty texts quote nothing. Other odd rows: see
-    `tallyhall.llm`.
+    counts. Items with fewer than `min_words` words prove nothing and are left out. Items that share an
+    id, which may be null, are its variants. Null and empty texts quote nothing.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
 
     The corpus is never shuffled. The benchmark is measured, indexed in blocks of about `block_bytes`
     and broadcast, with one pass over the corpus for each block.
@@ -43,19 +44,21 @@ def find_leaks(
     if not 0 <= max_edits < 1:
         raise ValueError("max_edits is a share of an item's words, below 1")
     texts = corpus.texts(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).dropna()
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.where(F.col("text").isNotNull())
     (size,) = items.agg(F.sum(F.octet_length("text"))).first()
     blocks = max(math.ceil((size or 0) / block_bytes), 1)
 
     def search(block: int) -> DataFrame:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
         item_ids, item_texts = table.sort_by([("item_id", "ascending"), ("text", "ascending")]).columns
-        index = ItemIndex(item_ids.to_numpy(), item_texts.combine_chunks(), max_edits, min_words, target_recall)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        index = ItemIndex(item_texts.combine_chunks(), max_edits, min_words, target_recall)
+        shared = docs.sparkSession.sparkContext.broadcast((index, item_ids.combine_chunks()))
 
         def matches(chunk: pa.RecordBatch) -> Columns:
-            rows, *found = np.array(shared.value.search(chunk["text"]), np.int64).reshape(-1, 5).T
-            return chunk["doc_id"].take(rows), *found
+            items_index, ids = shared.value
+            rows, item_rows, *found = np.array(items_index.search(chunk["text"]), np.int64).reshape(-1, 5).T
+            return chunk["doc_id"].take(rows), ids.take(item_rows), *found
 
         schema = "doc_id long, item_id long, edits int, start_word int, end_word int"
         return map_texts(texts, matches, schema, _CHUNK_BYTES)

@@ -3,7 +3,6 @@
 import random
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
@@ -33,7 +32,7 @@ def test_bit_parallel_distances_are_exact(pattern, text):
 def test_recall_at_the_greatest_distance_and_no_match_beyond_it():
     rng = random.Random(11)
     items = [made_up.prose(rng, rng.randint(12, 50)) for _ in range(100)]
-    index = ItemIndex(np.arange(100), pa.array(items), MAX_EDITS, MIN_WORDS, TARGET_RECALL)
+    index = ItemIndex(pa.array(items), MAX_EDITS, MIN_WORDS, TARGET_RECALL)
     texts, expected = [], set()
     for row in range(900):
         item = items[row % 100]
@@ -49,7 +48,7 @@ def test_recall_at_the_greatest_distance_and_no_match_beyond_it():
 
 def test_exact_copies_of_any_length_are_always_found():
     items = [" ".join(f"i{size}w{word}" for word in range(size)) for size in (*range(1, 20), 3000)]
-    index = ItemIndex(np.arange(len(items)), pa.array(items), Fraction(0), min_words=1, target=0.0)
+    index = ItemIndex(pa.array(items), Fraction(0), min_words=1, target=0.0)
     found = index.search(pa.array([f"before {item} after" for item in items]))
     assert sorted(found) == [(row, row, 0, 1, 1 + len(item.split())) for row, item in enumerate(items)]
 
@@ -57,16 +56,16 @@ def test_exact_copies_of_any_length_are_always_found():
 def test_case_signs_odd_rows_and_a_benchmark_in_blocks(spark):
     question = "Which made-up river flows through the große Stadt of Élan in spring?"
     other = "one two three four five six seven eight"
-    items = [(1, question), (1, question), (2, other), (3, "too short"), (4, None), (5, ""), (None, "the greater text")]
+    items = [(1, question), (1, question), (2, other), (3, "too short"), (4, None), (5, ""), (None, "a b c d e")]
     rows = [
         (1, f"Quiz: “{question.upper()}”!! too short"),
         (2, question.replace("river", "stream").replace(" in ", " \n")),
         (3, "one two three four"),
-        (4, "five six seven eight"),
+        (4, "five six seven eight a b c d e"),
         (5, f"{made_up.prose(random.Random(12), 200_000)} {other.replace('two', 'too')} {other} {other}"),
         *made_up.odd_rows(),
     ]
     docs, benchmark = made_up.table(spark, rows), frame(spark, [(*item, "") for item in items], ITEMS)
     leaks = find_leaks(docs, benchmark, block_bytes=80)
-    assert rows_of(leaks) == [(1, 1, 0, 1, 14), (2, 1, 2, 0, 12), (5, 2, 0, 200_008, 200_016)]
+    assert rows_of(leaks) == [(1, 1, 0, 1, 14), (2, 1, 2, 0, 12), (4, None, 0, 4, 9), (5, 2, 0, 200_008, 200_016)]
     assert find_leaks(docs, benchmark.limit(0)).isEmpty()
