@@ -19,8 +19,9 @@ from tallyhall.session import shuffle_partitions
 RECORD_OVERHEAD = 8
 
 _ID_BITS = 22
-_DRAWS_PER_RANGE = 64
-_RANGES_PER_TASK = 4
+_DRAWS_AT_QUANTILES = 64
+_RANGES_PER_TASK = 2
+_FEW_ROWS = 64
 
 
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, **carried: Column) -> DataFrame:
@@ -29,7 +30,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, **carr
     The size is the text's UTF-8 bytes plus 8, so null and empty texts weigh 8. A shard differs from an
     even share by at most `tolerance` of that share or the largest document, whichever is more. With
     few documents, some shards stay empty. `carried` are expressions over `text` and `doc_id`, and only
-    they travel through the one shuffle. Other odd rows: see `tallyhall.llm`.
+    they travel through the one shuffle.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -83,7 +86,7 @@ class _Ranges:
         totals = keys.groupBy(_by_range(splitters)["start"].alias("start")).agg(
             F.min("_key"), F.max("_key"), F.count("*"), F.sum("size"), F.max("size")
         )
-        return cls(*np.array(sorted(totals.drop("start").collect()), np.int64).reshape(-1, 5).T)
+        return cls(*[column.to_numpy() for column in totals.toArrow().sort_by("start").columns[1:]])
 
     @classmethod
     def fine_enough(cls, keys: DataFrame, shards: int, tolerance: float) -> Self:
@@ -107,12 +110,13 @@ class _Ranges:
         """How many keys to draw from each range: none unless it is too much for a task or blurs a quantile."""
         share = max(self.sizes.sum(), 1) / shards
         ends = np.cumsum(self.sizes)
-        holds_quantile = np.ceil(ends / share) - np.floor((ends - self.sizes) / share) > 1
+        quantiles = np.ceil(ends / share) - np.floor((ends - self.sizes) / share) - 1
         load = tasks * _RANGES_PER_TASK * np.maximum(self.sizes / (share * shards), self.rows / max(self.rows.sum(), 1))
-        overfull = (holds_quantile & (self.sizes > tolerance * share)) | ((load > 1) & (self.rows > _DRAWS_PER_RANGE))
-        stays_together = self._is_one_group() & (self.sizes <= self.largest.max(initial=0))
-        divisible = (self.starts < self.last_keys) & ~(stays_together & (self.rows <= _DRAWS_PER_RANGE))
-        return np.where(overfull & divisible, _DRAWS_PER_RANGE + 4 * load, 0).astype(np.int64)
+        for_quantile = (_DRAWS_AT_QUANTILES + 4 * quantiles) * ((quantiles > 0) & (self.sizes > tolerance * share))
+        for_tasks = np.ceil(2 * load) * ((load > 1) & (self.rows > _FEW_ROWS))
+        is_small_group = self._is_one_group() & (self.sizes <= self.largest.max(initial=0)) & (self.rows <= _FEW_ROWS)
+        divisible = (self.starts < self.last_keys) & ~is_small_group
+        return ((for_quantile + for_tasks) * divisible).astype(np.int64)
 
     def _sample(self, keys: DataFrame, draws: np.ndarray, attempt: int) -> np.ndarray:
         """New splitters: around the groups of the drawn keys, or at the keys where a range is a single group."""
