@@ -43,7 +43,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: Frac
 
     Words are parted by ASCII white space, and A to Z count as lower case. A text with fewer words than
     a shingle is a single shingle. A null, empty or blank text has none and links with nothing. A pair
-    exactly at the threshold is linked. Other odd rows: see `tallyhall.llm`.
+    exactly at the threshold is linked.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
     """
     classes = similarity_join(docs, words, threshold).classes()
     return classes.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")

@@ -31,7 +31,9 @@ def common_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, section_lin
     The source has the smaller id. Lines end at line feeds and are compared without outer spaces, tabs
     and carriage returns. A block needs `min_chars` characters, since short lines are equal by chance.
     Every line of that length that an earlier document holds is in some block; repeats within one
-    document are not. Null and empty texts have no blocks. Other odd rows: see `tallyhall.llm`.
+    document are not. Null and empty texts have no blocks.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
     """
     content = F.btrim("content", F.lit(" \t\r"))
     lines = corpus.texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))

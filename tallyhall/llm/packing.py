@@ -23,7 +23,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAP
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     (little-endian unsigned 32-bit). Only a document's first piece can be shorter than the capacity.
-    A null or empty text is one piece that holds the end id. Other odd rows: see `tallyhall.llm`.
+    A null or empty text is one piece that holds the end id.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
     """
 
     def cut(chunk: pa.RecordBatch) -> Columns:

@@ -48,7 +48,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Spans have a `kind`, a `start` and an exclusive `end`, in code points. The model reads every
     character. Its spans count if they touch no standard span and pass the check of their kind, such as
-    a card's check digit. Null and empty texts have none. Other odd rows: see `tallyhall.llm`.
+    a card's check digit. Null and empty texts have none.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
     """
 
     def find(chunk: pa.RecordBatch) -> Columns:

@@ -60,7 +60,9 @@ class TokenStore:
         """Tokenize the documents into a new store. An existing store is never replaced.
 
         A shard is closed between documents, once it holds `shard_tokens` ids. A null or empty text is
-        stored as its end id. Other odd rows: see `tallyhall.llm`.
+        stored as its end id.
+        Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows
+        without an id and extra columns are ignored, and an empty table gives an empty store.
         """
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

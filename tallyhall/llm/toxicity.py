@@ -42,7 +42,9 @@ def score_toxicity(
     `labels` has `doc_id` and `toxic` (0 or 1) for some of the documents. At most `max_examples` of them
     are drawn, and the `max_terms` terms that go most with toxicity in those may become cues. Null labels
     are ignored, and toxic wins where labels disagree. Null and empty texts score like any text without
-    cues. With no usable label, every score is 0. Other odd rows: see `tallyhall.llm`.
+    cues. With no usable label, every score is 0.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
     """
     texts = corpus.texts(docs)
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
