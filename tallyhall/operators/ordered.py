@@ -130,14 +130,15 @@ def sort_into_blocks(rows: DataFrame, groups: Sequence[str], order: Order) -> So
     return SortedBlocks(blocks, blocks.rdd.getNumPartitions(), groups, order)
 
 
-def cut_into_blocks(rows: DataFrame, groups: Sequence[str], order: str) -> SortedBlocks:
+def cut_into_blocks(rows: DataFrame, groups: Sequence[str], order: str, *tie_breaks: str) -> SortedBlocks:
     """Like `sort_into_blocks`, for an order by one ascending column without nulls, and without its shuffle.
 
     Only the scan's window moves the rows. They are read several times and should be stored.
     """
     sample = rows.where(F.pmod(F.xxhash64(order), F.lit(SAMPLED_ONE_IN)) == 0)
     blocks = _cut_at_sampled_rows(rows, sample, groups, order)
-    return SortedBlocks(blocks, shuffle_partitions(rows.sparkSession) + 1, groups, [order], partitioned_by_block=True)
+    most_blocks = shuffle_partitions(rows.sparkSession) + 1
+    return SortedBlocks(blocks, most_blocks, groups, [order, *tie_breaks], partitioned_by_block=True)
 
 
 def _cut_at_sampled_rows(rows: DataFrame, sample: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
