@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhall.scratch import spool
 from tallyhall.session import shuffle_partitions
@@ -32,8 +33,11 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"{key} must have the same type on both sides, or equal values would hash differently")
-    key_hash = F.xxhash64(*keys)
-    joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
+    key_hash, all_keys = F.xxhash64(*keys), [_KEY_HASH, *keys]
+    if isinstance(left.schema[keys[0]].dataType, IntegralType):
+        # A leading hash makes texts sort faster. Integers need no such help, and one bit is less to shuffle.
+        key_hash, all_keys = key_hash < 0, [*keys, _KEY_HASH]
+    joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), all_keys, how)
     return joined.drop(_KEY_HASH)
 
 
