@@ -56,14 +56,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, part_bytes: int
 
     A byte goes if it lies in a string of `min_bytes` that also starts earlier: in a document with a
     smaller id or in the same one, overlaps included. Spans may cut a character, so `kept` is binary.
-    Null, empty and shorter texts lose nothing. Other odd rows: see `tallyhall.llm`.
+    Null, empty and shorter texts lose nothing.
+    Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
+    an id and extra columns are ignored, and an empty table gives an empty result.
     """
     if not 8 <= min_bytes <= _WIDEST:
         raise ValueError(f"min_bytes must be from 8 to {_WIDEST}")
     texts = corpus.texts(docs).withColumn("text", F.col("text").cast("binary"))
     with workspace(docs.sparkSession) as keep:
-        spans = _repeated_spans(texts, min_bytes, min(part_bytes, PART_BYTES), keep)
-        spans = spool(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+        spans = spool(_merged(_repeated_spans(texts, min_bytes, min(part_bytes, PART_BYTES), keep)))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return map_texts(lookup_join(texts, spans, ["doc_id"], "left"), _cut_out, schema, _CHUNK_BYTES)
 
@@ -79,7 +80,7 @@ def _repeated_spans(texts: DataFrame, width: int, part_bytes: int, keep: Spool)
     found, anchor_bytes = [], max(8, width // 3 - 1)
     while True:
         routes = keep(_routes(_anchors(stretches, width, anchor_bytes)))
-        marked = keep(_mark(_excerpts(stretches, routes, width, part_bytes, keep), width))
+        marked = keep(_mark(_excerpts(stretches, routes, width, part_bytes), width))
         found.append(marked.where(F.col("is_repeat")).select("doc_id", "start", "end"))
         stretches = marked.where(~F.col("is_repeat")).select("doc_id", "start", "text")
         if stretches.isEmpty():
@@ -150,15 +151,16 @@ def _routes(anchors: DataFrame) -> DataFrame:
     )
 
 
-def _excerpts(stretches: DataFrame, routes: DataFrame, width: int, part_bytes: int, keep: Spool) -> DataFrame:
+def _excerpts(stretches: DataFrame, routes: DataFrame, width: int, part_bytes: int) -> DataFrame:
     """Each excerpt's `text`, from `start` in `doc_id`, with its `part` and whether that `is_whole` home."""
     size = F.col("windows") + width - 1
     parts = routes.groupBy("home").agg(F.ceil(F.sum(size) / part_bytes).alias("parts"))
     part = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start", "first"), "parts"))
     cut = F.struct("first", size.alias("size"), part.alias("part"), (F.col("parts") == 1).alias("is_whole"))
-    cuts = keep(skew_join(routes, parts, ["home"]).groupBy("doc_id", "start").agg(F.collect_list(cut).alias("cuts")))
+    cuts = skew_join(routes, parts, ["home"]).groupBy("doc_id", "start").agg(F.collect_list(cut).alias("cuts"))
+    # The cuts grow with the corpus, so they are never broadcast. Both sides have a stretch once: no key is hot.
     return (
-        lookup_join(stretches, cuts, ["doc_id", "start"])
+        stretches.join(cuts, ["doc_id", "start"])
         .select("doc_id", "start", "text", F.inline("cuts"))
         .withColumn("text", F.substring("text", F.col("first") + 1, F.col("size")))
         .select("part", "is_whole", "doc_id", (F.col("start") + F.col("first")).alias("start"), "text")
@@ -193,18 +195,25 @@ def _mark(excerpts: DataFrame, width: int) -> DataFrame:
     return map_partitions(by_part, index_parts, "doc_id long, start int, end int, is_repeat boolean, text binary")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each document's `spans` in order, joined where they touch."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    covered_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("is_apart", F.col("start") > covered_until)
+        .withColumn("run", F.count_if("is_apart").over(in_order))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
+
+
 def _cut_out(chunk: pa.RecordBatch) -> Columns:
-    """Merge each document's sorted spans where they touch, and drop their bytes."""
     data, offsets = bytes_of(chunk["text"])
-    doc = owners(pc.list_value_length(chunk["spans"]).fill_null(0).to_numpy())
-    starts, ends = (offsets[doc] + bound.to_numpy() for bound in chunk["spans"].flatten().flatten())
-    ends = np.maximum.accumulate(ends)
-    begins = changes(doc) | (starts > np.roll(ends, 1))
-    doc, starts, ends = doc[begins], starts[begins], ends[np.roll(begins, -1)]
-
+    spans, counts = chunk["spans"].flatten(), pc.list_value_length(chunk["spans"]).fill_null(0).to_numpy()
+    starts, ends = (offsets[owners(counts)] + bound.to_numpy() for bound in spans.flatten())
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    first_span = np.searchsorted(doc, np.arange(len(offsets)))
-    kept = binary_rows(data[stays], offsets - offsets_of(ends - starts)[first_span])
-    spans = pa.StructArray.from_arrays([starts - offsets[doc], ends - offsets[doc]], ["start", "end"])
-    return chunk["doc_id"], np.diff(offsets), list_rows(spans, first_span), kept
+    kept = binary_rows(data[stays], offsets - offsets_of(ends - starts)[offsets_of(counts)])
+    return chunk["doc_id"], np.diff(offsets), list_rows(spans, offsets_of(counts)), kept
