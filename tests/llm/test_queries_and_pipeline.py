@@ -5,20 +5,21 @@ import random
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyhall.llm import queries, tokens
+from tallyhall.llm import queries, sql, tokens
 from tallyhall.llm.__main__ import main
 from tests.llm import made_up
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_repeats import without_repeats
 from tests.llm.test_tokens_and_packing import library_ids
 from tests.llm.test_toxicity import RUDE
-from tests.support import area_under_curve, frame, settings
+from tests.support import area_under_curve, assert_same_table, frame, settings
 
 
 def run_all(spark, data_dir):
@@ -75,6 +76,13 @@ def test_digests_of_repeats_and_personal_data(results, texts):
         assert [span for span in row.spans.split(",") if span in listed] == listed
 
 
+def test_near_duplicates_equal_their_sql(results, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(sql.SHINGLE_CLASSES_SQL).to_arrow_table()
+    assert_same_table(results[queries.shingle_near_duplicates], expected)
+
+
 def test_quotations_and_held_out_toxicity_in_the_sample(results, texts, sample_dir):
     items = pd.read_parquet(f"{sample_dir}/benchmark.parquet").text.str.casefold()
     quotes = pd.Series({doc_id: any(item in text.casefold() for item in items) for doc_id, text in texts.items()})
