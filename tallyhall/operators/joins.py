@@ -33,12 +33,14 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"{key} must have the same type on both sides, or equal values would hash differently")
-    key_hash, all_keys = F.xxhash64(*keys), [_KEY_HASH, *keys]
+    extra = _KEY_HASH
+    while extra in {name.lower() for name in (*left.columns, *right.columns)}:
+        extra += "_"
+    key_hash, all_keys = F.xxhash64(*keys), [extra, *keys]
     if isinstance(left.schema[keys[0]].dataType, IntegralType):
         # A leading hash makes texts sort faster. Integers need no such help, and one bit is less to shuffle.
-        key_hash, all_keys = key_hash < 0, [*keys, _KEY_HASH]
-    joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), all_keys, how)
-    return joined.drop(_KEY_HASH)
+        key_hash, all_keys = key_hash < 0, [*keys, extra]
+    return left.withColumn(extra, key_hash).join(right.withColumn(extra, key_hash), all_keys, how).drop(extra)
 
 
 def lookup_join(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
