@@ -9,7 +9,7 @@ from tests.support import frame
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
-CLASHING = ("id", "size", "start", "row", "rank", "cuts", "lines", "length", "score", "toxic", "shard", "_key", "a.b`c")
+CLASHING = ("id", "size", "start", "row", "rank", "cuts", "lines", "length", "score", "toxic", "_key_hash", "a.b`c")
 
 _SYLLABLES = ("ka", "mi", "to", "ré", "su", "na", "lo", "vei", "ßo", "dur", "pa", "xi")
 
