@@ -11,8 +11,7 @@ from tallyhall.llm import corpus, tokens
 from tallyhall.llm.arrays import binary_rows, offsets_of, owners, ranges
 from tallyhall.llm.bin_patterns import Pattern, plan_patterns
 from tallyhall.llm.tasks import Columns, map_texts
-from tallyhall.operators.joins import lookup_join
-from tallyhall.operators.ordered import number_rows
+from tallyhall.operators.ordered import cut_into_blocks, running_count
 from tallyhall.scratch import spool
 
 CAPACITY = 1024
@@ -49,16 +48,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     number says which of the plan's places a piece takes.
     """
     pieces = spool(pieces.drop("sequence_id", "offset"))
-    key = ["doc_id", "piece"]
     patterns = plan_patterns(dict(pieces.groupBy("length").count().collect()), capacity)
-    numbered = number_rows(pieces.select(*key, "length"), ["length"], key, "number")
-    number = F.col("number") - 1
-    place = F.element_at(F.filter("places", lambda place: place["first_number"] <= number), -1)
+    numbered = cut_into_blocks(pieces, ["length"], "doc_id", "piece").scan(_number=running_count()).rows
+    number = F.col("_number") - 1
+    place = F.element_at(F.filter("_places", lambda place: place["first_number"] <= number), -1)
     # The plan has at most one row per length.
-    placed = numbered.join(F.broadcast(_places(pieces.sparkSession, patterns)), "length").withColumn("place", place)
-    sequence_id = F.col("place.first_sequence") + number - F.col("place.first_number")
-    placed = spool(placed.select(*key, sequence_id.alias("sequence_id"), "place.offset"))
-    return lookup_join(pieces, placed, key)
+    placed = numbered.join(F.broadcast(_places(pieces.sparkSession, patterns)), "length").withColumn("_place", place)
+    sequence_id = F.col("_place.first_sequence") + number - F.col("_place.first_number")
+    return placed.select(*corpus.columns_of(pieces), sequence_id.alias("sequence_id"), "_place.offset")
 
 
 def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
@@ -70,7 +67,7 @@ def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
             numbers[length] += repeats
         sequence += repeats
     place = pa.struct({name: pa.int64() for name in ("first_number", "first_sequence", "offset")})
-    columns = {"length": pa.array(places.keys(), pa.int64()), "places": pa.array(places.values(), pa.list_(place))}
+    columns = {"length": pa.array(places.keys(), pa.int64()), "_places": pa.array(places.values(), pa.list_(place))}
     return spark.createDataFrame(pa.table(columns))
 
 
