@@ -122,8 +122,11 @@ class Links:
 
         forest = spool(map_partitions(self.tiles, summarize, "src long, dst long, links long"))
         components = name_groups(connected_components(forest.where(F.col("src") != F.col("dst")).drop("links")))
-        counts = forest.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-        linked = components.join(counts, "node").select(F.col("node").alias("original"), "label", "links")
+        linked = (
+            components.unionByName(forest.withColumnRenamed("src", "node"), allowMissingColumns=True)
+            .groupBy(F.col("node").alias("original"))
+            .agg(F.max("label").alias("label"), F.sum("links").alias("links"))
+        )
         added = {
             "n_links": F.col("copies") - 1 + F.zeroifnull("links"),
             "component_id": F.coalesce("label", "original"),
