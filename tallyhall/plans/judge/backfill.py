@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.text import END_MARKER
 from tallyhall.operators.concurrency import concurrently
 from tallyhall.operators.end_markers import before_end
 from tallyhall.plans.judge.events import parse
-from tallyhall.plans.judge.ingest import ANALYSES, faults, rejections
+from tallyhall.plans.judge.ingest import ANALYSES, rejections
 from tallyhall.plans.judge.reports import LEADERBOARD, PROBLEM_STATS, USER_STATS, Report, all_items
 from tallyhall.plans.judge.routing import JudgeTopics, route
 from tallyhall.scratch import workspace
@@ -16,6 +17,7 @@ from tallyhall.sources.tables import replace_table
 from tallyhall.sources.topics import FolderTopics, decoded
 
 _REPORTS = (PROBLEM_STATS, LEADERBOARD, USER_STATS)
+_UNUSED_FIELDS = ("problem_id", "submission_id", "runtime_text", "time_taken_text", "upvotes_text")
 
 
 def run_report(report: Report, messages: DataFrame, folder: str) -> DataFrame:
@@ -36,29 +38,27 @@ def backfill(log: DataFrame, folder: str, names: JudgeTopics = JudgeTopics()) ->
     topics = FolderTopics(spark, f"{folder}/topics")
     with workspace(spark) as keep:
         read, _ = concurrently(spark, lambda: keep(_readings(log)), lambda: topics.replace(route(log, names)))
-        ends = read.agg(*[F.min(f"ends.{report.name}").alias(report.name) for report in _REPORTS]).first()
+        unusual = read.where(F.col("line").isNotNull())
+        markers = {report.name: F.when(report.is_end(F.col("line")), F.col("seq")) for report in _REPORTS}
+        ends = unusual.agg(*[F.min(seq).alias(name) for name, seq in markers.items()]).first()
 
         def run(report: Report) -> DataFrame:
             in_time = F.coalesce(F.col("seq") < ends[report.name], F.lit(True))
-            counted = read.where(F.col(report.name).isNotNull() & in_time).select(f"{report.name}.*")
-            return _store(report, report.add_up(counted), f"{folder}/{report.name}")
-
-        def set_aside() -> None:
-            malformed = read.where(F.col("line").isNotNull()).select("seq", "faults.*", "line")
-            replace_table(rejections(malformed), f"{folder}/malformed")
+            return _store(report, report.add_up(read.where(in_time)), f"{folder}/{report.name}")
 
+        set_aside = partial(replace_table, rejections(unusual), f"{folder}/malformed")
         *summaries, _ = concurrently(spark, *[partial(run, report) for report in _REPORTS], set_aside)
     return all_items(*summaries)
 
 
 def _readings(log: DataFrame) -> DataFrame:
-    """What each line adds to each report, which reports it ends, and its faults. Only a faulty line keeps its text."""
-    parsed = parse(log, ANALYSES).withColumn("faults", F.struct(*faults()))
-    added = [F.when(report.counts(), F.struct(*report.contribution())).alias(report.name) for report in _REPORTS]
-    ends = [F.when(report.is_end(F.col("line")), F.col("seq")).alias(report.name) for report in _REPORTS]
-    is_faulty = F.coalesce(*[F.col("faults")[rule.name] for rule in ANALYSES]).isNotNull()
-    line = F.when(is_faulty, F.col("line")).alias("line")
-    return parsed.select("seq", *added, F.struct(*ends).alias("ends"), "faults", line)
+    """The typed fields of each line. Only faulty lines and possible markers keep their text."""
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if 2 * log.rdd.getNumPartitions() <= cores:
+        log = log.repartition(cores, "seq")
+    is_faulty = F.coalesce(*[rule.fault() for rule in ANALYSES]).isNotNull()
+    line = F.when(is_faulty | F.col("line").contains(END_MARKER), F.col("line"))
+    return parse(log, ANALYSES).withColumn("line", line).drop(*_UNUSED_FIELDS)
 
 
 def _store(report: Report, totals: DataFrame, folder: str) -> DataFrame:

@@ -67,15 +67,10 @@ def _ingest(
 
 def malformed_lines(log: DataFrame, rules: Sequence[Rule] = ANALYSES) -> DataFrame:
     """One row for each line and analysis that rejects it, since each analysis validates differently."""
-    return rejections(events(log, rules).select("seq", *faults(rules), "line"), rules)
+    return rejections(events(log, rules), rules)
 
 
-def faults(rules: Sequence[Rule] = ANALYSES) -> list[Column]:
-    """For each analysis a column, named after it, with its reason to reject a parsed line."""
-    return [rule.fault().alias(rule.name) for rule in rules]
-
-
-def rejections(judged: DataFrame, rules: Sequence[Rule] = ANALYSES) -> DataFrame:
-    """Turn rows of `seq`, `faults` and `line` into a row for each reason."""
-    verdicts = [F.struct(F.lit(rule.name).alias("analysis"), F.col(rule.name).alias("reason")) for rule in rules]
-    return judged.select("seq", F.inline(F.array(*verdicts)), "line").where(F.col("reason").isNotNull())
+def rejections(parsed: DataFrame, rules: Sequence[Rule] = ANALYSES) -> DataFrame:
+    """The same for lines that are parsed already."""
+    verdicts = [F.struct(F.lit(rule.name).alias("analysis"), rule.fault().alias("reason")) for rule in rules]
+    return parsed.select("seq", F.inline(F.array(*verdicts)), "line").where(F.col("reason").isNotNull())

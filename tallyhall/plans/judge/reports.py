@@ -49,16 +49,12 @@ class Report:
 
     def totals(self, lines: DataFrame) -> DataFrame:
         """The totals of lines at rest, all of them."""
-        return self.add_up(events.events(lines, self.rules).where(self.counts()).select(*self.contribution()))
+        return self.add_up(events.events(lines, self.rules))
 
-    def contribution(self) -> list[Column]:
-        """The keys and measures of a parsed line that counts."""
-        return [*map(F.col, self.keys), *[value.alias(name) for name, value in self.measures().items()]]
-
-    def add_up(self, contributions: DataFrame) -> DataFrame:
-        """The totals of some lines' contributions."""
-        sums = [F.try_sum(name).alias(name) for name in contributions.columns if name not in self.keys]
-        return contributions.groupBy(*self.keys).agg(*sums)
+    def add_up(self, parsed: DataFrame) -> DataFrame:
+        """The totals of lines that are parsed already."""
+        sums = [F.try_sum(value).alias(name) for name, value in self.measures().items()]
+        return parsed.where(self.counts()).groupBy(*self.keys).agg(*sums)
 
     def publish(self, totals: DataFrame, folder: str) -> DataFrame:
         """Write the JSON document to `<folder>/report`, and return the summary that it shows."""

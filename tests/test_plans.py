@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhall.catalog import QUERIES
-from tallyhall.plans.judge import reports
+from tallyhall.plans.judge import backfill, reports
 from tallyhall.plans.judge.routing import JudgeTopics
 from tallyhall.sources import json_documents
 from tallyhall.sources.tables import read_table
@@ -37,6 +37,12 @@ def test_a_consumers_generated_code_is_short_enough_for_the_jvm_to_compile(spark
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_the_backfills_one_parse_is_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        backfill._readings(read_table(spark, odd_dir, "judge_log")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_rankings_read_only_the_columns_that_they_use(spark, odd_dir):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(QUERIES["top_athlete_per_sport"](spark, odd_dir)))
     columns = {column.partition(":")[0] for schema in schemas for column in schema.split(",")}
