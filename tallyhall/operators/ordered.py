@@ -23,6 +23,7 @@ Order = Sequence[Column | str]
 SAMPLED_ONE_IN = 64
 
 _BLOCK = "_block"
+_TASK = "_task"
 
 
 class Scan(NamedTuple):
@@ -66,18 +67,19 @@ def group_sum(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class SortedBlocks:
-    """A table cut into consecutive blocks by its groups and order. `sort_into_blocks` makes one."""
+    """A table cut into consecutive blocks by its groups and order. The column `task` says where a block is scanned."""
 
     blocks: DataFrame
     block_count: int
     groups: Sequence[str]
     order: Order
+    task: str = _BLOCK
     partitioned_by_block: bool = False
 
     @property
     def rows(self) -> DataFrame:
         """The table, with the columns that scans have added."""
-        return self.blocks.drop(_BLOCK)
+        return self.blocks.drop(_BLOCK, self.task)
 
     def scan(self, **scans: Scan) -> Self:
         """Add a column for each scan. A further call may scan the columns that this one adds."""
@@ -85,7 +87,7 @@ class SortedBlocks:
         if self.block_count <= 1:
             return replace(self, blocks=self.blocks.withColumns(own))
 
-        rows = self.blocks if self.partitioned_by_block else self.blocks.repartitionById(self.block_count, _BLOCK)
+        rows = self.blocks if self.partitioned_by_block else self.blocks.repartitionById(self.block_count, self.task)
         for subgroup in sorted({scan.subgroup for scan in scans.values()}):
             alike = {name: scan for name, scan in scans.items() if scan.subgroup == subgroup}
             rows = self._join_carried(rows, [*self.groups, *subgroup], alike)
@@ -95,7 +97,7 @@ class SortedBlocks:
 
     def _own(self, scan: Scan) -> Column:
         """The scan over a *piece*: the rows that one group has in one block."""
-        piece = Window.partitionBy(*self.groups, _BLOCK, *scan.subgroup)
+        piece = Window.partitionBy(*self.groups, *sorted({_BLOCK, self.task}), *scan.subgroup)
         so_far = piece.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, scan.last_row)
         return scan.aggregate(scan.value).over(piece if scan.whole_group else so_far)
 
@@ -137,13 +139,19 @@ def cut_into_blocks(rows: DataFrame, groups: Sequence[str], order: str, *tie_bre
     """
     sample = rows.where(F.pmod(F.xxhash64(order), F.lit(SAMPLED_ONE_IN)) == 0)
     blocks = _cut_at_sampled_rows(rows, sample, groups, order)
-    most_blocks = shuffle_partitions(rows.sparkSession) + 1
-    return SortedBlocks(blocks, most_blocks, groups, [order, *tie_breaks], partitioned_by_block=True)
+    return SortedBlocks(blocks, _task_count(rows), groups, [order, *tie_breaks], _TASK)
+
+
+def _task_count(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), 2)
 
 
 def _cut_at_sampled_rows(rows: DataFrame, sample: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-    """Number the blocks of the groups in which a quantile of the sample falls. Other rows get a null block."""
-    partitions = shuffle_partitions(rows.sparkSession)
+    """Number the blocks of the groups in which a quantile of the sample falls. Other rows get a null block.
+
+    A group's blocks are dealt to the tasks in turn, since hashing would give some tasks several.
+    """
+    partitions = _task_count(rows)
     quantiles = (
         materialize(sample.select(*groups, order))
         .repartitionByRange(partitions, *groups, order)
@@ -159,7 +167,8 @@ def _cut_at_sampled_rows(rows: DataFrame, sample: DataFrame, groups: Sequence[st
     for step in (2**power for power in reversed(range(partitions.bit_length()))):
         is_beyond = F.get("_cuts", F.col(_BLOCK) + step - 1) <= F.col(order)
         cut = cut.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_beyond, step).otherwise(0))
-    return cut.drop(*cuts.columns)
+    task = F.pmod(F.hash(*groups).cast("long") + F.zeroifnull(_BLOCK), F.lit(partitions)).cast("int")
+    return cut.drop(*cuts.columns).withColumn(_TASK, task)
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -193,8 +202,10 @@ def running_sum_and_peak(rows: DataFrame, sample: DataFrame, group: str, order:
     blocks, and where; it has no bearing on the result. A block's sum and its own peak are all that later
     blocks need to know of it.
     """
-    so_far = Window.partitionBy(group, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = _cut_at_sampled_rows(rows, sample, [group], order).withColumn("total", F.try_sum(value).over(so_far))
+    piece = Window.partitionBy(group, _BLOCK, _TASK).orderBy(order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = _cut_at_sampled_rows(rows, sample, [group], order).repartitionById(_task_count(rows), _TASK)
+    own = own.withColumn("total", F.try_sum(value).over(so_far))
     own = spool(own.withColumn("peak", F.max("total").over(so_far)))
 
     earlier = Window.partitionBy(group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -204,9 +215,9 @@ def running_sum_and_peak(rows: DataFrame, sample: DataFrame, group: str, order:
         .agg(F.try_sum(value).alias("total"), F.max("peak").alias("peak"))
         .withColumn("_total_before", F.zeroifnull(F.try_sum("total").over(earlier)))
         .withColumn("_peak_before", F.max(F.try_add("peak", "_total_before")).over(earlier))
-        .drop("total", "peak")
+        .select(F.struct(group, _BLOCK).alias("_piece"), "_total_before", "_peak_before")
     )
     total, peak = (F.try_add(name, F.zeroifnull("_total_before")) for name in ("total", "peak"))
-    # There are at most two rows for each cut.
-    joined = own.join(F.broadcast(carried), [group, _BLOCK], "left")
+    # There are at most two rows for each cut. As a struct, a null group matches too.
+    joined = own.join(F.broadcast(carried), F.struct(group, _BLOCK) == F.col("_piece"), "left")
     return joined.select(*rows.columns, total.alias("total"), F.greatest(peak, "_peak_before").alias("peak"))

@@ -39,6 +39,13 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def test_a_hot_group_is_scanned_by_all_tasks_after_one_shuffle(spark):
+    rows = spark.range(40_000).withColumn("team", F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")))
+    scanned = cut_into_blocks(rows, ["team"], "id").scan(total=running_sum(F.col("id"))).rows
+    assert largest_partition_share(materialize(scanned)) < 0.35
+    assert executed_plan(scanned).partition("BroadcastExchange")[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize("sampled", ["true", "false", "team = 'hot' AND id > 300"])
 def test_sums_and_peaks_do_not_depend_on_where_the_sample_cuts(spark, scores, sampled):
     rows = frame(spark, scores, SCHEMA)
