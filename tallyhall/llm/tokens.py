@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import lru_cache
+import threading
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ CHUNK_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 2048
+_IDLE_SECONDS = 15
 
 
 def default_tokenizer() -> str:
@@ -92,7 +93,19 @@ class Encoder:
         return is_plain and not setup["normalizer"] and not any(crosses_words)
 
 
-@lru_cache(maxsize=2)
+_in_use: dict[str, tuple[Encoder, threading.Timer]] = {}
+
+
 def encoder(path: str) -> Encoder:
-    """This process's encoder for a tokenizer file, which must lie at the same path on every executor."""
-    return Encoder(path)
+    """This process's encoder for a tokenizer file, which must lie at the same path on every executor.
+
+    It outlives a task, but is dropped once idle, so that a worker does not carry it into later stages.
+    """
+    held, expiry = _in_use.pop(path, None) or (Encoder(path), None)
+    if expiry:
+        expiry.cancel()
+    expiry = threading.Timer(_IDLE_SECONDS, _in_use.pop, (path, None))
+    expiry.daemon = True
+    _in_use[path] = held, expiry
+    expiry.start()
+    return held

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -37,6 +38,15 @@ def test_encoding_by_words_gives_the_librarys_ids_even_when_memory_overflows(nam
     assert encoded == library_ids(texts, 7, path)
 
 
+def test_an_encoder_is_reused_until_it_has_been_idle(monkeypatch):
+    path = tokens.default_tokenizer()
+    first = tokens.encoder(path)
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0)
+    assert tokens.encoder(path) is first
+    time.sleep(1)
+    assert tokens.encoder(path) is not first
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 10**9) | st.integers(1, 4)))
 def test_a_plan_holds_every_piece_once_and_overfills_nothing(counts):
