@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import lookup_join, skew_join
 from tallyhall.scratch import Spool, spool
 
+BROADCAST_IDS = 1_000_000
+
 
 def one_per_id(rows: DataFrame, identity: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id; of those that share one, the row with the greatest content.
 
     Only the ids are read to find out whether any repeats. A clean table is not shuffled, unless it
-    lies in so few files that most cores would idle.
+    lies in so few files that most cores would idle. Where at most `BROADCAST_IDS` ids repeat, only
+    their rows are shuffled.
     """
     rows = rows.where(F.col(identity).isNotNull())
     ids = rows.select(identity, F.spark_partition_id().alias("task"))
@@ -23,14 +26,23 @@ def one_per_id(rows: DataFrame, identity: str = "doc_id", content: str = "text")
         .agg(F.count_if(F.col("rows") > 1), F.approx_count_distinct("task"))
         .first()
     )
-    if repeats:
-        whole = F.struct("*")
-        ranked = rows.select(identity, whole.alias("row"), F.struct(content, F.md5(F.to_json(whole))).alias("rank"))
-        rows = spool(ranked.groupBy(identity).agg(F.max_by("row", "rank").alias("row")).select("row.*"))
+    if repeats > BROADCAST_IDS:
+        rows = _greatest_per_id(rows, identity, content)
+    elif repeats:
+        repeated = F.broadcast(spool(rows.groupBy(identity).count().where(F.col("count") > 1).select(identity)))
+        single, rivals = (rows.join(repeated, identity, how).select(*columns_of(rows)) for how in ("anti", "semi"))
+        rows = single.union(_greatest_per_id(rivals, identity, content))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, identity) if 2 * tasks <= cores else rows
 
 
+def _greatest_per_id(rows: DataFrame, identity: str, content: str) -> DataFrame:
+    """A hash of the whole row settles ties, so that every run picks the same one."""
+    whole = F.struct("*")
+    ranked = rows.select(identity, whole.alias("row"), F.struct(content, F.md5(F.to_json(whole))).alias("rank"))
+    return spool(ranked.groupBy(identity).agg(F.max_by("row", "rank").alias("row")).select("row.*"))
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text` of each document, neither of them null. Bytes that are not UTF-8 become U+FFFD."""
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
