@@ -1,4 +1,4 @@
-"""Finding personal data: patterns for the standard spellings, and a trained tagger for what they miss."""
+"""Finding and redacting personal data: patterns for the standard spellings, and a trained tagger for what they miss."""
 
 import re
 from bisect import bisect_left
@@ -54,16 +54,25 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
 
     def find(chunk: pa.RecordBatch) -> Columns:
-        standard, proposed = _standard_spans(chunk["text"]), [[] for _ in range(len(chunk))]
-        for row, span in model.spans(chunk["text"]):
-            proposed[row].append(span)
-        rows = zip(chunk["text"], proposed, standard)
-        learned = [_accepted(text.as_py(), spans, taken) if spans else [] for text, spans, taken in rows]
-        return chunk["doc_id"], standard, learned
+        return chunk["doc_id"], *_standard_and_learned(chunk["text"], model)
 
     return map_texts(corpus.texts(docs), find, f"doc_id long, standard {_SPANS}, learned {_SPANS}", _CHUNK_BYTES)
 
 
+def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
+    """Each `doc_id` with a `text` in which a mark such as `<EMAIL>` replaces every span, and the `n_spans` replaced.
+
+    The spans, and the fate of odd rows, are those of `find_personal_data`. Spans that overlap share the
+    mark of the one that begins first. Finding and replacing are one pass, so no text is shuffled.
+    """
+
+    def replace(chunk: pa.RecordBatch) -> Columns:
+        spans = [standard + learned for standard, learned in zip(*_standard_and_learned(chunk["text"], model))]
+        return chunk["doc_id"], list(map(_marked, chunk["text"].to_pylist(), spans)), list(map(len, spans))
+
+    return map_texts(corpus.texts(docs), replace, "doc_id long, text string, n_spans long", _CHUNK_BYTES)
+
+
 def label_by_patterns(docs: DataFrame, max_docs: int = LABELLED_DOCS) -> DataFrame:
     """Rows of `text` and `spans` to train on where nobody has labelled any, from a sample of the documents.
 
@@ -103,6 +112,14 @@ def _standard_spans(texts: pa.Array) -> list[list[Span]]:
     return [standard_spans(texts[row].as_py()) if worth else [] for row, worth in enumerate(worth_searching)]
 
 
+def _standard_and_learned(texts: pa.Array, model: SpanModel) -> tuple[list[list[Span]], list[list[Span]]]:
+    standard, proposed = _standard_spans(texts), [[] for _ in range(len(texts))]
+    for row, span in model.spans(texts):
+        proposed[row].append(span)
+    rows = zip(texts, proposed, standard)
+    return standard, [_accepted(text.as_py(), spans, taken) if spans else [] for text, spans, taken in rows]
+
+
 def _accepted(text: str, proposed: list[Span], standard: list[Span]) -> list[Span]:
     taken = sorted((span.start, span.end) for span in standard)
     taken_until = [0, *accumulate((end for _, end in taken), max)]
@@ -114,6 +131,15 @@ def _accepted(text: str, proposed: list[Span], standard: list[Span]) -> list[Spa
     ]
 
 
+def _marked(text: str, spans: list[Span]) -> str:
+    pieces, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if start >= done:
+            pieces += [text[done:start], f"<{kind.upper()}>"]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
 def _respelled(text: str, spans: list[Span], random: Random) -> tuple[str, list[Span]]:
     pieces, moved, done, shift = [], [], 0, 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):

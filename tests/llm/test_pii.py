@@ -120,6 +120,19 @@ def test_a_span_is_whole_wherever_it_lies_among_the_windows(model):
     assert found == {(row, Span("phone", row + 2, row + 2 + len(value))) for row in range(len(texts))}
 
 
+def test_redaction_replaces_standard_learned_and_overlapping_spans(spark, model):
+    filler = made_up.prose(random.Random(23), 12)
+    cases = {
+        1: (f"🙂 kami.42@mail.example.com {filler} 10.0.0.1", f"🙂 <EMAIL> {filler} <IP>", 2),
+        2: (f"{filler} tomika.17 [at] mail [dot] example [dot] com {filler}", f"{filler} <EMAIL> {filler}", 1),
+        3: ("root@10.0.0.1", "<EMAIL>", 2),
+    }
+    rows = [*((doc_id, text) for doc_id, (text, _, _) in cases.items()), *made_up.odd_rows()]
+    assert sorted(pii.redact(made_up.table(spark, rows), model).collect()) == [
+        (doc_id, *cases.get(doc_id, (text, text, 0))[1:]) for doc_id, text in made_up.documents(rows).items()
+    ]
+
+
 def test_without_labelled_spans_only_patterns_count(spark):
     blank = pii.train_model(pii.label_by_patterns(made_up.table(spark, [(1, "nothing 4 here")])))
     found = pii.find_personal_data(made_up.table(spark, [(1, "🙂 a@b.c")]), blank)
