@@ -6,9 +6,10 @@ import threading
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhall.llm.arrays import binary_rows, bytes_of
+from tallyhall.llm.arrays import binary_rows, bytes_of, values_of
 
 TOKEN = np.dtype("<u4")
 CHUNK_BYTES = 4 * 2**20
@@ -51,7 +52,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._keeps_words_apart()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets at which the texts begin."""
@@ -60,24 +61,33 @@ class Encoder:
         starts[text_offsets] = True
         word_offsets = np.flatnonzero(starts)
         words = binary_rows(data, word_offsets).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_offsets = bytes_of(self._encode_words(words.dictionary).take(words.indices))
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // TOKEN.itemsize
         return np.insert(ids.view(TOKEN), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            fresh = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, TOKEN).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = encoded[place]
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()  # The words met last are the rarest.
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Known words are looked up among these, so only the smaller side is hashed."""
+        asked = pc.index_in(self._known_words, value_set=words)
+        known = asked.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        fresh = words.take(missing)
+        merged = [self._merge(fresh.slice(first, _WORDS_PER_CALL)) for first in range(0, len(fresh), _WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self._known_ids.filter(asked.is_valid()), *merged])
+        self._remember(fresh, ids[len(known) :])
+        return ids.take(np.argsort(np.concatenate([known, missing])))
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        spellings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
+        return binary_rows(*values_of(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Keep short words while there is room. Those met last are the rarest, so none is ever evicted."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        kept = short[: _REMEMBERED_WORDS - len(self._known_words)]
+        if len(kept):
+            self._known_words = pa.concat_arrays([self._known_words, words.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(kept)])
 
     def _keeps_words_apart(self) -> bool:
         setup = json.loads(self._tokenizer.to_str())
