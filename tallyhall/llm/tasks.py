@@ -53,6 +53,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=layout)
+        _return_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -67,6 +68,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
     for batch in batches:
         for rows in slices_of(pc.binary_length(batch["text"]).to_numpy() + 1, chunk_bytes):
             yield batch[rows]
+            _return_freed_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -81,3 +83,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             held = held[last_group:]
     if held is not None:
         yield held
+
+
+def _return_freed_memory() -> None:
+    """Arrow holds on to freed pages, which numpy cannot reuse and a worker would carry into later stages."""
+    pa.default_memory_pool().release_unused()
