@@ -1,18 +1,22 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Documents are paired through the hashes of their rare shared lines, and only ever with a line's first
-holder. So a document has fewer partners than lines, however many documents share a line. Long
-documents are aligned in sections, so that no pair of them is too much for a task.
+Documents are paired through the hashes of their rare shared lines, and aligned with a line's first
+holder. Long documents are aligned in sections, so that no pair of them is too much for a task.
+
+The lines of a block may each have come first somewhere else, and an alignment matches a line only once.
+So every shortest run of lines that makes a block is also matched with its own first holder. No block is
+missed, and the matches stay in proportion to the lines, however many documents share them.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhall.llm import corpus
+from tallyhall.llm.line_runs import PADDING, shortest_runs
 from tallyhall.llm.patience import align_with_moves
 from tallyhall.llm.tasks import Columns, map_partitions
 from tallyhall.operators.columns import compute_once
@@ -23,6 +27,7 @@ MIN_BLOCK_CHARS = 50
 SECTION_LINES = 512
 
 _PAIRS_AT_ONCE = 256
+_RUNS_AT_ONCE = 8192
 
 
 def common_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, section_lines: int = SECTION_LINES) -> DataFrame:
@@ -30,13 +35,15 @@ def common_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, section_lin
 
     The source has the smaller id. Lines end at line feeds and are compared without outer spaces, tabs
     and carriage returns. A block needs `min_chars` characters, since short lines are equal by chance.
-    Every line of that length that an earlier document holds is in some block; repeats within one
-    document are not. Null and empty texts have no blocks.
+    A line is in some block exactly if it is among consecutive lines of that length that an earlier
+    document holds too; repeats within one document do not count. Blocks may overlap. Null and empty
+    texts have no blocks.
     Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
     an id and extra columns are ignored, and an empty table gives an empty result.
     """
-    content = F.btrim("content", F.lit(" \t\r"))
-    lines = corpus.texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    texts, min_chars = corpus.texts(docs), max(min_chars, 1)
+    content = F.btrim("content", F.lit(PADDING))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     section = F.floor(F.col("line") / section_lines).alias("section")
     digest, chars = F.unhex(F.md5(content)).alias("digest"), F.length(content).alias("chars")
     with workspace(docs.sparkSession) as keep:
@@ -47,7 +54,8 @@ def common_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, section_lin
         sources = sections.drop("chars").toDF("source_id", "source_section", "source_digest")
         pairs = skew_join(_partners(lines, min_chars), sources, ["source_id", "source_section"])
         aligned = _aligned(skew_join(pairs, sections, ["doc_id", "section"]), section_lines)
-        return spool(_across_sections(aligned).where(F.col("chars") >= max(min_chars, 1)))
+        blocks = _across_sections(aligned).where(F.col("chars") >= min_chars)
+        return spool(_outermost(blocks.unionByName(_repeated_runs(keep(_runs(texts, min_chars))))))
 
 
 def delete_blocks(docs: DataFrame, blocks: DataFrame, drop_emptied: bool = False) -> DataFrame:
@@ -130,3 +138,49 @@ def _across_sections(aligned: DataFrame) -> DataFrame:
     blocks = aligned.withColumn("block", lines_skipped).groupBy("doc_id", "source_id", "shift", "block").agg(*totals)
     source_line = (F.col("line") + F.col("shift")).alias("source_line")
     return blocks.select("doc_id", "line", "n_lines", "chars", "source_id", source_line)
+
+
+def _runs(texts: DataFrame, min_chars: int) -> DataFrame:
+    """The shortest runs of several lines that make a block. Single lines that do are left to `_partners`."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            docs = zip(batch["doc_id"].to_pylist(), batch["text"])
+            runs = ((doc_id, *run) for doc_id, text in docs for run in shortest_runs(text.as_py(), min_chars))
+            for some in batched(runs, _RUNS_AT_ONCE):
+                yield map(list, zip(*some))
+
+    return map_partitions(texts, cut, "doc_id long, line int, n_lines int, offset int, chars int, digest binary")
+
+
+def _repeated_runs(runs: DataFrame) -> DataFrame:
+    """The runs that an earlier document holds, as blocks. Those that touch in both documents are one block."""
+    first = F.min(F.struct("doc_id", "line")).alias("first")
+    shared = runs.groupBy("digest").agg(first, F.max("doc_id").alias("last_id"))
+    shared = shared.where(F.col("first.doc_id") < F.col("last_id"))
+    seen = skew_join(runs, shared, ["digest"]).where(F.col("first.doc_id") < F.col("doc_id"))
+    seen = seen.withColumns({"source_id": F.col("first.doc_id"), "shift": F.col("first.line") - F.col("line")})
+
+    diagonal = Window.partitionBy("doc_id", "source_id", "shift").orderBy("line", "n_lines")
+    seen = seen.withColumn("is_apart", F.col("line") > _end_reached(diagonal))
+    seen = seen.withColumn("block", F.count_if("is_apart").over(diagonal))
+    totals = [
+        F.min("line").alias("line"),
+        (F.max(F.col("line") + F.col("n_lines")) - F.min("line")).alias("n_lines"),
+        (F.max(F.col("offset") + F.col("chars")) - F.min("offset")).alias("chars"),
+        F.min("first.line").alias("source_line"),
+    ]
+    return seen.groupBy("doc_id", "source_id", "shift", "block").agg(*totals).drop("shift", "block")
+
+
+def _outermost(blocks: DataFrame) -> DataFrame:
+    """Leave out the blocks that only repeat all or part of another match with the same source."""
+    diagonal = Window.partitionBy("doc_id", "source_id", F.col("source_line") - F.col("line"))
+    goes_further = F.col("line") + F.col("n_lines") > _end_reached(diagonal.orderBy("line", F.desc("n_lines")))
+    return blocks.withColumn("goes_further", goes_further).where("goes_further").drop("goes_further")
+
+
+def _end_reached(diagonal: WindowSpec) -> Column:
+    """The line up to which the blocks before this one reach."""
+    before = diagonal.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.max(F.col("line") + F.col("n_lines")).over(before), F.lit(0))

@@ -1,13 +1,15 @@
 """Patience alignment, and the deletion of common blocks against what it promises. All texts are made up."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhall.llm import lines
+from tallyhall.llm.line_runs import shortest_runs
 from tallyhall.llm.patience import align, align_with_moves
 from tests.llm import made_up
 from tests.support import rows_of
@@ -82,3 +84,39 @@ def test_blocks_are_real_and_cover_every_long_repeated_line_across_sections(scat
     for doc_id, own in split.items():
         assert kept.pop(doc_id) == "\n".join(line for place, line in enumerate(own) if (doc_id, place) not in deleted)
     assert not kept
+
+
+def test_a_block_whose_lines_first_occur_apart(spark):
+    one, other = "a" * 30, "b" * 30
+    rows = [(1, one), (2, other), *[(doc_id, f"{one}\n{other}") for doc_id in (3, 4, 5)]]
+    assert rows_of(lines.common_blocks(made_up.table(spark, rows))) == [(4, 0, 2, 60, 3, 0), (5, 0, 2, 60, 3, 0)]
+
+
+@pytest.mark.parametrize("section_lines", [3, lines.SECTION_LINES])
+def test_blocks_cover_the_same_lines_as_trying_every_run(scattered, section_lines):
+    rng = random.Random(13)
+    stock = ["", " \t", "}", "é" * 9, "b" * 17, "c" * 24, "d" * 25, f" {'d' * 25}\r", "e" * 49, "f" * 50, "g" * 70]
+    passage = [f"verse {number}" for number in range(40)]
+    texts = [[line] for line in (*stock, *passage)] + [rng.choices(stock, k=rng.randint(1, 25)) for _ in range(150)]
+    texts += [passage, ["own", *passage], *[["c" * 24, *[""] * blanks, "e" * 49] for blanks in (60, 61, 60)]]
+    split = [tuple(line.strip() for line in text) for text in texts]
+    expected, seen = set(), set()
+    for doc_id, own in enumerate(split):
+        bounds = combinations(range(len(own) + 1), 2)
+        runs = [(first, end) for first, end in bounds if sum(map(len, own[first:end])) >= 50]
+        expected |= {(doc_id, line) for first, end in runs if own[first:end] in seen for line in range(first, end)}
+        seen |= {own[first:end] for first, end in runs}
+
+    docs = made_up.table(scattered, list(enumerate(map("\n".join, texts))))
+    blocks, deleted = rows_of(lines.common_blocks(docs, section_lines=section_lines)), set()
+    for doc_id, first, count, chars, source_id, source_first in blocks:
+        block = split[doc_id][first : first + count]
+        assert source_id < doc_id and block == split[source_id][source_first : source_first + count]
+        assert chars == sum(map(len, block)) >= 50
+        deleted |= {(doc_id, line) for line in range(first, first + count)}
+    assert deleted == expected and len(set(blocks)) == len(blocks)
+
+
+def test_runs_stay_in_proportion_to_a_long_stretch_of_blank_lines():
+    runs = list(shortest_runs("a" * 10**6 + "\n" * 100_001 + "b" * 10**6, 50))
+    assert len(runs) == len({digest for *_, digest in runs}) == 200_000
