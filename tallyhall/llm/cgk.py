@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhall.llm.arrays import distinct, offsets_of, owners, ranges, scramble, slices_of
-from tallyhall.llm.words import places_in, plain_words
+from tallyhall.llm.words import Words, places_in, plain_words, unspaced_apart
 
 _UNKNOWN = 0
 _BAND_STEPS = 12
@@ -147,7 +147,7 @@ class ItemIndex:
     """
 
     def __init__(self, texts: pa.Array, max_edits: Fraction, min_words: int, target: float) -> None:
-        self._vocabulary, codes, offsets = plain_words(texts)
+        self._vocabulary, codes, offsets = self._split(texts)
         usable = np.flatnonzero(np.diff(offsets) >= max(min_words, 1))
         self._item_rows, self._sizes = usable, np.diff(offsets)[usable]
         self._symbols = codes[ranges(offsets[usable], self._sizes)].astype(np.int64) + 1
@@ -159,7 +159,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """The closest match of each text and item: their rows, the edits, first word and exclusive end word."""
-        vocabulary, codes, offsets = plain_words(texts)
+        vocabulary, codes, offsets = self._split(texts)
         symbols, offsets = _padded((places_in(vocabulary, self._vocabulary) + 1).take(codes), offsets)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for row, item, first, end in self._windows(symbols, offsets):
@@ -171,6 +171,9 @@ class ItemIndex:
                 best[row, item] = min(best.get((row, item), (edits + 1,)), (edits, stop - length, stop))
         return [(row, int(self._item_rows[item]), *match) for (row, item), match in best.items()]
 
+    def _split(self, texts: pa.Array) -> Words:
+        return plain_words(texts)
+
     def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int, int]]:
         """Row, item and bounds of the colliding windows, widened by the allowed edits, that hold enough of the item."""
         windows = set()
@@ -219,3 +222,23 @@ class ItemIndex:
                 trial = np.searchsorted(offsets, hits, "right") - 1
                 is_found[trial[tried[trial] == items]] = True
         return float(is_found.mean())
+
+
+class VerbatimIndex(ItemIndex):
+    """Items of any length, searched without edits. In a script without spaces a match may begin and end anywhere."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        super().__init__(texts, Fraction(0), min_words=1, target=1.0)
+
+    def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
+        """The first match of each text and item, with the bounds of the whole words that it touches."""
+        if not (matches := super().search(texts)):
+            return []
+        words = plain_words(texts)
+        pieces, word_of = unspaced_apart(words)
+        rows, items, edits, firsts, ends = np.array(matches).T
+        firsts, lasts = (word_of[pieces.offsets[rows] + places] - words.offsets[rows] for places in (firsts, ends - 1))
+        return list(zip(*(column.tolist() for column in (rows, items, edits, firsts, lasts + 1))))
+
+    def _split(self, texts: pa.Array) -> Words:
+        return unspaced_apart(plain_words(texts))[0]

@@ -1,20 +1,25 @@
 """Finding the documents that quote a benchmark, word for word or with a few changes."""
 
 import math
+import warnings
 from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm import corpus
-from tallyhall.llm.cgk import ItemIndex
+from tallyhall.llm.arrays import offsets_of
+from tallyhall.llm.cgk import ItemIndex, VerbatimIndex
 from tallyhall.llm.tasks import Columns, map_texts
+from tallyhall.llm.words import plain_words, unspaced_apart
 
 MAX_EDITS = Fraction(1, 4)
 MIN_WORDS = 5
+MIN_BYTES = 20  # As much as five short English words or seven Chinese characters.
 TARGET_RECALL = 0.999
 BLOCK_BYTES = 4 * 2**20
 
@@ -28,13 +33,17 @@ def find_leaks(
     min_words: int = MIN_WORDS,
     target_recall: float = TARGET_RECALL,
     block_bytes: int = BLOCK_BYTES,
+    min_bytes: int = MIN_BYTES,
 ) -> DataFrame:
     """One row per `doc_id` and quoted `item_id`: the fewest `edits`, from `start_word` up to `end_word`.
 
     An item is quoted if replacing, adding or dropping at most the share `max_edits` of its words gives a
     passage of the document; case and punctuation are ignored. Of equally close passages the first
-    counts. Items with fewer than `min_words` words prove nothing and are left out. Items that share an
-    id, which may be null, are its variants. Null and empty texts quote nothing.
+    counts. Items with fewer than `min_words` words must be quoted exactly. In a script without spaces, an
+    exact quotation is also found inside a word. An item that has neither `min_words` words nor
+    `min_bytes` bytes of UTF-8 in them would match by chance; a warning says how many such are left out,
+    and `min_bytes=0` searches every item that has a word.
+    Items that share an id, which may be null, are its variants. Null and empty texts quote nothing.
     Texts of any length are read whole. A repeated id counts once, with its greatest text. Rows without
     an id and extra columns are ignored, and an empty table gives an empty result.
 
@@ -49,20 +58,40 @@ def find_leaks(
     (size,) = items.agg(F.sum(F.octet_length("text"))).first()
     blocks = max(math.ceil((size or 0) / block_bytes), 1)
 
-    def search(block: int) -> DataFrame:
+    def search(block: int) -> tuple[DataFrame, int]:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
         item_ids, item_texts = table.sort_by([("item_id", "ascending"), ("text", "ascending")]).columns
-        index = ItemIndex(item_texts.combine_chunks(), max_edits, min_words, target_recall)
-        shared = docs.sparkSession.sparkContext.broadcast((index, item_ids.combine_chunks()))
+        item_texts = item_texts.combine_chunks()
+        indexes = [ItemIndex(item_texts, max_edits, min_words, target_recall)]
+        is_verbatim, is_left_out = _verbatim_and_left_out(item_texts, min_words, min_bytes)
+        if is_verbatim.any():
+            indexes.append(VerbatimIndex(pc.if_else(is_verbatim, item_texts, "")))
+        shared = docs.sparkSession.sparkContext.broadcast((indexes, item_ids.combine_chunks()))
 
         def matches(chunk: pa.RecordBatch) -> Columns:
-            items_index, ids = shared.value
-            rows, item_rows, *found = np.array(items_index.search(chunk["text"]), np.int64).reshape(-1, 5).T
+            item_indexes, ids = shared.value
+            hits = [hit for index in item_indexes for hit in index.search(chunk["text"])]
+            rows, item_rows, *found = np.array(hits, np.int64).reshape(-1, 5).T
             return chunk["doc_id"].take(rows), ids.take(item_rows), *found
 
         schema = "doc_id long, item_id long, edits int, start_word int, end_word int"
-        return map_texts(texts, matches, schema, _CHUNK_BYTES)
+        return map_texts(texts, matches, schema, _CHUNK_BYTES), int(is_left_out.sum())
 
+    searches, left_out = zip(*map(search, range(blocks)))
+    if any(left_out):
+        reason = f"no words, or under {min_words} words and under {min_bytes} bytes"
+        warnings.warn(f"benchmark items not searched ({reason}): {sum(left_out)}", stacklevel=2)
     closest = F.min(F.struct("edits", "start_word", "end_word")).alias("closest")
-    leaks = reduce(DataFrame.unionByName, map(search, range(blocks))).groupBy("doc_id", "item_id").agg(closest)
+    leaks = reduce(DataFrame.unionByName, searches).groupBy("doc_id", "item_id").agg(closest)
     return leaks.select("doc_id", "item_id", "closest.*")
+
+
+def _verbatim_and_left_out(items: pa.Array, min_words: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which items need an exact search, as the one by edits could miss their copies, and which get no search."""
+    words = plain_words(items)
+    counts = np.diff(words.offsets)
+    sizes = np.diff(offsets_of(pc.binary_length(words.vocabulary).to_numpy()[words.codes])[words.offsets])
+    is_unspaced = np.diff(unspaced_apart(words)[0].offsets) > counts
+    has_few_words = counts < max(min_words, 1)
+    is_left_out = has_few_words & (sizes < max(min_bytes, 1))
+    return (has_few_words | is_unspaced) & ~is_left_out, is_left_out

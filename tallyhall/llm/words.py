@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhall.llm.arrays import binary_rows, bytes_of
+from tallyhall.llm.arrays import binary_rows, bytes_of, offsets_of, owners, ranges
 
 _ASCII_FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Tai_Tham Javanese Balinese"
+# Kana's marks of length and voicing belong to no script.
+_UNSPACED = "[ーｰﾞﾟ" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS.split()) + "]"
 
 
 class Words(NamedTuple):
@@ -37,6 +40,16 @@ def plain_words(texts: pa.Array) -> Words:
     return _without_empty(plain.dictionary, plain.indices.take(coded.indices).to_numpy(), lists.offsets.to_numpy())
 
 
+def unspaced_apart(words: Words) -> tuple[Words, np.ndarray]:
+    """Make each character of a script without spaces a word. Also returns the old word that each new one is from."""
+    spaced = pc.replace_substring_regex(words.vocabulary, _UNSPACED, r" \0 ")
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
+    coded, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+    sizes = np.diff(bounds)[words.codes]
+    codes = coded.indices.to_numpy()[ranges(bounds[words.codes], sizes)]
+    return Words(coded.dictionary, codes, offsets_of(sizes)[words.offsets]), owners(sizes)
+
+
 def places_in(words: pa.Array, known: pa.Array) -> np.ndarray:
     """Each word's place among the known ones, or -1."""
     return pc.index_in(words, value_set=known.cast(words.type)).fill_null(-1).to_numpy().astype(np.int64)

@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -69,3 +70,29 @@ def test_case_signs_odd_rows_and_a_benchmark_in_blocks(spark):
     leaks = find_leaks(docs, benchmark, block_bytes=80)
     assert rows_of(leaks) == [(1, 1, 0, 1, 14), (2, 1, 2, 0, 12), (4, None, 0, 4, 9), (5, 2, 0, 200_008, 200_016)]
     assert find_leaks(docs, benchmark.limit(0)).isEmpty()
+
+
+def test_long_items_of_few_words_are_found_verbatim(spark):
+    chinese, thai = "春天哪条河流经过虚构的城市？", "แม่น้ำสายใดไหลผ่านเมือง"
+    clauses = "甲乙,丙丁,戊己,庚辛,壬癸,子丑,寅卯"
+    items = [(1, "Define pseudo-fluvial thermodynamics"), (2, chinese), (3, thai), (4, clauses), (5, "a b c d e f g")]
+    rows = [
+        (1, "Now DEFINE pseudo fluvial thermodynamics! a b x d e f g"),
+        (2, "Define pseudo-glacial thermodynamics. Redefine pseudo-fluvial thermodynamics."),
+        (3, f"第一题 请问{chinese}请回答 {chinese}"),
+        (4, f"คำถาม{thai}ครับ"),
+        (5, f"前文{clauses}后文"),
+        (6, chinese.replace("河流", "道路")),
+        *made_up.odd_rows(),
+    ]
+    leaks = find_leaks(made_up.table(spark, rows), frame(spark, [(*item, "") for item in items], ITEMS))
+    assert rows_of(leaks) == [(1, 1, 0, 1, 5), (1, 5, 1, 5, 12), (3, 2, 0, 1, 2), (4, 3, 0, 0, 1), (5, 4, 0, 0, 7)]
+
+
+def test_tiny_items_are_counted_in_a_warning_and_searched_on_request(spark):
+    docs = made_up.table(spark, [(1, "yes it is too short"), (2, "大河流")])
+    benchmark = frame(spark, [(1, "Yes", ""), (2, "too short", ""), (3, "河", ""), (4, "?!", "")], ITEMS)
+    with pytest.warns(UserWarning, match="not searched .*: 4$"):
+        assert find_leaks(docs, benchmark, block_bytes=8).isEmpty()
+    with pytest.warns(UserWarning, match="not searched .*: 1$"):
+        assert rows_of(find_leaks(docs, benchmark, min_bytes=0)) == [(1, 1, 0, 0, 1), (1, 2, 0, 3, 5), (2, 3, 0, 0, 1)]
