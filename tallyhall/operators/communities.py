@@ -1,20 +1,42 @@
 """Finding groups of nodes that are linked more among themselves than chance would have it."""
 
 import logging
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.graphs import both_ways
-from tallyhall.operators.joins import Join, repeated_join, skew_join
-from tallyhall.scratch import materialize, spool, workspace
+from tallyhall.operators.joins import Join, lookup_join, repeated_join, skew_join
+from tallyhall.scratch import Spool, spool, workspace
 
 logger = logging.getLogger(__name__)
 
 # Gains closer than this count as tied.
 _TIE_BREAK = 1e-9
 
+# All nodes choose anew once this share of the total weight may have moved. It affects the cost, never the result.
+_MAX_DRIFT = 0.05
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """The communities after some moves.
+
+    Summed by `node` and `label`, the `ledger` gives the node's `tie` to that community, its number of
+    `neighbours` there, and whether it is its `own`. `choices` holds at least every node that wants to move
+    or is close to it. `drift` bounds the share of the weight that has moved since all nodes last chose.
+    """
+
+    ledger: DataFrame
+    volumes: DataFrame
+    choices: DataFrame
+    drift: float
+    inner_weight: float
+    modularity: float
+    restless: int
+    restless_share: float
+
 
 def find_communities(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Every `node` with its community's `label`, its edges' `weight`, and the `inner_weight` that stays inside.
@@ -24,31 +46,32 @@ def find_communities(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     its ties most exceed what that community's size predicts. The size penalty keeps a celebrity's label
     from flooding the graph. It runs until modularity stops rising, and fails if that takes more than
     `max_iterations`. Every node of a community of several has a tie inside it.
+
+    A larger graph takes more iterations, but few nodes move in the late ones. So only the nodes that
+    move tell their neighbours, and only those whose choice can have changed choose again.
     """
     with workspace(edges.sparkSession) as keep:
-        ties = both_ways(edges.where(F.col("src") != F.col("dst")))
-        ties = keep(ties.groupBy("src", F.col("dst").alias("node")).agg(F.sum("weight").alias("tie")))
+        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        pairs = keep(edges.where(F.col("src") != F.col("dst")).groupBy(*ends).agg(F.sum("weight").alias("tie")))
+        ties = both_ways(pairs).withColumnRenamed("dst", "node")
         weights = keep(ties.groupBy("node").agg(F.sum("tie").alias("weight")))
         total_weight = weights.agg(F.sum("weight")).first()[0] or 1
 
-        with repeated_join(materialize(skew_join(ties, weights, ["node"])), "src") as to_neighbours:
-            nodes, best, best_modularity = keep(_first_labels(weights, to_neighbours)), None, -math.inf
+        with repeated_join(keep(skew_join(ties, weights, ["node"])), "src") as to_neighbours:
+            moves, best = keep(_first_labels(weights, to_neighbours)).withColumn("own", F.lit(1)), None
             may_move = iter(_MOVERS)
             movers = next(may_move)
             for iteration in range(max_iterations):
-                choices = keep(_best_labels(nodes, to_neighbours, total_weight))
-                modularity, restless = choices.agg(
-                    F.zeroifnull(F.sum("merit")) / total_weight, F.count_if(F.col("best") != F.col("label"))
-                ).first()
+                tried = _regrouped(best, moves, to_neighbours, total_weight, keep)
+                modularity, restless = tried.modularity, tried.restless
                 logger.info("iteration %d: modularity %.6f, %d nodes would move", iteration + 1, modularity, restless)
-                if modularity > best_modularity + _TIE_BREAK:
-                    best, best_modularity = choices, modularity
+                if best is None or modularity > best.modularity + _TIE_BREAK:
+                    best = tried
                 else:
                     movers = next(may_move, None)
-                if movers is None or (best is choices and not restless):
-                    return spool(_without_strays(best, to_neighbours))
-                label = F.when(movers(F.lit(str(iteration))), F.col("best")).otherwise(F.col("label"))
-                nodes = best.select("node", "weight", label.alias("label"))
+                if movers is None or (best is tried and not restless):
+                    return spool(_without_strays(keep(_members(best.ledger)), to_neighbours))
+                moves = _moves(best.choices.where(movers(F.lit(str(iteration)))))
     raise RuntimeError(f"modularity was still rising after {max_iterations} iterations")
 
 
@@ -101,28 +124,104 @@ def _first_labels(weights: DataFrame, to_neighbours: Join) -> DataFrame:
     return drawn.groupBy("node", "weight").agg(F.min_by("label", -F.log(_label_luck()) / appeal).alias("label"))
 
 
-def _best_labels(nodes: DataFrame, to_neighbours: Join, total_weight: float) -> DataFrame:
-    """Each node with the label that would add most to modularity, as `best`. On a tie it keeps its own.
+def _moves(choices: DataFrame) -> DataFrame:
+    """Two rows for each node that prefers another label: `own` is -1 for the one it leaves and 1 for the new one."""
+    leaving_and_joining = F.stack(F.lit(2), "label", F.lit(-1), "best", F.lit(1)).alias("label", "own")
+    return choices.where(F.col("best") != F.col("label")).select("node", "weight", leaving_and_joining)
+
 
-    `inner_weight` and `merit`, its part of the modularity times the total weight, refer to its present label.
+def _regrouped(
+    before: _Grouping | None, moves: DataFrame, to_neighbours: Join, total_weight: float, keep: Spool
+) -> _Grouping:
+    """The grouping after the moves. The one `before` stays valid, so that they can be undone.
+
+    A node that neither moved nor saw a neighbour move only feels the volumes change. While the drift is
+    small, that cannot sway it unless its choice was close, so its rows are left where they lie.
     """
-    volumes = nodes.groupBy("label").agg(F.sum("weight").alias("volume"))
-    members = skew_join(nodes, volumes, ["label"])
-    offers = to_neighbours(members.select(F.col("node").alias("src"), "label", "volume")).drop("src")
-    staying = members.withColumns({"tie": F.lit(0), "is_own": F.lit(True)})
-    options = (
-        offers.withColumn("is_own", F.lit(False))
-        .unionByName(staying)
-        .groupBy("node", "weight", "label", "volume")
-        .agg(F.sum("tie").alias("tie"), F.max("is_own").alias("is_own"))
+    volumes = keep(_volumes(before and before.volumes, moves))
+    entries = _entries(moves, to_neighbours)
+    if before and (drift := before.drift + before.restless_share) <= _MAX_DRIFT:
+        entries = keep(_balances(entries))
+        unsure = keep(entries.select("node").union(before.choices.where("is_close").select("node")).distinct())
+        options = _options(lookup_join(before.ledger, unsure, ["node"]), entries)
+        ledger = before.ledger.unionByName(entries)
+    else:
+        options, drift = keep(_options(before and before.ledger, entries)), 0.0
+        ledger = options.where(_is_on_offer()).drop("inner_change")
+    choices = keep(_best_labels(options, volumes, total_weight))
+
+    is_restless = F.col("best") != F.col("label")
+    figures = choices.unionByName(volumes.select("volume"), allowMissingColumns=True).agg(
+        F.zeroifnull(F.sum("inner_change")) + (before.inner_weight if before else 0),
+        F.zeroifnull(F.sum((F.col("volume") / total_weight) ** 2)),
+        F.count_if(is_restless),
+        F.zeroifnull(F.sum(F.when(is_restless, F.abs(F.col("weight") / total_weight)))),
     )
-    is_own = F.col("is_own")
+    inner_weight, by_chance, restless, restless_share = figures.first()
+    modularity = inner_weight / total_weight - by_chance
+    return _Grouping(ledger, volumes, choices, drift, inner_weight, modularity, restless, restless_share)
+
+
+def _volumes(earlier: DataFrame | None, moves: DataFrame) -> DataFrame:
+    """Each community's number of `members` after the moves, and their total weight, its `volume`."""
+    rows = moves.select("label", F.col("own").alias("members"), (F.col("own") * F.col("weight")).alias("volume"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    volumes = rows.groupBy("label").agg(F.sum("members").alias("members"), F.sum("volume").alias("volume"))
+    return volumes.where(F.col("members") > 0)
+
+
+def _entries(moves: DataFrame, to_neighbours: Join) -> DataFrame:
+    """The rows that the moves add to the ledger, for the movers and for their neighbours."""
+    news = to_neighbours(moves.select(F.col("node").alias("src"), "label", F.col("own").alias("neighbours")))
+    heard = news.drop("src").withColumns({"tie": F.col("tie") * F.col("neighbours"), "own": F.lit(0)})
+    return heard.unionByName(moves.withColumns({"tie": F.lit(0), "neighbours": F.lit(0)}))
+
+
+def _balances(ledger: DataFrame, *more: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("tie", "neighbours", "own")]
+    return ledger.groupBy("node", "weight", "label").agg(*sums, *more)
+
+
+def _is_on_offer() -> Column:
+    """Neighbours are counted because fractional ties that were added and taken back need not cancel exactly."""
+    return (F.col("neighbours") > 0) | (F.col("own") > 0)
+
+
+def _members(ledger: DataFrame) -> DataFrame:
+    """Each node with its `label` and its `inner_weight`."""
+    inner_weight = F.when(F.col("neighbours") > 0, F.col("tie")).otherwise(0).alias("inner_weight")
+    own = _balances(ledger).where((F.col("own") > 0) & F.col("label").isNotNull())
+    return own.select("node", "weight", "label", inner_weight)
+
+
+def _options(ledger: DataFrame | None, entries: DataFrame) -> DataFrame:
+    """The balances with the new entries, and what these add to the weight inside communities, as `inner_change`."""
+    rows = entries.withColumn("is_old", F.lit(False))
+    if ledger is not None:
+        rows = rows.unionByName(ledger.withColumn("is_old", F.lit(True)))
+    old_tie, was_own = (F.sum(F.when(F.col("is_old"), F.col(name))) for name in ("tie", "own"))
+    return _balances(rows, (F.sum("tie") * F.sum("own") - F.zeroifnull(old_tie * was_own)).alias("inner_change"))
+
+
+def _best_labels(options: DataFrame, volumes: DataFrame, total_weight: float) -> DataFrame:
+    """Each node with the label that would add most to modularity, as `best`. On a tie it keeps its own.
+
+    The choice `is_close` unless the node would stay even if its community gained `_MAX_DRIFT` of the total
+    weight and every other one lost as much.
+    """
+    is_own = F.col("own") > 0
     others = F.col("volume") - F.when(is_own, F.col("weight")).otherwise(0)
     gain = F.col("tie") - F.col("weight") * (others / total_weight)
-    preference = gain + _TIE_BREAK * F.when(is_own, 2.0).otherwise(_label_luck())
-    return options.groupBy("node", "weight").agg(
-        F.max(F.when(is_own, F.col("label"))).alias("label"),
-        F.max(F.when(is_own, F.col("tie"))).alias("inner_weight"),
-        F.max(F.when(is_own, F.col("tie") - F.col("weight") * (F.col("volume") / total_weight))).alias("merit"),
-        F.max_by("label", preference).alias("best"),
+    preference = F.when(_is_on_offer(), gain + _TIE_BREAK * F.when(is_own, 2.0).otherwise(_label_luck()))
+    handicap = F.when(is_own, 2 * _MAX_DRIFT * F.abs("weight") + _TIE_BREAK).otherwise(0)
+    return (
+        lookup_join(options, volumes.drop("members"), ["label"], "left")
+        .groupBy("node", "weight")
+        .agg(
+            F.max(F.when(is_own, F.col("label"))).alias("label"),
+            F.max_by("label", preference).alias("best"),
+            F.max_by(~is_own, preference - handicap).alias("is_close"),
+            F.sum("inner_change").alias("inner_change"),
+        )
     )

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from tallyhall.operators import graphs, joins
+from tallyhall.operators import communities, graphs, joins
 from tallyhall.operators.communities import find_communities
 from tallyhall.operators.similarity import similar_sets
 from tests.support import frame, rows_of
@@ -142,6 +143,30 @@ def test_communities_finish_and_leave_nobody_in_a_circle_without_a_tie_to_it(spa
         find_communities(edges, max_iterations=1)
 
 
+def test_only_moves_travel_along_ties_and_communities_are_as_if_all_nodes_always_chose(spark, monkeypatch):
+    rng = random.Random(9)
+    people, circle_size = range(1200), 12
+    friends = [pair for pair in combinations(people, 2) if pair[0] // circle_size == pair[1] // circle_size]
+    pairs = {pair for pair in friends if rng.random() < 0.6} | {tuple(sorted(rng.sample(people, 2))) for _ in people}
+    edges = frame(spark, [(*pair, 1) for pair in pairs], "src int, dst int, weight int")
+    messages = []
+
+    @contextmanager
+    def counting_join(rows, key):
+        with joins.repeated_join(rows, key) as join:
+            yield lambda values: messages.append(join(values).count()) or join(values)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(communities, "repeated_join", counting_join)
+        found = rows_of(find_communities(edges))
+    ties = 2 * len(pairs)
+    assert len(messages) > 12
+    assert sum(messages) < 8 * ties
+
+    monkeypatch.setattr(communities, "_MAX_DRIFT", 0.0)
+    assert found == rows_of(find_communities(edges))
+
+
 def assert_similar_sets(spark, sets, threshold, min_size):
     members = [(name, item) for name, items in enumerate(sets) for item in items]
     found = rows_of(similar_sets(frame(spark, members * 2, "set_id int, item int"), threshold, min_size))
