personal_data: tag texts without keeping the training history

Symptom: Finding personal data cost 507 CPU seconds per GB, 468 of them in the Python workers.
Evidence: The tagging stage took 244 task seconds on 0.51 GB and the next largest took 9. The tagger ran the forward pass meant for training, which stores every LSTM state, and traced a path back through every window although nearly all hold no tag.
Fix: Tagging keeps only the current LSTM step, in arrays it reuses, which leaves room for more windows per step, and traces back only the windows that hold a tag. The model, its arithmetic and its training are unchanged, and it still reads every character.
Effect: at 0.6 GB of input CPU 541 -> 329 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3320 -> 1849 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 84 -> 40 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 245 -> 198 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -4,6 +4,7 @@ It is small enough to read every character of a corpus. Gates use softsign, whic
 tanh. Arrays are laid out as (time, ..., window), so each step works on many windows at once.
 """
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from typing import Self
 
@@ -20,7 +21,7 @@ WINDOW = 320
 OVERLAP = 48
 
 _STRIDE = WINDOW - OVERLAP
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 2048
 _NON_ASCII = 128
 _SYMBOL_OF_BYTE = bytes(ord("0") if chr(byte).isdecimal() else min(byte, _NON_ASCII) for byte in range(256))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -31,8 +32,8 @@ def symbols_of(utf8: bytes) -> np.ndarray:
     return np.frombuffer(utf8.translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES), np.uint8)
 
 
-def _softsign(values: np.ndarray) -> np.ndarray:
-    scale = np.abs(values)
+def _softsign(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    scale = np.abs(values, out=out)
     scale += 1
     return np.divide(values, scale, out=scale)
 
@@ -99,19 +100,35 @@ class Tagger:
         return list(zip(*(column[firsts < ends].tolist() for column in (rows, tags[bounds[tagged]], firsts, ends))))
 
     def best_paths(self, symbols: np.ndarray) -> np.ndarray:
-        """The likeliest tags of each window, by the Viterbi algorithm."""
+        """The likeliest tags of each window, by the Viterbi algorithm.
+
+        A path that ends outside, where the best way to be outside was always to stay there, needs no tracing back.
+        """
         best = self.scores(symbols)
+        transitions = self.transitions[:, :, None].repeat(symbols.shape[1], axis=2)
+        ways, best_way = np.empty_like(transitions), np.empty_like(best[0])
+        stays_outside = np.ones(symbols.shape, bool)
         for time in range(1, len(best)):
-            best[time] += (best[time - 1, :, None] + self.transitions[:, :, None]).max(axis=0)
-        paths = np.empty(symbols.shape, np.uint8)
+            np.add(best[time - 1, :, None], transitions, out=ways)
+            best[time] += ways.max(axis=0, out=best_way)
+            np.equal(ways[OUTSIDE, OUTSIDE], best_way[OUTSIDE], out=stays_outside[time])
+        paths = np.full(symbols.shape, OUTSIDE, np.uint8)
         paths[-1] = best[-1].argmax(axis=0)
+        tagged = np.flatnonzero((paths[-1] != OUTSIDE) | ~stays_outside.all(axis=0))
+        tags = paths[-1, tagged]
         for time in reversed(range(len(best) - 1)):
-            paths[time] = (best[time] + self.transitions.take(paths[time + 1], axis=1)).argmax(axis=0)
+            tags = (best[time].take(tagged, axis=1) + self.transitions.take(tags, axis=1)).argmax(axis=0)
+            paths[time, tagged] = tags
         return paths
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
         """How well each tag suits each character, by time, tag and window."""
-        return self._read_out(self._read(symbols))
+        scores = np.empty((len(symbols), len(self.transitions), symbols.shape[1]), self.gates.dtype)
+        for score, output in zip(scores, self._outputs(self.gates[0], symbols)):
+            np.matmul(self.readout[0], output, out=score)
+        for score, output in zip(scores[::-1], self._outputs(self.gates[1], symbols[::-1])):
+            score += self.readout[1] @ output
+        return scores
 
     def loss_and_gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Self]:
         """The negative log-likelihood of the tags, and its derivative by each weight."""
@@ -141,6 +158,31 @@ class Tagger:
         by_embedding = np.array([np.bincount(symbols.ravel(), each.ravel(), _NON_ASCII + 1) for each in by_letters])
         return loss, type(self)(by_embedding, (by_sums @ states[:-1].mT).sum(axis=0), by_readout, by_transitions)
 
+    def _outputs(self, weights: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """The output of one direction after each character. The next step overwrites it.
+
+        This is the arithmetic of `_read` without the history that training needs, so it stays in the CPU's cache.
+        """
+        hidden = self.readout.shape[2]
+        state = np.zeros((weights.shape[1], symbols.shape[1]), weights.dtype)
+        state[-1] = 1
+        output, letter = state[:hidden], state[hidden:-1]
+        sums, gates = np.empty((2, len(weights), symbols.shape[1]), weights.dtype)
+        entry, memory, exit_, news = np.split(gates, 4)
+        openings, cell = gates[: 3 * hidden], np.zeros_like(output)
+        for symbol in symbols:
+            # No symbol is out of range, but with its default mode `take` works on a copy of `out`.
+            self.embedding.take(symbol, axis=1, out=letter, mode="wrap")
+            _softsign(np.matmul(weights, state, out=sums), out=gates)
+            openings *= 0.5
+            openings += 0.5
+            news *= entry
+            cell *= memory
+            cell += news
+            _softsign(cell, out=output)
+            output *= exit_
+            yield output
+
     def _read(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
         """What each direction is fed at each step, and after the last: its previous output, a character, and 1."""
         hidden = self.readout.shape[2]

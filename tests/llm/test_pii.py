@@ -6,6 +6,7 @@ Every address and number here is made up for the test.
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,42 @@ def test_viterbi_finds_the_best_of_all_paths(untrained):
     assert model.best_paths(symbols).T.tolist() == paths[totals.argmax(axis=0)].tolist()
 
 
+def plain_viterbi(scores, transitions):
+    best, sources = scores[0], []
+    for score in scores[1:]:
+        ways = best[:, None] + transitions
+        best = score + ways.max(axis=0)
+        sources.append(ways.argmax(axis=0))
+    path = [best.argmax()]
+    for source in reversed(sources):
+        path.append(source[path[-1]])
+    return path[::-1]
+
+
+@pytest.mark.parametrize("length", [1, 2, 9])
+def test_paths_with_ties_or_a_single_tag_anywhere_are_traced_back(untrained, monkeypatch, length):
+    rng = np.random.default_rng(24)
+    scores = rng.integers(0, 4, (length, 3, 500)) + np.array([[1.0], [0], [0]])
+    model = Tagger(**vars(untrained[0]) | {"transitions": np.array([[1.0, 0, 1], [1, 1, 0], [0, 0, 1]])})
+    monkeypatch.setattr(Tagger, "scores", lambda self, symbols: scores.copy())
+    paths = model.best_paths(np.zeros((length, 500), np.uint8))
+    assert paths.T.tolist() == [plain_viterbi(window, model.transitions) for window in scores.transpose(2, 0, 1)]
+    assert 0 < paths.any(axis=0).sum() < 500
+
+
+def test_tagging_scores_as_training_does_without_keeping_every_state():
+    rng = np.random.default_rng(25)
+    model, symbols = Tagger.untrained(5, 8, 5, rng), rng.integers(0, 129, (tagger.WINDOW, 64), np.uint8)
+    tracemalloc.start()
+    try:
+        scores = model.scores(symbols)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(scores, model._read_out(model._read(symbols)))
+    assert peak < 1.5 * scores.nbytes
+
+
 def made_up_value(rng, kind):
     def number(length):
         return "".join(rng.choices("0123456789", k=length))
@@ -113,6 +150,12 @@ def test_the_model_adds_held_out_spellings_and_leaves_clean_texts_alone(spark, m
     assert {span[:2] for span in learned} <= {span[:2] for span in hidden}
 
 
+def test_null_empty_and_repeated_rows_with_nothing_to_tag(spark, model):
+    docs = made_up.table(spark, [(1, None), (2, ""), (3, "a@b.c"), (3, "z"), (None, "a@b.c")])
+    assert sorted(pii.find_personal_data(docs, model).collect()) == [(1, [], []), (2, [], []), (3, [], [])]
+    assert pii.find_personal_data(docs.limit(0), model).isEmpty()
+
+
 def test_a_span_is_whole_wherever_it_lies_among_the_windows(model):
     value, filler = "+1 (202) 555-0199", made_up.prose(random.Random(21), 200)
     texts = [f"{filler[-place:]} {value} {filler[:40]}" for place in range(1, 2 * tagger.WINDOW)]
