@@ -66,3 +66,10 @@ def test_topics_are_cut_and_fixed_sections_are_joined_without_a_shuffle(spark, o
 def test_the_rating_history_reads_its_running_sums_back_instead_of_repeating_them(scattered, odd_dir):
     plan = executed_plan(QUERIES["rating_history"](scattered, odd_dir))
     assert not re.search(r"windowspecdefinition\([^)]*seq#", plan)
+
+
+def test_the_cube_shuffles_users_only_after_totalling_and_before_copying_them(spark, odd_dir):
+    plan = executed_plan(QUERIES["submission_cube"](spark, odd_dir))
+    after_copying, before_copying = re.split("Expand|Generate explode", plan, maxsplit=1)
+    assert not re.search(r"Exchange .*user_id", after_copying)
+    assert all("HashAggregate" in source for source in re.findall(r"Exchange .*\n(.*)", before_copying))

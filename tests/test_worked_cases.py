@@ -80,3 +80,19 @@ def test_the_audit_tells_redeliveries_from_equal_texts_and_equal_numbers(spark):
         ("problem", 5, 1, 1, 1, 1),
         ("solution", 1, 0, 0, 0, 0),
     ]
+
+
+def test_the_cube_counts_every_repeated_line_but_a_user_once_per_group(scattered):
+    lines = [
+        *["problem u1 p null Easy s Passed C 1"] * 2,
+        "problem u1 p null Easy s TLE Go 1",
+        "problem u2 p null Easy s Passed Go 1",
+        *["problem u3 p null Easy s Passed Go", "", None],
+    ]
+    assert rows_of(practice.submission_cube(log_of(scattered, lines))) == [
+        (category, difficulty, *totals)
+        for category in (None, "null")
+        for difficulty in (None, "Easy")
+        for totals in [(None, 4, 3, 2), ("C", 2, 2, 1), ("Go", 2, 1, 2)]
+    ]
+    assert practice.submission_cube(log_of(scattered, lines[-3:])).isEmpty()
