@@ -13,6 +13,10 @@ from tallyhall.streaming.runner import run_stream
 _KEY = ("sport", "country")
 _BUCKETS_PER_YEAR = 32
 
+# A key is hot if it has more than one in so many entries. A sketch of this size overcounts by less than that.
+_HOT_ONE_IN = 1000
+_SKETCHED_KEYS = 4 * _HOT_ONE_IN
+
 
 def medal_standings(raw_medals: DataFrame, entries: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Each country's tally per sport, from a stream of medals and the athlete entries.
@@ -46,10 +50,24 @@ def _bucket() -> Column:
 
 
 def _stored_entries(entries: DataFrame, path: str) -> AppendTable:
+    """Each task writes the entries that it has read, so a bucket holds a file per split of its year's input."""
     spark = entries.sparkSession
-    reduced = entries.groupBy(*ENTRY_KEY, "country").agg(F.count("*").alias("copies")).withColumn("bucket", _bucket())
+    reduced = entries.select(*ENTRY_KEY, "country", F.lit(1).cast("long").alias("copies"), _bucket().alias("bucket"))
     if not files.exists(spark, path):
         with files.staging_folder(spark, files.parent(spark, path)) as staged:
-            AppendTable(spark, staged, reduced.schema, "bucket").append("all", reduced.hint("rebalance", "bucket"))
+            AppendTable(spark, staged, reduced.schema, "bucket").append("all", _merge_hot_keys(reduced))
             files.publish_once(spark, staged, path)
     return AppendTable(spark, path, reduced.schema, "bucket")
+
+
+def _merge_hot_keys(entries: DataFrame) -> DataFrame:
+    """Add up the `copies` of keys that would crowd one task of every join. Rarer repeats are not worth a shuffle.
+
+    A sketch of fixed size finds these keys. The tallies are exact whichever keys it names.
+    """
+    key = F.xxhash64(*ENTRY_KEY)
+    sketch = F.call_function("approx_top_k", key, F.lit(_HOT_ONE_IN), F.lit(_SKETCHED_KEYS))
+    total, most_frequent = entries.agg(F.count("*"), sketch).first()
+    hot = key.isin([value for value, rows in most_frequent if rows > max(1, total / _HOT_ONE_IN)])
+    merged = entries.where(hot).groupBy(*ENTRY_KEY, "country", "bucket").agg(F.sum("copies").alias("copies"))
+    return entries.where(~hot).unionByName(merged)

@@ -5,6 +5,7 @@ All lines and messages here are made up.
 
 import json
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -16,6 +17,7 @@ from tallyhall.plans.judge.routing import JudgeTopics, message_texts
 from tallyhall.plans.medals.entries import stack_editions
 from tallyhall.plans.social.routing import SocialTopics, read_topics
 from tallyhall.sources.schemas import LOG, MESSAGES, TABLES
+from tallyhall.sources.stores import AppendTable
 from tallyhall.sources.tables import file_stream, read_editions, read_log
 from tallyhall.sources.topics import FolderTopics, from_kafka_records
 from tallyhall.streaming import consumers, medals, routers, social, sql, submissions, topic_care
@@ -26,6 +28,7 @@ from tests.support import (
     SCATTERED,
     assert_same_table,
     deliver,
+    executed_plan,
     frame,
     minutes,
     read_document,
@@ -206,6 +209,44 @@ def test_a_batch_of_medals_reads_only_the_entries_of_its_year(spark, tmp_path):
     assert rows_of(feed.run(job, [("a", "judo", "light", 2016, "host", "silver")])) == [("JUDO", "PERU", 36, 1, 2, 0)]
 
 
+def standings_of(spark, tmp_path, entered, won):
+    entries = frame(spark, entered, "id string, sport string, event string, year int, country string")
+
+    def job(arriving, folder):
+        return medals.medal_standings(arriving, entries, folder)
+
+    return rows_of(Feed(spark, tmp_path, TABLES["medals"]).run(job, won))
+
+
+def test_entries_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, append = [], AppendTable.append
+
+    def watched(table, load, rows):
+        plans.append(executed_plan(rows))
+        return append(table, load, rows)
+
+    monkeypatch.setattr(AppendTable, "append", watched)
+    entered = [(f"A{number}", "JUDO", "LIGHT", 2012, "PERU") for number in [*range(20_000), 7]]
+    won = [("a7", "judo", "light", 2012, "host", "gold")]
+    assert standings_of(spark, tmp_path, entered, won) == [("JUDO", "PERU", 40, 2, 0, 0)]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_hot_entries_are_stored_once_and_repeated_or_null_ones_count_as_in_a_join(spark, tmp_path):
+    copies = {("HOT", "PERU"): 900, ("HOT", None): 100, (None, "PERU"): 500, ("TWICE", "MALI"): 2, ("ONCE", "OMAN"): 1}
+    copies |= {(f"A{number}", "PERU"): 1 for number in range(4000)}
+    entered = [(name, "JUDO", "LIGHT", 2012, country) for name, country in Counter(copies).elements()]
+    podium = [("hot", "gold"), (None, "gold"), ("twice", "bronze"), ("twice", "bronze"), ("once", None)]
+    won = [(name, "judo", "light", 2012, "host", medal) for name, medal in podium]
+    assert standings_of(spark, tmp_path, [*entered, (None,) * 5], [*won, (None,) * 6]) == [
+        ("JUDO", None, 2000, 100, 0, 0),
+        ("JUDO", "MALI", 40, 0, 0, 4),
+        ("JUDO", "OMAN", None, 0, 0, 0),
+        ("JUDO", "PERU", 18_000, 900, 0, 0),
+    ]
+    assert spark.read.parquet(str(tmp_path / "job" / "entries")).where("id = 'HOT'").count() == 2
+
+
 def test_headerless_records_of_several_partitions_all_count_up_to_their_own_markers(spark, tmp_path):
     feed = Feed(spark, tmp_path, StructType.fromDDL("topic string, partition int, offset bigint, value binary"))
 
